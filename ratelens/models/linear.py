@@ -94,10 +94,8 @@ class Moments:
         varies[list(without)] = False
         used = np.flatnonzero(varies)
 
-        scale = np.sqrt(variation[used])
-        correlation = scatter[np.ix_(used, used)] / np.outer(scale, scale)
         weights = np.zeros(len(variation))
-        weights[used] = np.linalg.lstsq(correlation, scatter[used, -1] / scale, _NOISE)[0] / scale
+        weights[used] = _shortest_solution(scatter[np.ix_(used, used)], scatter[used, -1])
         return np.append(weights, self.mean_target - weights @ self.matrix[-2, :-2] / self.n_rows)
 
     def solve_pooled(self, encoding: Encoding) -> np.ndarray:
@@ -126,6 +124,17 @@ class Moments:
         return self.matrix - np.outer(sums, sums) / self.n_rows
 
 
+def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a singular system. Its rank is judged on correlations, so that units do not matter."""
+    scale = np.sqrt(np.diag(scatter))
+    strengths, axes = np.linalg.eigh(scatter / np.outer(scale, scale))
+    axes = axes / scale[:, None]
+    determined = strengths > _NOISE * strengths.max(initial=0)
+    solution = axes[:, determined] @ (target @ axes[:, determined] / strengths[determined])
+    free, _ = np.linalg.qr(axes[:, ~determined])
+    return solution - free @ (solution @ free)
+
+
 class MomentsByPart:
     """The `Moments` of each part of a table. They are held sparse and combined on request."""
 

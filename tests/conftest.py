@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ratelens.operators.lookup import BROADCAST_SETTING
 from ratelens.sources.store import Store
+from tests.support import LARGE_TABLE_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -62,11 +62,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure(
-        {
-            BROADCAST_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Make small tables take the paths of large ones."""
+    configure(LARGE_TABLE_SETTINGS)

@@ -13,9 +13,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.functions.literals import small_frame
+from ratelens.operators.lookup import BROADCAST_SETTING
 from ratelens.queries import sql
 from ratelens.schemas import TABLES
 
+# No broadcasts, and no merging of small partitions.
+LARGE_TABLE_SETTINGS = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

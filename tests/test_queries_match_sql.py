@@ -1,68 +1,89 @@
-"""Every query that plain SQL can state returns what DuckDB computes from that statement."""
+"""Every query that plain SQL can state returns what DuckDB computes from that statement.
+
+A single query leaves most cores idle, so the selected cases of this module run side by side.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ratelens.queries import catalog, sql, steps
 from tests import awkward
-from tests.support import assert_matches, filing, run_sql, write_tables
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches, filing, run_sql, write_tables
 
 QUERIES = catalog()
 STATED = [name for name in QUERIES if name in sql.names()]
 WHOLE_JOBS = [name for name in STATED if QUERIES[name].__module__ != steps.__name__]
+STATISTICS = [
+    "variance_decomposition",
+    "variance_by_year",
+    "aggregation_loss",
+    "group_mean_baselines",
+    "target_summary",
+    "rate_histogram",
+    "rate_extremes",
+]
+LENIENT_AND_FAR_EAST = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
+# For each scenario: its tables, its session settings and the queries that it checks.
+SCENARIOS = {
+    "sample": ("sample", {}, WHOLE_JOBS),
+    "awkward_as_if_large": ("awkward", LARGE_TABLE_SETTINGS, STATED),
+    "empty": ("empty", {}, WHOLE_JOBS),
+    "one_filing": ("one_filing", {}, STATISTICS),
+    "equal_rates": ("equal_rates", {}, STATISTICS),
+    "without_ansi_or_utc": (
+        "awkward",
+        LENIENT_AND_FAR_EAST,
+        ["filing_features", "city_merged", "residual_histogram", "stream_weekly_updates"],
+    ),
+}
+CASES = [(scenario, name) for scenario, (_, _, names) in SCENARIOS.items() for name in names]
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def folders(small_dir, tmp_path_factory) -> dict[str, str]:
+    equal = [filing(9, 1, state=f"A{at % 3}", zip=None) for at in range(7)]
+    built = {
+        "awkward": awkward.tables(),
+        "empty": {},
+        "one_filing": {"filings_raw": equal[:1]},
+        "equal_rates": {"filings_raw": equal},
+    }
+    return {
+        "sample": small_dir,
+        **{name: write_tables(tmp_path_factory.mktemp(name), **built[name]) for name in built},
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches(QUERIES[name](spark, data_dir), run_sql(sql.statement(name), data_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_large_table_plans(spark, as_if_large, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["filing_features", "city_merged", "residual_histogram", "stream_weekly_updates"]
-)
-def test_without_ansi_mode_and_away_from_utc(spark, configure, awkward_dir, name):
-    configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Auckland"})
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("n_filings", [1, 7])
-@pytest.mark.parametrize(
-    "name",
-    [
-        "variance_decomposition",
-        "variance_by_year",
-        "aggregation_loss",
-        "group_mean_baselines",
-        "target_summary",
-        "rate_histogram",
-        "rate_extremes",
-    ],
-)
-def test_when_all_rates_are_equal(spark, tmp_path, name, n_filings):
-    filings = [filing(9, 1, state=f"A{at % 3}", zip=None) for at in range(n_filings)]
-    check(spark, name, write_tables(tmp_path, filings_raw=filings))
+def checks(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    sessions = {scenario: spark.newSession() for scenario in SCENARIOS}
+    for scenario, (_, settings, _) in SCENARIOS.items():
+        for key, value in settings.items():
+            sessions[scenario].conf.set(key, value)
+
+    def check(scenario: str, name: str) -> None:
+        folder = folders[SCENARIOS[scenario][0]]
+        found = QUERIES[name](sessions[scenario], folder)
+        assert_matches(found, run_sql(sql.statement(name), folder))
+
+    selected = [
+        (item.callspec.params["scenario"], item.callspec.params["name"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("scenario", "name"), CASES)
+def test_query_matches_its_statement(checks, scenario, name):
+    checks[scenario, name].result()
