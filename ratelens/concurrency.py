@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 6
+MAX_CONCURRENT_JOBS = 8
 
 
 def map_concurrently(

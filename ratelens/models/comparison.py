@@ -76,7 +76,7 @@ def _compare(
 ) -> Comparison:
     if rivals is None:
         rivals = {
-            FOREST: trees.random_forest(study.forest),
+            FOREST: trees.RandomForest(study.forest),
             BOOSTING: trees.boosted_trees(study.boosting),
         }
     names = [OLS, *rivals]

@@ -89,7 +89,8 @@ class Design:
         """Fit any MLlib estimator that reads the columns `features`, `label` and `weight`."""
         if not self.split.n_train:
             return None
-        return estimator.fit(self._training_vectors(label, weight))
+        min_rows_per_task = getattr(estimator, "min_rows_per_task", MIN_ROWS_PER_TASK)
+        return estimator.fit(self._training_vectors(label, weight, min_rows_per_task))
 
     def fit_linear(self, estimator: Estimator, label: str = TARGET) -> linear.LinearModel:
         """Fit one of MLlib's linear models and keep just its weights, which apply without vectors."""
@@ -108,7 +109,7 @@ class Design:
             predicted = model.transform(self.encoding.transform(rows))
         return predicted.withColumnsRenamed({TARGET: "y_true", "prediction": "y_pred"})
 
-    def _training_vectors(self, label: str, weight: str) -> DataFrame:
+    def _training_vectors(self, label: str, weight: str, min_rows_per_task: int) -> DataFrame:
         """Training rows in an order that depends on their keys alone.
 
         MLlib samples rows by their place in a partition. With a fixed and checkpointed order,
@@ -116,9 +117,8 @@ class Design:
         """
         n_rows = self.split.n_train
         cores = self.split.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK)
-        )
+        worthwhile = min(cores, max(2, n_rows // min_rows_per_task))
+        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         keys = self.split.keys
         return checkpoint(
             self.encoding.transform(self.split.train)

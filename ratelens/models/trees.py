@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ratelens.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from ratelens.functions.literals import small_frame
 from ratelens.models.design import Design
 from ratelens.settings import Boosting, Forest
@@ -13,17 +19,60 @@ from ratelens.settings import Boosting, Forest
 _MIN_GAIN = 1e-13
 
 
-def random_forest(settings: Forest) -> RandomForestRegressor:
-    """A forest on bootstrap samples. MLlib would by default try only a third of the inputs."""
-    return RandomForestRegressor(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="all",
-        minInfoGain=_MIN_GAIN,
-        cacheNodeIds=True,
-        seed=settings.seed,
-    )
+class RandomForest(Estimator["ForestModel"]):
+    """A forest on bootstrap samples, with every input eligible at every split.
+
+    Each MLlib task keeps statistics for every open node of every tree, so dividing the rows
+    finely repeats more work than it shares. Cores that the rows leave idle grow separate
+    groups of trees instead, each on all rows.
+    """
+
+    min_rows_per_task = 50_000
+
+    def __init__(self, settings: Forest) -> None:
+        super().__init__()
+        self.settings = settings
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        spark, settings = dataset.sparkSession, self.settings
+        spare = spark.sparkContext.defaultParallelism // dataset.rdd.getNumPartitions()
+        n_groups = max(1, min(spare, MAX_CONCURRENT_JOBS, settings.n_trees))
+
+        def grow(group: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                numTrees=len(range(group, settings.n_trees, n_groups)),
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                featureSubsetStrategy="all",
+                minInfoGain=_MIN_GAIN,
+                cacheNodeIds=True,
+                # MLlib adds the partition number to the seed, so groups' seeds lie far apart.
+                seed=settings.seed + (group << 32),
+            ).fit(dataset)
+
+        return ForestModel(map_concurrently(spark, grow, range(n_groups)))
+
+
+class ForestModel(Model):
+    """Groups of trees that predict as one forest."""
+
+    def __init__(self, groups: Sequence[RandomForestRegressionModel]) -> None:
+        super().__init__()
+        self.groups = groups
+
+    def importances(self) -> np.ndarray:
+        """Each input's share of a tree's reduction in squared error, averaged over split trees."""
+        shares = [group.featureImportances.toArray() for group in self.groups]
+        n_split = [sum(tree.numNodes > 1 for tree in group.trees) for group in self.groups]
+        return np.dot(n_split, shares) / max(sum(n_split), 1)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        sizes = {f"_group_{at}": group.getNumTrees for at, group in enumerate(self.groups)}
+        for name, group in zip(sizes, self.groups, strict=True):
+            dataset = group.transform(dataset).withColumnRenamed("prediction", name)
+        votes = " + ".join(f"{name} * {size}" for name, size in sizes.items())
+        mean = F.expr(f"({votes}) / {sum(sizes.values())}")
+        return dataset.withColumn("prediction", mean).drop(*sizes)
 
 
 def boosted_trees(settings: Boosting) -> GBTRegressor:
@@ -45,9 +94,9 @@ def boosted_trees(settings: Boosting) -> GBTRegressor:
     )
 
 
-def importances(forest: RandomForestRegressionModel | None, design: Design, k: int) -> DataFrame:
-    """The `k` inputs with the largest share of the forest's reduction in squared error."""
-    shares = forest.featureImportances.toArray().tolist() if forest else []
+def importances(forest: ForestModel | None, design: Design, k: int) -> DataFrame:
+    """The forest's `k` most important inputs, by name. Their shares are not rescaled."""
+    shares = forest.importances().tolist() if forest else []
     named = sorted(zip(design.encoding.feature_names, shares), key=lambda pair: (-pair[1], pair[0]))
     spec = design.encoding.features.name
     return small_frame(

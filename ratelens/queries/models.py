@@ -55,7 +55,7 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest of 200 trees to the training filings and predict all filings."""
     design = inputs.filing_design(spark, data_dir)
-    forest = design.fit(trees.random_forest(DEFAULTS.filing_study.forest))
+    forest = design.fit(trees.RandomForest(DEFAULTS.filing_study.forest))
     return design.predict(forest).select(*_PREDICTION)
 
 
@@ -70,7 +70,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the 30 inputs that the filing-level forest relies on most."""
     study = DEFAULTS.filing_study
     design = inputs.filing_design(spark, data_dir)
-    forest = design.fit(trees.random_forest(study.forest))
+    forest = design.fit(trees.RandomForest(study.forest))
     return trees.importances(forest, design, study.n_top_features).drop("spec")
 
 
@@ -89,7 +89,7 @@ def city_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     study = DEFAULTS.city_study
 
     def leading_inputs(design: Design) -> DataFrame:
-        forest = design.fit(trees.random_forest(study.forest))
+        forest = design.fit(trees.RandomForest(study.forest))
         return trees.importances(forest, design, study.n_top_features)
 
     designs = city_designs(inputs.merged_cities(spark, data_dir))

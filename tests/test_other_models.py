@@ -66,7 +66,7 @@ def test_any_mllib_regressor_can_compete(cities):
 
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
 def test_tree_fits_ignore_test_targets_and_partitioning(cities, kind):
-    build = {"forest": trees.random_forest, "boosting": trees.boosted_trees}[kind]
+    build = {"forest": trees.RandomForest, "boosting": trees.boosted_trees}[kind]
 
     def predictions(design) -> list[float]:
         model = design.fit(build(getattr(SMALL_STUDY, kind)))
