@@ -22,8 +22,13 @@ def trimmed(text: str) -> Column:
 
 
 def normalized_key(text: str) -> Column:
-    """A name as it is compared and joined: trimmed and in upper case."""
-    return F.upper(trimmed(text))
+    """A name as it is compared and joined: trimmed and in upper case.
+
+    Keys are read by nearly every job, so those that begin and end in visible ASCII skip the trim.
+    """
+    last_byte = f"substring(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.upper(F.call_function("if", F.expr(is_bare), F.expr(text), trimmed(text)))
 
 
 def code_part(description: str) -> Column:
@@ -38,9 +43,16 @@ def label_part(description: str) -> Column:
 
 
 def zip_code(text: str) -> Column:
-    """The first run of digits with lost leading zeros restored. Longer codes are not cut."""
-    digits = f"regexp_substr({text}, '[0-9]+')"
-    return F.expr(f"lpad({digits}, greatest(length({digits}), {ZIP_DIGITS}), '0')")
+    """The first run of digits with lost leading zeros restored. Longer codes are not cut.
+
+    The lambda has a second use. Spark compiles a projection that holds one into many small
+    methods; whole cleaned rows would otherwise form one method too large for the JVM to compile.
+    """
+    return F.expr(f"""
+        transform(array(regexp_extract({text}, '[0-9]+', 0)),
+                  digits -> if(digits = '', NULL,
+                               lpad(digits, greatest(length(digits), {ZIP_DIGITS}), '0')))[0]
+    """)
 
 
 def short_label(label: str, length: int) -> Column:

@@ -53,7 +53,7 @@ def city_demand(
     )
     sizes = dict(labelled.filter("NOT is_test").groupBy("third").count().collect())
     weights = [split.n_train / sizes.get(third, 1) for third in range(len(DEMAND_LABELS))]
-    weighted = labelled.withColumn("balance", F.get(constant(weights, "array<double>"), "third"))
+    weighted = labelled.withColumn("weight", F.get(constant(weights, "array<double>"), "third"))
 
     design = Design.of(replace(split, rows=weighted), DEMAND_FEATURES)
     classifier = RandomForestClassifier(
@@ -64,7 +64,7 @@ def city_demand(
         weightCol="weight",
     )
     labels = constant(list(DEMAND_LABELS), "array<string>")
-    return design.predict(design.fit(classifier, label="third", weight="balance")).select(
+    return design.predict(design.fit(classifier, label="third")).select(
         *CITY,
         "is_test",
         F.get(labels, "third").alias("demand"),
@@ -77,4 +77,5 @@ def _thirds(cities: DataFrame, n_cities: int) -> tuple[int, int]:
     volumes = cities.groupBy("total_petitions").count()
     reached = with_running_total(volumes, ["total_petitions"], F.col("count"), "place")
     places = (math.ceil(k * n_cities / 3) for k in (1, 2))
-    return reached.selectExpr(*(f"min(if(place >= {p}, total_petitions, NULL))" for p in places)).first()
+    cuts = (f"min(total_petitions) FILTER (WHERE place >= {place})" for place in places)
+    return tuple(reached.selectExpr(*cuts).first())

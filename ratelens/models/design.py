@@ -85,15 +85,15 @@ class Design:
         sums = linear.moments(self.encoding.with_slots(self.split.train), self.encoding)
         return linear.LinearModel.of(sums.solve(), self.encoding)
 
-    def fit(self, estimator: Estimator, label: str = TARGET, weight: str = "1D") -> Transformer | None:
-        """Fit any MLlib estimator that reads the columns `features`, `label` and `weight`."""
+    def fit(self, estimator: Estimator, label: str = TARGET) -> Transformer | None:
+        """Fit any MLlib estimator that reads `features`, `label` and the rows' `weight`, if any."""
         if not self.split.n_train:
             return None
         min_rows_per_task = getattr(estimator, "min_rows_per_task", MIN_ROWS_PER_TASK)
-        return estimator.fit(self._training_vectors(label, weight, min_rows_per_task))
+        return estimator.fit(self._training_vectors(label, min_rows_per_task))
 
     def fit_linear(self, estimator: Estimator, label: str = TARGET) -> linear.LinearModel:
-        """Fit one of MLlib's linear models and keep just its weights, which apply without vectors."""
+        """Fit one of MLlib's linear models and keep just its weights, which need no vectors."""
         model = self.fit(estimator, label)
         weights = np.append(model.coefficients.toArray(), model.intercept)
         return linear.LinearModel.of(weights, self.encoding)
@@ -109,7 +109,7 @@ class Design:
             predicted = model.transform(self.encoding.transform(rows))
         return predicted.withColumnsRenamed({TARGET: "y_true", "prediction": "y_pred"})
 
-    def _training_vectors(self, label: str, weight: str, min_rows_per_task: int) -> DataFrame:
+    def _training_vectors(self, label: str, min_rows_per_task: int) -> DataFrame:
         """Training rows in an order that depends on their keys alone.
 
         MLlib samples rows by their place in a partition. With a fixed and checkpointed order,
@@ -120,9 +120,10 @@ class Design:
         worthwhile = min(cores, max(2, n_rows // min_rows_per_task))
         n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         keys = self.split.keys
+        weight = {"weight"}.intersection(self.split.rows.columns)
         return checkpoint(
             self.encoding.transform(self.split.train)
             .repartition(n_tasks, *keys)
             .sortWithinPartitions(*keys)
-            .selectExpr("features", f"double({label}) AS label", f"{weight} AS weight")
+            .selectExpr("features", f"double({label}) AS label", *weight)
         )

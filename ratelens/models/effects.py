@@ -14,8 +14,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.schemas import CITY
+from ratelens.session import shuffle_partitions
 from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -68,14 +69,14 @@ def fit_effects(
     )
     graph = _Graph(links)
     try:
-        own = employers.selectExpr("id", "shards", "excess / diagonal AS value")
+        own = employers.table.selectExpr("id", "shards", "excess / diagonal AS value")
         solved, n_iterations, bound = _solve(
-            graph, cities, graph.to_cities(own), penalty, tolerance, max_iterations
+            graph, cities.table, graph.to_cities(own), penalty, tolerance, max_iterations
         )
         city_effects = solved.selectExpr("id", "shards", "effect AS value")
         pull = graph.to_employers(city_effects).select("id", "value")
         table = checkpoint(
-            employers.join(pull, "id")
+            employers.table.join(pull, "id")
             .selectExpr(
                 "'employer' AS kind",
                 "string(NULL) AS state",
@@ -84,7 +85,7 @@ def fit_effects(
                 "excess / diagonal - value AS effect",
             )
             .union(
-                cities.join(solved.select("id", "effect"), "id").selectExpr(
+                cities.table.join(solved.select("id", "effect"), "id").selectExpr(
                     "'city'", *CITY, "n_filings", "effect"
                 )
             )
@@ -103,7 +104,7 @@ def fit_effects(
     return Effects(table, n_iterations, bound, converged)
 
 
-def _nodes(cells: DataFrame, keys: tuple[str, ...], penalty: float) -> DataFrame:
+def _nodes(cells: DataFrame, keys: tuple[str, ...], penalty: float) -> Lookup:
     """Employers or cities under compact ids. One with very many links gets several shards."""
     nodes = cells.groupBy(*keys).agg(
         F.expr("sum(n) AS n_filings"),
@@ -112,15 +113,15 @@ def _nodes(cells: DataFrame, keys: tuple[str, ...], penalty: float) -> DataFrame
         F.expr("count(*) AS n_links"),
         F.expr(f"int(ceil(count(*) / {MAX_LINKS_PER_SHARD})) AS shards"),
     )
-    return checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
+    return Lookup.of(nodes.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _with_end(
-    cells: DataFrame, nodes: DataFrame, keys: tuple[str, ...], other: tuple[str, ...], end: str
+    cells: DataFrame, nodes: Lookup, keys: tuple[str, ...], other: tuple[str, ...], end: str
 ) -> DataFrame:
     """Add the node at one end of each link, and the shard of that node that holds the link."""
     figures = (f"{name} AS {end}_{name}" for name in ("id", "shards", "diagonal", "n_links"))
-    linked = attach(cells, nodes.selectExpr(*keys, *figures), keys, group_size=f"{end}_n_links")
+    linked = attach(cells, nodes.part(*keys, *figures), keys, group_size=f"{end}_n_links")
     shard = F.expr(f"int(pmod(xxhash64({', '.join(other)}), {end}_shards))")
     return linked.withColumn(f"{end}_shard", shard)
 
@@ -129,9 +130,12 @@ class _Graph:
     """The links, cached once by each end, so that an iteration shuffles only node values."""
 
     def __init__(self, links: DataFrame) -> None:
-        n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = shuffle_partitions(links.sparkSession)
         self._by_city, self._by_employer = (
-            links.selectExpr(*columns).repartition(n_partitions, "id", "shard").persist()
+            links.selectExpr(*columns)
+            .repartition(n_partitions, "id", "shard")
+            .sortWithinPartitions("id", "shard")
+            .persist()
             for columns in (
                 ("city_id AS id", "city_shard AS shard", "employer_id", "employer_shards", "share"),
                 ("employer_id AS id", "employer_shard AS shard", "city_id", "n"),
@@ -158,7 +162,7 @@ class _Graph:
     @staticmethod
     def _along(links: DataFrame, values: DataFrame) -> DataFrame:
         copies = values.selectExpr("id", "value", "explode(sequence(0, shards - 1)) AS shard")
-        return links.join(copies.hint("shuffle_hash"), ["id", "shard"])
+        return links.join(copies.hint("merge"), ["id", "shard"])
 
 
 def _absorb(state: DataFrame, messages: DataFrame) -> DataFrame:
@@ -184,11 +188,8 @@ def _solve(
     """
     start = _absorb(cities.select("id", "shards", "diagonal", "excess"), explained)
     fixed = ("id", "shards", "diagonal")
-    state = checkpoint(
-        start.selectExpr(
-            *fixed, "0D AS effect", "excess - explained AS residual", "0D AS direction", "0D AS image"
-        )
-    )
+    zeros = (f"0D AS {name}" for name in ("effect", "direction", "image"))
+    state = checkpoint(start.selectExpr(*fixed, "excess - explained AS residual", *zeros))
     last_size = step = None
     for iteration in count():
         scaled = state.selectExpr("id", "shards", "residual / diagonal AS value")

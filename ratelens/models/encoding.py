@@ -84,7 +84,8 @@ class PooledEncoder(Estimator["Encoding"]):
         """
         threshold = self.features.min_frequency
         seen = counts.filter("n_train > 0")
-        levels = seen.orderBy(F.desc("n_train"), "level").limit(self.max_inline_levels + 1).collect()
+        commonest_first = seen.orderBy(F.desc("n_train"), "level")
+        levels = commonest_first.limit(self.max_inline_levels + 1).collect()
         rare_table = None
         pooled = {row.column_name for row in levels if row.n_train < threshold}
         if len(levels) > self.max_inline_levels:
@@ -99,7 +100,9 @@ class PooledEncoder(Estimator["Encoding"]):
             )
             pooled = {name for (name,) in rare_table.select("column_name").distinct().collect()}
 
-        vocabularies = {name: Vocabulary([], [], name in pooled) for name in self.features.categorical}
+        vocabularies = {
+            name: Vocabulary([], [], name in pooled) for name in self.features.categorical
+        }
         for row in levels:
             vocabulary = vocabularies[row.column_name]
             (vocabulary.rare if row.n_train < threshold else vocabulary.frequent).append(row.level)
@@ -196,11 +199,9 @@ class _EncodingReader(MLReader[Encoding]):
     def load(self, path: str) -> Encoding:
         spark = self.sparkSession
         state = DefaultParamsReader.loadMetadata(path, spark)
-        saved = state["features"]
-        features = FeatureSet(
-            saved["name"], tuple(saved["numeric"]), tuple(saved["categorical"]), saved["min_frequency"]
-        )
-        vocabularies = {name: Vocabulary(**state["vocabularies"][name]) for name in features.categorical}
+        columns = {kind: tuple(state["features"][kind]) for kind in ("numeric", "categorical")}
+        features = FeatureSet(**state["features"] | columns)
+        vocabularies = {name: Vocabulary(**saved) for name, saved in state["vocabularies"].items()}
         rare_table = spark.read.parquet(f"{path}/rare_levels") if state["has_rare_table"] else None
         return Encoding(features, vocabularies, rare_table)
 

@@ -53,7 +53,8 @@ def predict_by_part(
     encoded: DataFrame, encoding: Encoding, part: str, weights: Mapping[int, np.ndarray]
 ) -> DataFrame:
     """Add `prediction` from the weights of each row's part; null for a part without any."""
-    table = constant({str(key): w.tolist() for key, w in weights.items()}, "map<string,array<double>>")
+    by_part = {str(key): vector.tolist() for key, vector in weights.items()}
+    table = constant(by_part, "map<string,array<double>>")
     chosen = F.try_element_at(table, F.expr(f"string({part})"))
     return _with_prediction(encoded, chosen, *_shape(encoding))
 
@@ -62,7 +63,9 @@ def _shape(encoding: Encoding) -> list[int]:
     return [len(encoding.features.numeric), len(encoding.features.categorical)]
 
 
-def _with_prediction(encoded: DataFrame, weights: Column, n_numbers: int, n_slots: int) -> DataFrame:
+def _with_prediction(
+    encoded: DataFrame, weights: Column, n_numbers: int, n_slots: int
+) -> DataFrame:
     terms = [
         "element_at(_weights, -1)",
         *(f"numbers[{i}] * _weights[{i}]" for i in range(n_numbers)),
@@ -176,12 +179,11 @@ def _product_sums(encoded: DataFrame, encoding: Encoding, part: str) -> DataFram
         return f"product_{min(i, j)}_{max(i, j)}"
 
     value_pairs = list(combinations_with_replacement(values, 2))
+    sums = (f"sum(double({values[i]}) * {values[j]}) AS {product(i, j)}" for i, j in value_pairs)
     cells = encoded.groupBy(
         F.expr(f"bigint({part}) AS part"),
         *(F.expr(f"slots[{place}] AS {name}") for place, name in enumerate(slots)),
-    ).agg(
-        *(F.expr(f"sum(double({values[i]}) * {values[j]}) AS {product(i, j)}") for i, j in value_pairs)
-    )
+    ).agg(*map(F.expr, sums))
     entries = [
         *((i, j, product(i, j)) for i, j in value_pairs),
         *((slot, j, product(one, j)) for slot in slots for j in values),

@@ -16,7 +16,7 @@ from ratelens.models.design import model_columns, usable_cities
 from ratelens.models.encoding import PooledEncoder
 from ratelens.models.linear import MomentsByPart, moments, predict_by_part
 from ratelens.models.split import fold
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.schemas import SEGMENTS, filing_keys
 from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, TARGET, CityStudy, FeatureSet
 from ratelens.sources.scratch import checkpoint
@@ -86,16 +86,15 @@ def backtest(
 
 def _with_debut(rows: DataFrame) -> DataFrame:
     """Add `debut`, the year in which the newest of a row's segments first occurred."""
-    debuts = checkpoint(
+    debuts = Lookup.of(
         rows.unpivot("fiscal_year", list(SEGMENTS), "segment", "level")
         .groupBy("segment", "level")
         .agg(F.expr("min(fiscal_year) AS debut"), F.expr("count(*) AS _n"))
     )
     for name in SEGMENTS:
-        levels = debuts.filter(F.col("segment") == name).selectExpr(
-            f"level AS {name}", f"debut AS {name}_debut", "_n"
-        )
-        rows = attach(rows, levels, [name], group_size="_n").drop("_n")
+        columns = (f"level AS {name}", f"debut AS {name}_debut", "_n")
+        levels = debuts.part(*columns, where=f"segment = '{name}'")
+        rows = attach(rows, levels, [name], group_size="_n")
     return rows.withColumn("debut", F.greatest(*(f"{name}_debut" for name in SEGMENTS)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import mean_absolute_error, r_squared
 from ratelens.operators.scoring import usable
+from ratelens.session import shuffle_partitions
 
 MIN_ROWS = 30
 N_RESAMPLES = 300
@@ -45,7 +46,6 @@ def score_errors(
 
 def _buckets(rows: DataFrame, by: Sequence[str], row_id: str, seed: int) -> DataFrame:
     """Sums per bucket, with means taken about the group's mean so that they square precisely."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = f"xxhash64({seed}, {row_id})"
     return (
         rows.groupBy(*by, F.expr(f"pmod({draw}, {N_BUCKETS}) AS bucket"))
@@ -59,7 +59,7 @@ def _buckets(rows: DataFrame, by: Sequence[str], row_id: str, seed: int) -> Data
             F.expr("sum(abs(y_true - y_pred)) AS absolute_error"),
             F.expr("sum(pow(y_true - y_pred, 2)) AS squared_error"),
         )
-        .repartition(n_partitions, *by)
+        .repartition(shuffle_partitions(rows.sparkSession), *by)
         .withColumn("mean", F.col("mean") - F.avg("mean").over(Window.partitionBy(*by)))
     )
 
@@ -69,7 +69,7 @@ def _resampled_scores(buckets: DataFrame, by: Sequence[str], n_resamples: int) -
                - try_divide(pow(sum(times * n * mean), 2), sum(times * n))"""
     return (
         buckets.withColumn("resample", F.expr(f"explode(sequence(1, {n_resamples}))"))
-        .withColumn("uniform", F.expr(f"shiftrightunsigned(xxhash64(draw, resample), 11) / {2**53}"))
+        .withColumn("uniform", F.expr("0.5D + xxhash64(draw, resample) / pow(2, 64)"))
         .withColumn("times", F.expr(_poisson("uniform")))
         .groupBy(*by, "resample")
         .agg(

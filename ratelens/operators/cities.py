@@ -182,4 +182,4 @@ def enrich_filings(filings: DataFrame, enrichment_cities: DataFrame) -> DataFram
         *figures,
         "try_divide(city_approvals - own_approvals, city_petitions - own_petitions) AS peer_rate",
     )
-    return attach(filings, context, employer_in_city, group_size="_n_filings").drop("_n_filings")
+    return attach(filings, context, employer_in_city, group_size="_n_filings")

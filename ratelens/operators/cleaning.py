@@ -53,12 +53,14 @@ def cast_fiscal_year(filings: DataFrame) -> DataFrame:
     return filings.withColumn("fiscal_year", whole_number("fiscal_year"))
 
 
+def cleaned_key(name: str) -> Column:
+    """A filing's employer, state or city. Missing ones form a group of their own."""
+    return F.coalesce(normalized_key(name), F.lit(MISSING_KEY))
+
+
 def normalize_keys(filings: DataFrame) -> DataFrame:
-    """Trim and upper-case employer, state and city. Missing ones form a group of their own."""
-    missing = F.lit(MISSING_KEY)
-    return filings.withColumns(
-        {name: F.coalesce(normalized_key(name), missing) for name in ("employer", "state", "city")}
-    )
+    """Trim and upper-case employer, state and city."""
+    return filings.withColumns({name: cleaned_key(name) for name in ("employer", "state", "city")})
 
 
 def split_industry(filings: DataFrame) -> DataFrame:

@@ -7,43 +7,66 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.sources.scratch import store_and_count
 
+# A hub first takes the name of its foremost neighbour, and needs a second pass in the same order
+# to hand that name on to all its other neighbours.
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Map every `node` that shares a `link` with another to a `component` label.
+    """Map every `node`, a bigint, that shares a `link` with another to a `component` label.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020) on links rather than on
-    pairs, so a link with a million nodes costs a million rows. In each pass a node is renamed
-    to the neighbour that comes first in a hashed order, and links left with one node drop out.
-    The graph shrinks geometrically whatever its shape, long chains included. Labels are nodes
-    of their component; the result is exact and does not depend on partitioning.
+    Each link becomes a star around one of its nodes, so a million nodes cost a million edges
+    and never their pairs. Then follows randomised contraction (Boegeholz, Brand and Todor,
+    2020): every node takes the smallest hash among itself and its neighbours as its new name,
+    and edges within one name drop out. The graph shrinks geometrically whatever its shape, long
+    chains included. The hash is one-to-one on 64-bit numbers, so the result is exact.
     """
-    graph = memberships.select("node", "link").distinct()
+    centres = memberships.groupBy("link").agg(
+        F.expr("min(node) AS other"), F.expr("count(*) AS n_nodes")
+    )
+    edges = attach(memberships, centres.filter("n_nodes > 1"), ["link"], "inner", "n_nodes")
     renamings = []
-    for attempt in count():
-        leaders = graph.groupBy("link").agg(
-            F.expr("count(*) AS n_nodes"),
-            F.expr(f"min(struct(xxhash64({attempt}, node) AS draw, node)) AS leader"),
-        )
-        shared = attach(graph, leaders.filter("n_nodes > 1"), ["link"], "inner", "n_nodes")
-        shared, n_rows = store_and_count(shared.drop("n_nodes"), "links")
-        if not n_rows:
+    for done in count():
+        edges, n_edges = store_and_count(_undirected(edges), "edges")
+        if not n_edges:
             break
-        renaming = shared.groupBy("node").agg(
-            F.expr("min(leader).node AS component"), F.expr("count(*) AS n_links")
-        )
-        renamings.append(renaming.drop("n_links"))
-        renamed = attach(shared.drop("leader"), renaming, ["node"], group_size="n_links")
-        graph = renamed.selectExpr("component AS node", "link").distinct()
-
-    if not renamings:
-        return shared.selectExpr("node", "node AS component")
-    labels = renamings.pop()
-    for renaming in reversed(renamings):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = attach(renaming, later, ["component"]).selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        renaming = _smallest_neighbours(edges, None if done % _PASSES_PER_ORDER else done)
+        renamings.append(renaming)
+        for end in ("node", "other"):
+            names = renaming.part(f"node AS {end}", "component", "degree")
+            renamed = attach(edges, names, [end], group_size="degree")
+            edges = renamed.drop(end).withColumnRenamed("component", end)
+    return _composed(renamings) if renamings else edges.selectExpr("node", "'' AS component")
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    ends = ("least(node, other) AS node", "greatest(node, other) AS other")
+    return edges.filter("node != other").selectExpr(*ends).distinct()
+
+
+def _smallest_neighbours(edges: DataFrame, seed: int | None) -> Lookup:
+    """Each node's new name. Without a seed, names are compared as they are."""
+    names = (end if seed is None else f"xxhash64({seed}, {end})" for end in ("node", "other"))
+    return Lookup.of(
+        edges.selectExpr("explode(array(node, other)) AS end", f"least({', '.join(names)}) AS name")
+        .groupBy(F.expr("end AS node"))
+        .agg(F.expr("min(name) AS component"), F.expr("count(*) AS degree"))
+    )
+
+
+def _composed(renamings: list[Lookup]) -> DataFrame:
+    """Follow the renamings to each node's last name, from the smallest table back to the first.
+
+    Different passes can use the same name, so a label also tells the pass that gave it.
+    """
+    labels = None
+    for done, renaming in reversed(list(enumerate(renamings))):
+        names, label = renaming.table, f"concat({done}, ':', component)"
+        if labels is not None:
+            later = labels.selectExpr("node AS component", "component AS later")
+            names, label = attach(names, later, ["component"]), f"coalesce(later, {label})"
+        labels = names.selectExpr("node", f"{label} AS component")
     return labels

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.aggregates import petition_sums
 from ratelens.functions.categories import is_named_employer
 from ratelens.operators.components import connected_components
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.operators.ranking import top_per_group
 from ratelens.schemas import CITY
 from ratelens.sources.scratch import checkpoint
@@ -76,20 +76,27 @@ def name_groups(filings: DataFrame) -> DataFrame:
     link = F.expr("if(tax_id != '', concat(zip, ':', tax_id), NULL) AS link")
     uses = checkpoint(
         filings.filter(is_named_employer("employer"))
-        .groupBy(F.expr("employer AS node"), link)
+        .groupBy("employer", link)
         .agg(F.expr("sum(total_petitions) AS petitions"))
     )
-    names = checkpoint(
-        uses.groupBy("node")
-        .agg(F.expr("sum(petitions) AS petitions"))
-        .join(connected_components(uses.filter("link IS NOT NULL")), "node", "left")
-        .selectExpr("node AS employer", "petitions", "coalesce(component, node) AS component")
+    names = Lookup.of(
+        uses.groupBy("employer")
+        .agg(F.expr("sum(petitions) AS petitions"), F.expr("count(*) AS n_links"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = names.groupBy("component").agg(
+    ids = names.part("employer", "node", "n_links")
+    memberships = attach(uses.filter("link IS NOT NULL"), ids, ["employer"], group_size="n_links")
+    labelled = checkpoint(
+        names.table.join(connected_components(memberships), "node", "left").selectExpr(
+            "employer", "petitions", "coalesce(component, string(node)) AS component"
+        )
+    )
+    groups = labelled.groupBy("component").agg(
         F.expr("min(employer) AS group_name"),
         F.expr("count(*) AS n_names"),
         F.expr("sum(petitions) AS group_petitions"),
+        F.expr("count(*) AS _n"),
     )
-    return attach(names, groups, ["component"], group_size="n_names").select(
+    return attach(labelled, groups, ["component"], group_size="_n").select(
         "employer", "group_name", "n_names", "petitions", "group_petitions"
     )

@@ -30,9 +30,7 @@ def distinct_employers(filings: DataFrame, precision_bits: int = 14) -> DataFram
             F.expr("sum(n) AS n_filings"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimate"),
         )
-        .selectExpr(
-            "level", *CITY, "n_filings", "least(greatest(estimate, 1), n_filings) AS approx_employers"
-        )
+        .selectExpr("level", *CITY, "n_filings", "least(estimate, n_filings) AS approx_employers")
     )
 
 

@@ -60,8 +60,5 @@ def add_employer_total(filings: DataFrame) -> DataFrame:
     totals = filings.groupBy("employer").agg(
         F.expr("sum(total_petitions) AS employer_total"), F.expr("count(*) AS _n_filings")
     )
-    return (
-        attach(filings, totals, ["employer"], group_size="_n_filings")
-        .drop("_n_filings")
-        .withColumn("log_employer_total", F.log1p("employer_total"))
-    )
+    with_total = attach(filings, totals, ["employer"], group_size="_n_filings")
+    return with_total.withColumn("log_employer_total", F.log1p("employer_total"))

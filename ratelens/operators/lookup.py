@@ -7,11 +7,13 @@ task. Adaptive execution does not repair that when one side is an aggregate on t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from ratelens.session import shuffle_partitions
 from ratelens.sources.scratch import checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.ratelens.broadcastBytes"
@@ -19,9 +21,26 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 1000
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A checkpointed table whose size in a hash table is known to be at most `n_bytes`."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> Lookup:
+        table, measured = checkpoint_and_measure(frame, n_bytes=F.sum(_row_bytes(frame)))
+        return cls(table, measured["n_bytes"] or 0)
+
+    def part(self, *columns: str, where: str = "true") -> Lookup:
+        """Some of the rows and columns, possibly renamed, without measuring them again."""
+        return Lookup(self.table.filter(where).selectExpr(*columns), self.n_bytes)
+
+
 def attach(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "left",
     group_size: str | None = None,
@@ -29,21 +48,22 @@ def attach(
     """Join `lookup`, which has one row per key, to `rows`; `how` is "left" or "inner".
 
     The lookup is computed once and measured. It is broadcast if it is small enough, and joined
-    with the hot keys salted if not. `group_size` names a lookup column that counts the rows of
-    each key; without one, finding the hot keys costs a pass over `rows`. With no keys at all
-    the lookup is one row, whose values become constants.
+    with the hot keys salted if not. `group_size` names a lookup column, left out of the result,
+    that counts the rows of each key; without one, finding the hot keys costs a pass over
+    `rows`. With no keys at all the lookup is one row, whose values become constants.
     """
     if not keys:
-        return _with_constants(rows, lookup)
+        return _with_constants(rows, lookup.drop(group_size) if group_size else lookup)
 
-    columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
-    lookup, measured = checkpoint_and_measure(lookup, size=F.sum(_row_bytes(lookup)))
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.of(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (measured["size"] or 0) <= limit:
-        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    if lookup.n_bytes <= limit:
+        joined = rows.join(F.broadcast(lookup.table), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup, keys, how, group_size)
-    return joined.selectExpr(*(f"`{name}`" for name in columns))
+        joined = _salted_join(rows, lookup.table, keys, how, group_size)
+    added = (name for name in lookup.table.columns if name not in (*keys, group_size))
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
 def _with_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -72,7 +92,7 @@ def _salted_join(
     The salt is the input partition, which a retried task reproduces. Keys are recognised by
     their hash on both sides, so a collision merely salts one more key.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     key_types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"cast(`{k}` AS {key_types[k]})" for k in keys))
     if group_size:

@@ -61,7 +61,7 @@ def best_residuals(predictions: DataFrame, scores: DataFrame, by: Sequence[str])
     return (
         attach(usable(predictions), winners, by, "inner", group_size="_n")
         .filter("model = _best")
-        .drop("_best", "_n")
+        .drop("_best")
         .withColumn("residual", F.expr("y_true - y_pred"))
     )
 
@@ -100,7 +100,7 @@ def residuals_by_segment(
     return (
         attach(segments, totals, [*by, "grouping"], group_size="n_levels")
         .withColumn("error_share", F.try_divide("squares", "all_squares"))
-        .drop("squares", "all_squares", "n_levels")
+        .drop("squares", "all_squares")
     )
 
 

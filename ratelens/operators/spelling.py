@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.schemas import CITY
+from ratelens.session import shuffle_partitions
 from ratelens.settings import MISSING_KEY
 
 # How a known name relates to the typed one. A replacement is told by its place, from 1.
 _KNOWN_IS_LONGER = -1
 _KNOWN_IS_SHORTER = -2
+_KEY = ["key_high", "key_low"]
 
 
 def suggest_cities(filing_cities: DataFrame, enrichment_cities: DataFrame) -> DataFrame:
@@ -27,12 +29,13 @@ def suggest_cities(filing_cities: DataFrame, enrichment_cities: DataFrame) -> Da
     )
     candidates = (
         _edit_keys(known, "lca_applications", _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
-        .groupBy("key")
+        .repartition(*_KEY)
+        .groupBy(*_KEY)
         .agg(F.expr("count(*) AS n"), F.expr("min(struct(-lca_applications, city)) AS best"))
     )
     return (
         _edit_keys(typed, "total_petitions", _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
-        .join(candidates, "key")
+        .join(candidates, _KEY)
         .groupBy(*CITY)
         .agg(
             F.expr("min(best).city AS suggested_city"),
@@ -43,13 +46,15 @@ def suggest_cities(filing_cities: DataFrame, enrichment_cities: DataFrame) -> Da
 
 
 def _edit_keys(cities: DataFrame, payload: str, if_shortened: int, if_whole: int) -> DataFrame:
-    """About two keys per character of a name, as digests, so that long names cost no more room.
+    """About two keys per character of a name, each hashed to 128 bits however long it is.
 
     Place 0 stands for the whole name. Deleting any letter of a run gives the same text, so
     only the first of a run counts as a way to shorten the name.
     """
     return (
-        cities.selectExpr(*CITY, payload, "explode(sequence(0, length(city))) AS place")
+        cities.select(*CITY, payload)
+        .repartition(shuffle_partitions(cities.sparkSession), "city", "state")
+        .selectExpr(*CITY, payload, "explode(sequence(0, length(city))) AS place")
         .selectExpr(
             *CITY,
             payload,
@@ -60,7 +65,5 @@ def _edit_keys(cities: DataFrame, payload: str, if_shortened: int, if_whole: int
                     THEN array(place)
                 ELSE array(place, {if_shortened}) END) AS edit""",
         )
-        .selectExpr(
-            *CITY, payload, "unhex(md5(concat_ws(':', edit, length(state), state, rest))) AS key"
-        )
+        .selectExpr(*CITY, payload, *(f"xxhash64('{k}', edit, state, rest) AS {k}" for k in _KEY))
     )

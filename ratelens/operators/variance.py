@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.schemas import CITY
-from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
+from ratelens.sources.scratch import checkpoint_and_measure
 
 GROUPINGS = ("state", "region", "naics_code", "size_bucket")
 YEARLY_GROUPINGS = (*GROUPINGS, "zip3", "employer")
@@ -79,7 +79,9 @@ def decompose(
     )
 
 
-def decompose_by_year(features: DataFrame, groupings: Sequence[str] = YEARLY_GROUPINGS) -> DataFrame:
+def decompose_by_year(
+    features: DataFrame, groupings: Sequence[str] = YEARLY_GROUPINGS
+) -> DataFrame:
     """`decompose` per fiscal year, beside the share that as many random groups would reach."""
     shares = decompose(features.filter("fiscal_year IS NOT NULL"), groupings, by=["fiscal_year"])
     return shares.withColumn("chance_share", F.expr("(nullif(n_groups, 0) - 1) / n_filings"))
@@ -115,14 +117,15 @@ def nested_layers(filings: DataFrame, levels: Sequence[str] = (*CITY, "employer"
 
 def with_group_means(features: DataFrame, means: Mapping[str, str] = GROUP_MEANS) -> DataFrame:
     """Add each filing's group mean for every grouping column in `means`, under the given name."""
-    cells = checkpoint(
-        features.groupBy(*means).agg(F.expr("count(*) AS n"), F.expr("sum(approval_rate) AS total"))
+    groups = Lookup.of(
+        features.unpivot("approval_rate", list(means), "grouping", "level")
+        .groupBy("grouping", "level")
+        .agg(F.expr("count(*) AS _n"), F.expr("avg(approval_rate) AS mean"))
     )
-    for column, name in means.items():
-        groups = cells.groupBy(column).agg(
-            F.expr("sum(n) AS _n_filings"), F.expr(f"sum(total) / sum(n) AS {name}")
-        )
-        features = attach(features, groups, [column], group_size="_n_filings").drop("_n_filings")
+    for key, name in means.items():
+        columns = (f"level AS {key}", f"mean AS {name}", "_n")
+        levels = groups.part(*columns, where=f"grouping = '{key}'")
+        features = attach(features, levels, [key], group_size="_n")
     return features
 
 

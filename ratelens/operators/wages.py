@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.aggregates import pearson, pooled_rate
 from ratelens.functions.literals import small_frame
 from ratelens.operators.cities import INDICATORS
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
 from ratelens.operators.ranking import with_position, with_running_total
 from ratelens.schemas import CITY
 from ratelens.settings import DEFAULTS, ReportRules
@@ -70,11 +70,11 @@ def correlations(
 
     ties = points.unpivot("pair", ["x", "y"], "axis", "value").groupBy("axis", "pair", "value")
     ranks = with_running_total(ties.count(), ["axis", "pair", "value"], F.col("count"), "last")
+    ranks = Lookup.of(ranks.withColumn("rank", F.expr("last - (count - 1) / 2")))
     for axis in ("x", "y"):
-        mean_ranks = ranks.filter(F.col("axis") == axis).selectExpr(
-            "pair", f"value AS {axis}", f"last - (count - 1) / 2 AS {axis}_rank", "count"
-        )
-        points = attach(points, mean_ranks, ["pair", axis], group_size="count").drop("count")
+        columns = ("pair", f"value AS {axis}", f"rank AS {axis}_rank", "count")
+        mean_ranks = ranks.part(*columns, where=f"axis = '{axis}'")
+        points = attach(points, mean_ranks, ["pair", axis], group_size="count")
 
     found = points.groupBy("pair").agg(
         F.expr("count(*) AS n"),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import normalized_key
 from ratelens.operators import cities
-from ratelens.operators.cleaning import clean
+from ratelens.operators.cleaning import clean, cleaned_key
 from ratelens.operators.features import add_row_features
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import Lookup, attach
+from ratelens.operators.union import stack
 from ratelens.operators.updates import as_first_versions, deciding, in_force, superseding
 from ratelens.schemas import CITY, FILING_COLUMNS
-from ratelens.settings import DEFAULTS, MISSING_KEY, Settings
+from ratelens.settings import DEFAULTS, Settings
 from ratelens.sources.keyed_table import DELETED, KeyedTable
 from ratelens.sources.scratch import checkpoint
 from ratelens.sources.store import Store
@@ -74,18 +74,16 @@ def refresh_cities(
 
     A city is touched if any version of an updated filing names it. Those cities are rolled up
     again from their filings, which keeps the employer count exact and makes a second refresh
-    harmless. The filings of all other cities are neither shuffled nor aggregated.
+    harmless. All other cities are neither aggregated nor rewritten.
     """
     latest = checkpoint(deciding(updates))
-    replaced = raw.join(latest, "filing_id", "left_semi")
-    places = (F.coalesce(normalized_key(key), F.lit(MISSING_KEY)).alias(key) for key in CITY)
-    touched = checkpoint(replaced.select(*CITY).union(updates.select(*CITY)).select(*places).distinct())
-
-    unchanged = raw.join(latest, "filing_id", "left_anti").select(*FILING_COLUMNS)
-    current = clean(unchanged.union(in_force(latest).select(*FILING_COLUMNS)))
-    rebuilt = _merged(attach(current, touched, CITY, "inner"), enrichment, settings)
-    changes = touched.join(rebuilt, list(CITY), "left").withColumn(DELETED, F.isnull("region"))
-    table.commit(table.version() + 1, changes)
+    named = raw.join(latest, "filing_id", "left_semi").select(*CITY).union(updates.select(*CITY))
+    touched = Lookup.of(named.withColumns({key: cleaned_key(key) for key in CITY}).distinct())
+
+    unchanged = attach(clean(raw), touched, CITY, "inner").join(latest, "filing_id", "left_anti")
+    rebuilt = _merged(stack([unchanged, clean(in_force(latest))]), enrichment, settings)
+    changes = touched.table.join(rebuilt, list(CITY), "left")
+    table.commit(table.version() + 1, changes.withColumn(DELETED, F.isnull("total_petitions")))
 
 
 def _merged(filings: DataFrame, enrichment: DataFrame, settings: Settings) -> DataFrame:

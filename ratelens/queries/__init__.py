@@ -27,7 +27,19 @@ from ratelens.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (stages, files, quality, rates, employers, cities, models, archive, maintenance, streams, steps)
+TOPICS = (
+    stages,
+    files,
+    quality,
+    rates,
+    employers,
+    cities,
+    models,
+    archive,
+    maintenance,
+    streams,
+    steps,
+)
 
 
 def catalog() -> dict[str, Query]:

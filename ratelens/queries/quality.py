@@ -51,5 +51,5 @@ def wage_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of the uncapped wages, to judge the cap and spot mixed units."""
+    """Estimate quantiles of the uncapped wages, to assess the cap and spot mixed units."""
     return estimates.wage_quantiles(load(spark, data_dir, "enrichment_raw"))

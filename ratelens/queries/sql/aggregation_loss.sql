@@ -10,7 +10,8 @@ WITH means AS (
     UNION ALL
     SELECT 'city', count(DISTINCT (state, city)), sum((of_city - of_state) ^ 2) FROM means
     UNION ALL
-    SELECT 'employer', count(DISTINCT (state, city, employer)), sum((of_employer - of_city) ^ 2) FROM means
+    SELECT 'employer', count(DISTINCT (state, city, employer)), sum((of_employer - of_city) ^ 2)
+    FROM means
     UNION ALL
     SELECT 'filing', count(*), sum((approval_rate - of_employer) ^ 2) FROM means
 )

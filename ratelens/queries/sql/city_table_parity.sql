@@ -4,7 +4,8 @@ WITH both_sides AS (
     FROM (SELECT * FROM city_merged UNION ALL SELECT * FROM refresh_city_merged)
 ), differences AS (
     SELECT state, city, name
-    FROM both_sides UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (state, city, region))))
+    FROM both_sides UNPIVOT INCLUDE NULLS (value
+        FOR name IN (COLUMNS(* EXCLUDE (state, city, region))))
     GROUP BY ALL
     HAVING count(value) = 1 OR max(value) - min(value) > 0.000001
 ), names AS (
@@ -16,4 +17,5 @@ SELECT state, city,
        CASE WHEN l.region = r.region THEN coalesce(found, []) END AS differing,
        l.approval_rate AS left_rate, r.approval_rate AS right_rate,
        coalesce(r.total_petitions, 0) - coalesce(l.total_petitions, 0) AS petitions_delta
-FROM city_merged l FULL JOIN refresh_city_merged r USING (state, city) LEFT JOIN names USING (state, city)
+FROM city_merged l FULL JOIN refresh_city_merged r USING (state, city)
+LEFT JOIN names USING (state, city)

@@ -12,7 +12,8 @@ WITH members AS (
     WINDOW peers AS (PARTITION BY name, level), everyone AS (PARTITION BY name)
 )
 SELECT name AS "grouping", count(*) AS n, count(*) FILTER (alone) AS n_alone,
-       if(min(y) = max(y), 1, 1 - avg((y - guess) ^ 2) / var_pop(y)) AS r2, avg(abs(y - guess)) AS mae
+       if(min(y) = max(y), 1, 1 - avg((y - guess) ^ 2) / var_pop(y)) AS r2,
+       avg(abs(y - guess)) AS mae
 FROM predicted
 GROUP BY name
 HAVING n > 1

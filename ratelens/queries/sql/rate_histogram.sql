@@ -11,5 +11,6 @@ WITH span AS (
     FROM span
 )
 SELECT bins.*, count(approval_rate) AS n_filings
-FROM bins LEFT JOIN clean_filings ON bin_lo <= approval_rate AND (approval_rate < bin_hi OR bin = 49)
+FROM bins LEFT JOIN clean_filings
+    ON bin_lo <= approval_rate AND (approval_rate < bin_hi OR bin = 49)
 GROUP BY ALL

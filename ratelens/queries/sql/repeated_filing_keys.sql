@@ -5,7 +5,8 @@ WITH everything AS (
     FROM clean_filings
     GROUP BY ALL
 ), once AS (
-    SELECT employer, state, city, fiscal_year, count(*) AS n_versions, sum(total_petitions) AS petitions
+    SELECT employer, state, city, fiscal_year, count(*) AS n_versions,
+           sum(total_petitions) AS petitions
     FROM (SELECT DISTINCT * EXCLUDE filing_id FROM clean_filings)
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- Every raw filing with the cleaning rules applied, and no row dropped.
 WITH numbers AS (
     SELECT filing_id,
-           try_cast(regexp_extract(COLUMNS('_(approval|denial)s?$|^fiscal_year$'), :number, 1) AS DOUBLE)
+           try_cast(regexp_extract(COLUMNS('_(approval|denial)s?$|^fiscal_year$'), :number,
+               1) AS DOUBLE)
     FROM filings_raw
 ), whole AS (
     SELECT filing_id,
@@ -30,7 +31,8 @@ SELECT * EXCLUDE denial_rate,
             THEN total_approvals / (total_approvals + total_denials) END AS approval_rate,
        denial_rate,
        CASE WHEN naics IS NULL THEN 'nan'
-            ELSE regexp_replace(split_part(naics, ' - ', 1), :outer_space, '', 'g') END AS naics_code,
+            ELSE regexp_replace(split_part(naics, ' - ', 1), :outer_space, '',
+                'g') END AS naics_code,
        CASE WHEN contains(naics, ' - ')
             THEN regexp_replace(substr(naics, strpos(naics, ' - ') + 3), :outer_space, '', 'g')
        END AS naics_label,

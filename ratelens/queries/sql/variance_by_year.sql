@@ -4,7 +4,8 @@ WITH gaps AS (
            avg(approval_rate) OVER (PARTITION BY fiscal_year, name, level)
                - avg(approval_rate) OVER (PARTITION BY fiscal_year) AS gap
     FROM filing_features
-    UNPIVOT INCLUDE NULLS (level FOR name IN (state, region, naics_code, size_bucket, zip3, employer))
+    UNPIVOT INCLUDE NULLS (level FOR name IN (state, region, naics_code, size_bucket, zip3,
+        employer))
     WHERE fiscal_year IS NOT NULL
 )
 SELECT fiscal_year, name AS "grouping", count(*) AS n_filings, count(DISTINCT level) AS n_groups,

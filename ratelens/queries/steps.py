@@ -29,7 +29,8 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every raw filing's fiscal year as a number."""
-    return cleaning.cast_fiscal_year(scan_parquet(spark, data_dir).select("filing_id", "fiscal_year"))
+    raw = scan_parquet(spark, data_dir)
+    return cleaning.cast_fiscal_year(raw.select("filing_id", "fiscal_year"))
 
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,9 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         stages.CITY_MERGED: inputs.merged_cities(spark, data_dir),
     }
     return stack(
-        table.selectExpr(f"'{name}' AS stage", "count(*) AS n_rows", f"{len(table.columns)} AS n_columns")
+        table.selectExpr(
+            f"'{name}' AS stage", "count(*) AS n_rows", f"{len(table.columns)} AS n_columns"
+        )
         for name, table in tables.items()
     )
 

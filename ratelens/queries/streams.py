@@ -22,15 +22,11 @@ def stream_filing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load_stream(spark, data_dir, "filing_files")
     for query in filings.start_cleaning_files(files, store):
         query.awaitTermination()
-    return (
-        spark.read.schema("file_id long, record_no long, total_petitions long, total_approvals long")
-        .parquet(store.path(filings.ARRIVED_CLEAN))
-        .groupBy("file_id")
-        .agg(
-            F.expr("count(*) AS n_filings"),
-            *petition_sums(),
-            F.expr("max(record_no) AS last_record_no"),
-        )
+    clean = spark.read.parquet(store.path(filings.ARRIVED_CLEAN))
+    return clean.groupBy("file_id").agg(
+        F.expr("count(*) AS n_filings"),
+        *petition_sums(),
+        F.expr("max(record_no) AS last_record_no"),
     )
 
 

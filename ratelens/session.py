@@ -18,3 +18,12 @@ RECOMMENDED_SETTINGS = {
 def builder(app_name: str = "ratelens") -> SparkSession.Builder:
     """A session builder. Master, memory and checkpoint folder are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width.
+
+    Naming it in a `repartition` stops adaptive execution from merging partitions that are small
+    now but are about to be expanded.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ headers, go through `deliveries` instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +63,9 @@ def normalize_headers(frame: DataFrame, headers: Mapping[str, str]) -> DataFrame
     return renamed
 
 
-def missing_to_null(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn the missing-value tokens in text columns into null."""
-    return frame.withColumns(
-        {name: F.expr(f"if({name} IN {MISSING_TOKENS}, NULL, {name})") for name in columns}
-    )
+def missing_to_null(field: Column) -> Column:
+    """The field, or null if it is exactly one of the missing-value tokens."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def with_enrichment_types(text_rows: DataFrame) -> DataFrame:
@@ -83,4 +81,4 @@ def _read(
 ) -> DataFrame:
     scan = spark.read.csv(path, header=True, escape='"', enforceSchema=False, **options)
     named = normalize_headers(scan.withColumn("source_order", file_order()), headers)
-    return missing_to_null(named, headers.values())
+    return named.withColumns({name: missing_to_null(named[name]) for name in headers.values()})

@@ -13,22 +13,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.evaluation import once
 from ratelens.functions.literals import constant
 from ratelens.functions.text import WHITE_SPACE
 from ratelens.operators.lookup import attach
 from ratelens.schemas import ENRICHMENT_HEADERS, FILING_HEADERS
+from ratelens.session import shuffle_partitions
 from ratelens.sources.csv_files import missing_to_null, with_enrichment_types
+from ratelens.sources.scratch import checkpoint
 
 OK = "ok"
 TOO_LONG = "too_long"
 RECORDS_PER_BLOCK = 1000
 
-# A field opens with an optional quoted part. All repeats are possessive, which keeps matching
-# linear in time and flat in stack depth however long a field or file is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"[\r\n]*+((?!\z){_FIELD}(?:,{_FIELD})*+)"
-# Valid little-endian UTF-16 after a byte-order mark, with each byte read as one character.
-_UTF16_BYTES = r"(?s)\A\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
+# A quote opens a quoted part only at the start of a field. All repeats are possessive, which
+# keeps the stack flat however long a field or file is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'[\r\n]*+((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")++)'
+# Bytes, read as characters: the mark of little-endian UTF-16, and surrogates only in pairs.
+_UTF16_BYTES = r"(?s)\A\xFF\xFE(?:[^\xD8-\xDF]*+|(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+)\z"
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,9 @@ class Layout:
 FILINGS = Layout(
     source="filings",
     headers=FILING_HEADERS,
-    is_decodable=f"decode(content, 'ISO-8859-1') RLIKE r'{_UTF16_BYTES}'",
+    is_decodable=(
+        f"length(content) % 2 = 0 AND decode(content, 'ISO-8859-1') RLIKE r'{_UTF16_BYTES}'"
+    ),
     decoded="decode(substring(content, 3), 'UTF-16LE')",
 )
 ENRICHMENT = Layout(
@@ -68,10 +74,9 @@ def parse(files: DataFrame, layout: Layout) -> DataFrame:
     the file keeps each declared column.
     """
     blocks = _blocks(_opened(files, layout))
-    n_partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     records = F.regexp_extract_all("block", F.lit(_RECORD), 1)
     return (
-        blocks.repartition(n_partitions, "file_id", "block_no")
+        blocks.repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
         .select("*", F.posexplode_outer(F.transform(records, _fields)).alias("offset", "fields"))
         .selectExpr(
             "file_id",
@@ -85,13 +90,16 @@ def parse(files: DataFrame, layout: Layout) -> DataFrame:
 
 def kept_records(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The usable records with the declared columns as text. Short records end in nulls."""
-    names = list(layout.headers.values())
-    written = parsed.filter(f"status = '{OK}' AND record_no IS NOT NULL").selectExpr(
-        "file_id",
-        "record_no",
-        *(f"try_element_at(fields, places[{at}]) AS {name}" for at, name in enumerate(names)),
+    values = F.transform("places", lambda place: missing_to_null(F.try_element_at("fields", place)))
+    return (
+        parsed.filter(f"status = '{OK}' AND record_no IS NOT NULL")
+        .select("file_id", "record_no", once(declared=values))
+        .selectExpr(
+            "file_id",
+            "record_no",
+            *(f"declared[{at}] AS {name}" for at, name in enumerate(layout.headers.values())),
+        )
     )
-    return missing_to_null(written, names)
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
@@ -124,10 +132,12 @@ def validate(files: DataFrame, layout: Layout) -> DataFrame:
             F.expr(f"count_if(status = '{TOO_LONG}') AS n_too_long"),
         )
     )
-    digests = files.selectExpr(
-        "file_id",
-        "bigint(ifnull(length(content), 0)) AS n_bytes",
-        "sha2(ifnull(content, X''), 256) AS digest",
+    digests = checkpoint(
+        files.selectExpr(
+            "file_id",
+            "bigint(ifnull(length(content), 0)) AS n_bytes",
+            "sha2(ifnull(content, X''), 256) AS digest",
+        )
     )
     originals = digests.groupBy("digest").agg(
         F.expr("min(file_id) AS original"), F.expr("count(*) AS n_copies")
@@ -161,26 +171,21 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _once(value: Column) -> Column:
-    """Evaluate a costly value once; Spark would copy a projected one into later filters."""
-    return F.explode(F.array(value))
-
-
 def _opened(files: DataFrame, layout: Layout) -> DataFrame:
     """Decode every file and check its header against the layout."""
     text = F.expr(f"if({layout.is_decodable}, {layout.decoded}, NULL)")
     written = _fields(F.regexp_extract("text", _RECORD, 1))
     headers = F.transform(written, lambda name: F.btrim(name, F.lit(WHITE_SPACE)))
     return (
-        files.select("file_id", F.expr("ifnull(length(content), 0) AS n_bytes"), _once(text).alias("text"))
-        .withColumn("headers", _once(headers))
+        files.select("file_id", F.expr("length(content) AS n_bytes"), once(text=text))
+        .select("*", once(headers=headers))
         .withColumn("required", constant(list(layout.headers), "array<string>"))
         .selectExpr(
             "file_id",
             "text",
             "array_size(headers) AS n_headers",
             "transform(required, name -> int(array_position(headers, name))) AS places",
-            f"""CASE WHEN n_bytes = 0 THEN 'empty'
+            f"""CASE WHEN ifnull(n_bytes, 0) = 0 THEN 'empty'
                      WHEN text IS NULL THEN 'bad_encoding'
                      WHEN exists(required, name -> array_size(filter(headers, h -> h = name)) != 1)
                           THEN 'bad_header'

@@ -66,7 +66,7 @@ def _in_envelope(body: str) -> Column:
 
 
 def ordered_records(order: str, fields: Sequence[str]) -> Column:
-    """Aggregate a group's few rows into a list of records, one per value of `order`, sorted by it."""
+    """Aggregate a group's few rows into a list of its different records, sorted by `order`."""
     pair = f"struct({order}, struct({', '.join(fields)}) AS record)"
     return F.expr(f"sort_array(collect_set({pair})).record")
 

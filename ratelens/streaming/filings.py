@@ -11,6 +11,7 @@ from ratelens.functions.literals import no_rows_like
 from ratelens.operators import cities
 from ratelens.operators.cleaning import clean
 from ratelens.operators.features import add_row_features
+from ratelens.operators.union import stack
 from ratelens.schemas import CITY
 from ratelens.settings import DEFAULTS, Settings
 from ratelens.sources import deliveries
@@ -73,7 +74,7 @@ def start_state_rates(
         )
     )
     table.commit(0, no_rows_like(rates))
-    return start_committing(rates, table, lambda rows, version: table.commit(version, rows), trigger)
+    return start_committing(rates, table, lambda changed: changed, table.commit, trigger)
 
 
 def start_city_merged(
@@ -85,8 +86,9 @@ def start_city_merged(
 ) -> StreamingQuery:
     """Keep the merged city table current against a fixed table of indicators.
 
-    A stream cannot count distinct values, so its state has a row per city and another per
-    employer in a city. An employer's first appearance adds one to the city's stored count.
+    A stream cannot count distinct values, so its state has a row per employer in a city, beside
+    the city's own row, in which the employer is null. An employer's first appearance adds one
+    to the city's stored count.
     """
     indicators = checkpoint(cities.roll_up_enrichment(enrichment, settings.merge))
     running = (
@@ -99,16 +101,26 @@ def start_city_merged(
     def merged(sums: DataFrame) -> DataFrame:
         return cities.merge(cities.describe_cities(sums), indicators, settings.merge)
 
-    def commit(changed: DataFrame, version: int) -> None:
-        newcomers = changed.selectExpr(*CITY, "bigint(is_new AND employer IS NOT NULL)")
-        employers = (
-            table.read()
-            .select(*CITY, "n_employers")
-            .union(newcomers)
-            .groupBy(*CITY)
-            .agg(F.expr("sum(n_employers) AS n_employers"))
-        )
-        table.commit(version, merged(changed.filter("employer IS NULL").join(employers, list(CITY))))
+    def summarize(changed: DataFrame) -> DataFrame:
+        return _with_employer_counts(changed, table.read())
+
+    def commit(version: int, sums: DataFrame) -> None:
+        table.commit(version, merged(sums))
 
     table.commit(0, merged(no_rows_like(running).withColumn("n_employers", F.expr("0L"))))
-    return start_committing(running, table, commit, trigger)
+    return start_committing(running, table, summarize, commit, trigger)
+
+
+def _with_employer_counts(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The running sums of the changed cities, with their stored and new employers counted."""
+    sums = changed.drop(*CITY, "employer", "is_new").columns
+    counted = changed.withColumn("n_employers", F.expr("bigint(is_new AND employer IS NOT NULL)"))
+    return (
+        stack([counted, stored.select(*CITY, "n_employers")])
+        .groupBy(*CITY)
+        .agg(
+            F.expr("sum(n_employers) AS n_employers"),
+            *(F.expr(f"max({name}) FILTER (WHERE employer IS NULL) AS {name}") for name in sums),
+        )
+        .dropna(subset=sums)
+    )

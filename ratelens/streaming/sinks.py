@@ -28,27 +28,27 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start_committing(
     stream: DataFrame,
     table: KeyedTable,
-    commit: Callable[[DataFrame, int], None],
+    summarize: Callable[[DataFrame], DataFrame],
+    commit: Callable[[int, DataFrame], None],
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Call `commit(rows, version)` with the new or changed rows of every batch.
+    """For every batch, `summarize` its new or changed rows and call `commit(version, summary)`.
 
     The stream's progress is kept inside the table's folder, since neither is valid alone.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # State is saved only for partitions that are computed, so the whole batch is, once.
-        batch.persist().count()
-        try:
-            commit(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        # Spark saves state as a batch is computed, so that must happen in full and only once.
+        summary, pending = summarize(batch), f"{table.path}/pending"
+        summary.write.mode("overwrite").parquet(pending)
+        commit(batch_id + 1, table.spark.read.schema(summary.schema).parquet(pending))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with _unless_set(stream.sparkSession, _STATE_ON_DISK):
@@ -71,7 +71,7 @@ def is_first_batch() -> Column:
 
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The stored totals of the keys in `increments`, with the increments added."""
-    stored = table.read().join(increments.select(*table.keys).distinct(), table.keys, "left_semi")
+    stored = table.read().join(increments, table.keys, "left_semi")
     sums = (F.sum(name).alias(name) for name in stored.columns if name not in table.keys)
     return stored.unionByName(increments).groupBy(*table.keys).agg(*sums)
 

@@ -36,19 +36,17 @@ def start_employer_totals(
     ledger.commit(0, _entries(as_first_versions(raw)))
     table.commit(0, _totals(ledger.read().withColumn("sign", F.lit(1))))
 
-    def commit(entries: DataFrame, version: int) -> None:
-        changes = superseding(ledger.read(), entries).persist()
-        try:
-            taken_back = changes.selectExpr("old.*", "-1 AS sign")
-            increments = _totals(taken_back.union(changes.selectExpr("new.*", "1")))
-            totals = added_to(table, increments).withColumn(DELETED, F.expr("n_filings = 0"))
-            # Totals go first: until the ledger moves on, a replay finds the same changes again.
-            table.commit(version, totals)
-            ledger.commit(version, changes.select("new.*"))
-        finally:
-            changes.unpersist()
+    def summarize(entries: DataFrame) -> DataFrame:
+        return superseding(ledger.read(), entries)
 
-    return start_committing(_entries(updates), table, commit, trigger)
+    def commit(version: int, changes: DataFrame) -> None:
+        signed = changes.selectExpr("old.*", "-1 AS sign").union(changes.selectExpr("new.*", "1"))
+        totals = added_to(table, _totals(signed)).withColumn(DELETED, F.expr("n_filings = 0"))
+        # Totals go first: until the ledger moves on, a replay finds the same changes again.
+        table.commit(version, totals)
+        ledger.commit(version, changes.select("new.*"))
+
+    return start_committing(_entries(updates), table, summarize, commit, trigger)
 
 
 def _entries(versions: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def start_weekly_counts(
     )
     seen = with_batch_time(facts).groupBy(*facts.columns).agg(is_first_batch().alias("is_new"))
 
-    def increments(arrived: DataFrame) -> DataFrame:
+    def summarize(arrived: DataFrame) -> DataFrame:
         return (
             arrived.filter("is_new")
             .groupBy(*WEEKLY_KEYS)
@@ -103,8 +101,8 @@ def start_weekly_counts(
             )
         )
 
-    def commit(arrived: DataFrame, version: int) -> None:
-        table.commit(version, added_to(table, increments(arrived)))
+    def commit(version: int, increments: DataFrame) -> None:
+        table.commit(version, added_to(table, increments))
 
-    table.commit(0, increments(no_rows_like(seen)))
-    return start_committing(seen, table, commit, trigger)
+    table.commit(0, summarize(no_rows_like(seen)))
+    return start_committing(seen, table, summarize, commit, trigger)

@@ -28,7 +28,8 @@ QUICK = {"filing_study": FEW_TREES, "city_study": FEW_TREES}
 def finished(spark, small_dir, tmp_path_factory) -> Store:
     store = Store(spark, str(tmp_path_factory.mktemp("run")))
     inputs = analysis.Inputs(
-        lambda: load(spark, small_dir, "filings_raw"), lambda: load(spark, small_dir, "enrichment_raw")
+        lambda: load(spark, small_dir, "filings_raw"),
+        lambda: load(spark, small_dir, "enrichment_raw"),
     )
     analysis.run(inputs, store, override(DEFAULTS, QUICK))
     return store
@@ -41,8 +42,8 @@ def only_file(store: Store, name: str) -> str:
 
 def test_a_run_stores_every_artifact(finished, small_dir):
     n_filings = len(expected("clean_filings", small_dir))
-    found = {row.artifact: (row.stage_no, row.n_rows) for row in analysis.inventory(finished).collect()}
-    assert found == {
+    found = analysis.inventory(finished).collect()
+    assert {row.artifact: (row.stage_no, row.n_rows) for row in found} == {
         "clean": (1, n_filings),
         "features": (2, n_filings),
         "metrics": (3, 3),
@@ -64,7 +65,8 @@ def test_stored_residuals_reproduce_the_best_models_scores(finished):
     residuals = finished.read_table(stages.RESIDUALS).toPandas()
     assert " ".join(residuals) == "filing_id y_true y_pred state naics_code size_bucket residual"
     assert best["mae"] == pytest.approx(residuals.residual.abs().mean())
-    assert best["r2"] == pytest.approx(1 - np.mean(residuals.residual**2) / np.var(residuals.y_true))
+    unexplained = np.mean(residuals.residual**2) / np.var(residuals.y_true)
+    assert best["r2"] == pytest.approx(1 - unexplained)
     assert best["std_target"] == pytest.approx(residuals.y_true.std())
 
 
@@ -96,7 +98,8 @@ def test_figures_are_fed_by_the_runs_own_outputs(finished, small_dir):
         assert_same_rows(figure(name), expected(name, small_dir))
     assert (len(figure("model_scores")), len(figure("r2_delta"))) == (9, 3)
     assert sum(row["shown"] for row in figure("top_features")) == 15
-    assert sum(row["n"] for row in figure("residual_histogram")) == figure("residual_summary")[0]["n"]
+    (summary,) = figure("residual_summary")
+    assert sum(row["n"] for row in figure("residual_histogram")) == summary["n"]
 
 
 def test_resuming_and_lowering_the_wage_cap(spark, small_dir):
@@ -125,7 +128,8 @@ class Rehearsal:
         return build
 
     def run(self, settings=DEFAULTS, **options) -> str:
-        return " ".join(analysis.run(None, self.store, settings, plan=self.plan, **options).values())
+        statuses = analysis.run(None, self.store, settings, plan=self.plan, **options)
+        return " ".join(statuses.values())
 
 
 def test_a_failing_stage_is_named_and_ends_the_run(store):
@@ -162,7 +166,7 @@ def command_line(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_the_command_line_runs_from_folders_of_delivered_files(command_line, small_dir, store, tmp_path):
+def test_the_command_line_runs_from_delivered_files(command_line, small_dir, store, tmp_path):
     for table in ("filing_files", "enrichment_files"):
         (tmp_path / table).mkdir()
         for file in read_records(small_dir, table):

@@ -23,6 +23,7 @@ from ratelens.schemas import (
     MissingColumnError,
 )
 from ratelens.sources import csv_files, deliveries
+from ratelens.sources.csv_files import MISSING_TOKENS
 from ratelens.sources.deliveries import ENRICHMENT, FILINGS, Layout
 from tests.awkward import NO_BREAK, ROCKET
 from tests.support import (
@@ -71,7 +72,7 @@ def read_plainly(content: bytes | None, layout: Layout) -> tuple[str, list[dict
         return "bad_header", []
 
     def record(row: list[str]) -> dict:
-        given = {name: field for name, field in zip(header, row) if field not in csv_files.MISSING_TOKENS}
+        given = {name: field for name, field in zip(header, row) if field not in MISSING_TOKENS}
         return {name: given.get(published) for published, name in layout.headers.items()}
 
     return "ok", [record(row) if len(row) <= len(header) else None for row in rows]

@@ -264,7 +264,7 @@ def test_ablation_equals_refitting_without_each_input(spark, medium_dir):
 
     fits = {name: without(name) for name in ("none", *ENRICHED_FEATURES.columns)}
     fits["enrichment"] = STRUCTURAL_FEATURES
-    scores = {name: r2(cities, DenseModel(cities, fit).predict(cities)) for name, fit in fits.items()}
+    scores = {name: r2(cities, DenseModel(cities, fits[name]).predict(cities)) for name in fits}
     wanted = [
         {"dropped": name, "n": len(cities), "r2": score, "r2_loss": scores["none"] - score}
         for name, score in scores.items()

@@ -87,14 +87,16 @@ def test_a_range_too_narrow_for_its_bins_loses_no_value(spark):
 def test_the_variance_share_has_a_sample_denominator(spark):
     rows = [("a", 0.0), ("a", 0.0), ("b", 1.0), ("b", 1.0)]
     frame = small_frame(spark, rows, "state string, approval_rate double")
-    assert variance.decompose(frame, ["state"]).first().between_variance_share == pytest.approx(0.75)
+    (row,) = variance.decompose(frame, ["state"]).collect()
+    assert row.between_variance_share == pytest.approx(0.75)
 
 
-def test_components_of_a_long_chain_a_large_link_and_random_links(spark):
+def test_components_of_a_long_chain_a_large_link_a_hub_and_random_links(spark):
     draw = random.Random(2)
-    memberships = [(f"chain{at + step:03}", f"c{at}") for at in range(60) for step in (0, 1)]
-    memberships += [(f"crowd{at}", "shared") for at in range(300)]
-    memberships += [(f"n{draw.randrange(200)}", f"l{draw.randrange(200)}") for _ in range(220)]
+    memberships = [(at + step, f"chain{at}") for at in range(150) for step in (0, 1)]
+    memberships += [(1000 + at, "crowd") for at in range(300)]
+    memberships += [(node, f"hub{at}") for at in range(1, 100) for node in (2000, 2000 + at)]
+    memberships += [(-draw.randrange(1, 200), str(draw.randrange(200))) for _ in range(220)]
 
     groups = [{("node", node), ("link", link)} for node, link in memberships]
     merged = []
@@ -104,7 +106,7 @@ def test_components_of_a_long_chain_a_large_link_and_random_links(spark):
     nodes = [sorted(name for kind, name in group if kind == "node") for group in merged]
 
     found = defaultdict(list)
-    frame = small_frame(spark, memberships, "node string, link string")
+    frame = small_frame(spark, memberships, "node long, link string")
     for row in records(connected_components(frame), "node"):
         found[row["component"]].append(row["node"])
     assert sorted(found.values()) == sorted(group for group in nodes if len(group) > 1)

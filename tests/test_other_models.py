@@ -45,7 +45,9 @@ def test_enrichment_that_carries_the_signal_lifts_every_model(cities):
     comparison = compare_on_cities(cities, SMALL_STUDY)
     scores = records(comparison.scores, "position")
     assert [(row["spec"], row["model"]) for row in scores] == [
-        (spec, model) for spec in ("structural", "enriched") for model in ("OLS", "RandomForest", "GBT")
+        (spec, model)
+        for spec in ("structural", "enriched")
+        for model in ("OLS", "RandomForest", "GBT")
     ]
     for row in scores:
         assert (row["n_train"], row["n_test"]) == (399, 100)
@@ -73,13 +75,13 @@ def test_tree_fits_ignore_test_targets_and_partitioning(cities, kind):
         return column(design.predict(model), "y_pred", "city")
 
     _, design = city_designs(cities)
-    spoiled = design.split.rows.withColumn("approval_rate", F.expr("if(is_test, 9D, approval_rate)"))
-    _, other = city_designs(spoiled.repartition(5))
+    spoiled = F.expr("if(is_test, 9D, approval_rate)")
+    _, other = city_designs(design.split.rows.withColumn("approval_rate", spoiled).repartition(5))
     assert predictions(other) == pytest.approx(predictions(design), abs=1e-12)
 
 
-def test_a_boosting_step_corrects_its_share_of_the_residual(spark, cities):
-    corners = cities.selectExpr("double(log_wage > 0.5) AS a", "double(log_rent > 0.5) AS b").distinct()
+def test_a_boosting_step_corrects_its_share_of_the_residual(spark):
+    corners = small_frame(spark, [(0, 0), (0, 1), (1, 0), (1, 1)], "a int, b int")
     rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(corners)
     rows = rows.withColumn("label", F.expr("10 * a + 2 * b"))
     settings = Boosting(n_trees=2, max_depth=1, step=0.05, row_share=1.0, feature_share=1.0)
@@ -152,7 +154,8 @@ def test_effects_equal_the_direct_ridge_solution(spark, monkeypatch):
         for at in range(700)
     ]
     rows += [("GIANT", "NY", f"C{at}", 1.0) for at in range(15)] + [("ALONE", "TX", "", 0.0)]
-    frame = small_frame(spark, rows, "employer string, state string, city string, approval_rate double")
+    schema = "employer string, state string, city string, approval_rate double"
+    frame = small_frame(spark, rows, schema)
     fitted = effects.fit_effects(frame)
 
     ends = [(("employer", None, name), ("city", state, city)) for name, state, city, _ in rows]

@@ -79,7 +79,8 @@ def test_a_release_replaces_its_years_and_leaves_other_files_alone(spark, store)
         return clean(raw_filings(spark, [filing(fiscal_year=year) for year in years]))
 
     releases.store_history(filings("2023", "2024", "2024", None), store)
-    untouched = files_under(store.path(f"{releases.BY_YEAR}/fiscal_year=2023"))
+    other_year = store.path(f"{releases.BY_YEAR}/fiscal_year=2023")
+    untouched = files_under(other_year)
     for _ in range(2):
         releases.load_release(filings("2024", "2025", None, None), store)
 
@@ -89,12 +90,13 @@ def test_a_release_replaces_its_years_and_leaves_other_files_alone(spark, store)
         (2024, "release", 1),
         (2025, "release", 1),
     ]
-    assert untouched and untouched == files_under(store.path(f"{releases.BY_YEAR}/fiscal_year=2023"))
+    assert untouched and untouched == files_under(other_year)
     assert store.read_table("set_aside/undated_release").count() == 2
 
 
 def test_any_label_survives_a_csv_report(spark, store):
-    labels = ["", None, " a ", "a,b", '"', 'a\\"', "a\nb", "a\r\nb", "a\rb", "#", "é", "null", "label"]
+    labels = ["", None, " a ", "a,b", '"', 'a\\"', "a\nb", "a\r\nb", "a\rb"]
+    labels += ["#", "é", "null", "label"]
     rows = small_frame(spark, [(label, 0.1 + 0.2) for label in labels], "label string, rate double")
     assert store.write_csv("report", rows) == len(labels)
     assert records(store.read_csv("report", rows.schema), "label") == records(rows, "label")

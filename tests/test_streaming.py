@@ -23,22 +23,22 @@ JOBS: dict[str, tuple[str, tuple[str, ...], Callable]] = {
     "stream_rate_by_state": (
         "filings_raw",
         filings.STATE_RATE_KEYS,
-        lambda stream, fixed, table: filings.start_state_rates(stream, table),
+        lambda rows, fixed, out: filings.start_state_rates(rows, out),
     ),
     "stream_city_merged": (
         "filings_raw",
         CITY,
-        lambda stream, fixed, table: filings.start_city_merged(stream, fixed("enrichment_raw"), table),
+        lambda rows, fixed, out: filings.start_city_merged(rows, fixed("enrichment_raw"), out),
     ),
     "stream_employer_totals": (
         "filing_updates",
         ("employer",),
-        lambda stream, fixed, table: updates.start_employer_totals(fixed("filings_raw"), stream, table),
+        lambda rows, fixed, out: updates.start_employer_totals(fixed("filings_raw"), rows, out),
     ),
     "stream_weekly_updates": (
         "filing_updates",
         updates.WEEKLY_KEYS,
-        lambda stream, fixed, table: updates.start_weekly_counts(stream, table),
+        lambda rows, fixed, out: updates.start_weekly_counts(rows, out),
     ),
 }
 
