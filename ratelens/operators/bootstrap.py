@@ -27,21 +27,25 @@ def score_errors(
 ) -> DataFrame:
     """R-squared and mean absolute error of each group, with their bootstrap standard errors.
 
-    This is the bucketed Poisson bootstrap (Chamandy and others, 2012). Every row is hashed to
-    one of a fixed number of buckets and summed there; a resample then takes each bucket a
-    Poisson number of times. Resampling thus costs the same for a group of any size, and since
-    all draws are hashes, retries and reruns repeat them. Groups under 30 rows are left out.
+    For a mean, the limit of resampling is known and is used directly. R-squared is resampled
+    by the bucketed Poisson bootstrap (Chamandy and others, 2012): every row is hashed to one of
+    a fixed number of buckets and summed there, and a resample takes each bucket a Poisson
+    number of times. That costs the same for a group of any size, and since all draws are
+    hashes, retries and reruns repeat them. Groups under 30 rows are left out.
     """
     rows = usable(predictions)
     scores = rows.groupBy(*by).agg(
-        F.expr("count(*) AS n"), r_squared().alias("r2"), mean_absolute_error().alias("mae")
+        F.expr("count(*) AS n"),
+        r_squared().alias("r2"),
+        mean_absolute_error().alias("mae"),
+        F.expr("stddev_pop(abs(y_true - y_pred)) / sqrt(count(*)) AS mae_error"),
     )
-    errors = (
-        _resampled_scores(_buckets(rows, by, row_id, seed), by, n_resamples)
-        .groupBy(*by)
-        .agg(F.expr("stddev_samp(r2) AS r2_error"), F.expr("stddev_samp(mae) AS mae_error"))
+    resampled = _resampled_r2(_buckets(rows, by, row_id, seed), by, n_resamples)
+    return (
+        scores.filter(F.col("n") >= MIN_ROWS)
+        .join(resampled.groupBy(*by).agg(F.expr("stddev_samp(r2) AS r2_error")), list(by))
+        .select(*by, "n", "r2", "mae", "r2_error", "mae_error")
     )
-    return scores.filter(F.col("n") >= MIN_ROWS).join(errors, list(by))
 
 
 def _buckets(rows: DataFrame, by: Sequence[str], row_id: str, seed: int) -> DataFrame:
@@ -56,7 +60,6 @@ def _buckets(rows: DataFrame, by: Sequence[str], row_id: str, seed: int) -> Data
             F.expr("count(*) * var_pop(y_true) AS within"),
             F.expr("min(y_true) AS lowest"),
             F.expr("max(y_true) AS highest"),
-            F.expr("sum(abs(y_true - y_pred)) AS absolute_error"),
             F.expr("sum(pow(y_true - y_pred, 2)) AS squared_error"),
         )
         .repartition(shuffle_partitions(rows.sparkSession), *by)
@@ -64,21 +67,21 @@ def _buckets(rows: DataFrame, by: Sequence[str], row_id: str, seed: int) -> Data
     )
 
 
-def _resampled_scores(buckets: DataFrame, by: Sequence[str], n_resamples: int) -> DataFrame:
+def _resampled_r2(buckets: DataFrame, by: Sequence[str], n_resamples: int) -> DataFrame:
+    """Each resample's score. A draw below 1 / e takes the bucket zero times."""
+    unexplained = "sum(times * squared_error)"
     total = """sum(times * (within + n * mean * mean))
-               - try_divide(pow(sum(times * n * mean), 2), sum(times * n))"""
+               - pow(sum(times * n * mean), 2) / sum(times * n)"""
+    r2 = f"""if(min(lowest) = max(highest), double({unexplained} = 0),
+                1 - try_divide({unexplained}, {total}))"""
+    uniform = F.expr("0.5D + xxhash64(draw, resample) / pow(2, 64)")
     return (
         buckets.withColumn("resample", F.expr(f"explode(sequence(1, {n_resamples}))"))
-        .withColumn("uniform", F.expr("0.5D + xxhash64(draw, resample) / pow(2, 64)"))
+        .withColumn("uniform", uniform)
+        .filter(F.col("uniform") >= math.exp(-1))
         .withColumn("times", F.expr(_poisson("uniform")))
         .groupBy(*by, "resample")
-        .agg(
-            F.expr("try_divide(sum(times * absolute_error), sum(times * n)) AS mae"),
-            F.expr(f"""
-                if(min(if(times > 0, lowest, NULL)) = max(if(times > 0, highest, NULL)),
-                   double(sum(times * squared_error) = 0),
-                   1 - try_divide(sum(times * squared_error), {total})) AS r2"""),
-        )
+        .agg(F.expr(f"{r2} AS r2"))
     )
 
 
