@@ -15,6 +15,7 @@ from ratelens.queries import catalog
 from ratelens.settings import DEFAULTS, Settings, override
 from ratelens.sources import csv_files, deliveries, tables
 from ratelens.sources.store import Store
+from ratelens.streaming import jobs
 
 log = logging.getLogger(__name__)
 
@@ -37,33 +38,41 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stage_names = [stage.name for stage in analysis.ALL_STAGES]
 
-    run = commands.add_parser("run", help="run the analysis from raw inputs to reports")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    storing = argparse.ArgumentParser(add_help=False)
+    storing.add_argument("--store", required=True, help="folder for all tables and reports")
+    storing.add_argument(
+        "--settings",
+        type=_settings,
+        default=DEFAULTS,
+        metavar="JSON",
+        help='changes to the defaults, such as \'{"merge": {"wage_cap": 300000}}\'',
+    )
+
+    run = commands.add_parser("run", parents=[storing], help="run the analysis from end to end")
     run.set_defaults(command=_run)
     run.add_argument("--filings", required=True, help="file, folder or pattern of raw filings")
     run.add_argument("--enrichment", required=True, help="the same for wage and economy rows")
-    run.add_argument("--store", required=True, help="folder for all tables and reports")
     run.add_argument(
         "--format",
         choices=["delivered", "csv", "parquet"],
         default="delivered",
         help="CSV files checked one by one (default), well-formed CSV of any size, or Parquet",
     )
-    run.add_argument(
-        "--settings",
-        type=_settings,
-        default=DEFAULTS,
-        metavar="JSON",
-        help='changes to the defaults, such as \'{"merge": {"wage_cap": 300000}}\'',
-    )
     run.add_argument("--without-models", action="store_true", help="leave out both model stages")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are up to date")
     run.add_argument("--restart-at", choices=stage_names, help="resume, but rebuild from here on")
     run.add_argument("--stop-after", choices=stage_names, help="leave the later stages for later")
 
-    query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
+    stream = commands.add_parser("stream", parents=[reading, storing], help="keep a table current")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=jobs.NAMES)
+    stream.add_argument("--every", help="an interval such as '1 minute'; default: catch up and end")
+
+    query = commands.add_parser("query", parents=[reading], help="run one query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--out", help="new folder for the result; by default it is shown")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
@@ -109,6 +118,12 @@ def _run(options: argparse.Namespace) -> None:
     analysis.inventory(store, plan).show(truncate=False)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    store = Store(session.builder().getOrCreate(), options.store)
+    available = jobs.StreamingJobs(options.data, store, options.settings, options.every)
+    getattr(available, options.job)().show()
+
+
 def _query(options: argparse.Namespace) -> None:
     result = catalog()[options.name](session.builder().getOrCreate(), options.data)
     if options.out:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array
 from ratelens.settings import PLACEHOLDER_EMPLOYERS
 
 # The four regions of the US Census Bureau, each with its states' postal codes.
@@ -44,7 +44,7 @@ def size_bucket(petitions: str, edges: Sequence[int], labels: Sequence[str]) ->
     if len(labels) != len(edges) + 1:
         raise ValueError("size buckets need one label more than they have edges")
     place = " + ".join(["1", *(f"int({petitions} > {edge})" for edge in edges)])
-    return F.element_at(constant(list(labels), "array<string>"), F.expr(place))
+    return F.element_at(constant_array(labels, "string"), F.expr(place))
 
 
 def is_named_employer(employer: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,10 @@ def once(**columns: Column) -> Column:
     per mention. It cannot do that with the output of a generator.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def evaluated_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The same rows and columns, with `once` applied to the named ones."""
+    pinned = frame.select("*", once(**{f"_{name}": F.expr(name) for name in names}))
+    restored = pinned.withColumns({name: F.expr(f"_{name}") for name in names})
+    return restored.drop(*(f"_{name}" for name in names))

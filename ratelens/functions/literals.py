@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """An array or map literal. It reaches the JVM in one piece and is folded when planning."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal. It reaches the JVM in one piece and is folded when planning."""
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
+
+
+def constant_map(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A map literal. Spark searches it in order, so common keys should come first."""
+    keys = constant_array(entries.keys(), key_type)
+    return F.map_from_arrays(keys, constant_array(entries.values(), value_type))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

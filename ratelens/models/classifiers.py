@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array
 from ratelens.models.design import Design, split_cities, split_filings
 from ratelens.operators.ranking import with_running_total
 from ratelens.schemas import CITY
@@ -53,7 +53,7 @@ def city_demand(
     )
     sizes = dict(labelled.filter("NOT is_test").groupBy("third").count().collect())
     weights = [split.n_train / sizes.get(third, 1) for third in range(len(DEMAND_LABELS))]
-    weighted = labelled.withColumn("weight", F.get(constant(weights, "array<double>"), "third"))
+    weighted = labelled.withColumn("weight", F.get(constant_array(weights, "double"), "third"))
 
     design = Design.of(replace(split, rows=weighted), DEMAND_FEATURES)
     classifier = RandomForestClassifier(
@@ -63,7 +63,7 @@ def city_demand(
         seed=forest.seed,
         weightCol="weight",
     )
-    labels = constant(list(DEMAND_LABELS), "array<string>")
+    labels = constant_array(DEMAND_LABELS, "string")
     return design.predict(design.fit(classifier, label="third")).select(
         *CITY,
         "is_test",

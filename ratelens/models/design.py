@@ -86,15 +86,27 @@ class Design:
         return linear.LinearModel.of(sums.solve(), self.encoding)
 
     def fit(self, estimator: Estimator, label: str = TARGET) -> Transformer | None:
-        """Fit any MLlib estimator that reads `features`, `label` and the rows' `weight`, if any."""
+        """Fit any MLlib estimator that reads `features`, `label` and the rows' `weight`, if any.
+
+        A label that never varies is simply predicted; several estimators would fail on it.
+        """
         if not self.split.n_train:
             return None
         min_rows_per_task = getattr(estimator, "min_rows_per_task", MIN_ROWS_PER_TASK)
-        return estimator.fit(self._training_vectors(label, min_rows_per_task))
+        vectors, labels = checkpoint_and_measure(
+            self._training_vectors(label, min_rows_per_task),
+            low=F.min("label"),
+            high=F.max("label"),
+        )
+        if labels["low"] == labels["high"]:
+            return linear.LinearModel.constant(labels["low"], self.encoding)
+        return estimator.fit(vectors)
 
-    def fit_linear(self, estimator: Estimator, label: str = TARGET) -> linear.LinearModel:
+    def fit_linear(self, estimator: Estimator, label: str = TARGET) -> Transformer | None:
         """Fit one of MLlib's linear models and keep just its weights, which need no vectors."""
         model = self.fit(estimator, label)
+        if not hasattr(model, "coefficients"):
+            return model
         weights = np.append(model.coefficients.toArray(), model.intercept)
         return linear.LinearModel.of(weights, self.encoding)
 
@@ -121,7 +133,7 @@ class Design:
         n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         keys = self.split.keys
         weight = {"weight"}.intersection(self.split.rows.columns)
-        return checkpoint(
+        return (
             self.encoding.transform(self.split.train)
             .repartition(n_tasks, *keys)
             .sortWithinPartitions(*keys)

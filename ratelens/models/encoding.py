@@ -23,7 +23,7 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array, constant_map
 from ratelens.operators.lookup import attach
 from ratelens.settings import FeatureSet
 from ratelens.sources.scratch import checkpoint
@@ -48,7 +48,7 @@ class Vocabulary:
         """The level's slot within this category. Common levels are looked up soonest."""
         own = {name: slot for slot, name in enumerate(sorted(self.frequent))}
         slots = {name: own.get(name, len(own)) for name in (*self.frequent, *self.rare)}
-        return F.try_element_at(constant(slots, "map<string,int>"), level)
+        return F.try_element_at(constant_map(slots, "string", "int"), level)
 
 
 def level_counts(rows: DataFrame, categorical: Sequence[str], **counts: Column) -> DataFrame:
@@ -150,7 +150,7 @@ class Encoding(Model, MLWritable, MLReadable["Encoding"]):
 
     def name_of(self, slot: Column) -> Column:
         """The name of the input at a place in the layout."""
-        return F.get(constant(self.feature_names, "array<string>"), slot)
+        return F.get(constant_array(self.feature_names, "string"), slot)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Unseen levels take one index past the last slot, which the one-hot encoder drops.
@@ -229,5 +229,5 @@ def describe_levels(rows: DataFrame, is_new: Column, features: FeatureSet) -> Da
             for name, vocabulary in encoding.vocabularies.items()
         )
     )
-    offset = F.try_element_at(constant(encoding.offsets, "map<string,int>"), "column_name")
+    offset = F.try_element_at(constant_map(encoding.offsets, "string", "int"), "column_name")
     return counts.select("*", encoding.name_of(slot + offset).alias("feature"), slot.alias("slot"))

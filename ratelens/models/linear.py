@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array, constant_map
 from ratelens.models.encoding import Encoding
 from ratelens.settings import TARGET
 
@@ -44,8 +44,12 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def of(cls, weights: np.ndarray, encoding: Encoding) -> LinearModel:
         return cls()._set(weights=weights.tolist(), shape=_shape(encoding))
 
+    @classmethod
+    def constant(cls, value: float, encoding: Encoding) -> LinearModel:
+        return cls.of(np.append(np.zeros(len(encoding.feature_names)), value), encoding)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weights = constant(self.getOrDefault(self.weights), "array<double>")
+        weights = constant_array(self.getOrDefault(self.weights), "double")
         return _with_prediction(dataset, weights, *self.getOrDefault(self.shape))
 
 
@@ -53,9 +57,9 @@ def predict_by_part(
     encoded: DataFrame, encoding: Encoding, part: str, weights: Mapping[int, np.ndarray]
 ) -> DataFrame:
     """Add `prediction` from the weights of each row's part; null for a part without any."""
-    by_part = {str(key): vector.tolist() for key, vector in weights.items()}
-    table = constant(by_part, "map<string,array<double>>")
-    chosen = F.try_element_at(table, F.expr(f"string({part})"))
+    by_part = {key: vector.tolist() for key, vector in weights.items()}
+    table = constant_map(by_part, "bigint", "array<double>")
+    chosen = F.try_element_at(table, F.expr(f"bigint({part})"))
     return _with_prediction(encoded, chosen, *_shape(encoding))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +50,28 @@ class RandomForest(Estimator["ForestModel"]):
                 seed=settings.seed + (group << 32),
             ).fit(dataset)
 
-        return ForestModel(map_concurrently(spark, grow, range(n_groups)))
+        low, high = dataset.agg(F.min("label"), F.max("label")).first()
+        return ForestModel(map_concurrently(spark, grow, range(n_groups)), low, high)
 
 
 class ForestModel(Model):
-    """Groups of trees that predict as one forest."""
+    """Groups of trees that predict as one forest, within the range of the training targets.
 
-    def __init__(self, groups: Sequence[RandomForestRegressionModel]) -> None:
+    The range matters for a handful of rows, where a tree can draw none and then predicts 0.
+    """
+
+    def __init__(
+        self, groups: Sequence[RandomForestRegressionModel], low: float, high: float
+    ) -> None:
         super().__init__()
         self.groups = groups
+        self.low, self.high = low, high
 
-    def importances(self) -> np.ndarray:
+    def importances(self) -> list[float]:
         """Each input's share of a tree's reduction in squared error, averaged over split trees."""
         shares = [group.featureImportances.toArray() for group in self.groups]
         n_split = [sum(tree.numNodes > 1 for tree in group.trees) for group in self.groups]
-        return np.dot(n_split, shares) / max(sum(n_split), 1)
+        return (np.dot(n_split, shares) / max(sum(n_split), 1)).tolist()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         sizes = {f"_group_{at}": group.getNumTrees for at, group in enumerate(self.groups)}
@@ -72,7 +79,8 @@ class ForestModel(Model):
             dataset = group.transform(dataset).withColumnRenamed("prediction", name)
         votes = " + ".join(f"{name} * {size}" for name, size in sizes.items())
         mean = F.expr(f"({votes}) / {sum(sizes.values())}")
-        return dataset.withColumn("prediction", mean).drop(*sizes)
+        in_range = F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high))
+        return dataset.withColumn("prediction", in_range).drop(*sizes)
 
 
 def boosted_trees(settings: Boosting) -> GBTRegressor:
@@ -94,10 +102,11 @@ def boosted_trees(settings: Boosting) -> GBTRegressor:
     )
 
 
-def importances(forest: ForestModel | None, design: Design, k: int) -> DataFrame:
+def importances(forest: Transformer | None, design: Design, k: int) -> DataFrame:
     """The forest's `k` most important inputs, by name. Their shares are not rescaled."""
-    shares = forest.importances().tolist() if forest else []
-    named = sorted(zip(design.encoding.feature_names, shares), key=lambda pair: (-pair[1], pair[0]))
+    names = design.encoding.feature_names if forest else []
+    shares = forest.importances() if isinstance(forest, ForestModel) else [0.0] * len(names)
+    named = sorted(zip(names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
     spec = design.encoding.features.name
     return small_frame(
         design.split.rows.sparkSession,

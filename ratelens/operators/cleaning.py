@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.functions.evaluation import evaluated_once
 from ratelens.functions.numbers import whole_number
 from ratelens.functions.text import code_part, label_part, normalized_key, zip_code
 from ratelens.schemas import COUNT_COLUMNS, FILING_COLUMNS, require_columns
@@ -16,11 +17,16 @@ from ratelens.settings import MISSING_INDUSTRY, MISSING_KEY, WITHHELD_EMPLOYER
 
 def clean(raw: DataFrame) -> DataFrame:
     """The standardised filings that have an outcome and a state code. Repeats stay."""
-    return standardize(raw).filter(is_usable())
+    typed = evaluated_once(_with_types(raw), "state", "total_approvals", "total_denials")
+    return _with_outcome(typed).filter(is_usable())
 
 
 def standardize(raw: DataFrame) -> DataFrame:
     """Apply every cleaning rule but drop no row. Undeclared columns pass through."""
+    return _with_outcome(_with_types(raw))
+
+
+def _with_types(raw: DataFrame) -> DataFrame:
     require_columns(raw, FILING_COLUMNS, "raw filings")
     return (
         raw.transform(cast_fiscal_year)
@@ -28,11 +34,13 @@ def standardize(raw: DataFrame) -> DataFrame:
         .transform(split_industry)
         .transform(normalize_zip)
         .transform(coerce_counts)
-        .transform(recompute_rate)
-        .transform(flag_known_employer)
     )
 
 
+def _with_outcome(typed: DataFrame) -> DataFrame:
+    return typed.transform(recompute_rate).transform(flag_known_employer)
+
+
 def has_outcome() -> Column:
     """A filing without a decided petition has no rate."""
     return F.expr("total_petitions > 0")

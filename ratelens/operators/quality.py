@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.evaluation import once
+from ratelens.functions.evaluation import evaluated_once
 from ratelens.functions.numbers import number, whole_number
 from ratelens.functions.text import trimmed
 from ratelens.operators.cleaning import has_outcome, is_usable, recompute_rate, standardize
@@ -61,9 +61,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def inconsistent_counts(raw: DataFrame, tolerance: float = PUBLISHED_RATE_TOLERANCE) -> DataFrame:
     """Filings whose totals are not the sum of their parts, or whose published rate is off."""
     filings = standardize(raw.withColumn("published_rate", number("approval_rate")))
-    figures = (*COUNT_COLUMNS, "published_rate")
     return (
-        filings.select(*filing_keys(raw), "state", once(**{name: F.col(name) for name in figures}))
+        evaluated_once(filings, *COUNT_COLUMNS, "published_rate")
         .transform(recompute_rate)
         .filter(is_usable())
         .selectExpr(

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array
 from ratelens.sources.scratch import checkpoint_and_measure
 
 
@@ -29,7 +29,7 @@ def with_running_total(
     if measured["last_range"]:
         totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
         earlier = [totals.get(index) or 0 for index in range(measured["last_range"])]
-    offsets = constant(list(accumulate(earlier, initial=0)), "array<bigint>")
+    offsets = constant_array(accumulate(earlier, initial=0), "bigint")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.get(offsets, "_range") + F.sum(weight).over(so_far)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import mean_absolute_error, petition_sums, r_squared
-from ratelens.models import linear
 from ratelens.models.design import model_columns
 from ratelens.models.encoding import PooledEncoder
+from ratelens.models.linear import LinearModel, moments
 from ratelens.schemas import filing_keys
 from ratelens.settings import EMPLOYER_FEATURES, TARGET, FeatureSet
 from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
@@ -64,10 +63,12 @@ def store_linear_model(
     """Fit the encoding and the linear model to all filings, and save both as an MLlib pipeline."""
     rows = checkpoint(model_columns(features, *inputs.columns))
     encoding = PooledEncoder(inputs).fit(rows)
-    sums = linear.moments(encoding.with_slots(rows), encoding)
-    weights = sums.solve() if sums.n_rows else np.zeros(len(encoding.feature_names) + 1)
-    pipeline = PipelineModel([encoding, linear.LinearModel.of(weights, encoding)])
-    pipeline.write().overwrite().save(store.path(LINEAR_MODEL))
+    sums = moments(encoding.with_slots(rows), encoding)
+    if sums.n_rows:
+        model = LinearModel.of(sums.solve(), encoding)
+    else:
+        model = LinearModel.constant(0.0, encoding)
+    PipelineModel([encoding, model]).write().overwrite().save(store.path(LINEAR_MODEL))
 
 
 def score_release(features: DataFrame, store: Store) -> DataFrame:

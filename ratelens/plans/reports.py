@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.concurrency import map_concurrently
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array
 from ratelens.operators import rates, scoring, variance, wages
 from ratelens.operators.histogram import histogram
 from ratelens.operators.ranking import with_position
@@ -128,7 +128,7 @@ class _Writer:
         self._figure("rate_by_industry", ranked)
 
     def variance(self, features: DataFrame) -> None:
-        order = constant(list(variance.GROUPINGS), "array<string>")
+        order = constant_array(variance.GROUPINGS, "string")
         position = F.array_position(order, F.col("grouping"))
         self._report(VARIANCE_REPORT, variance.decompose(features).withColumn("position", position))
 

@@ -16,7 +16,7 @@ from ratelens.sources.tables import load, spread
 def load_release_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by fiscal year, then replace the years that the new release covers."""
     store = Store.scratch(spark, "by-year")
-    releases.store_history(inputs.filings(spark, data_dir), store)
+    releases.store_history(clean(spread(load(spark, data_dir, "filings_raw"))), store)
     releases.load_release(_new_release(spark, data_dir, store), store)
     return releases.yearly_totals(store)
 

@@ -76,12 +76,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each city's rate linearly, without and with wages and economy."""
-    return stack(
-        design.predict(design.fit_least_squares()).select(
-            F.lit(design.encoding.features.name).alias("spec"), *CITY, "is_test", "y_true", "y_pred"
-        )
-        for design in city_designs(inputs.merged_cities(spark, data_dir))
-    )
+
+    def predictions(design: Design) -> DataFrame:
+        spec = F.lit(design.encoding.features.name).alias("spec")
+        predicted = design.predict(design.fit_least_squares())
+        return predicted.select(spec, *CITY, "is_test", "y_true", "y_pred")
+
+    designs = city_designs(inputs.merged_cities(spark, data_dir))
+    return stack(map_concurrently(spark, predictions, designs))
 
 
 def city_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import petition_sums
-from ratelens.schemas import CITY
-from ratelens.sources.keyed_table import KeyedTable
-from ratelens.sources.scratch import new_folder
 from ratelens.sources.store import Store
-from ratelens.sources.tables import load, load_stream
-from ratelens.streaming import filings, updates
+from ratelens.streaming.jobs import StreamingJobs
 
 
 def stream_filing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean release files as they arrive, and sum up what each added to the clean table."""
-    store = Store.scratch(spark, "stream-files")
-    files = load_stream(spark, data_dir, "filing_files")
-    for query in filings.start_cleaning_files(files, store):
-        query.awaitTermination()
-    clean = spark.read.parquet(store.path(filings.ARRIVED_CLEAN))
+    clean = _jobs(spark, data_dir).clean_files()
     return clean.groupBy("file_id").agg(
         F.expr("count(*) AS n_filings"),
         *petition_sums(),
@@ -32,36 +22,23 @@ def stream_filing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each state's yearly approval rate current while raw filings stream in."""
-    table = _new_table(spark, "state-rates", filings.STATE_RATE_KEYS)
-    filings.start_state_rates(load_stream(spark, data_dir, "filings_raw"), table).awaitTermination()
-    return table.read()
+    return _jobs(spark, data_dir).state_rates()
 
 
 def stream_city_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merged city table current while raw filings stream in."""
-    table = _new_table(spark, "city-merged", CITY)
-    raw = load_stream(spark, data_dir, "filings_raw")
-    enrichment = load(spark, data_dir, "enrichment_raw")
-    filings.start_city_merged(raw, enrichment, table).awaitTermination()
-    return table.read()
+    return _jobs(spark, data_dir).city_merged()
 
 
 def stream_employer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every employer's petition total current under a stream of updates."""
-    table = _new_table(spark, "employer-totals", ["employer"])
-    raw = load(spark, data_dir, "filings_raw")
-    feed = load_stream(spark, data_dir, "filing_updates")
-    updates.start_employer_totals(raw, feed, table).awaitTermination()
-    return table.read()
+    return _jobs(spark, data_dir).employer_totals()
 
 
 def stream_weekly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the update feed by week of issue and region."""
-    table = _new_table(spark, "weekly-updates", updates.WEEKLY_KEYS)
-    feed = load_stream(spark, data_dir, "filing_updates")
-    updates.start_weekly_counts(feed, table).awaitTermination()
-    return table.read()
+    return _jobs(spark, data_dir).weekly_updates()
 
 
-def _new_table(spark: SparkSession, label: str, keys: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, new_folder(spark, label), keys)
+def _jobs(spark: SparkSession, data_dir: str) -> StreamingJobs:
+    return StreamingJobs(data_dir, Store.scratch(spark, "stream"))

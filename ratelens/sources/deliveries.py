@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.evaluation import once
-from ratelens.functions.literals import constant
+from ratelens.functions.literals import constant_array
 from ratelens.functions.text import WHITE_SPACE
 from ratelens.operators.lookup import attach
 from ratelens.schemas import ENRICHMENT_HEADERS, FILING_HEADERS
@@ -179,7 +179,7 @@ def _opened(files: DataFrame, layout: Layout) -> DataFrame:
     return (
         files.select("file_id", F.expr("length(content) AS n_bytes"), once(text=text))
         .select("*", once(headers=headers))
-        .withColumn("required", constant(list(layout.headers), "array<string>"))
+        .withColumn("required", constant_array(layout.headers, "string"))
         .selectExpr(
             "file_id",
             "text",

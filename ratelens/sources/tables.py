@@ -34,13 +34,14 @@ def load_stream(
     return _conform(stream.parquet(path), table)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, row_id: str = "filing_id") -> DataFrame:
     """Share a table of very few splits among all cores, ahead of heavy row-by-row work.
 
-    A table of any real size has enough splits already and is returned as it is.
+    A table of any real size has enough splits already and is returned without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    has_few_splits = 2 * scan.rdd.getNumPartitions() < cores
+    return scan.repartition(cores, row_id) if has_few_splits else scan
 
 
 def _conform(frame: DataFrame, table: str) -> DataFrame:

@@ -55,6 +55,17 @@ def start_committing(
         return writer.start(checkpointLocation=f"{table.path}/progress")
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Stamp rows with the time of their batch, which Spark logs and reuses when it replays one."""
     return stream.withColumn("batch_time", F.expr("unix_micros(current_timestamp())"))

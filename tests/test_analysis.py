@@ -17,7 +17,16 @@ from ratelens.queries import catalog
 from ratelens.settings import DEFAULTS, override
 from ratelens.sources.store import Store
 from ratelens.sources.tables import load
-from tests.support import assert_same_rows, expected, read_records, records
+from ratelens.streaming.jobs import StreamingJobs
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    expected,
+    filing,
+    read_records,
+    records,
+    write_tables,
+)
 
 # Small ensembles exercise the same code as the default ones.
 FEW_TREES = {"forest": {"n_trees": 3, "max_depth": 3}, "boosting": {"n_trees": 2, "max_depth": 2}}
@@ -194,3 +203,17 @@ def test_the_command_line_lists_and_runs_queries(command_line, small_dir, capsys
     assert len(capsys.readouterr().out.splitlines()) == len(catalog())
     command_line("query", "rate_by_state", "--data", small_dir)
     assert "approval_rate" in capsys.readouterr().out
+
+
+def test_the_command_line_resumes_a_stream(command_line, store, tmp_path):
+    for approvals in (3, 4):
+        deliver(tmp_path, "filings_raw", [filing(approvals)])
+        assert command_line("stream", "state_rates", "--data", tmp_path, "--store", store.root) == 0
+    (row,) = StreamingJobs(str(tmp_path), store).state_rates().collect()
+    assert (row.n_filings, row.petitions) == (2, 7)
+
+
+def test_a_run_on_empty_tables_stores_empty_artifacts(spark, tmp_path):
+    found = catalog()["run_all_stages"](spark, write_tables(tmp_path)).collect()
+    assert len(found) == 9
+    assert {row.artifact: row.n_rows for row in found if row.n_rows} == {reports.VARIANCE_REPORT: 4}

@@ -226,6 +226,19 @@ def test_sample_deliveries(spark, medium_dir, sample, query):
     assert_same_rows(records(query(spark, medium_dir)), sample[query])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        stages.city_merged_from_files,
+        streams.stream_filing_files,
+        maintenance.load_release_by_year,
+        maintenance.score_new_release,
+    ],
+)
+def test_nothing_usable_gives_no_rows(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path, filing_files=[{"content": b"?"}])).collect() == []
+
+
 def totals(rows: list[dict]) -> dict:
     return {
         "n_filings": len(rows),

@@ -39,11 +39,11 @@ def test_a_small_lookup_is_broadcast(skewed):
     assert joined.columns == ["id", "key", "count"]
 
 
-@pytest.mark.parametrize("group_size", ["count", None])
+@pytest.mark.parametrize("group_size", ["size", None])
 def test_a_large_lookup_is_joined_with_its_hot_key_spread(skewed, as_if_large, group_size):
-    lookup = skewed.groupBy("key").count()
+    lookup = skewed.groupBy("key").count().withColumn("size", F.col("count"))
     joined = attach(skewed, lookup, ["key"], group_size=group_size)
-    assert "Broadcast" not in plan(joined)
+    assert "Broadcast" not in plan(joined) and group_size not in joined.columns
 
     found = records(joined.withColumn("task", F.spark_partition_id()))
     sizes = Counter(row["key"] for row in found if row["key"] is not None)

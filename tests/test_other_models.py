@@ -80,6 +80,22 @@ def test_tree_fits_ignore_test_targets_and_partitioning(cities, kind):
     assert predictions(other) == pytest.approx(predictions(design), abs=1e-12)
 
 
+@pytest.mark.parametrize("n_cities", [2, 3])
+def test_the_fewest_cities_that_can_be_split_are_modelled(cities, n_cities):
+    few = cities.filter(F.col("city").isin([f"City {at + 1}" for at in range(n_cities)]))
+    study = override(SMALL_STUDY, {"forest": {"n_trees": 40}, "boosting": {"row_share": 0.2}})
+    comparison = compare_on_cities(few, study)
+    targets = column(city_designs(few)[0].split.train, "approval_rate", "city")
+
+    assert column(comparison.scores, "r2", "position") == [None] * 6
+    for row in records(comparison.predictions):
+        assert math.isfinite(row["y_pred"])
+        assert row["model"] != "RandomForest" or min(targets) <= row["y_pred"] <= max(targets)
+    shares = column(comparison.importances.filter("spec = 'enriched'"), "importance", "rank")
+    assert shares and sum(shares) == pytest.approx(n_cities - 2)
+    assert classifiers.city_demand(few).dropna().count() == n_cities
+
+
 def test_a_boosting_step_corrects_its_share_of_the_residual(spark):
     corners = small_frame(spark, [(0, 0), (0, 1), (1, 0), (1, 1)], "a int, b int")
     rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(corners)
