@@ -22,7 +22,10 @@ def number(text: str) -> Column:
 
 
 def whole_number(text: str) -> Column:
-    """`number` cut toward zero. Plain digits, by far the usual case, are cast directly."""
+    """`number` cut toward zero. Plain digits, by far the usual case, are cast directly.
+
+    Passing through a 12-digit decimal applies the size limit without parsing the text twice.
+    """
     return F.expr(f"""
         if({text} RLIKE r'{_PLAIN_DIGITS}', bigint({text}),
            bigint(try_cast(try_cast({_parsed(text)} AS bigint) AS decimal({_MAX_DIGITS}))))

@@ -138,8 +138,8 @@ def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
     axes = axes / scale[:, None]
     determined = strengths > _NOISE * strengths.max(initial=0)
     solution = axes[:, determined] @ (target @ axes[:, determined] / strengths[determined])
-    free, _ = np.linalg.qr(axes[:, ~determined])
-    return solution - free @ (solution @ free)
+    free = axes[:, ~determined]
+    return solution - free @ np.linalg.lstsq(free, solution, rcond=None)[0]
 
 
 class MomentsByPart:

@@ -50,6 +50,8 @@ def decompose(
         F.expr("count(*) * var_pop(approval_rate) AS squares"),
         F.expr("min(approval_rate) < max(approval_rate) AS varies"),
     )
+    # The set without a grouping column holds the overall figures. Each grouping is summed into
+    # a struct beside them, so that there is a row for it even when there are no filings.
     per_grouping = ", ".join(
         f"""struct(
             '{name}' AS grouping,
@@ -96,6 +98,7 @@ def nested_layers(filings: DataFrame, levels: Sequence[str] = (*CITY, "employer"
         F.expr("count(*) * var_pop(approval_rate) AS squares"),
         F.expr("min(approval_rate) < max(approval_rate) AS varies"),
     )
+    # A layer holds what is within the groups above it but no longer within its own.
     depths = range(len(levels) + 1)
     sizes = [*(f"count_if(depth = {at})" for at in depths), "max(n)"]
     within = [*(f"sum(if(depth = {at}, squares, 0D))" for at in depths), "0D"]

@@ -31,6 +31,7 @@ RECORDS_PER_BLOCK = 1000
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 _RECORD = rf'[\r\n]*+((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")++)'
+_HEADER_OR_BLOCK = rf"\A{_RECORD}|\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
 # Bytes, read as characters: the mark of little-endian UTF-16, and surrogates only in pairs.
 _UTF16_BYTES = r"(?s)\A\xFF\xFE(?:[^\xD8-\xDF]*+|(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+)\z"
 
@@ -70,13 +71,17 @@ def parse(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, and one for each file without records; works on streams too.
 
     `status` is 'ok', 'too_long' for a record with more fields than its header, or what makes
-    the file unusable. `fields` holds a record's fields as written, and `places` tells where
+    the file unusable. `fields` holds all of a record's fields, and `places` tells where
     the file keeps each declared column.
     """
-    blocks = _blocks(_opened(files, layout))
+    n_partitions = shuffle_partitions(files.sparkSession)
+    if files.isStreaming or len(files.inputFiles()) < n_partitions:
+        # A few Parquet row groups can hold a great many deliveries; decode those on all cores.
+        files = files.repartition(n_partitions, "file_id")
+    blocks = _blocks(files, layout)
     records = F.regexp_extract_all("block", F.lit(_RECORD), 1)
     return (
-        blocks.repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
+        blocks.repartition(n_partitions, "file_id", "block_no")
         .select("*", F.posexplode_outer(F.transform(records, _fields)).alias("offset", "fields"))
         .selectExpr(
             "file_id",
@@ -171,37 +176,33 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _opened(files: DataFrame, layout: Layout) -> DataFrame:
-    """Decode every file and check its header against the layout."""
+def _blocks(files: DataFrame, layout: Layout) -> DataFrame:
+    """Decode each file, check its header, and cut a usable one's records into numbered blocks."""
     text = F.expr(f"if({layout.is_decodable}, {layout.decoded}, NULL)")
-    written = _fields(F.regexp_extract("text", _RECORD, 1))
+    pieces = F.regexp_extract_all(text, F.lit(_HEADER_OR_BLOCK), 0)
+    written = _fields(F.regexp_extract(F.get("pieces", 0), _RECORD, 1))
     headers = F.transform(written, lambda name: F.btrim(name, F.lit(WHITE_SPACE)))
+    status = f"""
+        CASE WHEN ifnull(n_bytes, 0) = 0 THEN 'empty'
+             WHEN pieces IS NULL THEN 'bad_encoding'
+             WHEN forall(required, name -> array_size(filter(headers, h -> h = name)) = 1)
+                  THEN '{OK}'
+             ELSE 'bad_header' END"""
     return (
-        files.select("file_id", F.expr("length(content) AS n_bytes"), once(text=text))
-        .select("*", once(headers=headers))
-        .withColumn("required", constant_array(layout.headers, "string"))
+        files.select("file_id", F.expr("length(content) AS n_bytes"), once(pieces=pieces))
+        .select("*", once(headers=headers, required=constant_array(layout.headers, "string")))
         .selectExpr(
-            "file_id",
-            "text",
+            "*",
+            f"{status} AS status",
             "array_size(headers) AS n_headers",
             "transform(required, name -> int(array_position(headers, name))) AS places",
-            f"""CASE WHEN ifnull(n_bytes, 0) = 0 THEN 'empty'
-                     WHEN text IS NULL THEN 'bad_encoding'
-                     WHEN exists(required, name -> array_size(filter(headers, h -> h = name)) != 1)
-                          THEN 'bad_header'
-                     ELSE '{OK}' END AS status""",
         )
-    )
-
-
-def _blocks(opened: DataFrame) -> DataFrame:
-    """Cut the text after each usable file's header into numbered blocks of whole records."""
-    body = F.regexp_replace(F.expr(f"if(status = '{OK}', text, NULL)"), rf"\A{_RECORD}", "")
-    blocks = F.regexp_extract_all(body, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
-    return opened.select(
-        "file_id",
-        "status",
-        "n_headers",
-        "places",
-        F.posexplode_outer(blocks).alias("block_no", "block"),
+        .selectExpr(
+            "file_id",
+            "status",
+            "n_headers",
+            "places",
+            f"posexplode_outer(if(status = '{OK}', slice(pieces, 2, array_size(pieces)), NULL))"
+            " AS (block_no, block)",
+        )
     )

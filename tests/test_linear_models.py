@@ -168,6 +168,14 @@ def test_the_linear_baseline_is_exact(spark, awkward_dir):
     assert all(row["residual"] == row["approval_rate"] - row["y_pred"] for row in residuals)
 
 
+def test_an_enormous_input_costs_no_precision(spark):
+    rows = letters(spark, "ab" * 40).selectExpr("*", "if(id % 8 = 0, 1e12, id) AS x")
+    rows = rows.selectExpr("*", "if(letter = 'a', 0.25D, 0.5D) + x / 4e12 AS approval_rate")
+    design = Design.of(split.hold_out(rows, ["id"]), replace(LETTERS, numeric=("x",)))
+    for row in records(design.predict(design.fit_least_squares())):
+        assert row["y_pred"] == pytest.approx(row["y_true"], abs=1e-12)
+
+
 def test_constant_inputs_predict_the_training_mean(spark, tmp_path):
     filings = [filing(at % 4, 3 - at % 4) for at in range(60)]
     rows = records(models.fit_ols(spark, write_tables(tmp_path, filings_raw=filings)))
