@@ -17,7 +17,7 @@ from ratelens.models import linear
 from ratelens.models.encoding import Encoding, PooledEncoder
 from ratelens.models.split import Split, hold_out
 from ratelens.schemas import CITY, SEGMENTS, filing_keys, require_columns
-from ratelens.settings import DEFAULTS, TARGET, CityStudy, FeatureSet, FilingStudy
+from ratelens.settings import DEFAULTS, TARGET, CityStudy, FeatureSet, FilingStudy, Holdout
 from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -76,11 +76,16 @@ class Design:
     def of(cls, split: Split, features: FeatureSet) -> Design:
         return cls(split, PooledEncoder(features).fit(split.train))
 
+    @classmethod
+    def of_all(cls, filings: DataFrame, features: FeatureSet) -> Design:
+        """A design in which every filing is a training row."""
+        return cls.of(hold_out(filings, filing_keys(filings), Holdout(test_percent=0)), features)
+
     def fit_least_squares(self) -> Transformer | None:
         """The exact linear fit, or MLlib's iterative one for a design too wide for that."""
         if not self.split.n_train:
             return None
-        if len(self.encoding.feature_names) > linear.MAX_INPUTS:
+        if not linear.sums_fit(self.encoding):
             return self.fit_linear(LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-12))
         sums = linear.moments(self.encoding.with_slots(self.split.train), self.encoding)
         return linear.LinearModel.of(sums.solve(), self.encoding)

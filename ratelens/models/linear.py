@@ -23,9 +23,8 @@ from ratelens.functions.literals import constant_array, constant_map
 from ratelens.models.encoding import Encoding
 from ratelens.settings import TARGET
 
-# A model of this many inputs has sums of 128 MB. Their number is checked before they are fetched.
-MAX_INPUTS = 4096
-MAX_SUMS = MAX_INPUTS**2
+# The sums of one model with about 4,000 inputs, which take 128 MB.
+MAX_SUMS = 4096**2
 # Variation below this share of what was summed is floating-point noise.
 _NOISE = 1e-12
 
@@ -142,19 +141,19 @@ def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
     return solution - free @ np.linalg.lstsq(free, solution, rcond=None)[0]
 
 
+def sums_fit(encoding: Encoding, n_parts: int = 1) -> bool:
+    """Whether the sums of that many parts are few enough to be fetched and solved."""
+    return n_parts * (len(encoding.feature_names) + 2) ** 2 <= MAX_SUMS
+
+
 class MomentsByPart:
     """The `Moments` of each part of a table. They are held sparse and combined on request."""
 
     def __init__(self, encoded: DataFrame, encoding: Encoding, part: str = "0") -> None:
-        """Aggregate rows with `slots`; `part` is a whole-number column or SQL expression."""
+        """Aggregate rows with `slots`; the caller has checked the parts with `sums_fit`."""
         self._size = len(encoding.feature_names) + 2
-        if len(encoding.feature_names) > MAX_INPUTS:
-            raise ValueError(f"over {MAX_INPUTS} model inputs; raise min_frequency")
-        sums = _product_sums(encoded, encoding, part).limit(MAX_SUMS + 1).toArrow()
-        if len(sums) > MAX_SUMS:
-            raise ValueError(f"too many values of {part} to fit a model of this width for each")
+        sums = _product_sums(encoded, encoding, part).toArrow()
         self._part, self._i, self._j, self._total = (column.to_numpy() for column in sums.columns)
-        self.parts: list[int] = np.unique(self._part).tolist()
 
     def of(self, parts: Iterable[int]) -> Moments:
         """The moments of the given parts together."""
@@ -166,6 +165,8 @@ class MomentsByPart:
 
 def moments(encoded: DataFrame, encoding: Encoding) -> Moments:
     """The moments of all rows."""
+    if not sums_fit(encoding):
+        raise ValueError(f"{len(encoding.feature_names)} inputs are too many; raise min_frequency")
     return MomentsByPart(encoded, encoding).of([0])
 
 

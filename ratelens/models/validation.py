@@ -1,25 +1,27 @@
 """Harder tests of the linear model: on unseen employers, on later years, and input by input.
 
-Each test needs many fits. All of them come from one aggregation of the rows.
+Each test needs many fits, which normally all come from one aggregation of the rows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import mean_absolute_error, r_squared, root_mean_square
 from ratelens.functions.literals import small_frame
-from ratelens.models.design import model_columns, usable_cities
-from ratelens.models.encoding import PooledEncoder
-from ratelens.models.linear import MomentsByPart, moments, predict_by_part
+from ratelens.models import linear
+from ratelens.models.design import Design, model_columns, usable_cities
+from ratelens.models.encoding import Encoding, PooledEncoder
 from ratelens.models.split import fold
 from ratelens.operators.lookup import Lookup, attach
 from ratelens.schemas import SEGMENTS, filing_keys
 from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, TARGET, CityStudy, FeatureSet
-from ratelens.sources.scratch import checkpoint
+from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +32,12 @@ def cross_validate(
     """Predict each filing from the folds that do not hold its employer, and log the scores."""
     keys = filing_keys(features)
     folded = features.withColumn("fold", fold("employer", n_folds, seed))
-    rows = checkpoint(model_columns(folded, *keys, "fold", *inputs.columns))
-    encoding = PooledEncoder(inputs).fit(rows)
-    encoded = encoding.with_slots(rows)
-    sums = MomentsByPart(encoded, encoding, "fold")
-    weights = {
-        held: sums.of(set(sums.parts) - {held}).solve_pooled(encoding)
-        for held in sums.parts
-        if len(sums.parts) > 1
-    }
-    predictions = predict_by_part(encoded, encoding, "fold", weights).selectExpr(
+    rows, found = checkpoint_and_measure(
+        model_columns(folded, *keys, "fold", *inputs.columns), folds=F.collect_set("fold")
+    )
+    folds = set(found["folds"])
+    others = {held: sorted(folds - {held}) for held in folds if len(folds) > 1}
+    predictions = _predict_from_other_parts(rows, inputs, "fold", others).selectExpr(
         *keys, "fold", f"{TARGET} AS y_true", "prediction AS y_pred"
     )
     scores = predictions.dropna().rollup("fold").agg(r_squared(), mean_absolute_error())
@@ -55,23 +53,22 @@ def backtest(
 
     Filings whose state, industry or size the earlier years lack are counted but not scored.
     """
-    dated = features.filter("fiscal_year IS NOT NULL")
-    rows = checkpoint(model_columns(dated, "fiscal_year", *inputs.columns, *SEGMENTS))
-    encoding = PooledEncoder(inputs).fit(rows)
-    encoded = encoding.with_slots(rows)
-    sums = MomentsByPart(encoded, encoding, "fiscal_year")
-
-    weights, histories = {}, []
-    for place, year in enumerate(sums.parts):
-        history = sums.of(sums.parts[:place])
-        if history.n_rows >= max(min_training_rows, 1):
-            weights[year] = history.solve_pooled(encoding)
-            histories.append((year, history.n_rows, history.mean_target))
-    years = small_frame(rows.sparkSession, histories, "fiscal_year long, n_train long, mean double")
-
-    predicted = predict_by_part(_with_debut(encoded), encoding, "fiscal_year", weights)
+    columns = (*filing_keys(features), "fiscal_year", *inputs.columns, *SEGMENTS)
+    rows = checkpoint(model_columns(features.filter("fiscal_year IS NOT NULL"), *columns))
+    years = sorted(rows.groupBy("fiscal_year").agg(F.count("*"), F.sum(TARGET)).collect())
+
+    earlier, histories, n_train, total = {}, [], 0, 0.0
+    for place, (year, n_rows, target_sum) in enumerate(years):
+        if n_train >= max(min_training_rows, 1):
+            earlier[year] = [before.fiscal_year for before in years[:place]]
+            histories.append((year, n_rows, n_train, total / n_train))
+        n_train, total = n_train + n_rows, total + target_sum
+
+    predicted = _predict_from_other_parts(rows, inputs, "fiscal_year", earlier)
+    schema = "fiscal_year long, _n long, n_train long, mean double"
+    tested = small_frame(rows.sparkSession, histories, schema)
     return (
-        predicted.join(F.broadcast(years), "fiscal_year")
+        attach(_with_debut(predicted), tested, ["fiscal_year"], "inner", group_size="_n")
         .withColumn("y", F.expr(f"if(debut < fiscal_year, {TARGET}, NULL)"))
         .groupBy("fiscal_year", "n_train")
         .agg(
@@ -84,6 +81,41 @@ def backtest(
     )
 
 
+def _predict_from_other_parts(
+    rows: DataFrame, inputs: FeatureSet, part: str, training: Mapping[int, Sequence[int]]
+) -> DataFrame:
+    """Add each row's `prediction` by the model of the parts that `training` names for its own.
+
+    If the sums of all parts would be too many to hold at once, each model gets its own passes.
+    """
+    encoding = PooledEncoder(inputs).fit(rows)
+    encoded = encoding.with_slots(rows)
+    used = sorted(set().union(*training.values()))
+    if linear.sums_fit(encoding, len(used)):
+        sums = linear.MomentsByPart(encoded.filter(F.col(part).isin(used)), encoding, part)
+        weights = {key: sums.of(parts).solve_pooled(encoding) for key, parts in training.items()}
+    else:
+        weights = {
+            key: _refit(rows.filter(F.col(part).isin(parts)), encoding)
+            for key, parts in training.items()
+        }
+    return linear.predict_by_part(encoded, encoding, part, weights)
+
+
+def _refit(train: DataFrame, layout: Encoding) -> np.ndarray:
+    """Encode and fit `train` afresh, and return the weights in the wider `layout`."""
+    design = Design.of_all(train, layout.features)
+    own, fitted = design.encoding, design.fit_least_squares().getOrDefault("weights")
+    weights = fitted[: len(layout.features.numeric)]
+    for name, vocabulary in layout.vocabularies.items():
+        learnt, block = own.vocabularies[name], fitted[own.offsets[name] :]
+        by_level = dict(zip(sorted(learnt.frequent), block, strict=False))
+        pooled = block[len(learnt.frequent)] if learnt.has_rare else 0.0
+        weights += [by_level.get(level, pooled) for level in sorted(vocabulary.frequent)]
+        weights += [pooled] * vocabulary.has_rare
+    return np.array([*weights, fitted[-1]])
+
+
 def _with_debut(rows: DataFrame) -> DataFrame:
     """Add `debut`, the year in which the newest of a row's segments first occurred."""
     debuts = Lookup.of(
@@ -120,7 +152,7 @@ def ablate(merged: DataFrame, study: CityStudy = DEFAULTS.city_study) -> DataFra
     if not varies:
         results = [(name, n_cities, None, None) for name in omissions]
     else:
-        sums = moments(encoding.with_slots(cities), encoding)
+        sums = linear.moments(encoding.with_slots(cities), encoding)
         r2 = {name: sums.r_squared(sums.solve(without)) for name, without in omissions.items()}
         results = [(name, n_cities, r2[name], r2["none"] - r2[name]) for name in omissions]
     return small_frame(cities.sparkSession, results, schema)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import mean_absolute_error, petition_sums, r_squared
-from ratelens.models.design import model_columns
-from ratelens.models.encoding import PooledEncoder
-from ratelens.models.linear import LinearModel, moments
+from ratelens.models.design import Design, model_columns
+from ratelens.models.linear import LinearModel
 from ratelens.schemas import filing_keys
 from ratelens.settings import EMPLOYER_FEATURES, TARGET, FeatureSet
 from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
@@ -61,14 +60,10 @@ def store_linear_model(
     features: DataFrame, store: Store, inputs: FeatureSet = EMPLOYER_FEATURES
 ) -> None:
     """Fit the encoding and the linear model to all filings, and save both as an MLlib pipeline."""
-    rows = checkpoint(model_columns(features, *inputs.columns))
-    encoding = PooledEncoder(inputs).fit(rows)
-    sums = moments(encoding.with_slots(rows), encoding)
-    if sums.n_rows:
-        model = LinearModel.of(sums.solve(), encoding)
-    else:
-        model = LinearModel.constant(0.0, encoding)
-    PipelineModel([encoding, model]).write().overwrite().save(store.path(LINEAR_MODEL))
+    rows = checkpoint(model_columns(features, *filing_keys(features), *inputs.columns))
+    design = Design.of_all(rows, inputs)
+    model = design.fit_least_squares() or LinearModel.constant(0.0, design.encoding)
+    PipelineModel([design.encoding, model]).write().overwrite().save(store.path(LINEAR_MODEL))
 
 
 def score_release(features: DataFrame, store: Store) -> DataFrame:

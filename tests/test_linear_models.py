@@ -184,14 +184,18 @@ def test_constant_inputs_predict_the_training_mean(spark, tmp_path):
 
 
 def test_a_design_too_wide_for_the_sums_is_fitted_iteratively(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_INPUTS", 1)
+    monkeypatch.setattr(linear, "MAX_SUMS", 1)
     rows = letters(spark, "ab" * 40).selectExpr("*", "if(letter = 'a', 0.25D, 1D) AS approval_rate")
     design = Design.of(split.hold_out(rows, ["id"]), LETTERS)
     for row in records(design.predict(design.fit_least_squares())):
         assert row["y_pred"] == pytest.approx(row["y_true"], abs=1e-5)
 
 
-def test_cross_validation_never_sees_a_filings_employer(spark, medium_dir, sample_features):
+@pytest.mark.parametrize("max_sums", [linear.MAX_SUMS, 150**2], ids=["together", "fold_by_fold"])
+def test_cross_validation_never_sees_a_filings_employer(
+    spark, monkeypatch, medium_dir, sample_features, max_sums
+):
+    monkeypatch.setattr(linear, "MAX_SUMS", max_sums)
     rows = beside(sample_features, models.cross_validated_ols(spark, medium_dir), "filing_id")
     assert len(rows) == len(sample_features)
     folds = {(row["employer"], row["fold"]) for row in rows}
