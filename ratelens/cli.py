@@ -19,6 +19,8 @@ from ratelens.streaming import jobs
 
 log = logging.getLogger(__name__)
 
+_LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
@@ -60,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
         default="delivered",
         help="CSV files checked one by one (default), well-formed CSV of any size, or Parquet",
     )
+    run.add_argument(
+        "--split-at",
+        choices=_LINE_ENDS,
+        help="with --format csv: split large files at this line end, which no field may hold",
+    )
     run.add_argument("--without-models", action="store_true", help="leave out both model stages")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are up to date")
     run.add_argument("--restart-at", choices=stage_names, help="resume, but rebuild from here on")
@@ -89,19 +96,20 @@ def _settings(text: str) -> Settings:
 def _run(options: argparse.Namespace) -> None:
     spark = session.builder().getOrCreate()
     store = Store(spark, options.store)
+    line_end = _LINE_ENDS.get(options.split_at)
 
     def filings() -> DataFrame:
         if options.format == "parquet":
             return tables.spread(tables.read_table(spark, options.filings, "filings_raw"))
         if options.format == "csv":
-            return ingest.numbered_filings(csv_files.read_filings(spark, options.filings))
+            return ingest.numbered_filings(csv_files.read_filings(spark, options.filings, line_end))
         return ingest.filing_records(deliveries.read_folder(spark, options.filings), store)
 
     def enrichment() -> DataFrame:
         if options.format == "parquet":
             return tables.read_table(spark, options.enrichment, "enrichment_raw")
         if options.format == "csv":
-            return csv_files.read_enrichment(spark, options.enrichment)
+            return csv_files.read_enrichment(spark, options.enrichment, splittable=bool(line_end))
         files = deliveries.read_folder(spark, options.enrichment)
         return deliveries.in_delivery_order(ingest.enrichment_records(files, store))
 

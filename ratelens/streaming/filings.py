@@ -11,7 +11,6 @@ from ratelens.functions.literals import no_rows_like
 from ratelens.operators import cities
 from ratelens.operators.cleaning import clean
 from ratelens.operators.features import add_row_features
-from ratelens.operators.union import stack
 from ratelens.schemas import CITY
 from ratelens.settings import DEFAULTS, Settings
 from ratelens.sources import deliveries
@@ -21,6 +20,7 @@ from ratelens.sources.store import Store
 from ratelens.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     Trigger,
+    added_to,
     is_first_batch,
     start_committing,
     with_batch_time,
@@ -101,26 +101,18 @@ def start_city_merged(
     def merged(sums: DataFrame) -> DataFrame:
         return cities.merge(cities.describe_cities(sums), indicators, settings.merge)
 
-    def summarize(changed: DataFrame) -> DataFrame:
-        return _with_employer_counts(changed, table.read())
-
     def commit(version: int, sums: DataFrame) -> None:
-        table.commit(version, merged(sums))
+        counts = added_to(table, sums.selectExpr(*CITY, "n_newcomers AS n_employers"))
+        table.commit(version, merged(sums.join(counts, list(CITY))))
 
     table.commit(0, merged(no_rows_like(running).withColumn("n_employers", F.expr("0L"))))
-    return start_committing(running, table, summarize, commit, trigger)
+    return start_committing(running, table, _per_city, commit, trigger)
 
 
-def _with_employer_counts(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The running sums of the changed cities, with their stored and new employers counted."""
+def _per_city(changed: DataFrame) -> DataFrame:
+    """Each changed city's own running sums, and how many of its employers are new."""
     sums = changed.drop(*CITY, "employer", "is_new").columns
-    counted = changed.withColumn("n_employers", F.expr("bigint(is_new AND employer IS NOT NULL)"))
-    return (
-        stack([counted, stored.select(*CITY, "n_employers")])
-        .groupBy(*CITY)
-        .agg(
-            F.expr("sum(n_employers) AS n_employers"),
-            *(F.expr(f"max({name}) FILTER (WHERE employer IS NULL) AS {name}") for name in sums),
-        )
-        .dropna(subset=sums)
+    return changed.groupBy(*CITY).agg(
+        F.expr("count_if(is_new AND employer IS NOT NULL) AS n_newcomers"),
+        *(F.expr(f"max({name}) FILTER (WHERE employer IS NULL) AS {name}") for name in sums),
     )

@@ -82,8 +82,8 @@ def is_first_batch() -> Column:
 
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The stored totals of the keys in `increments`, with the increments added."""
-    stored = table.read().join(increments, table.keys, "left_semi")
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in table.keys)
+    stored = table.read().select(*increments.columns).join(increments, table.keys, "left_semi")
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.keys)
     return stored.unionByName(increments).groupBy(*table.keys).agg(*sums)
 
 

@@ -102,6 +102,10 @@ def column(frame: DataFrame, name: str, order: str = "filing_id") -> list:
     return [record[name] for record in records(frame, order)]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:

@@ -13,6 +13,7 @@ from collections import Counter
 
 import pytest
 
+from ratelens.operators.cities import roll_up_enrichment
 from ratelens.plans import ingest
 from ratelens.queries import files, maintenance, stages, streams
 from ratelens.schemas import (
@@ -297,6 +298,18 @@ def test_plain_utf16_files_keep_their_rows_and_order(spark, configure, tmp_path,
     assert found[0]["fiscal_year"] is None
 
 
+@pytest.mark.parametrize("splittable", [False, True])
+def test_a_citys_first_value_follows_file_order(spark, configure, tmp_path, splittable):
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    contents = {"a.csv": ["NA"] * 90 + ["20"] + ["10"] * 90, "b.csv": ["5"] * 400}
+    for name, populations in contents.items():
+        rows = [["CA", "X", "1", "1", population] for population in populations]
+        (tmp_path / name).write_bytes(as_csv([list(ENRICHMENT_HEADERS), *rows]).encode("utf-8-sig"))
+    scanned = csv_files.read_enrichment(spark, str(tmp_path), splittable)
+    (city,) = roll_up_enrichment(scanned).collect()
+    assert (city.population, city.lca_applications) == (20, 581)
+
+
 def test_a_plain_file_without_a_required_header_is_refused(spark, tmp_path):
     (tmp_path / "wages.csv").write_text(",".join(list(ENRICHMENT_HEADERS)[:-1]) + "\nCA\n")
     with pytest.raises(MissingColumnError, match="unemployed_z"):

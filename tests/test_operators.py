@@ -19,11 +19,7 @@ from ratelens.operators.lookup import attach
 from ratelens.operators.ranking import top_per_group, with_running_total
 from ratelens.operators.spelling import suggest_cities
 from ratelens.queries import employers, quality
-from tests.support import assert_same_rows, column, expected, records
-
-
-def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, column, expected, physical_plan, records
 
 
 @pytest.fixture
@@ -35,7 +31,7 @@ def skewed(spark):
 
 def test_a_small_lookup_is_broadcast(skewed):
     joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
-    assert "BroadcastHashJoin" in plan(joined)
+    assert "BroadcastHashJoin" in physical_plan(joined)
     assert joined.columns == ["id", "key", "count"]
 
 
@@ -43,7 +39,7 @@ def test_a_small_lookup_is_broadcast(skewed):
 def test_a_large_lookup_is_joined_with_its_hot_key_spread(skewed, as_if_large, group_size):
     lookup = skewed.groupBy("key").count().withColumn("size", F.col("count"))
     joined = attach(skewed, lookup, ["key"], group_size=group_size)
-    assert "Broadcast" not in plan(joined) and group_size not in joined.columns
+    assert "Broadcast" not in physical_plan(joined) and group_size not in joined.columns
 
     found = records(joined.withColumn("task", F.spark_partition_id()))
     sizes = Counter(row["key"] for row in found if row["key"] is not None)
@@ -58,13 +54,13 @@ def test_running_totals_are_exact_across_partitions(spark, as_if_large):
     rows = [(draw.choice([0, draw.randrange(500)]), at, draw.randrange(9)) for at in range(3000)]
     frame = small_frame(spark, rows, "value int, id int, weight int")
     totalled = with_running_total(frame, ["value", "id"], F.col("weight"), "total")
-    assert "SinglePartition" not in plan(totalled)
+    assert "SinglePartition" not in physical_plan(totalled)
     found = [row["total"] for row in records(totalled, "value", "id")]
     assert found == list(accumulate(weight for _, _, weight in sorted(rows)))
 
 
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
-    assert "Partial" in plan(top_per_group(skewed, ["key"], ["id"], 3))
+    assert "Partial" in physical_plan(top_per_group(skewed, ["key"], ["id"], 3))
 
 
 @pytest.mark.parametrize(
