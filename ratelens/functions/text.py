@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 CODE_SEPARATOR = " - "
 ZIP_DIGITS = 5
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Leading and trailing characters with the Unicode White_Space property.
+OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
 def trimmed(text: str) -> Column:
-    """The text without outer Unicode white space; Spark's plain trim knows only U+0020."""
-    return F.btrim(F.expr(text), F.lit(WHITE_SPACE))
+    """The text without outer Unicode white space; Spark's own trim knows only U+0020.
 
-
-def normalized_key(text: str) -> Column:
-    """A name as it is compared and joined: trimmed and in upper case.
-
-    Keys are read by nearly every job, so those that begin and end in visible ASCII skip the trim.
+    Nearly all text begins and ends in visible ASCII, and that skips the pattern.
     """
     last_byte = f"substring(binary({text}), -1)"
     is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.upper(F.call_function("if", F.expr(is_bare), F.expr(text), trimmed(text)))
+    return F.expr(f"if({is_bare}, {text}, regexp_replace({text}, r'{OUTER_SPACE}', ''))")
+
+
+def normalized_key(text: str) -> Column:
+    """A name as it is compared and joined: trimmed and in upper case."""
+    return F.upper(trimmed(text))
 
 
 def code_part(description: str) -> Column:
-    """What precedes the first separator of `code - label`, or all of it if there is none."""
+    """The trimmed text before the first separator of `code - label`; all of it without one."""
     return trimmed(f"substring_index({description}, '{CODE_SEPARATOR}', 1)")
 
 
 def label_part(description: str) -> Column:
-    """What follows the first separator of `code - label`, or null if there is none."""
-    at = f"instr({description}, '{CODE_SEPARATOR}')"
-    return trimmed(f"if({at} > 0, substring({description}, {at} + {len(CODE_SEPARATOR)}), NULL)")
+    """The trimmed text after the first separator of `code - label`; null without one."""
+    label = rf"regexp_extract({description}, r'(?Us){CODE_SEPARATOR}\s*+(.*\S|)', 1)"
+    return F.expr(f"if(contains({description}, '{CODE_SEPARATOR}'), {label}, NULL)")
 
 
 def zip_code(text: str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.numbers import number, whole_number
-from ratelens.functions.text import WHITE_SPACE
 from ratelens.schemas import (
     ENRICHMENT_HEADERS,
     ENRICHMENT_TYPES,
@@ -57,7 +56,7 @@ def file_order() -> Column:
 
 def normalize_headers(frame: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Trim the column names and rename the known ones. Others pass through."""
-    names = [name.strip(_BYTE_ORDER_MARK + WHITE_SPACE) for name in frame.columns]
+    names = [name.removeprefix(_BYTE_ORDER_MARK).strip() for name in frame.columns]
     renamed = frame.toDF(*(headers.get(name, name) for name in names))
     require_columns(renamed, headers.values(), "CSV header")
     return renamed

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.evaluation import once
 from ratelens.functions.literals import constant_array
-from ratelens.functions.text import WHITE_SPACE
+from ratelens.functions.text import OUTER_SPACE
 from ratelens.operators.lookup import attach
 from ratelens.schemas import ENRICHMENT_HEADERS, FILING_HEADERS
 from ratelens.session import shuffle_partitions
@@ -181,7 +181,7 @@ def _blocks(files: DataFrame, layout: Layout) -> DataFrame:
     text = F.expr(f"if({layout.is_decodable}, {layout.decoded}, NULL)")
     pieces = F.regexp_extract_all(text, F.lit(_HEADER_OR_BLOCK), 0)
     written = _fields(F.regexp_extract(F.get("pieces", 0), _RECORD, 1))
-    headers = F.transform(written, lambda name: F.btrim(name, F.lit(WHITE_SPACE)))
+    headers = F.transform(written, lambda name: F.regexp_replace(name, OUTER_SPACE, ""))
     status = f"""
         CASE WHEN ifnull(n_bytes, 0) = 0 THEN 'empty'
              WHEN pieces IS NULL THEN 'bad_encoding'
