@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.functions.evaluation import evaluated_once
 from ratelens.functions.literals import constant_array
 from ratelens.sources.scratch import checkpoint_and_measure
 
@@ -43,6 +44,29 @@ def with_position(
     return with_running_total(frame, order, F.lit(1), name)
 
 
+def with_interval(frame: DataFrame, value: str, bounds: Column, size: int, name: str) -> DataFrame:
+    """Set `name` to how many of the `size` sorted `bounds` the column `value` reaches.
+
+    The array is bisected, so it may be long. A null value or bound reaches nothing.
+    """
+    frame, reached = frame.withColumn("_reached", F.lit(0)), F.col("_reached")
+    for step in (2**power for power in reversed(range(size.bit_length()))):
+        further = F.get(bounds, reached + step - 1) <= F.col(value)
+        frame = frame.withColumn("_reached", reached + F.when(further, step).otherwise(0))
+    return evaluated_once(frame.withColumn(name, reached).drop("_reached"), name)
+
+
+def with_quantile(frame: DataFrame, value: str, n_groups: int, name: str) -> DataFrame:
+    """Number `n_groups` consecutive ranges of a whole-number column that hold about equal rows.
+
+    The cuts are estimated in one pass and then fixed, so every later pass finds the same ranges.
+    """
+    shares = constant_array((at / n_groups for at in range(n_groups)), "double")
+    (cuts,) = frame.agg(F.percentile_approx(value, shares, max(10_000, 10 * n_groups))).first()
+    cuts = (cuts or [])[1:]
+    return with_interval(frame, value, constant_array(cuts, "bigint"), len(cuts), name)
+
+
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -48,17 +48,25 @@ def checkpoint_and_measure(
     return checkpoint(observed), observation.get
 
 
-def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Write `frame` to a new scratch table; return that table and its number of rows.
+def store_and_measure(
+    frame: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Write `frame` to a new scratch table, and evaluate aggregates over it in the same pass.
 
     Unlike a checkpoint, a table has measured size statistics. Loops that join a result with
     itself need those, because estimated sizes would be multiplied on every pass.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, label)
-    observed, observation = observe(frame, n_rows=F.count("*"))
+    observed, observation = observe(frame, **aggregates)
     observed.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder), observation.get["n_rows"]
+    return spark.read.schema(frame.schema).parquet(folder), observation.get
+
+
+def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Write `frame` to a new scratch table; return that table and its number of rows."""
+    table, measured = store_and_measure(frame, label, n_rows=F.count("*"))
+    return table, measured["n_rows"]
 
 
 def observe(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
