@@ -59,8 +59,11 @@ class PieceModel:
         if trainer.get(_MARKER_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that put the space marker before a word are supported")
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
+        pieces = [_piece(value, unknown) for number, value in fields if number == _PIECES]
+        if algorithm == _BPE and any(piece.kind == Kind.USER_DEFINED for piece in pieces):
+            raise ValueError("user-defined pieces are supported in unigram models only")
         return cls(
-            pieces=[_piece(value, unknown) for number, value in fields if number == _PIECES],
+            pieces=pieces,
             is_unigram=algorithm == _UNIGRAM,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
             character_map=normalizer.get(_CHARACTER_MAP, b""),
@@ -71,7 +74,7 @@ class PieceModel:
     @property
     def encodes_by_word(self) -> bool:
         """Whether a word gets the same ids on its own as after another word and a space."""
-        spans_words = re.compile(f"[^{MARKER}][ {MARKER}]").search
+        spans_words = re.compile(f"[^{MARKER}]{MARKER}").search
         return self.dummy_prefix and not any(spans_words(piece.text) for piece in self.pieces)
 
     def tokenizer(self) -> Tokenizer:
