@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 SMALLEST, LARGEST = 1e-3, 1e6
 _COUNTS = ("total_approvals", "total_denials", "total_petitions")
+_BINS_PER_DOUBLING = 512
 _TOLERANCE = 1e-7
 _GOLDEN = (math.sqrt(5) - 1) / 2
 
@@ -53,13 +54,10 @@ def shrink(cities: DataFrame) -> DataFrame:
 def fit_prior(cities: DataFrame) -> Prior:
     """The most likely prior within the allowed range, from one aggregation of the cities.
 
-    The likelihood depends only on how many cities have each count. Different counts that add
-    up to T number about sqrt(2 T) at most, so even a trillion petitions give under five million
-    such rows. For a fixed strength, alpha + beta, the likelihood has a single peak; the
-    strength itself is scanned before it is refined.
+    For a fixed strength, alpha + beta, the likelihood has a single peak; the strength itself is
+    scanned before it is refined.
     """
-    table = cities.unpivot([], list(_COUNTS), "kind", "k").groupBy("kind", "k").count().toArrow()
-    kinds, values, sizes = (column.to_numpy() for column in table.columns)
+    kinds, values, sizes = _typical_counts(cities)
     if not len(kinds):
         return Prior(1.0, 1.0, converged=True)
     approvals, denials, petitions = (
@@ -90,6 +88,23 @@ def fit_prior(cities: DataFrame) -> Prior:
     return Prior(*best_at(peak), converged=bool(profile(peak) >= scanned[top] - _TOLERANCE))
 
 
+def _typical_counts(cities: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of each kind that stand in for all cities', and for how many cities each stands.
+
+    The likelihood is a sum of smooth functions of single counts. Spark sorts the counts into bins
+    of equal relative width, at most 32,257 per kind whatever the data. Two values with a bin's
+    mean, variance and skewness stand in for it, which leaves a relative error below 1e-14.
+    """
+    bins = (
+        cities.unpivot([], list(_COUNTS), "kind", "k")
+        .groupBy("kind", F.floor(F.log2(F.col("k") + 1) * _BINS_PER_DOUBLING))
+        .agg(F.count("*"), F.avg("k"), F.stddev_pop("k"), F.coalesce(F.skewness("k"), F.lit(0.0)))
+    )
+    kinds, _, sizes, means, spreads, skews = (part.to_numpy() for part in bins.toArrow().columns)
+    steps = skews / 2 + np.outer([-1, 1], np.sqrt(1 + skews**2 / 4))
+    return np.tile(kinds, 2), (means + spreads * steps).ravel(), (sizes / (1 + steps**2)).ravel()
+
+
 def _maximize(score: Callable[[float], float], low: float, high: float) -> float:
     """Golden-section search for the peak of `score` between `low` and `high`."""
     inner = high - _GOLDEN * (high - low)

@@ -6,6 +6,7 @@ task. Adaptive execution does not repair that when one side is an aggregate on t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from ratelens.functions.literals import constant_map
 from ratelens.session import shuffle_partitions
-from ratelens.sources.scratch import checkpoint_and_measure
+from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.ratelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
-MAX_HOT_KEYS = 1000
+# A hot key is divided into parts so small that an average task has room for this many.
+PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
-        table, measured = checkpoint_and_measure(frame, n_bytes=F.sum(_row_bytes(frame)))
+        table, measured = checkpoint_and_measure(frame, n_bytes=F.sum(row_bytes(frame)))
         return cls(table, measured["n_bytes"] or 0)
 
     def part(self, *columns: str, where: str = "true") -> Lookup:
@@ -73,7 +76,7 @@ def _with_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     )
 
 
-def _row_bytes(frame: DataFrame) -> Column:
+def row_bytes(frame: DataFrame) -> Column:
     """A row's size in a hash table: a word per field, some overhead, and its variable parts."""
     sizes = [f"{8 * len(frame.columns) + 24}L"]
     for field in frame.schema:
@@ -87,24 +90,30 @@ def _row_bytes(frame: DataFrame) -> Column:
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, group_size: str | None
 ) -> DataFrame:
-    """Spread each hot key over all partitions and repeat its lookup row in every one.
+    """Divide each hot key into as many parts as its size needs, with a lookup row for each.
 
     The salt is the input partition, which a retried task reproduces. Keys are recognised by
     their hash on both sides, so a collision merely salts one more key.
     """
-    n_salts = shuffle_partitions(rows.sparkSession)
     key_types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"cast(`{k}` AS {key_types[k]})" for k in keys))
     if group_size:
-        largest = lookup.orderBy(F.desc(group_size)).limit(MAX_HOT_KEYS)
-        hot = [row[0] for row in largest.selectExpr(key_hash).collect()]
+        sizes = lookup.select(F.expr(key_hash), group_size)
     else:
-        hashes = rows.selectExpr(f"{key_hash} AS key")
-        hot = hashes.freqItems(["key"], 1 / MAX_HOT_KEYS).first()[0]
+        sizes = checkpoint(rows.groupBy(F.expr(key_hash)).count())
+    hot = _parts_of_hot_keys(sizes.toDF("key", "size"))
 
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
-    salt = F.expr(f"if({is_hot}, spark_partition_id() % {n_salts}, 0)")
-    salts = F.expr(f"explode(if({is_hot}, sequence(0, {n_salts - 1}), array(0)))")
-    return rows.withColumn("_salt", salt).join(
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false")
+    n_parts = F.when(is_hot, constant_map(hot, "bigint", "int")[F.expr(key_hash)]).otherwise(1)
+    salts = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    return rows.withColumn("_salt", F.spark_partition_id() % n_parts).join(
         lookup.withColumn("_salt", salts), [*keys, "_salt"], how
     )
+
+
+def _parts_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
+    """The keys that exceed a part's share of all rows, largest first. Few can: a few per task."""
+    (n_rows,) = sizes.agg(F.sum("size")).first()
+    part_size = max((n_rows or 0) / (PARTS_PER_TASK * shuffle_partitions(sizes.sparkSession)), 1)
+    hot = sorted(sizes.filter(F.col("size") > part_size).collect(), key=lambda row: -row.size)
+    return {key: math.ceil(size / part_size) for key, size in hot}

@@ -47,6 +47,8 @@ def test_a_large_lookup_is_joined_with_its_hot_key_spread(skewed, as_if_large, g
     assert all(row["count"] == sizes.get(row["key"]) for row in found)
     hot_tasks = Counter(row["task"] for row in found if row["key"] == "hot")
     assert max(hot_tasks.values()) <= sizes["hot"] / 2
+    other_tasks = {(row["key"], row["task"]) for row in found if row["key"] not in ("hot", None)}
+    assert len(other_tasks) == len(sizes) - 1
 
 
 def test_running_totals_are_exact_across_partitions(spark, as_if_large):
