@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratelens import session
-from ratelens.plans import analysis, ingest
+from ratelens.plans import analysis, findings, ingest
 from ratelens.queries import catalog
 from ratelens.settings import DEFAULTS, Settings, override
 from ratelens.sources import csv_files, deliveries, tables
@@ -72,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--restart-at", choices=stage_names, help="resume, but rebuild from here on")
     run.add_argument("--stop-after", choices=stage_names, help="leave the later stages for later")
 
+    found = commands.add_parser("findings", help="show again what a stored run found")
+    found.set_defaults(command=_findings)
+    found.add_argument("--store", required=True, help="folder of the run")
+
     stream = commands.add_parser("stream", parents=[reading, storing], help="keep a table current")
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=jobs.NAMES)
@@ -124,6 +128,12 @@ def _run(options: argparse.Namespace) -> None:
         stop_after=options.stop_after,
     )
     analysis.inventory(store, plan).show(truncate=False)
+    _findings(options)
+
+
+def _findings(options: argparse.Namespace) -> None:
+    store = Store(session.builder().getOrCreate(), options.store)
+    print(findings.describe(findings.read_findings(store)))
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.models import linear
 from ratelens.models.encoding import Encoding, PooledEncoder
+from ratelens.models.moments import moments
 from ratelens.models.split import Split, hold_out
 from ratelens.schemas import CITY, SEGMENTS, filing_keys, require_columns
 from ratelens.settings import DEFAULTS, TARGET, CityStudy, FeatureSet, FilingStudy, Holdout
@@ -23,9 +23,11 @@ from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 log = logging.getLogger(__name__)
 
 # Tree fits run thousands of short jobs, so a task should have enough rows to be worth starting,
-# and no more than fit in memory once they are binned and bagged.
+# and no more than fit in memory once they are binned and bagged. Tasks are first added up to a
+# handful, then grow to the maximum, and only then become more.
 MIN_ROWS_PER_TASK = 3_000
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 2_000_000
+HANDFUL_OF_TASKS = 8
 
 
 def model_columns(frame: DataFrame, *columns: str) -> DataFrame:
@@ -82,13 +84,11 @@ class Design:
         return cls.of(hold_out(filings, filing_keys(filings), Holdout(test_percent=0)), features)
 
     def fit_least_squares(self) -> Transformer | None:
-        """The exact linear fit, or MLlib's iterative one for a design too wide for that."""
+        """The exact linear fit."""
         if not self.split.n_train:
             return None
-        if not linear.sums_fit(self.encoding):
-            return self.fit_linear(LinearRegression(solver="l-bfgs", maxIter=1000, tol=1e-12))
-        sums = linear.moments(self.encoding.with_slots(self.split.train), self.encoding)
-        return linear.LinearModel.of(sums.solve(), self.encoding)
+        sums = moments(self.encoding.with_slots(self.split.train), self.encoding)
+        return linear.LinearModel.of(linear.solve(sums), self.encoding)
 
     def fit(self, estimator: Estimator, label: str = TARGET) -> Transformer | None:
         """Fit any MLlib estimator that reads `features`, `label` and the rows' `weight`, if any.
@@ -127,14 +127,13 @@ class Design:
         return predicted.withColumnsRenamed({TARGET: "y_true", "prediction": "y_pred"})
 
     def _training_vectors(self, label: str, min_rows_per_task: int) -> DataFrame:
-        """Training rows in an order that depends on their keys alone.
+        """Training rows in partitions and an order that depend on their number and keys alone.
 
-        MLlib samples rows by their place in a partition. With a fixed and checkpointed order,
-        a seed gives the same model again, also when lost partitions are recomputed.
+        MLlib samples rows by their place in a partition. With a fixed and checkpointed layout,
+        a seed gives the same model on any cluster, also when lost partitions are recomputed.
         """
         n_rows = self.split.n_train
-        cores = self.split.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, max(2, n_rows // min_rows_per_task))
+        worthwhile = min(HANDFUL_OF_TASKS, max(2, n_rows // min_rows_per_task))
         n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         keys = self.split.keys
         weight = {"weight"}.intersection(self.split.rows.columns)

@@ -3,12 +3,15 @@
 Inputs are laid out as the numbers first, unscaled, and then per category its frequent levels
 in code point order and one slot shared by its rare levels. No level is dropped. A level that
 training never saw sets no slot, so the rare levels have to be remembered too.
+
+Industry codes are free text, of any number. The vocabulary is therefore a table that is numbered
+by Spark and joined to the rows; only the size of each category is fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -23,143 +26,134 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant_array, constant_map
-from ratelens.operators.lookup import attach
+from ratelens.functions.literals import constant_array, small_frame
+from ratelens.operators.lookup import Lookup, attach, row_bytes
+from ratelens.operators.ranking import with_running_total
+from ratelens.operators.union import stack
 from ratelens.settings import FeatureSet
-from ratelens.sources.scratch import checkpoint
+from ratelens.sources.scratch import checkpoint_and_measure
 
 POOLED_LEVEL = "infrequent"
-MAX_INLINE_LEVELS = 20_000
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A category's training levels, the most common first. `rare` may be left to a table."""
-
-    frequent: list[str]
-    rare: list[str]
-    has_rare: bool
-
-    @property
-    def slot_names(self) -> list[str]:
-        return sorted(self.frequent) + [POOLED_LEVEL] * self.has_rare
+class Category:
+    """A category's places in the layout, and each `level` with its `feature` and `slot`."""
 
-    def slot(self, level: Column | str) -> Column:
-        """The level's slot within this category. Common levels are looked up soonest."""
-        own = {name: slot for slot, name in enumerate(sorted(self.frequent))}
-        slots = {name: own.get(name, len(own)) for name in (*self.frequent, *self.rare)}
-        return F.try_element_at(constant_map(slots, "string", "int"), level)
+    levels: Lookup
+    slots: range
+    n_frequent: int
 
 
 def level_counts(rows: DataFrame, categorical: Sequence[str], **counts: Column) -> DataFrame:
     """Per `column_name` and `level`, the number of rows that meet each named condition."""
-    flagged = rows.select(*categorical, *(test.alias(name) for name, test in counts.items()))
+    levels = F.array(*(F.col(name).cast("string") for name in categorical)).cast("array<string>")
+    tests = (test.alias(name) for name, test in counts.items())
     return (
-        flagged.unpivot(list(counts), list(categorical), "column_name", "level")
+        rows.select(F.posexplode(levels).alias("place", "level"), *tests)
         .filter("level IS NOT NULL")
-        .groupBy("column_name", "level")
+        .groupBy("place", "level")
         .agg(*(F.count_if(name).alias(name) for name in counts))
+        .withColumn("column_name", F.get(constant_array(categorical, "string"), "place"))
     )
 
 
 class PooledEncoder(Estimator["Encoding"]):
     """Learns an `Encoding` from training rows, in one pass for all categories."""
 
-    def __init__(self, features: FeatureSet, max_inline_levels: int = MAX_INLINE_LEVELS) -> None:
+    def __init__(self, features: FeatureSet) -> None:
         super().__init__()
         self.features = features
-        self.max_inline_levels = max_inline_levels
 
     def _fit(self, dataset: DataFrame) -> Encoding:
-        if not self.features.categorical:
-            return Encoding(self.features, {})
         counts = level_counts(dataset, self.features.categorical, n_train=F.lit(True))
         return self.fit_counts(counts)
 
     def fit_counts(self, counts: DataFrame) -> Encoding:
-        """Learn from `level_counts` that have an `n_train` column.
-
-        Up to `max_inline_levels` levels become part of the plan. With more, as free text can
-        give, the rare ones stay in a table and are joined.
-        """
-        threshold = self.features.min_frequency
-        seen = counts.filter("n_train > 0")
-        commonest_first = seen.orderBy(F.desc("n_train"), "level")
-        levels = commonest_first.limit(self.max_inline_levels + 1).collect()
-        rare_table = None
-        pooled = {row.column_name for row in levels if row.n_train < threshold}
-        if len(levels) > self.max_inline_levels:
-            if not pooled:
-                raise ValueError(
-                    f"over {self.max_inline_levels} levels would each be a model input; "
-                    f"raise min_frequency from {threshold}"
-                )
-            levels = [row for row in levels if row.n_train >= threshold]
-            rare_table = checkpoint(
-                seen.filter(f"n_train < {threshold}").select("column_name", "level")
-            )
-            pooled = {name for (name,) in rare_table.select("column_name").distinct().collect()}
-
-        vocabularies = {
-            name: Vocabulary([], [], name in pooled) for name in self.features.categorical
-        }
-        for row in levels:
-            vocabulary = vocabularies[row.column_name]
-            (vocabulary.rare if row.n_train < threshold else vocabulary.frequent).append(row.level)
-        return Encoding(self.features, vocabularies, rare_table)
+        """Learn from `level_counts` that have an `n_train` column."""
+        flagged = counts.withColumn("is_rare", F.col("n_train") < self.features.min_frequency)
+        order, is_frequent = ["place", "is_rare", "level"], F.expr("int(NOT is_rare)")
+        name = f"concat('cat__', column_name, '_', if(is_rare, '{POOLED_LEVEL}', level))"
+        vocabulary = with_running_total(flagged, order, is_frequent, "n_before").withColumns(
+            {
+                "n_before": F.when(F.expr("n_train > 0"), F.col("n_before") - is_frequent),
+                "feature": F.when(F.expr("n_train > 0"), F.expr(name)),
+            }
+        )
+        return Encoding(self.features, vocabulary)
 
 
 class Encoding(Model, MLWritable, MLReadable["Encoding"]):
     """A learnt input layout. As a pipeline stage it adds the MLlib vector column `features`."""
 
-    def __init__(
-        self,
-        features: FeatureSet,
-        vocabularies: Mapping[str, Vocabulary],
-        rare_table: DataFrame | None = None,
-    ) -> None:
+    def __init__(self, features: FeatureSet, vocabulary: DataFrame) -> None:
+        """`vocabulary` tells for each level how many frequent ones come before it."""
+        sizes = {}
+        for place, name in enumerate(features.categorical):
+            own = F.col("place") == place
+            sizes[f"{name}_frequent"] = F.count_if(own & ~F.col("is_rare"))
+            sizes[f"{name}_rare"] = F.count_if(own & F.expr("is_rare AND n_train > 0"))
+            sizes[f"{name}_bytes"] = F.sum(F.when(own, row_bytes(vocabulary)))
+        if sizes:
+            vocabulary, sizes = checkpoint_and_measure(vocabulary, **sizes)
+
         self.features = features
-        self.vocabularies = dict(vocabularies)
-        self.rare_table = rare_table
-        self.feature_names = [f"num__{name}" for name in features.numeric]
-        self.offsets = {}
-        for name in features.categorical:
-            self.offsets[name] = len(self.feature_names)
-            self.feature_names += [f"cat__{name}_{slot}" for slot in vocabularies[name].slot_names]
+        self.vocabulary = vocabulary
+        self.categories: dict[str, Category] = {}
+        self.n_inputs = n_other_inputs = len(features.numeric)
+        for place, name in enumerate(features.categorical):
+            n_frequent, has_rare = sizes[f"{name}_frequent"], sizes[f"{name}_rare"] > 0
+            levels = Lookup(vocabulary, sizes[f"{name}_bytes"] or 0).part(
+                "*", f"int(n_before + {n_other_inputs}) AS slot", where=f"place = {place}"
+            )
+            slots = range(self.n_inputs, self.n_inputs + n_frequent + has_rare)
+            self.categories[name] = Category(levels, slots, n_frequent)
+            self.n_inputs, n_other_inputs = slots.stop, n_other_inputs + has_rare
         super().__init__()
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add `numbers`, and `slots`: per category the input that is 1, or null if it is unseen."""
-        slots = []
-        joined = rows
-        for name, vocabulary in self.vocabularies.items():
-            slot = vocabulary.slot(name)
-            if self.rare_table is not None and vocabulary.has_rare:
-                rare = self.rare_table.filter(F.col("column_name") == name).selectExpr(
-                    f"level AS {name}", f"{len(vocabulary.frequent)} AS _pooled_{name}"
-                )
-                joined = attach(joined, rare, [name])
-                slot = F.coalesce(slot, f"_pooled_{name}")
-            slots.append(slot + self.offsets[name])
-        return joined.withColumns(
+        """Add `numbers`, and per category the input that is 1, or null if the level is unseen.
+
+        `slots` holds the places of those inputs, and `ones` their names.
+        """
+        slots, ones = ([f"_{name}_{kind}" for name in self.categories] for kind in ("slot", "one"))
+        for (name, category), slot, one in zip(self.categories.items(), slots, ones):
+            columns = (f"level AS {name}", f"slot AS {slot}", f"feature AS {one}", "n_train AS _n")
+            rows = attach(rows, category.levels.part(*columns), [name], group_size="_n")
+        return rows.withColumns(
             {
                 "numbers": F.array(*self.features.numeric).cast("array<double>"),
                 "slots": F.array(*slots).cast("array<int>"),
+                "ones": F.array(*ones).cast("array<string>"),
             }
-        ).drop(*(f"_pooled_{name}" for name in self.vocabularies))
-
-    def name_of(self, slot: Column) -> Column:
-        """The name of the input at a place in the layout."""
-        return F.get(constant_array(self.feature_names, "string"), slot)
+        ).drop(*slots, *ones)
+
+    def inputs(self) -> DataFrame:
+        """The `slot` and the name, `feature`, of every input."""
+        names = enumerate(f"num__{name}" for name in self.features.numeric)
+        numbers = small_frame(self.vocabulary.sparkSession, names, "slot int, feature string")
+        ones = (each.levels.table.select("slot", "feature") for each in self.categories.values())
+        return stack([numbers, *ones]).dropna().distinct()
+
+    def one_input_per_name(self) -> Encoding:
+        """This layout, but a level that is spelt like the pooled input shares that input."""
+        merged = self.copy()
+        merged.categories = dict(self.categories)
+        for name, category in self.categories.items():
+            if len(category.slots) > category.n_frequent:
+                slot = f"if(level = '{POOLED_LEVEL}', {category.slots[-1]}, slot) AS slot"
+                levels = category.levels.part("level", "n_train", "feature", slot)
+                merged.categories[name] = replace(category, levels=levels)
+        return merged
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Unseen levels take one index past the last slot, which the one-hot encoder drops.
         indexed = self.with_slots(dataset)
-        indices = [f"_{name}_index" for name in self.vocabularies]
-        vectors = [f"_{name}_vector" for name in self.vocabularies]
-        for place, (name, vocabulary) in enumerate(self.vocabularies.items()):
-            size = len(vocabulary.slot_names)
-            index = F.expr(f"coalesce(slots[{place}] - {self.offsets[name]}, {size})")
+        indices = [f"_{name}_index" for name in self.categories]
+        vectors = [f"_{name}_vector" for name in self.categories]
+        for place, category in enumerate(self.categories.values()):
+            size = len(category.slots)
+            index = F.expr(f"coalesce(slots[{place}] - {category.slots.start}, {size})")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
             indexed = indexed.select("*", index.alias(indices[place], metadata=nominal))
         if indices:
@@ -185,49 +179,30 @@ class _EncodingWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         encoding = self.encoding
-        state = {
-            "features": asdict(encoding.features),
-            "vocabularies": {name: asdict(value) for name, value in encoding.vocabularies.items()},
-            "has_rare_table": encoding.rare_table is not None,
-        }
+        state = {"features": asdict(encoding.features)}
         DefaultParamsWriter.saveMetadata(encoding, path, self.sparkSession, extraMetadata=state)
-        if encoding.rare_table is not None:
-            encoding.rare_table.write.parquet(f"{path}/rare_levels")
+        encoding.vocabulary.write.parquet(f"{path}/vocabulary")
 
 
 class _EncodingReader(MLReader[Encoding]):
     def load(self, path: str) -> Encoding:
         spark = self.sparkSession
-        state = DefaultParamsReader.loadMetadata(path, spark)
-        columns = {kind: tuple(state["features"][kind]) for kind in ("numeric", "categorical")}
-        features = FeatureSet(**state["features"] | columns)
-        vocabularies = {name: Vocabulary(**saved) for name, saved in state["vocabularies"].items()}
-        rare_table = spark.read.parquet(f"{path}/rare_levels") if state["has_rare_table"] else None
-        return Encoding(features, vocabularies, rare_table)
+        saved = DefaultParamsReader.loadMetadata(path, spark)["features"]
+        columns = {kind: tuple(saved[kind]) for kind in ("numeric", "categorical")}
+        return Encoding(FeatureSet(**saved | columns), spark.read.parquet(f"{path}/vocabulary"))
 
 
 def describe_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Each row's inputs in readable form: its numbers, and the names and places of its ones."""
-    return (
-        encoding.with_slots(rows)
-        .withColumn("slots", F.array_compact("slots"))
-        .withColumn("ones", F.transform("slots", encoding.name_of))
-        .withColumn("n_features", F.lit(len(encoding.feature_names)))
-    )
+    seen = {name: F.array_compact(name) for name in ("slots", "ones")}
+    return encoding.with_slots(rows).withColumns({**seen, "n_features": F.lit(encoding.n_inputs)})
 
 
 def describe_levels(rows: DataFrame, is_new: Column, features: FeatureSet) -> DataFrame:
     """Learn the vocabulary from the rows that are not new, and tell what it makes of each level."""
-    counts = checkpoint(level_counts(rows, features.categorical, n_train=~is_new, n_new=is_new))
-    encoding = PooledEncoder(features).fit_counts(counts)
-    slot = F.coalesce(
-        *(
-            F.when(
-                F.expr(f"column_name = '{name}' AND n_train > 0"),
-                F.coalesce(vocabulary.slot("level"), F.lit(len(vocabulary.frequent))),
-            )
-            for name, vocabulary in encoding.vocabularies.items()
-        )
+    counts = level_counts(rows, features.categorical, n_train=~is_new, n_new=is_new)
+    columns = ("column_name", "level", "n_train", "n_new", "feature")
+    return stack(
+        category.levels.table.selectExpr(*columns, f"slot - {category.slots.start} AS slot")
+        for category in PooledEncoder(features).fit_counts(counts).categories.values()
     )
-    offset = F.try_element_at(constant_map(encoding.offsets, "string", "int"), "column_name")
-    return counts.select("*", encoding.name_of(slot + offset).alias("feature"), slot.alias("slot"))

@@ -1,16 +1,16 @@
-"""Ordinary least squares from sums that Spark aggregates in one pass.
+"""Ordinary least squares from aggregated sums, by one exact method for any number of inputs.
 
 No level is dropped and a state determines its region, so the design is always rank-deficient.
-MLlib then falls back on an approximate solver and needs a pass per fit. The sums here give the
-exact minimum-norm solution, and they add up: folds, years and reduced feature sets are all
-fitted from the same pass.
+MLlib then falls back on an approximate solver and needs a pass per fit. Here the levels of the
+widest category, which never meet in a row, are eliminated one by one. That leaves a small dense
+system in the other inputs, however many industry codes there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+import logging
+from collections.abc import Iterable
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml import Model
@@ -19,14 +19,17 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.literals import constant_array, constant_map
+from ratelens.functions.literals import constant_array
 from ratelens.models.encoding import Encoding
-from ratelens.settings import TARGET
+from ratelens.models.moments import Moments
 
-# The sums of one model with about 4,000 inputs, which take 128 MB.
-MAX_SUMS = 4096**2
-# Variation below this share of what was summed is floating-point noise.
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-4
+# Variation below this share of what was summed is taken for floating-point noise.
 _NOISE = 1e-12
+_ROUND_OFF = 1e-15
+_CELLS_AT_ONCE = 2**24
 
 
 class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -45,21 +48,16 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @classmethod
     def constant(cls, value: float, encoding: Encoding) -> LinearModel:
-        return cls.of(np.append(np.zeros(len(encoding.feature_names)), value), encoding)
+        return cls.of(np.append(np.zeros(encoding.n_inputs), value), encoding)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weights = constant_array(self.getOrDefault(self.weights), "double")
         return _with_prediction(dataset, weights, *self.getOrDefault(self.shape))
 
 
-def predict_by_part(
-    encoded: DataFrame, encoding: Encoding, part: str, weights: Mapping[int, np.ndarray]
-) -> DataFrame:
-    """Add `prediction` from the weights of each row's part; null for a part without any."""
-    by_part = {key: vector.tolist() for key, vector in weights.items()}
-    table = constant_map(by_part, "bigint", "array<double>")
-    chosen = F.try_element_at(table, F.expr(f"bigint({part})"))
-    return _with_prediction(encoded, chosen, *_shape(encoding))
+def predict_with_own_weights(encoded: DataFrame, encoding: Encoding) -> DataFrame:
+    """Replace each row's `weights` by the `prediction` that they give; null where they are."""
+    return _with_prediction(encoded, F.col("weights"), *_shape(encoding)).drop("weights")
 
 
 def _shape(encoding: Encoding) -> list[int]:
@@ -78,126 +76,86 @@ def _with_prediction(
     return weighted.withColumn("prediction", F.expr(" + ".join(terms))).drop("_weights")
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Sums over rows of all pairwise products of the inputs, a constant 1 and the target."""
-
-    matrix: np.ndarray
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.matrix[-2, -2])
-
-    @property
-    def mean_target(self) -> float:
-        return float(self.matrix[-2, -1] / self.n_rows)
-
-    def solve(self, without: Iterable[int] = ()) -> np.ndarray:
-        """Least-squares weights and, last, the intercept. Inputs `without` get weight 0."""
-        scatter = self._scatter()
-        variation = np.diag(scatter)[:-2]
-        varies = variation > _NOISE * np.diag(self.matrix)[:-2]
-        varies[list(without)] = False
-        used = np.flatnonzero(varies)
-
-        weights = np.zeros(len(variation))
-        weights[used] = _shortest_solution(scatter[np.ix_(used, used)], scatter[used, -1])
-        return np.append(weights, self.mean_target - weights @ self.matrix[-2, :-2] / self.n_rows)
-
-    def solve_pooled(self, encoding: Encoding) -> np.ndarray:
-        """`solve` as if the encoding had been learnt from these rows alone.
-
-        A level that is frequent in the whole table can be rare in a part of it. Pooling it
-        there means adding up the rows and columns of the sums that it shares a slot with.
-        """
-        merged_into = np.arange(len(self.matrix))
-        for name, vocabulary in encoding.vocabularies.items():
-            slots = encoding.offsets[name] + np.arange(len(vocabulary.slot_names))
-            is_rare = self.matrix[-2, slots] < encoding.features.min_frequency
-            is_rare[len(vocabulary.frequent) :] = True
-            merged_into[slots[is_rare]] = slots[is_rare].max(initial=0)
-        pooled = np.zeros_like(self.matrix)
-        np.add.at(pooled, np.ix_(merged_into, merged_into), self.matrix)
-        return Moments(pooled).solve()[merged_into[:-1]]
-
-    def r_squared(self, weights: np.ndarray) -> float:
-        """The share of the target's variation in these rows that their own fit explains."""
-        scatter = self._scatter()
-        return float(weights[:-1] @ scatter[:-2, -1] / scatter[-1, -1])
-
-    def _scatter(self) -> np.ndarray:
-        sums = self.matrix[-2]
-        return self.matrix - np.outer(sums, sums) / self.n_rows
+def solve(sums: Moments, without: Iterable[int] = ()) -> np.ndarray:
+    """The shortest least-squares weights and, last, the intercept. Inputs `without` get weight 0.
 
+    The weights are put back into the equations, and the error of the predictions that this shows
+    is logged. It is a warning if it exceeds `TOLERANCE`, as all but dependent inputs can make it.
+    """
+    equations, pulls = _Equations(sums, without), sums.column(-1)[:-1]
+    determined = equations.strengths > _NOISE
+    weights = equations.solution(pulls, determined)
+    if not determined.all():
+        free = np.column_stack([equations.extended(axis) for axis in equations.axes.T[~determined]])
+        weights -= free @ np.linalg.lstsq(free[:-1], weights[:-1], rcond=None)[0]
+
+    left_over = pulls - sums.times(weights)
+    error = np.sqrt(abs(left_over @ equations.solution(left_over)) / sums.n_rows)
+    level, verdict = (logging.INFO, "meets") if error <= TOLERANCE else (logging.WARNING, "misses")
+    message = "least squares on %d inputs %s its tolerance: root mean square error %.1e"
+    log.log(level, message, len(weights) - 1, verdict, error)
+    return weights
+
+
+def solve_pooled(sums: Moments) -> np.ndarray:
+    """`solve` as if the encoding had been learnt from the summed rows alone.
+
+    A level that is frequent in the whole table can be rare in a part of it. Pooling it there
+    means adding up the rows and columns of the sums that it shares a slot with.
+    """
+    merged_into, counts = np.arange(sums.size), sums.column(-2)
+    for category in sums.encoding.categories.values():
+        slots = np.array(category.slots, int)
+        is_rare = counts[slots] < sums.encoding.features.min_frequency
+        is_rare[category.n_frequent :] = True
+        merged_into[slots[is_rare]] = slots[is_rare].max(initial=0)
+    return solve(replace(sums, i=merged_into[sums.i], j=merged_into[sums.j]))[merged_into[:-1]]
 
-def _shortest_solution(scatter: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve a singular system. Its rank is judged on correlations, so that units do not matter."""
-    scale = np.sqrt(np.diag(scatter))
-    strengths, axes = np.linalg.eigh(scatter / np.outer(scale, scale))
-    axes = axes / scale[:, None]
-    determined = strengths > _NOISE * strengths.max(initial=0)
-    solution = axes[:, determined] @ (target @ axes[:, determined] / strengths[determined])
-    free = axes[:, ~determined]
-    return solution - free @ np.linalg.lstsq(free, solution, rcond=None)[0]
-
-
-def sums_fit(encoding: Encoding, n_parts: int = 1) -> bool:
-    """Whether the sums of that many parts are few enough to be fetched and solved."""
-    return n_parts * (len(encoding.feature_names) + 2) ** 2 <= MAX_SUMS
-
-
-class MomentsByPart:
-    """The `Moments` of each part of a table. They are held sparse and combined on request."""
-
-    def __init__(self, encoded: DataFrame, encoding: Encoding, part: str = "0") -> None:
-        """Aggregate rows with `slots`; the caller has checked the parts with `sums_fit`."""
-        self._size = len(encoding.feature_names) + 2
-        sums = _product_sums(encoded, encoding, part).toArrow()
-        self._part, self._i, self._j, self._total = (column.to_numpy() for column in sums.columns)
 
-    def of(self, parts: Iterable[int]) -> Moments:
-        """The moments of the given parts together."""
-        chosen = np.isin(self._part, list(parts))
-        half = np.zeros((self._size, self._size))
-        np.add.at(half, (self._i[chosen], self._j[chosen]), self._total[chosen])
-        return Moments(half + half.T - np.diag(np.diag(half)))
+def newton_step(sums: Moments, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """From the curvature and pull of a loss at `weights`, the step to its penalised minimum."""
+    return _Equations(sums, penalty=penalty).solution(sums.column(-1)[:-1] - penalty * weights)
 
 
-def moments(encoded: DataFrame, encoding: Encoding) -> Moments:
-    """The moments of all rows."""
-    if not sums_fit(encoding):
-        raise ValueError(f"{len(encoding.feature_names)} inputs are too many; raise min_frequency")
-    return MomentsByPart(encoded, encoding).of([0])
+def r_squared(sums: Moments, weights: np.ndarray) -> float:
+    """The share of the target's variation in the summed rows that their own fit explains."""
+    scatter = sums.column(-1) - sums.column(-2) * sums.mean_target
+    return float(weights[:-1] @ scatter[:-2] / scatter[-1])
 
 
-def _product_sums(encoded: DataFrame, encoding: Encoding, part: str) -> DataFrame:
-    """Rows of part, i, j and the sum of products of inputs i and j, for each unordered pair.
+class _Equations:
+    """The normal equations, with the widest category eliminated and the rest on principal axes.
 
-    Rows are first summed per combination of slots. Within one, every 0/1 input is constant, so
-    all sums that involve such an input follow from the count and the sums of the numbers.
+    Strengths are relative to the inputs' own sums of squares, so that units do not matter.
     """
-    one = len(encoding.feature_names)
-    values = {**dict(enumerate(encoding.features.numeric)), one: "1", one + 1: TARGET}
-    slots = [f"slot_{place}" for place in range(len(encoding.features.categorical))]
-
-    def product(i: int, j: int) -> str:
-        return f"product_{min(i, j)}_{max(i, j)}"
-
-    value_pairs = list(combinations_with_replacement(values, 2))
-    sums = (f"sum(double({values[i]}) * {values[j]}) AS {product(i, j)}" for i, j in value_pairs)
-    cells = encoded.groupBy(
-        F.expr(f"bigint({part}) AS part"),
-        *(F.expr(f"slots[{place}] AS {name}") for place, name in enumerate(slots)),
-    ).agg(*map(F.expr, sums))
-    entries = [
-        *((i, j, product(i, j)) for i, j in value_pairs),
-        *((slot, j, product(one, j)) for slot in slots for j in values),
-        *((a, b, product(one, one)) for a, b in combinations_with_replacement(slots, 2)),
-    ]
-    i, j, total = (f"array({', '.join(map(str, column))})" for column in zip(*entries))
-    return (
-        cells.selectExpr("part", f"inline(arrays_zip({i}, {j}, {total})) AS (i, j, total)")
-        .filter("i IS NOT NULL AND j IS NOT NULL")
-        .groupBy("part", "i", "j")
-        .agg(F.expr("sum(total) AS total"))
-    )
+
+    def __init__(self, sums: Moments, without: Iterable[int] = (), penalty: float = 0.0) -> None:
+        self.sums = sums
+        self.diagonal = sums.diagonal()[:-1] + penalty
+        used = np.setdiff1d(np.flatnonzero(self.diagonal), list(without))
+        categories = (used[np.isin(used, each.slots)] for each in sums.encoding.categories.values())
+        self.wide = max(categories, key=len, default=used[:0])
+        self.rest = np.setdiff1d(used, self.wide)
+
+        reduced = sums.block(self.rest, self.rest) + penalty * np.eye(len(self.rest))
+        n_chunks = len(self.wide) * len(self.rest) // _CELLS_AT_ONCE + 1
+        for levels in np.array_split(self.wide, n_chunks):
+            links = sums.block(levels, self.rest)
+            reduced -= links.T / self.diagonal[levels] @ links
+        scale = np.sqrt(self.diagonal[self.rest])
+        self.strengths, axes = np.linalg.eigh(reduced / np.outer(scale, scale))
+        self.axes = axes / scale[:, None]
+
+    def solution(self, pulls: np.ndarray, along: np.ndarray | bool = True) -> np.ndarray:
+        """The weights that balance `pulls`, moving only `along` the chosen axes."""
+        remaining = pulls - self.sums.times(self.extended(0.0, pulls))
+        distances = remaining[self.rest] @ self.axes / np.maximum(self.strengths, _ROUND_OFF)
+        return self.extended(self.axes @ (distances * along), pulls)
+
+    def extended(self, others: np.ndarray | float, pulls: np.ndarray | float = 0.0) -> np.ndarray:
+        """Weights of the other inputs, completed by those that they imply for the widest."""
+        weights = np.zeros(len(self.diagonal))
+        weights[self.rest] = others
+        unbalanced = pulls - self.sums.times(weights)
+        weights[self.wide] = unbalanced[self.wide] / self.diagonal[self.wide]
+        return weights

@@ -10,8 +10,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, Ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
-from ratelens.functions.literals import small_frame
+from ratelens.concurrency import map_concurrently
+from ratelens.functions.literals import constant_array, small_frame
 from ratelens.models.design import Design
 from ratelens.settings import Boosting, Forest
 
@@ -23,8 +23,8 @@ class RandomForest(Estimator["ForestModel"]):
     """A forest on bootstrap samples, with every input eligible at every split.
 
     Each MLlib task keeps statistics for every open node of every tree, so dividing the rows
-    finely repeats more work than it shares. Cores that the rows leave idle grow separate
-    groups of trees instead, each on all rows.
+    finely repeats more work than it shares. Separate groups of trees are therefore grown side by
+    side, each on all rows.
     """
 
     min_rows_per_task = 50_000
@@ -35,8 +35,7 @@ class RandomForest(Estimator["ForestModel"]):
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         spark, settings = dataset.sparkSession, self.settings
-        spare = spark.sparkContext.defaultParallelism // dataset.rdd.getNumPartitions()
-        n_groups = max(1, min(spare, MAX_CONCURRENT_JOBS, settings.n_trees))
+        n_groups = min(settings.n_groups, settings.n_trees)
 
         def grow(group: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
@@ -104,12 +103,13 @@ def boosted_trees(settings: Boosting) -> GBTRegressor:
 
 def importances(forest: Transformer | None, design: Design, k: int) -> DataFrame:
     """The forest's `k` most important inputs, by name. Their shares are not rescaled."""
-    names = design.encoding.feature_names if forest else []
-    shares = forest.importances() if isinstance(forest, ForestModel) else [0.0] * len(names)
-    named = sorted(zip(names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
+    shares = forest.importances() if isinstance(forest, ForestModel) else []
+    share = F.coalesce(F.get(constant_array(shares, "double"), "slot"), F.lit(0.0))
+    named = design.encoding.inputs().groupBy("feature").agg(F.sum(share).alias("importance"))
+    leading = named.orderBy(F.desc("importance"), "feature").take(k if forest else 0)
     spec = design.encoding.features.name
     return small_frame(
         design.split.rows.sparkSession,
-        [(spec, rank, *pair) for rank, pair in enumerate(named[:k], start=1)],
+        [(spec, rank, *row) for rank, row in enumerate(leading, start=1)],
         "spec string, rank int, feature string, importance double",
     )

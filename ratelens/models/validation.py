@@ -1,30 +1,34 @@
 """Harder tests of the linear model: on unseen employers, on later years, and input by input.
 
-Each test needs many fits, which normally all come from one aggregation of the rows.
+Each test needs many fits, which all come from one aggregation of the rows.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import mean_absolute_error, r_squared, root_mean_square
 from ratelens.functions.literals import small_frame
 from ratelens.models import linear
-from ratelens.models.design import Design, model_columns, usable_cities
-from ratelens.models.encoding import Encoding, PooledEncoder
+from ratelens.models.design import model_columns, usable_cities
+from ratelens.models.encoding import PooledEncoder
+from ratelens.models.moments import Moments, moments, moments_by_part
 from ratelens.models.split import fold
 from ratelens.operators.lookup import Lookup, attach
 from ratelens.schemas import SEGMENTS, filing_keys
 from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, TARGET, CityStudy, FeatureSet
-from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
+from ratelens.sources.scratch import checkpoint, store_rows
 
 log = logging.getLogger(__name__)
 
+_WEIGHTS_AT_ONCE = 2**21
+
 
 def cross_validate(
     features: DataFrame, inputs: FeatureSet = EMPLOYER_FEATURES, n_folds: int = 5, seed: int = 42
@@ -32,12 +36,19 @@ def cross_validate(
     """Predict each filing from the folds that do not hold its employer, and log the scores."""
     keys = filing_keys(features)
     folded = features.withColumn("fold", fold("employer", n_folds, seed))
-    rows, found = checkpoint_and_measure(
-        model_columns(folded, *keys, "fold", *inputs.columns), folds=F.collect_set("fold")
-    )
-    folds = set(found["folds"])
-    others = {held: sorted(folds - {held}) for held in folds if len(folds) > 1}
-    predictions = _predict_from_other_parts(rows, inputs, "fold", others).selectExpr(
+    rows = checkpoint(model_columns(folded, *keys, "fold", *inputs.columns))
+    encoding = PooledEncoder(inputs).fit(rows)
+    encoded = encoding.with_slots(rows)
+    by_fold = dict(moments_by_part(encoded, encoding, "fold"))
+
+    def weights_without(held: int) -> list[float] | None:
+        others = [sums for other, sums in by_fold.items() if other != held]
+        return linear.solve_pooled(reduce(add, others)).tolist() if others else None
+
+    fitted = [(held, sums.n_rows, weights_without(held)) for held, sums in by_fold.items()]
+    models = small_frame(rows.sparkSession, fitted, "fold int, _n long, weights array<double>")
+    weighted = attach(encoded, models, ["fold"], group_size="_n")
+    predictions = linear.predict_with_own_weights(weighted, encoding).selectExpr(
         *keys, "fold", f"{TARGET} AS y_true", "prediction AS y_pred"
     )
     scores = predictions.dropna().rollup("fold").agg(r_squared(), mean_absolute_error())
@@ -55,20 +66,18 @@ def backtest(
     """
     columns = (*filing_keys(features), "fiscal_year", *inputs.columns, *SEGMENTS)
     rows = checkpoint(model_columns(features.filter("fiscal_year IS NOT NULL"), *columns))
-    years = sorted(rows.groupBy("fiscal_year").agg(F.count("*"), F.sum(TARGET)).collect())
-
-    earlier, histories, n_train, total = {}, [], 0, 0.0
-    for place, (year, n_rows, target_sum) in enumerate(years):
-        if n_train >= max(min_training_rows, 1):
-            earlier[year] = [before.fiscal_year for before in years[:place]]
-            histories.append((year, n_rows, n_train, total / n_train))
-        n_train, total = n_train + n_rows, total + target_sum
-
-    predicted = _predict_from_other_parts(rows, inputs, "fiscal_year", earlier)
-    schema = "fiscal_year long, _n long, n_train long, mean double"
-    tested = small_frame(rows.sparkSession, histories, schema)
+    encoding = PooledEncoder(inputs).fit(rows)
+    by_year = moments_by_part(encoding.with_slots(rows), encoding, "fiscal_year")
+    models = store_rows(
+        rows.sparkSession,
+        _yearly_models(by_year, min_training_rows),
+        "fiscal_year long, _n long, n_train long, mean double, weights array<double>",
+        rows_at_once=_WEIGHTS_AT_ONCE // (encoding.n_inputs + 1) + 1,
+    )
+    encoded = encoding.with_slots(_with_debut(rows))
+    weighted = attach(encoded, models, ["fiscal_year"], "inner", group_size="_n")
     return (
-        attach(_with_debut(predicted), tested, ["fiscal_year"], "inner", group_size="_n")
+        linear.predict_with_own_weights(weighted, encoding)
         .withColumn("y", F.expr(f"if(debut < fiscal_year, {TARGET}, NULL)"))
         .groupBy("fiscal_year", "n_train")
         .agg(
@@ -81,39 +90,14 @@ def backtest(
     )
 
 
-def _predict_from_other_parts(
-    rows: DataFrame, inputs: FeatureSet, part: str, training: Mapping[int, Sequence[int]]
-) -> DataFrame:
-    """Add each row's `prediction` by the model of the parts that `training` names for its own.
-
-    If the sums of all parts would be too many to hold at once, each model gets its own passes.
-    """
-    encoding = PooledEncoder(inputs).fit(rows)
-    encoded = encoding.with_slots(rows)
-    used = sorted(set().union(*training.values()))
-    if linear.sums_fit(encoding, len(used)):
-        sums = linear.MomentsByPart(encoded.filter(F.col(part).isin(used)), encoding, part)
-        weights = {key: sums.of(parts).solve_pooled(encoding) for key, parts in training.items()}
-    else:
-        weights = {
-            key: _refit(rows.filter(F.col(part).isin(parts)), encoding)
-            for key, parts in training.items()
-        }
-    return linear.predict_by_part(encoded, encoding, part, weights)
-
-
-def _refit(train: DataFrame, layout: Encoding) -> np.ndarray:
-    """Encode and fit `train` afresh, and return the weights in the wider `layout`."""
-    design = Design.of_all(train, layout.features)
-    own, fitted = design.encoding, design.fit_least_squares().getOrDefault("weights")
-    weights = fitted[: len(layout.features.numeric)]
-    for name, vocabulary in layout.vocabularies.items():
-        learnt, block = own.vocabularies[name], fitted[own.offsets[name] :]
-        by_level = dict(zip(sorted(learnt.frequent), block, strict=False))
-        pooled = block[len(learnt.frequent)] if learnt.has_rare else 0.0
-        weights += [by_level.get(level, pooled) for level in sorted(vocabulary.frequent)]
-        weights += [pooled] * vocabulary.has_rare
-    return np.array([*weights, fitted[-1]])
+def _yearly_models(by_year: Iterable[tuple[int, Moments]], min_rows: int) -> Iterator[tuple]:
+    """Each year's size and model, from one running sum of the years before it."""
+    earlier = None
+    for year, sums in by_year:
+        if earlier and earlier.n_rows >= min_rows:
+            weights = linear.solve_pooled(earlier).tolist()
+            yield year, sums.n_rows, earlier.n_rows, earlier.mean_target, weights
+        earlier = earlier + sums if earlier else sums
 
 
 def _with_debut(rows: DataFrame) -> DataFrame:
@@ -143,16 +127,16 @@ def ablate(merged: DataFrame, study: CityStudy = DEFAULTS.city_study) -> DataFra
     omissions = {
         "none": [],
         **{name: [place] for place, name in enumerate(numeric)},
-        **{
-            name: range(encoding.offsets[name], encoding.offsets[name] + len(levels.slot_names))
-            for name, levels in encoding.vocabularies.items()
-        },
+        **{name: category.slots for name, category in encoding.categories.items()},
         "enrichment": [i for i, name in enumerate(numeric) if name not in study.structural.numeric],
     }
     if not varies:
         results = [(name, n_cities, None, None) for name in omissions]
     else:
-        sums = linear.moments(encoding.with_slots(cities), encoding)
-        r2 = {name: sums.r_squared(sums.solve(without)) for name, without in omissions.items()}
+        sums = moments(encoding.with_slots(cities), encoding)
+        r2 = {
+            name: linear.r_squared(sums, linear.solve(sums, without))
+            for name, without in omissions.items()
+        }
         results = [(name, n_cities, r2[name], r2["none"] - r2[name]) for name in omissions]
     return small_frame(cities.sparkSession, results, schema)

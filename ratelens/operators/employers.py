@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.aggregates import petition_sums
@@ -13,6 +13,15 @@ from ratelens.operators.ranking import top_per_group
 from ratelens.schemas import CITY
 from ratelens.sources.scratch import checkpoint
 
+HISTORY_COLUMNS = (
+    "prior_petitions",
+    "prior_denials",
+    "prior_rate",
+    "last_year",
+    "last_rate",
+    "last_denial_year",
+)
+
 
 def profiles(filings: DataFrame) -> DataFrame:
     """One row per named employer: volume, rate, reach, active years and main industry.
@@ -46,6 +55,39 @@ def profiles(filings: DataFrame) -> DataFrame:
     )
 
 
+def with_history(filings: DataFrame) -> DataFrame:
+    """Add the `HISTORY_COLUMNS`: the record of the filing's employer in all earlier years.
+
+    Filings without a year or a named employer have no history and belong to none. The window runs
+    over an employer's yearly sums, so the filings of the largest one are never brought together.
+    """
+    keys = ["employer", "fiscal_year"]
+    in_order = Window.partitionBy("employer").orderBy("fiscal_year")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    petitions, approvals = (F.sum(name).over(earlier) for name in ("petitions", "approvals"))
+    records = (
+        filings.filter(is_named_employer("employer") & F.isnotnull("fiscal_year"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS _n"),
+            *petition_sums(),
+            F.expr("max(if(total_denials > 0, fiscal_year, NULL)) AS denial_year"),
+        )
+        .select(
+            *keys,
+            "_n",
+            petitions.alias("prior_petitions"),
+            (petitions - approvals).alias("prior_denials"),
+            (approvals / petitions).alias("prior_rate"),
+            F.lag("fiscal_year").over(in_order).alias("last_year"),
+            F.lag(F.expr("approvals / petitions")).over(in_order).alias("last_rate"),
+            F.max("denial_year").over(earlier).alias("last_denial_year"),
+        )
+    )
+    with_records = attach(filings, records, keys, group_size="_n")
+    return with_records.fillna(0, ["prior_petitions", "prior_denials"])
+
+
 def top_by_state(filings: DataFrame, k: int = 10) -> DataFrame:
     """Each state's `k` largest named petitioners, and the state's rate without each of them."""
     employers = checkpoint(filings.groupBy("state", "employer").agg(*petition_sums()))

@@ -90,8 +90,8 @@ def cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> Da
     """Rates and exact employer counts for every subset of the dimensions.
 
     A built-in cube with a distinct count would shuffle every filing once per subset. Here
-    filings are first summed to an employer's cells, and each employer is expanded to its
-    subtotals within one partition. Only the finished partial sums are shuffled.
+    filings are first summed to an employer's cells, and only those are expanded to subtotals.
+    Every shuffle is on a whole cell, so the largest employer is spread like any other.
     """
     subsets = [
         subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)
@@ -108,7 +108,6 @@ def cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> Da
     per_employer = (
         features.groupBy("employer", *dimensions)
         .agg(F.expr("count(*) AS n_filings"), *petition_sums())
-        .repartition("employer")
         .selectExpr("*", f"inline(array({masks}))")
         .withColumns({name: F.expr(f"if(by_{name}, {name}, NULL)") for name in dimensions})
         .groupBy("employer", "grouped_by", *dimensions)
@@ -134,8 +133,8 @@ def rate_histogram(filings: DataFrame, rules: ReportRules = DEFAULTS.report) ->
     return histogram(filings, "approval_rate", rules.rate_bins).withColumnRenamed("n", "n_filings")
 
 
-def target_summary(features: DataFrame) -> DataFrame:
-    """One row of headline figures on the filings and their approval rate.
+def target_summary(features: DataFrame, n_raw: int | None) -> DataFrame:
+    """One row of headline figures on the filings that are left of `n_raw`, and on their rate.
 
     Filings are summed per employer, state and industry first, because several distinct counts
     repeat their input. The variance is put together from that within and between these cells,
@@ -154,6 +153,7 @@ def target_summary(features: DataFrame) -> DataFrame:
     squares = "sum(n * (spread + pow(shortfall, 2))) - pow(sum(n * shortfall), 2) / sum(n)"
     squares = f"if(min(lowest) = max(highest), 0D, abs({squares}))"
     return cells.agg(
+        F.lit(n_raw).cast("long").alias("n_raw"),
         F.expr("coalesce(sum(n), 0) AS n_filings"),
         F.expr("count(DISTINCT state) AS n_states"),
         F.expr("count(DISTINCT naics_code) AS n_industries"),

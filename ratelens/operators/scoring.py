@@ -24,14 +24,18 @@ def usable(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.isnotnull(finite("y_true")) & F.isnotnull(finite("y_pred")))
 
 
-def score_models(predictions: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def score_models(
+    predictions: DataFrame, by: Sequence[str], order: str, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Score each model within each `by` group, and mark the one with the highest R-squared.
 
     Ties go to the model with the smallest value in the `order` column, which is returned as
-    `position`. The choice is made among the few score rows of a group.
+    `position`. The choice is made among the few score rows of a group. `extra` aggregates,
+    which may read `residual`, are computed in the same pass.
     """
     scores = (
         usable(predictions)
+        .withColumn("residual", F.expr("y_true - y_pred"))
         .groupBy(*by, "model")
         .agg(
             F.expr("count(*) AS n"),
@@ -40,6 +44,7 @@ def score_models(predictions: DataFrame, by: Sequence[str], order: str) -> DataF
             F.expr("avg(y_true) AS mean_target"),
             F.expr("stddev_samp(y_true) AS std_target"),
             F.min(order).alias("position"),
+            *extra,
         )
         .withColumns({name: finite(name) for name in ("r2", "mae", "mean_target", "std_target")})
     )
@@ -80,6 +85,14 @@ def residual_summary(
     return residuals.groupBy(*by).agg(F.expr("count(*) AS n"), *_error_figures(rules))
 
 
+def best_residual_summary(
+    predictions: DataFrame, by: Sequence[str], order: str, rules: ReportRules = DEFAULTS.report
+) -> DataFrame:
+    """The `residual_summary` of each group's best model, from the pass that scores them all."""
+    scores = score_models(predictions, by, order, _error_figures(rules))
+    return scores.filter("is_best").select(*by, "model", "n", "rmse", "share_large")
+
+
 def residuals_by_segment(
     residuals: DataFrame, by: Sequence[str] = (), rules: ReportRules = DEFAULTS.report
 ) -> DataFrame:

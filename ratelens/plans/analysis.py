@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from ratelens.operators.union import stack
 from ratelens.plans import reports, stages
 from ratelens.settings import DEFAULTS, Settings
-from ratelens.sources import filesystem
 from ratelens.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -47,6 +45,10 @@ class Stage:
     artifacts: tuple[str, ...]
     section: str | None = None
 
+    @property
+    def receipt(self) -> str:
+        return f"receipts/{self.name}"
+
 
 CLEAN_FILINGS = Stage(
     "clean_filings",
@@ -81,7 +83,9 @@ COMPARE_FEATURE_SETS = Stage(
 )
 REPORT_TABLES = Stage(
     "report_tables",
-    lambda inputs, store, settings: reports.store_reports(store, settings),
+    lambda inputs, store, settings: reports.store_reports(
+        store, settings, reports.ModelOutputs.stored_in(store, current_artifacts(store), settings)
+    ),
     tuple(reports.REPORT_COLUMNS),
     "report",
 )
@@ -135,32 +139,40 @@ def run(
     return statuses
 
 
-def _receipt_path(store: Store, stage: Stage) -> str:
-    return store.path(f"receipts/{stage.name}.json")
+def current_artifacts(store: Store) -> set[str]:
+    """The artifacts of the finished stages that rest on what the store holds now.
+
+    Others are left over from a run on other input, or from before an earlier stage was rebuilt.
+    """
+    builds, artifacts = {None}, set()
+    for stage in ALL_STAGES:
+        receipt = _receipt(store, stage)
+        if receipt and receipt["conditions"]["after"] in builds:
+            builds.add(receipt["build"])
+            artifacts.update(stage.artifacts)
+    return artifacts
 
 
 def _build(inputs: Inputs, store: Store, settings: Settings, stage: Stage, conditions: dict) -> str:
     """Build a stage. Its receipt is voided first and issued only after its last artifact."""
-    path = _receipt_path(store, stage)
-    filesystem.write_text(store.spark, path, "{}")
+    store.write_note(stage.receipt, {})
     try:
         stage.build(inputs, store, settings)
     except Exception as error:
         raise StageFailed(stage.name) from error
     build = uuid.uuid4().hex
-    filesystem.write_text(store.spark, path, json.dumps({"build": build, "conditions": conditions}))
+    store.write_note(stage.receipt, {"build": build, "conditions": conditions})
     return build
 
 
+def _receipt(store: Store, stage: Stage) -> dict:
+    """The receipt of the stage's stored build; empty unless that build is whole."""
+    return store.read_note(stage.receipt) if all(map(store.has, stage.artifacts)) else {}
+
+
 def _finished_build(store: Store, stage: Stage, conditions: dict) -> str | None:
     """The id of the stage's stored build, if that is whole and was made under `conditions`."""
-    path = _receipt_path(store, stage)
-    if not filesystem.exists(store.spark, path) or not all(map(store.has, stage.artifacts)):
-        return None
-    try:
-        receipt = json.loads(filesystem.read_text(store.spark, path))
-    except json.JSONDecodeError:
-        return None
+    receipt = _receipt(store, stage)
     return receipt["build"] if receipt.get("conditions") == conditions else None
 
 

@@ -30,15 +30,16 @@ def city_table(store: Store) -> KeyedTable:
 
 def start_filings(table: KeyedTable, raw: DataFrame) -> None:
     """Store the loaded filings as version 0."""
-    table.commit(0, as_first_versions(raw.select("filing_id", *FILING_COLUMNS)))
+    table.create(as_first_versions(raw.select("filing_id", *FILING_COLUMNS)), raw.count())
 
 
 def merge_load(table: KeyedTable, load_no: int, updates: DataFrame) -> None:
     """Merge one load of updates, numbered from 1, writing only the filings that it changes.
 
-    Repeating a load changes nothing, under its own number or under a later one.
+    Only the stored ranges that it touches are read. Repeating a load changes nothing, under its
+    own number or under a later one.
     """
-    table.commit(load_no, superseding(table.read(), updates).select("new.*"))
+    table.commit(load_no, superseding(table.read(near=updates), updates).select("new.*"))
 
 
 def current_filings(table: KeyedTable) -> DataFrame:
@@ -60,7 +61,7 @@ def start_cities(
     table: KeyedTable, raw: DataFrame, enrichment: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
     """Store the merged table of the loaded filings as version 0."""
-    table.commit(0, _merged(clean(raw), enrichment, settings))
+    table.create(_merged(clean(raw), enrichment, settings), enrichment.count())
 
 
 def refresh_cities(

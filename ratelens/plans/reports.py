@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.concurrency import map_concurrently
-from ratelens.functions.literals import constant_array
+from ratelens.functions.literals import constant_array, no_rows_like
 from ratelens.operators import rates, scoring, variance, wages
 from ratelens.operators.histogram import histogram
 from ratelens.operators.ranking import with_position
@@ -45,50 +45,45 @@ class ModelOutputs:
     residuals: DataFrame | None = None
 
     @classmethod
-    def stored_in(cls, store: Store, settings: Settings = DEFAULTS) -> ModelOutputs:
-        """The outputs of those model stages that have finished in `store`."""
-        documents = importances = residuals = None
-        written = [name for name in (stages.METRICS, stages.CITY_METRICS) if store.has(name)]
-        if written:
-            documents = metric_docs.read_folders(store.spark, list(map(store.path, written)))
-        if store.has(stages.IMPORTANCE):
-            listed = store.read_csv(stages.IMPORTANCE, "feature string, importance double")
-            importances = listed.withColumn("spec", F.lit(settings.filing_study.features.name))
-        if store.has(stages.RESIDUALS):
-            residuals = store.read_table(stages.RESIDUALS)
-        return cls(documents, importances, residuals)
+    def stored_in(
+        cls, store: Store, current: Container[str], settings: Settings = DEFAULTS
+    ) -> ModelOutputs:
+        """The model outputs among the `current` artifacts of `store`."""
+        folders = [store.path(n) for n in (stages.METRICS, stages.CITY_METRICS) if n in current]
+        lists, columns = [], "feature string, importance double"
+        if stages.IMPORTANCE in current:
+            spec = F.lit(settings.filing_study.features.name)
+            lists.append(store.read_csv(stages.IMPORTANCE, columns).withColumn("spec", spec))
+        if stages.CITY_IMPORTANCE in current:
+            lists.append(store.read_csv(stages.CITY_IMPORTANCE, f"spec string, {columns}"))
+        return cls(
+            documents=metric_docs.read_folders(store.spark, folders) if folders else None,
+            importances=stack(lists) if lists else None,
+            residuals=store.read_table(stages.RESIDUALS) if stages.RESIDUALS in current else None,
+        )
 
 
 def store_reports(
-    store: Store, settings: Settings = DEFAULTS, outputs: ModelOutputs | None = None
+    store: Store, settings: Settings = DEFAULTS, outputs: ModelOutputs = ModelOutputs()
 ) -> None:
     """Stage 6: write the reports, and under `figures/` the data of every figure.
 
-    Figures whose input is absent are skipped. `outputs` defaults to those in the store.
+    Figures whose input is absent are skipped. If an earlier run wrote them, they are emptied.
     """
     writer = _Writer(store, settings)
     features = store.read_table(stages.FEATURES)
     merged = store.read_table(stages.CITY_MERGED) if store.has(stages.CITY_MERGED) else None
-    outputs = outputs or ModelOutputs.stored_in(store, settings)
     parts = [
-        (writer.states, features),
-        (writer.industries, features),
-        (writer.variance, features),
-        (writer.target, features),
-        (writer.model_scores, outputs.documents),
-        (writer.importances, outputs.importances),
-        (writer.residuals, outputs.residuals),
-        (writer.wages, merged),
+        (writer.states, features, ["rate_extremes"]),
+        (writer.industries, features, ["rate_by_industry"]),
+        (writer.variance, features, []),
+        (writer.target, features, ["rate_histogram", "target_summary"]),
+        (writer.model_scores, outputs.documents, ["model_scores", "r2_delta"]),
+        (writer.importances, outputs.importances, ["top_features"]),
+        (writer.residuals, outputs.residuals, ["residual_histogram", "residual_summary"]),
+        (writer.wages, merged, ["wage_rate_points", "wage_rate_correlation"]),
     ]
-
-    def write(part: tuple[Callable[[DataFrame], None], DataFrame | None]) -> None:
-        method, source = part
-        if source is None:
-            log.info("skipped the %s figures, whose input is absent", method.__name__)
-        else:
-            method(source)
-
-    map_concurrently(store.spark, write, parts)
+    map_concurrently(store.spark, lambda part: writer.write(*part), parts)
 
 
 def read_report(store: Store, name: str) -> DataFrame:
@@ -110,54 +105,61 @@ def read_reports(store: Store) -> DataFrame:
 
 
 class _Writer:
-    """One method per input and subject. They are independent and run side by side."""
+    """One method per input and subject, which writes its report and returns its figures."""
 
     def __init__(self, store: Store, settings: Settings) -> None:
         self.store = store
         self.settings = settings
         self.rules = settings.report
 
-    def states(self, features: DataFrame) -> None:
+    def write(self, method: Callable, source: DataFrame | None, figures: Sequence[str]) -> None:
+        names = [f"figures/{figure}" for figure in figures]
+        if source is None:
+            log.info("skipped figures whose input is absent: %s", ", ".join(figures))
+            names = list(filter(self.store.has, names))
+            tables = [no_rows_like(self.store.read_table(name)) for name in names]
+        else:
+            tables = method(source)
+        for name, table in zip(names, tables, strict=True):
+            self.store.write_table(name, table)
+
+    def states(self, features: DataFrame) -> list[DataFrame]:
         ranked = checkpoint(rates.by_state(features))
         self._report(STATE_REPORT, ranked)
-        self._figure("rate_extremes", rates.extremes(ranked, self.rules))
+        return [rates.extremes(ranked, self.rules)]
 
-    def industries(self, features: DataFrame) -> None:
+    def industries(self, features: DataFrame) -> list[DataFrame]:
         ranked = rates.by_industry(features, self.rules)
         self._report(INDUSTRY_REPORT, ranked)
-        self._figure("rate_by_industry", ranked)
+        return [ranked]
 
-    def variance(self, features: DataFrame) -> None:
+    def variance(self, features: DataFrame) -> list[DataFrame]:
         order = constant_array(variance.GROUPINGS, "string")
         position = F.array_position(order, F.col("grouping"))
         self._report(VARIANCE_REPORT, variance.decompose(features).withColumn("position", position))
+        return []
 
-    def target(self, features: DataFrame) -> None:
-        self._figure("rate_histogram", rates.rate_histogram(features, self.rules))
-        self._figure("target_summary", rates.target_summary(features))
+    def target(self, features: DataFrame) -> list[DataFrame]:
+        n_raw = self.store.read_note(stages.RAW_COUNT).get("n_raw")
+        return [rates.rate_histogram(features, self.rules), rates.target_summary(features, n_raw)]
 
-    def model_scores(self, documents: DataFrame) -> None:
+    def model_scores(self, documents: DataFrame) -> list[DataFrame]:
         scores = metric_docs.model_scores(documents)
-        self._figure("model_scores", scores)
-        self._figure("r2_delta", scoring.r2_gain(scores, ["doc_id"], self.settings.city_study))
+        return [scores, scoring.r2_gain(scores, ["doc_id"], self.settings.city_study)]
 
-    def importances(self, importances: DataFrame) -> None:
+    def importances(self, importances: DataFrame) -> list[DataFrame]:
         by = [name for name in importances.columns if name == "study_id"]
-        self._figure("top_features", scoring.top_features(importances, by, self.settings))
+        return [scoring.top_features(importances, by, self.settings)]
 
-    def residuals(self, residuals: DataFrame) -> None:
+    def residuals(self, residuals: DataFrame) -> list[DataFrame]:
         by = [name for name in residuals.columns if name in ("run_id", "model")]
+        residuals = checkpoint(residuals.select(*by, "residual"))
         bins = histogram(residuals, "residual", self.rules.residual_bins, by[:1])
-        self._figure("residual_histogram", bins)
-        self._figure("residual_summary", scoring.residual_summary(residuals, by, self.rules))
+        return [bins, scoring.residual_summary(residuals, by, self.rules)]
 
-    def wages(self, merged: DataFrame) -> None:
+    def wages(self, merged: DataFrame) -> list[DataFrame]:
         points = wages.wage_rate_points(merged, self.rules)
-        self._figure("wage_rate_points", points)
-        self._figure("wage_rate_correlation", wages.wage_rate_correlation(points))
+        return [points, wages.wage_rate_correlation(points)]
 
     def _report(self, name: str, rows: DataFrame) -> None:
         self.store.write_csv(name, rows.orderBy("position").select(*REPORT_COLUMNS[name]))
-
-    def _figure(self, name: str, rows: DataFrame) -> None:
-        self.store.write_table(f"figures/{name}", rows)

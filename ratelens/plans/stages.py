@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratelens.models.comparison import compare_on_cities, compare_on_filings
 from ratelens.operators import cities
@@ -25,11 +26,15 @@ RESIDUALS = "residuals"
 CITY_MERGED = "city_merged"
 CITY_METRICS = "city_metrics"
 CITY_IMPORTANCE = "city_feature_importance"
+RAW_COUNT = "notes/raw_count"
+COVERAGE = "notes/join_coverage"
 
 
 def store_clean(raw: DataFrame, store: Store) -> DataFrame:
-    """Stage 1: clean the raw filings. Returns the stored table."""
+    """Stage 1: clean the raw filings and note how many there were. Returns the stored table."""
+    raw, counted = observe(raw, n_raw=F.count("*"))
     store.write_table(CLEAN, clean(raw))
+    store.write_note(RAW_COUNT, counted.get)
     return store.read_table(CLEAN)
 
 
@@ -51,6 +56,8 @@ def store_filing_models(store: Store, study: FilingStudy = DEFAULTS.filing_study
     store.write_csv(IMPORTANCE, ranked.select("feature", "importance"))
     residuals = comparison.best_residuals()
     store.write_table(RESIDUALS, residuals.drop("spec", "model", "position"))
+    for score in comparison.scores.orderBy("position").collect():
+        log.info("%(model)s on filings: r2 %(r2)s, mae %(mae)s", score.asDict())
     return comparison.scores
 
 
@@ -66,6 +73,7 @@ def store_city_merged(
     )
     both, coverage = observe(both, **cities.coverage_figures(rules))
     store.write_table(CITY_MERGED, both.filter(cities.is_merged(rules)))
+    store.write_note(COVERAGE, coverage.get)
     log.info(
         "merged %(n_filing_cities)d filing cities and %(n_enrichment_cities)d enrichment cities "
         "into %(n_merged_cities)d; share of petitions retained: %(coverage)s",
@@ -77,8 +85,12 @@ def store_city_merged(
 def store_city_models(store: Store, study: CityStudy = DEFAULTS.city_study) -> DataFrame:
     """Stage 5: compare feature sets on the stored cities. Returns the scores."""
     comparison = compare_on_cities(store.read_table(CITY_MERGED), study)
-    store.write_json(CITY_METRICS, metric_docs.feature_set_documents(comparison.scores))
+    scores = comparison.scores.withColumn("n_cities", F.expr("n_train + n_test"))
+    store.write_json(CITY_METRICS, metric_docs.feature_set_documents(scores, gains=scores))
     store_city_importances(comparison.importances, store)
+    for score in scores.orderBy("position").collect():
+        message = "%(model)s on cities, %(spec)s: r2 %(r2)s, mae %(mae)s, gain %(delta)s"
+        log.info(message, score.asDict())
     return comparison.scores
 
 

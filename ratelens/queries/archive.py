@@ -40,7 +40,8 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each run's best model is off, and how often by over five points."""
-    return scoring.residual_summary(_residuals(spark, data_dir), [*_RUN, "model"])
+    predictions = load(spark, data_dir, "holdout_predictions")
+    return scoring.best_residual_summary(predictions, _RUN, "prediction_id")
 
 
 def residuals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.operators import employers, estimates
+from ratelens.operators import decisions, employers, estimates
+from ratelens.plans import extracts
 from ratelens.queries import inputs
+from ratelens.sources.store import Store
 
 
 def employer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,17 @@ def top_employers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.top_by_state(inputs.filings(spark, data_dir))
 
 
+def employer_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether small employers fare worse, even in the same state, industry and year."""
+    return decisions.size_audit(inputs.features(spark, data_dir))
+
+
+def prior_denial_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every filing with its employer's record in earlier years."""
+    store = Store.scratch(spark, "history")
+    return extracts.store_employer_history(inputs.filings(spark, data_dir), store)
+
+
 def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the different names under which one employer files."""
     return employers.name_groups(inputs.filings(spark, data_dir))

@@ -8,7 +8,7 @@ from ratelens.models.design import Design, split_filings
 from ratelens.operators import cities
 from ratelens.operators.cleaning import clean
 from ratelens.operators.features import add_features, add_row_features
-from ratelens.settings import EMPLOYER_FEATURES
+from ratelens.settings import DEFAULTS, Settings
 from ratelens.sources.tables import load, spread
 
 
@@ -17,19 +17,20 @@ def filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(load(spark, data_dir, "filings_raw"))
 
 
-def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean filings with every feature but the employer's volume, which would cost a join."""
-    return add_row_features(filings(spark, data_dir))
+    return add_row_features(filings(spark, data_dir), settings.features)
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean filings with all features."""
-    return add_features(clean(spread(load(spark, data_dir, "filings_raw"))))
+    return add_features(clean(spread(load(spark, data_dir, "filings_raw"))), settings.features)
 
 
-def filing_design(spark: SparkSession, data_dir: str) -> Design:
+def filing_design(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Design:
     """The filings, split and encoded for the filing-level models."""
-    return Design.of(split_filings(features(spark, data_dir)), EMPLOYER_FEATURES)
+    study = settings.filing_study
+    return Design.of(split_filings(features(spark, data_dir, settings), study), study.features)
 
 
 def filing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,10 @@ def both_rollups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return filing_cities(spark, data_dir), enrichment_cities(spark, data_dir)
 
 
-def merged_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_cities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The complete cities found on both sides."""
-    return cities.merge(*both_rollups(spark, data_dir))
+    return cities.merge(
+        cities.roll_up_filings(row_features(spark, data_dir, settings)),
+        cities.roll_up_enrichment(load(spark, data_dir, "enrichment_raw"), settings.merge),
+        settings.merge,
+    )

@@ -11,10 +11,11 @@ from ratelens.models.comparison import city_designs
 from ratelens.models.design import Design, split_cities
 from ratelens.models.split import hold_out
 from ratelens.operators.union import stack
-from ratelens.plans import stages
+from ratelens.plans import extracts, stages
 from ratelens.queries import inputs
 from ratelens.schemas import CITY
-from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES
+from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, Settings
+from ratelens.sources.scratch import checkpoint
 from ratelens.sources.store import Store
 
 _PREDICTION = ("filing_id", "is_test", "y_true", "y_pred")
@@ -22,7 +23,8 @@ _PREDICTION = ("filing_id", "is_test", "y_true", "y_pred")
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean filings, at random but repeatably, into exactly 80% and 20%."""
-    return hold_out(inputs.filings(spark, data_dir).select("filing_id"), ["filing_id"]).rows
+    ids = checkpoint(inputs.filings(spark, data_dir).select("filing_id"))
+    return hold_out(ids, ["filing_id"]).rows
 
 
 def city_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +54,30 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.predict(design.fit_least_squares()).select(*_PREDICTION)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit a forest of 200 trees to the training filings and predict all filings."""
-    design = inputs.filing_design(spark, data_dir)
-    forest = design.fit(trees.RandomForest(DEFAULTS.filing_study.forest))
+    design = inputs.filing_design(spark, data_dir, settings)
+    forest = design.fit(trees.RandomForest(settings.filing_study.forest))
     return design.predict(forest).select(*_PREDICTION)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit 400 boosted trees to the training filings and predict all filings."""
-    design = inputs.filing_design(spark, data_dir)
-    boosted = design.fit(trees.boosted_trees(DEFAULTS.filing_study.boosting))
+    design = inputs.filing_design(spark, data_dir, settings)
+    boosted = design.fit(trees.boosted_trees(settings.filing_study.boosting))
     return design.predict(boosted).select(*_PREDICTION)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Name the 30 inputs that the filing-level forest relies on most."""
-    study = DEFAULTS.filing_study
-    design = inputs.filing_design(spark, data_dir)
+    study = settings.filing_study
+    design = inputs.filing_design(spark, data_dir, settings)
     forest = design.fit(trees.RandomForest(study.forest))
     return trees.importances(forest, design, study.n_top_features).drop("spec")
 
@@ -86,15 +94,17 @@ def city_ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map_concurrently(spark, predictions, designs))
 
 
-def city_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Name and store the 20 leading inputs of the city forest for each feature set."""
-    study = DEFAULTS.city_study
+    study = settings.city_study
 
     def leading_inputs(design: Design) -> DataFrame:
         forest = design.fit(trees.RandomForest(study.forest))
         return trees.importances(forest, design, study.n_top_features)
 
-    designs = city_designs(inputs.merged_cities(spark, data_dir))
+    designs = city_designs(inputs.merged_cities(spark, data_dir, settings), study)
     importances = stack(map_concurrently(spark, leading_inputs, designs))
     stages.store_city_importances(importances, Store.scratch(spark, "city-importance"))
     return importances
@@ -130,6 +140,12 @@ def denial_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.denial_probability(inputs.features(spark, data_dir))
 
 
+def petition_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the decision on each single petition, and store every input's odds ratio."""
+    store = Store.scratch(spark, "petitions")
+    return extracts.store_petition_model(inputs.features(spark, data_dir), store)
+
+
 def city_demand_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify cities into low, medium and high petition volume from wages and economy."""
     return classifiers.city_demand(inputs.merged_cities(spark, data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelens.operators import rates, variance
 from ratelens.operators.cleaning import clean
@@ -45,8 +44,7 @@ def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures: size, mean and pooled rate, spread and near-perfect share."""
     raw = load(spark, data_dir, "filings_raw")
-    summary = rates.target_summary(add_row_features(clean(raw)))
-    return summary.select(F.lit(raw.count()).cast("long").alias("n_raw"), "*")
+    return rates.target_summary(add_row_features(clean(raw)), raw.count())
 
 
 def variance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

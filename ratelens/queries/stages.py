@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.functions.literals import small_frame
 from ratelens.operators import scoring
 from ratelens.operators.cleaning import clean
 from ratelens.operators.features import add_row_features
-from ratelens.plans import analysis, ingest, reports, stages
+from ratelens.plans import analysis, findings, ingest, reports, stages
 from ratelens.queries import inputs
-from ratelens.settings import DEFAULTS, override
+from ratelens.settings import DEFAULTS, Settings, override
 from ratelens.sources.deliveries import in_delivery_order
 from ratelens.sources.store import Store
 from ratelens.sources.tables import load, spread
 
+log = logging.getLogger(__name__)
+
 
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the loaded filings and store those that have an outcome and a state code."""
@@ -36,10 +40,10 @@ def filing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.store_features(store)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score linear, forest and boosted models of a filing's approval rate on one split."""
-    scores = stages.store_filing_models(_store_with_features(spark, data_dir))
-    return scores.select(
+    store = _store_with_features(spark, data_dir, settings)
+    return stages.store_filing_models(store, settings.filing_study).select(
         "model", "n_train", "n_test", "r2", "mae", "mean_target", "std_target", "is_best"
     )
 
@@ -60,12 +64,15 @@ def city_merged_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.store_city_merged(features, in_delivery_order(enrichment), store)
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score three models on the same cities with and without wages and economy."""
     store = Store.scratch(spark, "city-models")
     enrichment = load(spark, data_dir, "enrichment_raw")
-    stages.store_city_merged(inputs.row_features(spark, data_dir), enrichment, store)
-    return stages.store_city_models(store).selectExpr(
+    features = inputs.row_features(spark, data_dir, settings)
+    stages.store_city_merged(features, enrichment, store, settings.merge)
+    return stages.store_city_models(store, settings.city_study).selectExpr(
         "spec", "model", "n_train", "n_test", "r2", "mae", "delta AS delta_r2"
     )
 
@@ -73,6 +80,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three CSV reports and every figure's data, and return the reports as written."""
     store = _store_with_features(spark, data_dir)
+    store.write_note(stages.RAW_COUNT, {"n_raw": load(spark, data_dir, "filings_raw").count()})
     enrichment = load(spark, data_dir, "enrichment_raw")
     stages.store_city_merged(store.read_table(stages.FEATURES), enrichment, store)
     predictions = load(spark, data_dir, "holdout_predictions")
@@ -86,13 +94,22 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_reports(store)
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole analysis, from raw rows to models and reports, and list what it stored."""
     store = Store.scratch(spark, "analysis")
-    analysis.run(_inputs(spark, data_dir), store)
+    analysis.run(_inputs(spark, data_dir), store, settings)
     return analysis.inventory(store)
 
 
+def run_findings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the whole analysis, and show its scores, gains, coverage and variance shares."""
+    store = Store.scratch(spark, "analysis")
+    analysis.run(_inputs(spark, data_dir), store, settings)
+    found = findings.read_findings(store)
+    log.info("the run found:\n%s", findings.describe(found))
+    return found
+
+
 def resume_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after its features, resume it, then lower the wage cap; list what each built."""
     store = Store.scratch(spark, "resume")
@@ -118,7 +135,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> analysis.Inputs:
     )
 
 
-def _store_with_features(spark: SparkSession, data_dir: str) -> Store:
+def _store_with_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> Store:
     store = Store.scratch(spark, "analysis")
-    store.write_table(stages.FEATURES, inputs.features(spark, data_dir))
+    store.write_table(stages.FEATURES, inputs.features(spark, data_dir, settings))
     return store

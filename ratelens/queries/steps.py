@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.numbers import null_above
 from ratelens.functions.text import short_label
-from ratelens.models.comparison import compare_on_cities, compare_on_filings
+from ratelens.models.comparison import compare_on_filings
 from ratelens.models.design import model_columns
 from ratelens.models.encoding import PooledEncoder, describe_rows
 from ratelens.operators import cities, cleaning, features, rates, scoring
@@ -16,7 +16,7 @@ from ratelens.operators.union import stack
 from ratelens.plans import reports, stages
 from ratelens.queries import archive, inputs
 from ratelens.schemas import CITY, COUNT_COLUMNS, SEGMENTS
-from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, override
+from ratelens.settings import DEFAULTS, EMPLOYER_FEATURES, Settings, override
 from ratelens.sources import metric_docs
 from ratelens.sources.store import Store
 from ratelens.sources.tables import load
@@ -146,21 +146,29 @@ def city_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns of the raw, clean, feature and merged tables."""
+    """Count the rows and columns of the raw, clean, feature and merged tables, in one pass."""
     raw = scan_parquet(spark, data_dir)
-    clean = cleaning.clean(raw)
-    tables = {
-        "raw": raw,
-        stages.CLEAN: clean,
-        stages.FEATURES: features.add_features(clean),
-        stages.CITY_MERGED: inputs.merged_cities(spark, data_dir),
+    per_city = (
+        cleaning.standardize(raw)
+        .groupBy(*CITY)
+        .agg(F.count("*").alias("n_raw"), F.count_if(cleaning.is_usable()).alias("n_clean"))
+    )
+    complete = complete_cases(spark, data_dir).selectExpr(*CITY, "true AS is_complete")
+    n_columns = len(cleaning.clean(raw).columns)
+    sizes = {
+        "raw": ("sum(n_raw)", len(raw.columns)),
+        stages.CLEAN: ("sum(n_clean)", n_columns),
+        stages.FEATURES: ("sum(n_clean)", n_columns + len(features.FEATURE_COLUMNS)),
+        stages.CITY_MERGED: (
+            "count_if(n_clean > 0 AND is_complete)",
+            len(inputs.merged_cities(spark, data_dir).columns),
+        ),
     }
-    return stack(
-        table.selectExpr(
-            f"'{name}' AS stage", "count(*) AS n_rows", f"{len(table.columns)} AS n_columns"
-        )
-        for name, table in tables.items()
+    records = ", ".join(
+        f"struct('{name}' AS stage, coalesce({n_rows}, 0) AS n_rows, {width} AS n_columns)"
+        for name, (n_rows, width) in sizes.items()
     )
+    return per_city.join(complete, list(CITY), "left").selectExpr(f"inline(array({records}))")
 
 
 def sort_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,16 +200,23 @@ def one_hot_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_rows(rows, encoding).select("filing_id", "ones")
 
 
-def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the residuals of a fresh linear baseline on the test filings, with their segments."""
-    baseline = compare_on_filings(inputs.features(spark, data_dir), rivals={})
-    return baseline.best_residuals().select("filing_id", "y_true", "y_pred", *SEGMENTS, "residual")
+def residuals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit all three models, and give the best one's residuals on the test filings."""
+    filings = inputs.features(spark, data_dir, settings)
+    best = compare_on_filings(filings, settings.filing_study).best_residuals()
+    return best.select("filing_id", "model", "y_true", "y_pred", *SEGMENTS, "residual")
 
 
 def union_spec_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the linear baseline's test scores for both city feature sets."""
-    baseline = compare_on_cities(inputs.merged_cities(spark, data_dir), rivals={})
-    return baseline.scores.select("spec", "model", "r2", "mae", "n_train", "n_test")
+    """Stack all archived scores and leading importances of both city feature sets."""
+    scores = archive.read_metric_docs(spark, data_dir).selectExpr(
+        "'score' AS kind", "spec", "doc_id", "position", "model", "r2", "mae", "n_train", "n_test"
+    )
+    importances = archive.top_features(spark, data_dir).selectExpr(
+        "'importance' AS kind", "spec", "study_id", "rank AS position", "feature", "importance"
+    )
+    specs = [feature_set.name for feature_set in DEFAULTS.city_study.feature_sets]
+    return stack([scores, importances]).filter(F.col("spec").isin(specs))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +234,8 @@ def scan_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived city studies again with their gains, and return them as written."""
     scores = archive.read_metric_docs(spark, data_dir)
-    with_gains = scores.join(scoring.r2_gain(scores, ["doc_id"]), ["doc_id", "model"])
-    documents = metric_docs.feature_set_documents(with_gains, ["doc_id"])
+    gains = scoring.r2_gain(scores, ["doc_id"])
+    documents = metric_docs.feature_set_documents(scores, gains, ["doc_id"])
     store = Store.scratch(spark, "city-docs")
     store.write_json(stages.CITY_METRICS, documents)
     return store.read_json(stages.CITY_METRICS, documents.schema)

@@ -59,11 +59,12 @@ class Holdout:
 
 @dataclass(frozen=True)
 class Forest:
-    """Random forest settings. Every feature is eligible at every split."""
+    """Random forest settings. The trees are grown side by side in `n_groups` groups."""
 
     n_trees: int
     max_depth: int = 12
     max_bins: int = 32
+    n_groups: int = 8
     seed: int = 42
 
 

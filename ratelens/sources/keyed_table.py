@@ -1,25 +1,26 @@
-"""A Parquet table that takes upserts and deletes without being rewritten each time."""
+"""A Parquet table that takes upserts and deletes at about the cost of the rows that change."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratelens.sources import filesystem
+from ratelens.sources.store import Store
 
 DELETED = "_deleted"
+ROWS_PER_RANGE = 1_000_000
 
 
 class KeyedTable:
-    """One row per key, kept as a full snapshot and the numbered changes made since.
+    """One row per key, kept as snapshots of ranges of hashed keys and the changes made since.
 
     A version is written to a folder of its own and counts only once that write is committed,
     so readers never see half of one and a stopped writer can simply repeat it. Every
-    `compact_every` versions the changes are folded into a new snapshot. Nothing is removed:
-    folders older than the newest snapshot can be expired by the storage's retention rules.
+    `compact_every` versions the changes are folded into new snapshots of the ranges they touch.
+    Nothing is removed.
     """
 
     def __init__(
@@ -29,72 +30,85 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._schema: StructType | None = None
+        self._store = Store(spark, path)
 
     def version(self) -> int | None:
         """The newest finished version, or None if nothing is stored yet."""
-        newest = [self._newest(kind) for kind in ("snapshots", "changes")]
-        return max((version for version in newest if version is not None), default=None)
+        kinds = ("changes", "snapshots")
+        return next((found for kind in kinds for found in self._store.versions(kind)), None)
 
-    def holds(self, version: int) -> bool:
-        """Whether `version` has been committed already."""
-        current = self.version()
-        return current is not None and version <= current
+    def create(self, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Store `rows` as version 0, with ranges for `expected_rows`, unless the table exists."""
+        if self.version() is None:
+            columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+            layout = {"n_ranges": expected_rows // ROWS_PER_RANGE + 1, "columns": columns}
+            self._store.write_note("layout", layout)
+            self._write_snapshot(0, rows.withColumn(DELETED, F.lit(False)))
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert `rows` as `version`, unless the table holds that version already.
 
         A row whose optional `_deleted` column is true removes its key.
         """
-        if self.holds(version):
+        if version <= self.version():
             return
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        snapshot = self._newest("snapshots")
-        if snapshot is None:
-            self._schema = rows.drop(DELETED).schema
-            self._write("snapshots", version, rows.filter(f"NOT {DELETED}").drop(DELETED))
-            return
-        self._write("changes", version, rows)
-        if len(self._changes_after(snapshot)) >= self.compact_every:
-            self._write("snapshots", version, self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing this version after later commits."""
-        snapshot = self._newest("snapshots")
-        if snapshot is None:
-            raise FileNotFoundError(f"no finished version at {self.path}")
-        base = self.spark.read.load(self._folder("snapshots", snapshot), "parquet", self._schema)
-        folders = [self._folder("changes", version) for version in self._changes_after(snapshot)]
-        if not folders:
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        self._store.write_table(f"changes/_version={version}", flagged)
+        if len(folders := self._recent_changes()) >= self.compact_every:
+            # Deletions are written too, so that an emptied range still gets its new snapshot.
+            touched = self._ranges_of(self.spark.read.parquet(*folders))
+            self._write_snapshot(version, self._newest_rows(touched))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the ranges in which `near` has keys.
+
+        The frame keeps showing this version after later commits.
+        """
+        return self._newest_rows(self._ranges_of(near)).filter(f"NOT {DELETED}").drop(DELETED)
+
+    @cached_property
+    def _layout(self) -> dict:
+        if not (layout := self._store.read_note("layout")):
+            raise FileNotFoundError(f"no table at {self.path}")
+        return layout
+
+    def _range(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._layout["n_ranges"]))
+
+    def _ranges_of(self, rows: DataFrame | None) -> set[int]:
+        if rows is None or self._layout["n_ranges"] == 1:
+            return set(range(self._layout["n_ranges"]))
+        return {found for (found,) in rows.select(self._range()).distinct().collect()}
+
+    def _recent_changes(self) -> list[str]:
+        later = self._store.versions("changes", after=next(self._store.versions("snapshots")))
+        return [self._store.path(f"changes/_version={version}") for version in later]
+
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        rows = rows.withColumn("_range", self._range())
+        rows = rows.hint("rebalance", "_range") if self._layout["n_ranges"] > 1 else rows
+        self._store.write_table(f"snapshots/_version={version}", rows, partition_by=["_range"])
+
+    def _newest_rows(self, ranges: set[int]) -> DataFrame:
+        """The rows of those ranges, and the deletions in them since the last snapshot."""
+        wanted, snapshots = {f"_range={each}" for each in ranges}, []
+        for name in (f"snapshots/_version={each}" for each in self._store.versions("snapshots")):
+            found = wanted.intersection(self._store.children(name))
+            snapshots += [self._store.path(f"{name}/{folder}") for folder in found]
+            if not (wanted := wanted - found):
+                break
+        columns = f"{self._layout['columns']}, {DELETED} boolean"
+        base = self.spark.read.schema(columns).parquet(*snapshots).filter(f"NOT {DELETED}")
+        if not (folders := self._recent_changes()):
             return base
 
-        schema = StructType(list(base.schema)).add(DELETED, "boolean").add("_version", "long")
-        changes = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/changes")
+        reader = self.spark.read.option("basePath", self._store.path("changes"))
+        changes = reader.schema(f"{columns}, _version long").parquet(*folders)
+        if len(ranges) < self._layout["n_ranges"]:
+            changes = changes.filter(self._range().isin(ranges))
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         unchanged = base.join(changes, same_key, "left_anti")
         if len(folders) > 1:
-            newest = F.max_by(F.struct(*base.columns, DELETED), "_version").alias("row")
+            newest = F.max_by(F.struct(*base.columns), "_version").alias("row")
             changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
-        return unchanged.unionByName(changes.filter(f"NOT {DELETED}").select(*base.columns))
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/_version={version}"
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
-
-    def _started(self, kind: str) -> list[int]:
-        names = filesystem.children(self.spark, f"{self.path}/{kind}")
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("_version="))
-
-    def _is_finished(self, kind: str, version: int) -> bool:
-        return filesystem.is_committed(self.spark, self._folder(kind, version))
-
-    def _newest(self, kind: str) -> int | None:
-        finished = (v for v in reversed(self._started(kind)) if self._is_finished(kind, v))
-        return next(finished, None)
-
-    def _changes_after(self, snapshot: int) -> list[int]:
-        later = (version for version in self._started("changes") if version > snapshot)
-        return [version for version in later if self._is_finished("changes", version)]
+        return unchanged.unionByName(changes.select(*base.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.numbers import finite
+from ratelens.operators.union import stack
 from ratelens.sources.scratch import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -65,10 +66,10 @@ def _in_envelope(body: str) -> Column:
     )
 
 
-def ordered_records(order: str, fields: Sequence[str]) -> Column:
+def ordered_records(order: str, fields: Sequence[str], where: str = "true") -> Column:
     """Aggregate a group's few rows into a list of its different records, sorted by `order`."""
     pair = f"struct({order}, struct({', '.join(fields)}) AS record)"
-    return F.expr(f"sort_array(collect_set({pair})).record")
+    return F.expr(f"sort_array(collect_set({pair}) FILTER (WHERE {where})).record")
 
 
 def model_documents(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,16 +84,20 @@ def model_documents(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def feature_set_documents(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One document per city study: every fit's scores by `position`, and each model's gain."""
-    results = ["spec", "model", "r2", "mae", "n_train", "n_test"]
-    gains = ["model", "enriched", "structural", "delta"]
+def feature_set_documents(scores: DataFrame, gains: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One document per city study: its `n_cities`, all its scores by `position`, and its gains.
+
+    A group is a city study if it has a number of cities, or a score that names a feature set.
+    """
+    result = ["spec", "model", "r2", "mae", "n_train", "n_test"]
+    gain = ["model", "enriched", "structural", "delta"]
     return (
-        scores.groupBy(*by)
+        stack([scores.select(*by, "n_cities", "position", *result), gains.select(*by, *gain)])
+        .groupBy(*by)
         .agg(
-            F.expr("max(n_train + n_test) AS n_cities"),
-            ordered_records("position", results).alias("results"),
-            ordered_records("model", gains).alias("delta_r2"),
+            F.expr("max(n_cities) AS n_cities"),
+            ordered_records("position", result, where="position IS NOT NULL").alias("results"),
+            ordered_records("model", gain, where="position IS NULL").alias("delta_r2"),
         )
-        .filter("array_size(results) > 0")
+        .filter("n_cities IS NOT NULL OR exists(results, result -> result.spec IS NOT NULL)")
     )

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.literals import small_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -69,6 +73,17 @@ def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, measured["n_rows"]
 
 
+def store_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str, rows_at_once: int
+) -> DataFrame:
+    """A scratch table of rows that are produced one by one and need not fit in memory together."""
+    folders = []
+    for batch in batched(rows, rows_at_once):
+        folders.append(new_folder(spark, "rows"))
+        small_frame(spark, batch, schema).write.parquet(folders[-1])
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def observe(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame evaluate the named aggregates as well."""
     observation = Observation()

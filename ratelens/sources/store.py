@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,15 @@ class Store:
         """Whether the artifact was written to its end."""
         return filesystem.is_committed(self.spark, self.path(name))
 
+    def children(self, name: str) -> list[str]:
+        return filesystem.children(self.spark, self.path(name))
+
+    def versions(self, name: str, after: int = -1) -> Iterator[int]:
+        """The numbers N, newest first, for which `<name>/_version=N` was written to its end."""
+        parts = (child.partition("_version=") for child in self.children(name))
+        started = sorted((int(number) for _, found, number in parts if found), reverse=True)
+        return (n for n in started if n > after and self.has(f"{name}/_version={n}"))
+
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Store `frame` as Parquet and return its number of rows."""
         columns = list(partition_by) or None
@@ -69,8 +80,9 @@ class Store:
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A CSV report. A quoted empty field is empty text, and a bare one is null."""
+        no_label = uuid.uuid4().hex
         return self.spark.read.csv(
-            self.path(name), schema, multiLine=True, nullValue="\0", **_CSV_DIALECT
+            self.path(name), schema, multiLine=True, nullValue=no_label, **_CSV_DIALECT
         )
 
     def write_json(self, name: str, frame: DataFrame) -> int:
@@ -80,6 +92,20 @@ class Store:
     def read_json(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema, mode="FAILFAST")
 
+    def write_note(self, name: str, values: Mapping) -> None:
+        """Keep a few values beside the artifacts, as the JSON file `<name>.json`."""
+        filesystem.write_text(self.spark, self.path(f"{name}.json"), json.dumps(values))
+
+    def read_note(self, name: str) -> dict:
+        """The noted values; none if the note is absent or was cut short."""
+        path = self.path(f"{name}.json")
+        if not filesystem.exists(self.spark, path):
+            return {}
+        try:
+            return json.loads(filesystem.read_text(self.spark, path))
+        except json.JSONDecodeError:
+            return {}
+
     def _write(self, name: str, frame: DataFrame, file_format: str, **options: object) -> int:
         observed, observation = observe(frame, n_rows=F.count("*"))
         observed.write.save(self.path(name), file_format, "overwrite", **options)

@@ -31,29 +31,33 @@ ARRIVED_SET_ASIDE = "arrived/set_aside"
 STATE_RATE_KEYS = ("state", "fiscal_year")
 
 
-def clean_records(files: DataFrame) -> DataFrame:
-    """The clean filings in release files, whether those are a stream or not."""
-    return clean(deliveries.filing_records(deliveries.parse(files, deliveries.FILINGS)))
-
-
 def start_cleaning_files(
     files: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append arriving files' clean filings to one table, and what is unusable to another.
 
-    Spark's file sink logs the files of each finished batch and readers follow that log, so the
-    leftovers of an interrupted batch are never seen.
+    A batch is parsed once, and adds a folder with its number to each table. Spark replays an
+    interrupted batch under the same number, and a folder that is finished is not written again.
     """
-    outputs = {
-        ARRIVED_CLEAN: clean_records(files),
-        ARRIVED_SET_ASIDE: deliveries.set_aside(deliveries.parse(files, deliveries.FILINGS)),
-    }
-    return [
-        rows.writeStream.trigger(**trigger).start(
-            store.path(name), "parquet", checkpointLocation=store.path(f"{name}_progress")
-        )
-        for name, rows in outputs.items()
-    ]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        parsed = checkpoint(deliveries.parse(batch, deliveries.FILINGS))
+        outputs = {
+            f"{ARRIVED_CLEAN}/_version={batch_id}": clean(deliveries.filing_records(parsed)),
+            f"{ARRIVED_SET_ASIDE}/_version={batch_id}": deliveries.set_aside(parsed),
+        }
+        for name, rows in outputs.items():
+            if not store.has(name):
+                rows.write.mode("overwrite").parquet(store.path(name))
+
+    writer = files.writeStream.foreachBatch(append).trigger(**trigger)
+    return writer.start(checkpointLocation=store.path(f"{ARRIVED_CLEAN}_progress"))
+
+
+def read_arrived(store: Store, name: str) -> DataFrame:
+    """The finished batches of one of the two tables that `start_cleaning_files` appends to."""
+    folders = (store.path(f"{name}/_version={number}") for number in store.versions(name))
+    return store.spark.read.parquet(*folders)
 
 
 def start_state_rates(
@@ -73,7 +77,7 @@ def start_state_rates(
             F.expr("avg(near_perfect) AS near_perfect_share"),
         )
     )
-    table.commit(0, no_rows_like(rates))
+    table.create(no_rows_like(rates))
     return start_committing(rates, table, lambda changed: changed, table.commit, trigger)
 
 
@@ -105,7 +109,8 @@ def start_city_merged(
         counts = added_to(table, sums.selectExpr(*CITY, "n_newcomers AS n_employers"))
         table.commit(version, merged(sums.join(counts, list(CITY))))
 
-    table.commit(0, merged(no_rows_like(running).withColumn("n_employers", F.expr("0L"))))
+    no_cities = no_rows_like(running).withColumn("n_employers", F.expr("0L"))
+    table.create(merged(no_cities), indicators.count())
     return start_committing(running, table, _per_city, commit, trigger)
 
 

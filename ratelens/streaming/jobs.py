@@ -16,7 +16,7 @@ from ratelens.sources.keyed_table import KeyedTable
 from ratelens.sources.store import Store
 from ratelens.sources.tables import load, load_stream
 from ratelens.streaming import filings, updates
-from ratelens.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all
+from ratelens.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_end
 
 NAMES = ("clean_files", "state_rates", "city_merged", "employer_totals", "weekly_updates")
 
@@ -32,31 +32,31 @@ class StreamingJobs:
 
     def clean_files(self) -> DataFrame:
         files = self._arriving("filing_files")
-        await_all(*filings.start_cleaning_files(files, self.store, self._trigger))
-        return self.store.spark.read.parquet(self.store.path(filings.ARRIVED_CLEAN))
+        await_end(filings.start_cleaning_files(files, self.store, self._trigger))
+        return filings.read_arrived(self.store, filings.ARRIVED_CLEAN)
 
     def state_rates(self) -> DataFrame:
         table = self._table("state_rates", filings.STATE_RATE_KEYS)
         raw = self._arriving("filings_raw")
-        await_all(filings.start_state_rates(raw, table, self.settings, self._trigger))
+        await_end(filings.start_state_rates(raw, table, self.settings, self._trigger))
         return table.read()
 
     def city_merged(self) -> DataFrame:
         table = self._table("city_merged", CITY)
         raw, enrichment = self._arriving("filings_raw"), self._fixed("enrichment_raw")
-        await_all(filings.start_city_merged(raw, enrichment, table, self.settings, self._trigger))
+        await_end(filings.start_city_merged(raw, enrichment, table, self.settings, self._trigger))
         return table.read()
 
     def employer_totals(self) -> DataFrame:
         table = self._table("employer_totals", ["employer"])
         raw, feed = self._fixed("filings_raw"), self._arriving("filing_updates")
-        await_all(updates.start_employer_totals(raw, feed, table, self._trigger))
+        await_end(updates.start_employer_totals(raw, feed, table, self._trigger))
         return table.read()
 
     def weekly_updates(self) -> DataFrame:
         table = self._table("weekly_updates", updates.WEEKLY_KEYS)
         feed = self._arriving("filing_updates")
-        await_all(updates.start_weekly_counts(feed, table, self._trigger))
+        await_end(updates.start_weekly_counts(feed, table, self._trigger))
         return table.read()
 
     @property

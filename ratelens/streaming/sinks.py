@@ -55,15 +55,12 @@ def start_committing(
         return writer.start(checkpointLocation=f"{table.path}/progress")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the stream has ended, and stop it if the wait is interrupted."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -82,7 +79,8 @@ def is_first_batch() -> Column:
 
 def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     """The stored totals of the keys in `increments`, with the increments added."""
-    stored = table.read().select(*increments.columns).join(increments, table.keys, "left_semi")
+    nearby = table.read(near=increments).select(*increments.columns)
+    stored = nearby.join(increments, table.keys, "left_semi")
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.keys)
     return stored.unionByName(increments).groupBy(*table.keys).agg(*sums)
 

@@ -33,11 +33,13 @@ def start_employer_totals(
     An update that supersedes the entry takes it back and counts its own content instead.
     """
     ledger = KeyedTable(table.spark, f"{table.path}/ledger", ["filing_id"], table.compact_every)
-    ledger.commit(0, _entries(as_first_versions(raw)))
-    table.commit(0, _totals(ledger.read().withColumn("sign", F.lit(1))))
+    if table.version() is None:
+        n_filings = raw.count()
+        ledger.create(_entries(as_first_versions(raw)), n_filings)
+        table.create(_totals(ledger.read().withColumn("sign", F.lit(1))), n_filings)
 
     def summarize(entries: DataFrame) -> DataFrame:
-        return superseding(ledger.read(), entries)
+        return superseding(ledger.read(near=entries), entries)
 
     def commit(version: int, changes: DataFrame) -> None:
         signed = changes.selectExpr("old.*", "-1 AS sign").union(changes.selectExpr("new.*", "1"))
@@ -104,5 +106,5 @@ def start_weekly_counts(
     def commit(version: int, increments: DataFrame) -> None:
         table.commit(version, added_to(table, increments))
 
-    table.commit(0, summarize(no_rows_like(seen)))
+    table.create(summarize(no_rows_like(seen)))
     return start_committing(seen, table, summarize, commit, trigger)

@@ -16,6 +16,7 @@ from ratelens.functions.literals import small_frame
 from ratelens.operators.lookup import BROADCAST_SETTING
 from ratelens.queries import sql
 from ratelens.schemas import TABLES
+from ratelens.settings import DEFAULTS, override
 
 # No broadcasts, and no merging of small partitions.
 LARGE_TABLE_SETTINGS = {
@@ -24,6 +25,11 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Small ensembles exercise the same code as the default ones.
+_FEW_TREES = {"forest": {"n_trees": 3, "max_depth": 3}, "boosting": {"n_trees": 2, "max_depth": 2}}
+QUICK_CHANGES = {"filing_study": _FEW_TREES, "city_study": _FEW_TREES}
+QUICK = override(DEFAULTS, QUICK_CHANGES)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import json
 import math
+import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,13 +14,15 @@ import numpy as np
 import pytest
 
 from ratelens import cli, session
-from ratelens.plans import analysis, reports, stages
+from ratelens.plans import analysis, findings, reports, stages
 from ratelens.queries import catalog
 from ratelens.settings import DEFAULTS, override
 from ratelens.sources.store import Store
 from ratelens.sources.tables import load
 from ratelens.streaming.jobs import StreamingJobs
 from tests.support import (
+    QUICK,
+    QUICK_CHANGES,
     assert_same_rows,
     deliver,
     expected,
@@ -28,9 +32,15 @@ from tests.support import (
     write_tables,
 )
 
-# Small ensembles exercise the same code as the default ones.
-FEW_TREES = {"forest": {"n_trees": 3, "max_depth": 3}, "boosting": {"n_trees": 2, "max_depth": 2}}
-QUICK = {"filing_study": FEW_TREES, "city_study": FEW_TREES}
+FILING_FIGURES = (
+    "rate_extremes",
+    "rate_by_industry",
+    "rate_histogram",
+    "target_summary",
+    "wage_rate_points",
+    "wage_rate_correlation",
+)
+MODEL_FIGURES = ("r2_delta", "top_features", "residual_histogram", "residual_summary")
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +50,7 @@ def finished(spark, small_dir, tmp_path_factory) -> Store:
         lambda: load(spark, small_dir, "filings_raw"),
         lambda: load(spark, small_dir, "enrichment_raw"),
     )
-    analysis.run(inputs, store, override(DEFAULTS, QUICK))
+    analysis.run(inputs, store, QUICK)
     return store
 
 
@@ -103,14 +113,44 @@ def test_figures_are_fed_by_the_runs_own_outputs(finished, small_dir):
     def figure(name: str) -> list[dict]:
         return records(finished.read_table(f"figures/{name}"))
 
-    for name in ("rate_extremes", "rate_histogram", "wage_rate_points", "wage_rate_correlation"):
+    for name in FILING_FIGURES:
         assert_same_rows(figure(name), expected(name, small_dir))
     assert (len(figure("model_scores")), len(figure("r2_delta"))) == (9, 3)
     assert sum(row["shown"] for row in figure("top_features")) == 15
+    _, *by_city = csv.reader(only_file(finished, stages.CITY_IMPORTANCE).splitlines())
+    specs = Counter(row["spec"] for row in figure("top_features"))
+    assert len(specs) == 3 and specs == Counter((row[0] for row in by_city), employer=30)
     (summary,) = figure("residual_summary")
     assert sum(row["n"] for row in figure("residual_histogram")) == summary["n"]
 
 
+def test_every_figure_equals_its_query(spark, small_dir, store, monkeypatch, reported):
+    monkeypatch.setattr(Store, "scratch", lambda *arguments: store)
+    catalog()["report_tables"](spark, small_dir)
+    queries = {name: name for name in FILING_FIGURES + MODEL_FIGURES}
+    for figure, query in (queries | {"model_scores": "read_metric_docs"}).items():
+        assert_same_rows(records(store.read_table(f"figures/{figure}")), expected(query, small_dir))
+    assert_same_rows(reported("share of petitions"), expected("join_coverage", small_dir))
+
+
+def test_a_run_on_other_input_shows_nothing_of_the_old_models(finished, store, tmp_path):
+    shutil.copytree(finished.root, store.root)
+    assert findings.read_findings(store).count() == 14
+
+    other = write_tables(tmp_path, filings_raw=[filing(), filing(1, 1)])
+    inputs = analysis.Inputs(
+        lambda: load(store.spark, other, "filings_raw"),
+        lambda: load(store.spark, other, "enrichment_raw"),
+    )
+    analysis.run(inputs, store, stop_after="clean_filings")
+    assert findings.read_findings(store).collect() == []
+
+    analysis.run(inputs, store, plan=analysis.WITHOUT_MODELS, resume=True)
+    assert {row.section for row in findings.read_findings(store).collect()} == {"join", "variance"}
+    for figure in (*MODEL_FIGURES, "model_scores"):
+        assert store.read_table(f"figures/{figure}").isEmpty()
+
+
 def test_resuming_and_lowering_the_wage_cap(spark, small_dir):
     found = records(catalog()["resume_stages"](spark, small_dir))
     assert " ".join(row["status"] for row in found) == (
@@ -182,7 +222,7 @@ def test_the_command_line_runs_from_delivered_files(command_line, small_dir, sto
             (tmp_path / table / f"{file['file_id']:05}.csv").write_bytes(file["content"] or b"")
 
     status = command_line(
-        *("run", "--store", store.root, "--settings", json.dumps(QUICK)),
+        *("run", "--store", store.root, "--settings", json.dumps(QUICK_CHANGES)),
         *("--filings", tmp_path / "filing_files", "--enrichment", tmp_path / "enrichment_files"),
         *("--stop-after", "city_merged"),
     )
@@ -191,6 +231,21 @@ def test_the_command_line_runs_from_delivered_files(command_line, small_dir, sto
     assert_same_rows(records(store.read_table(stages.CITY_MERGED)), records(wanted))
 
 
+def test_the_command_line_shows_stored_findings_again(command_line, finished, capsys):
+    assert command_line("findings", "--store", finished.root) == 0
+    lines = capsys.readouterr().out.splitlines()
+    r2 = json.loads(only_file(finished, stages.METRICS))["results"][0]["r2"]
+    assert len(lines) == 14 and lines[0].startswith("employer") and f"r2 {r2:.4f}" in lines[0]
+
+
+def test_the_model_stages_log_their_scores_and_gains(finished, store, reported):
+    shutil.copytree(finished.root, store.root)
+    by_filing = records(stages.store_filing_models(store, QUICK.filing_study), "position")
+    by_city = records(stages.store_city_models(store, QUICK.city_study), "position")
+    assert reported("on filings") == by_filing and len(by_filing) == 3
+    assert [row["delta"] for row in reported("on cities")] == [row["delta"] for row in by_city]
+
+
 def test_the_command_line_reports_a_failed_stage(command_line, small_dir, store, caplog):
     wrong = f"{small_dir}/enrichment_raw.parquet"
     arguments = ("--format", "parquet", "--filings", wrong, "--enrichment", wrong)

@@ -9,17 +9,27 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ratelens.functions.literals import small_frame
-from ratelens.models import linear, split
+from ratelens.models import petitions, split, validation
 from ratelens.models.design import Design
-from ratelens.models.encoding import PooledEncoder
+from ratelens.models.encoding import PooledEncoder, describe_levels, describe_rows
 from ratelens.operators.features import add_features
-from ratelens.queries import maintenance, models, stages, steps
+from ratelens.queries import maintenance, models, stages
 from ratelens.schemas import SEGMENTS
 from ratelens.settings import EMPLOYER_FEATURES, ENRICHED_FEATURES, STRUCTURAL_FEATURES, FeatureSet
 from tests import awkward
-from tests.support import assert_same_rows, column, expected, filing, records, write_tables
+from tests.support import (
+    QUICK,
+    assert_same_rows,
+    column,
+    expected,
+    filing,
+    physical_plan,
+    records,
+    write_tables,
+)
 
 
 class DenseModel:
@@ -73,6 +83,11 @@ def r2(rows: list[dict], predictions: np.ndarray) -> float:
     return float(1 - np.mean((targets(rows) - predictions) ** 2) / targets(rows).var())
 
 
+def r2_and_mae(rows: list[dict]) -> list[float]:
+    predictions = np.array([row["y_pred"] for row in rows])
+    return [r2(rows, predictions), np.abs(targets(rows) - predictions).mean()]
+
+
 def beside(inputs: list[dict], result, *keys: str) -> list[dict]:
     """Each row of a result, together with the input row that has its keys."""
     by_key = {tuple(row[key] for key in keys): row for row in inputs}
@@ -119,11 +134,10 @@ def letters(spark, text: str):
     return small_frame(spark, enumerate(text), "id int, letter string")
 
 
-@pytest.mark.parametrize("max_inline_levels", [100, 2])
-def test_rare_levels_are_pooled_and_unseen_ones_are_not(spark, tmp_path, max_inline_levels):
-    train = letters(spark, "m" * 25 + "a" * 20 + "b" * 19 + "cd")
-    encoding = PooledEncoder(LETTERS, max_inline_levels).fit(train)
-    assert encoding.feature_names == ["cat__letter_a", "cat__letter_m", "cat__letter_infrequent"]
+def test_rare_levels_are_pooled_and_unseen_ones_are_not(spark, tmp_path, as_if_large):
+    encoding = PooledEncoder(LETTERS).fit(letters(spark, "m" * 25 + "a" * 20 + "b" * 19 + "cd"))
+    names = column(encoding.inputs(), "feature", "slot")
+    assert names == ["cat__letter_a", "cat__letter_m", "cat__letter_infrequent"]
 
     PipelineModel([encoding]).save(str(tmp_path / "saved"))
     for model in (encoding, PipelineModel.load(str(tmp_path / "saved"))):
@@ -137,9 +151,22 @@ def test_rare_levels_are_pooled_and_unseen_ones_are_not(spark, tmp_path, max_inl
         ]
 
 
-def test_too_many_frequent_levels_are_an_error_rather_than_dropped(spark):
-    with pytest.raises(ValueError, match="min_frequency"):
-        PooledEncoder(LETTERS, max_inline_levels=2).fit(letters(spark, "abc" * 20))
+def test_any_number_of_frequent_levels_get_their_own_slots_by_a_hash_join(spark):
+    names = sorted(map(str, range(20_100)))
+    rows = spark.range(20 * len(names) + 2).selectExpr(
+        "id", "CASE id WHEN 0 THEN 'new' WHEN 1 THEN 'rare' ELSE string(id % 20100) END AS letter"
+    )
+    levels = describe_levels(rows, F.expr("id = 0"), LETTERS).select("level", "feature", "slot")
+    assert sorted(levels.collect()) == [
+        *((name, f"cat__letter_{name}", slot) for slot, name in enumerate(names)),
+        ("new", None, None),
+        ("rare", "cat__letter_infrequent", len(names)),
+    ]
+
+    design = describe_rows(rows.filter("id < 3"), PooledEncoder(LETTERS).fit(rows.filter("id > 0")))
+    assert column(design, "slots", "id") == [[], [len(names)], [names.index("2")]]
+    assert design.first().n_features == len(names) + 1
+    assert "BroadcastHashJoin" in physical_plan(design)
 
 
 def test_the_design_matrix_uses_the_common_split_and_its_training_rows(spark, awkward_dir):
@@ -156,16 +183,12 @@ def test_the_design_matrix_uses_the_common_split_and_its_training_rows(spark, aw
         assert row["n_features"] == len(dense.names)
 
 
-def test_the_linear_baseline_is_exact(spark, awkward_dir):
+def test_the_linear_baseline_is_exact_and_says_so(spark, awkward_dir, reported):
     features = expected("filing_features", awkward_dir)
     rows = beside(features, models.fit_ols(spark, awkward_dir), "filing_id")
     dense = DenseModel(training(rows), EMPLOYER_FEATURES)
     dense.check(rows)
-
-    residuals = beside(features, steps.residuals(spark, awkward_dir), "filing_id")
-    dense.check(residuals)
-    assert len(residuals) == math.ceil(len(rows) / 5)
-    assert all(row["residual"] == row["approval_rate"] - row["y_pred"] for row in residuals)
+    assert reported("least squares") == [(len(dense.names), "meets", pytest.approx(0, abs=1e-6))]
 
 
 def test_an_enormous_input_costs_no_precision(spark):
@@ -183,19 +206,53 @@ def test_constant_inputs_predict_the_training_mean(spark, tmp_path):
     assert [row["y_pred"] for row in rows] == pytest.approx([mean] * 60)
 
 
-def test_a_design_too_wide_for_the_sums_is_fitted_iteratively(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_SUMS", 1)
-    rows = letters(spark, "ab" * 40).selectExpr("*", "if(letter = 'a', 0.25D, 1D) AS approval_rate")
-    design = Design.of(split.hold_out(rows, ["id"]), LETTERS)
-    for row in records(design.predict(design.fit_least_squares())):
-        assert row["y_pred"] == pytest.approx(row["y_true"], abs=1e-5)
+def test_inputs_too_alike_to_separate_are_reported(spark, reported):
+    rows = spark.range(100).selectExpr(
+        "id", "double(id) AS x", "id + 5e-5 * (id % 2) AS z", "double(id % 2) AS approval_rate"
+    )
+    Design.of(split.hold_out(rows, ["id"]), FeatureSet("", ("x", "z"), (), 1)).fit_least_squares()
+    assert [verdict for _, verdict, _ in reported("least squares")] == ["misses"]
+
+
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Made-up filings with 4,200 industries, whose rate is exactly linear in the inputs."""
+    numbers = ENRICHED_FEATURES.numeric + ("log_employer_total", "total_petitions")
+    rows = spark.range(4200 * 60).selectExpr(
+        "id AS filing_id",
+        "string(id div 4200) AS employer",
+        "2020 + id div (4200 * 30) AS fiscal_year",
+        "string(id % 4200) AS naics_code",
+        "id % 2 AS is_stem",
+        "string(pmod(hash(id), 6)) AS state",
+        "string(pmod(hash(id), 2)) AS region",
+        "string(pmod(hash(id, 0), 3)) AS size_bucket",
+        *(f"hash(id, '{name}') / 1e9 AS {name}" for name in numbers),
+    )
+    rate = "hash(naics_code) / 1e10 + int(state) / 50 + log_petitions / 10"
+    return rows.withColumn("approval_rate", F.expr(rate))
+
+
+def test_thousands_of_inputs_are_fitted_and_validated_just_as_exactly(wide):
+    design = Design.of(split.hold_out(wide, ["filing_id"]), EMPLOYER_FEATURES)
+    assert design.encoding.n_inputs > 4200
+    for predicted in (design.predict(design.fit_least_squares()), validation.cross_validate(wide)):
+        assert predicted.selectExpr("max(abs(y_true - y_pred))").first()[0] < 1e-9
+    (year,) = validation.backtest(wide).collect()
+    assert year.n_scored == year.n_train == 4200 * 30 and year.rmse < 1e-9
+
+
+def test_ablation_copes_with_thousands_of_states(wide):
+    cities = wide.withColumns({"state": F.col("naics_code"), "city": F.col("employer")})
+    cities = cities.withColumn("approval_rate", F.expr("hash(state) / 1e10 + log_wage / 10"))
+    r2 = dict(validation.ablate(cities).select("dropped", "r2").collect())
+    assert (r2["none"], r2["region"]) == pytest.approx((1, 1), abs=1e-9)
+    assert r2["state"] == pytest.approx(cities.corr("log_wage", "approval_rate") ** 2, abs=1e-4)
 
 
-@pytest.mark.parametrize("max_sums", [linear.MAX_SUMS, 150**2], ids=["together", "fold_by_fold"])
 def test_cross_validation_never_sees_a_filings_employer(
-    spark, monkeypatch, medium_dir, sample_features, max_sums
+    spark, medium_dir, sample_features, reported
 ):
-    monkeypatch.setattr(linear, "MAX_SUMS", max_sums)
     rows = beside(sample_features, models.cross_validated_ols(spark, medium_dir), "filing_id")
     assert len(rows) == len(sample_features)
     folds = {(row["employer"], row["fold"]) for row in rows}
@@ -205,6 +262,10 @@ def test_cross_validation_never_sees_a_filings_employer(
         dense = DenseModel([row for row in rows if row["fold"] != held], EMPLOYER_FEATURES)
         dense.check([row for row in rows if row["fold"] == held])
 
+    assert len(reported("fold")) == 6
+    for held, *scores in reported("fold"):
+        assert scores == pytest.approx(r2_and_mae([r for r in rows if held in ("all", r["fold"])]))
+
 
 def test_a_lone_employer_cannot_be_cross_validated(spark, tmp_path):
     data_dir = write_tables(tmp_path, filings_raw=[filing(), filing(1, 1)])
@@ -237,24 +298,28 @@ def test_the_backtest_refits_on_all_earlier_years(spark, medium_dir, sample_feat
     assert_same_rows(records(models.yearly_backtest(spark, medium_dir)), wanted)
 
 
-def test_a_saved_model_scores_a_new_release(spark, small_dir):
+def test_a_saved_model_scores_a_new_release(spark, small_dir, reported):
     release = records(add_features(stages.clean_filing_files(spark, small_dir)))
     rows = beside(release, maintenance.score_new_release(spark, small_dir), "file_id", "record_no")
     dense = DenseModel(expected("filing_features", small_dir), EMPLOYER_FEATURES)
     dense.check(rows)
     assert len(rows) == len(release)
     assert [row["unseen"] for row in rows] == [len(dense.ones(row)) < 4 for row in rows]
+    (scores,) = reported("saved model")
+    assert [scores["r2"], scores["mae"]] == pytest.approx(r2_and_mae(rows))
 
 
-def test_both_city_models_use_the_same_cities_and_split(spark, medium_dir):
+def test_both_city_models_use_the_same_cities_and_split(spark, medium_dir, reported):
     merged = expected("city_merged", medium_dir)
     usable = [row for row in merged if None not in row.values()]
     held = {row[:2]: row.is_test for row in models.city_holdout_split(spark, medium_dir).collect()}
     assert len(merged) > len(held) == len(usable)
     assert sum(held.values()) == math.ceil(len(usable) / 5)
+    assert reported("dropped") == [{"n_cities": len(merged), "n_dropped": len(merged) - len(held)}]
 
     predicted = beside(usable, models.city_ols_predictions(spark, medium_dir), "state", "city")
-    scores = {row["spec"]: row for row in records(steps.union_spec_results(spark, medium_dir))}
+    compared = stages.compare_feature_sets(spark, medium_dir, QUICK).filter("model = 'OLS'")
+    scores = {row["spec"]: row for row in records(compared)}
     for features in (STRUCTURAL_FEATURES, ENRICHED_FEATURES):
         rows = [row for row in predicted if row["spec"] == features.name]
         assert {(row["state"], row["city"]): row["is_test"] for row in rows} == held
@@ -282,3 +347,46 @@ def test_ablation_equals_refitting_without_each_input(spark, medium_dir):
         for name, score in scores.items()
     ]
     assert_same_rows(records(models.city_feature_ablation(spark, medium_dir)), wanted)
+
+
+def test_petition_coefficients_are_those_of_a_dense_newton_fit(spark, tmp_path, reported):
+    # One frequent industry is spelt like the pooled input, and so shares it.
+    namesakes = [filing(naics="infrequent", initial_approval="3", continuing_denial="1")] * 20
+    filings = awkward.tables(n_filings=700)["filings_raw"] + namesakes
+    data_dir = write_tables(tmp_path, filings_raw=filings)
+    rows = [
+        row
+        for row in expected("filing_features", data_dir)
+        if min(row[name] for name in petitions.KIND_COUNTS) >= 0
+    ]
+    dense = DenseModel([row | {"is_initial": 0} for row in rows], petitions.PETITION_FEATURES)
+    kinds = [(row, kind) for row in rows for kind in ("initial", "continuing")]
+    design = dense.matrix([row | {"is_initial": kind == "initial"} for row, kind in kinds])
+    design = np.column_stack([design, np.ones(len(design))])
+    approved, denied = (
+        np.array([row[f"{kind}_{outcome}"] for row, kind in kinds])
+        for outcome in ("approval", "denial")
+    )
+
+    table = {row.feature: row for row in models.petition_approval_model(spark, data_dir).collect()}
+    found = [table.pop(name) for name in (*dense.names, "intercept")]
+    assert not table and reported("petition model converged")
+    assert [row.n_denials for row in found] == (denied @ (design != 0)).tolist()
+    assert [row.n_petitions for row in found] == ((approved + denied) @ (design != 0)).tolist()
+
+    weights = np.array([row.coefficient for row in found])
+    chance, rest = (1 / (1 + np.exp(sign * design @ weights)) for sign in (-1, 1))
+    slope = design.T @ (approved * rest - denied * chance) - weights
+    curvature = design.T * ((approved + denied) * chance * rest) @ design + np.eye(len(weights))
+    assert np.abs(np.linalg.solve(curvature, slope)).max() < 1e-6
+    assert [row.odds_ratio for row in found] == pytest.approx(np.exp(weights))
+
+
+def test_a_petition_model_that_runs_out_of_passes_says_so(spark, small_dir, reported):
+    fitted = petitions.fit_petitions(stages.filing_features(spark, small_dir), max_passes=1)
+    assert not fitted.converged and reported("did not converge") == [(1,)]
+
+
+def test_filings_without_petitions_of_either_kind_give_no_coefficients(spark, tmp_path):
+    data_dir = write_tables(tmp_path, filings_raw=[filing()])
+    assert models.petition_approval_model(spark, data_dir).collect() == []

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -66,8 +68,20 @@ def test_any_mllib_regressor_can_compete(cities):
     assert dict(winners) == {"OLS": True, "Ridge": False}
 
 
+@contextmanager
+def cores(spark, n_cores: int) -> Iterator[None]:
+    """Make the running session report another number of cores."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.default.parallelism", str(n_cores))
+    try:
+        assert spark.sparkContext.defaultParallelism == n_cores
+        yield
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_tree_fits_ignore_test_targets_and_partitioning(cities, kind):
+def test_tree_fits_ignore_test_targets_partitioning_and_cores(spark, cities, kind):
     build = {"forest": trees.RandomForest, "boosting": trees.boosted_trees}[kind]
 
     def predictions(design) -> list[float]:
@@ -77,7 +91,10 @@ def test_tree_fits_ignore_test_targets_and_partitioning(cities, kind):
     _, design = city_designs(cities)
     spoiled = F.expr("if(is_test, 9D, approval_rate)")
     _, other = city_designs(design.split.rows.withColumn("approval_rate", spoiled).repartition(5))
-    assert predictions(other) == pytest.approx(predictions(design), abs=1e-12)
+    with cores(spark, 1):
+        wanted = predictions(design)
+    with cores(spark, 64):
+        assert predictions(other) == pytest.approx(wanted, abs=1e-12)
 
 
 @pytest.mark.parametrize("n_cities", [2, 3])
@@ -161,7 +178,7 @@ def test_one_row_is_too_few_to_model(spark, tmp_path, name):
     assert catalog()[name](spark, data_dir).collect() == []
 
 
-def test_effects_equal_the_direct_ridge_solution(spark, monkeypatch):
+def test_effects_equal_the_direct_ridge_solution(spark, monkeypatch, reported):
     monkeypatch.setattr(effects, "MAX_LINKS_PER_SHARD", 5)
     draw = np.random.default_rng(1)
     rows = [("GIANT", "CA", "HUB", 0.5)] * 400
@@ -186,6 +203,7 @@ def test_effects_equal_the_direct_ridge_solution(spark, monkeypatch):
     assert {node: row.n_filings for node, row in found.items()} == sizes
     assert max(abs(row.effect - exact[node]) for node, row in found.items()) <= fitted.error_bound
     assert not effects.fit_effects(frame, max_iterations=0).converged
+    assert [verdict for verdict, *_ in reported("effects")] == ["converged", "did not converge"]
 
 
 def city_counts(spark, pairs: list[tuple[int, int]]):
@@ -206,7 +224,7 @@ def beta_binomial_sample() -> list[tuple[int, int]]:
     [beta_binomial_sample(), [(9, 1), (90, 10), (900, 100)], [(5, 0), (70, 0)], [(8, 0), (0, 3)]],
     ids=["overdispersed", "one_common_rate", "no_denials", "all_or_nothing"],
 )
-def test_no_prior_is_more_likely_than_the_fitted_one(spark, pairs):
+def test_no_prior_is_more_likely_than_the_fitted_one(spark, pairs, reported):
     def likelihood(alpha: float, beta: float) -> float:
         def log_beta(a: float, b: float) -> float:
             return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
@@ -220,6 +238,7 @@ def test_no_prior_is_more_likely_than_the_fitted_one(spark, pairs):
     rivals += [np.clip((alpha * s, beta * t), 1e-3, 1e6) for s in steps for t in steps]
 
     assert len(found) == len(pairs)
+    assert reported("fitted") == [(shrinkage.Prior(alpha, beta, converged=True),)]
     assert 1e-3 <= min(alpha, beta) and max(alpha, beta) <= 1e6
     assert likelihood(alpha, beta) >= max(likelihood(*rival) for rival in rivals) - 1e-7
     for row in found:
@@ -227,6 +246,14 @@ def test_no_prior_is_more_likely_than_the_fitted_one(spark, pairs):
         assert low - 1e-12 <= row["shrunk_rate"] <= high + 1e-12
 
 
+def test_the_prior_is_fitted_from_few_rows_that_stand_for_all_counts(spark):
+    counts = ("id AS total_approvals", "id AS total_denials", "2 * id AS total_petitions")
+    kinds, values, sizes = shrinkage._typical_counts(spark.range(10**6).selectExpr(*counts))
+    own = kinds == "total_denials"
+    assert own.sum() < 15_000
+    assert sizes[own] @ np.log1p(values[own]) == pytest.approx(math.lgamma(10**6 + 1), rel=1e-13)
+
+
 @pytest.mark.parametrize(
     "query", [models.employer_city_effects, models.shrunk_city_rates, models.cross_validated_ols]
 )

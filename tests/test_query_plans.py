@@ -31,6 +31,18 @@ def test_many_groupings_share_one_scan_without_joins_or_windows(spark, small_dir
     assert not re.search("Join|Cartesian|Window|Python", plan)
 
 
+def test_the_cube_never_gathers_an_employer_in_one_task(spark, small_dir):
+    plan = physical_plan(catalog()["rate_cube"](spark, small_dir))
+    assert all("naics_code" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("holdout_split", 0), ("residual_summary", 1), ("stage_counts", 2)]
+)
+def test_no_input_is_scanned_twice(spark, small_dir, name, n_scans):
+    assert physical_plan(catalog()[name](spark, small_dir)).count("FileScan") == n_scans
+
+
 def test_a_table_with_enough_splits_is_cleaned_without_a_shuffle(spark, configure, small_dir):
     configure({"spark.sql.files.maxPartitionBytes": "128"})
     raw = spread(load(spark, small_dir, "filings_raw"))

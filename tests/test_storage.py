@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from ratelens.functions.literals import small_frame
 from ratelens.operators.cleaning import clean
 from ratelens.plans import corrections, releases
-from ratelens.sources import scratch, tables
+from ratelens.queries import employers, steps
+from ratelens.sources import keyed_table, scratch, tables
 from ratelens.sources.keyed_table import KeyedTable
 from ratelens.sources.store import Store
 from tests import awkward
-from tests.support import assert_same_rows, filing, raw_filings, records, table_frame, update
+from tests.support import (
+    assert_same_rows,
+    filing,
+    raw_filings,
+    records,
+    table_frame,
+    update,
+    write_tables,
+)
 
 
 def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("compact_every", [2, 20])
-def test_a_keyed_table_shows_the_newest_finished_row_of_each_key(spark, tmp_path, compact_every):
+@pytest.mark.parametrize(("compact_every", "expected_rows"), [(2, 0), (20, 0), (2, 10**8)])
+def test_a_keyed_table_shows_the_newest_finished_row_of_each_key(
+    spark, tmp_path, compact_every, expected_rows
+):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
 
     def commit(version: int, *rows: tuple) -> None:
         table.commit(version, small_frame(spark, rows, "key string, value int, _deleted boolean"))
 
-    commit(0, ("a", 0, False), ("b", 0, False), (None, 0, False), ("z", 0, False))
+    rows = small_frame(spark, [("a", 0), ("b", 0), (None, 0), ("z", 0)], "key string, value int")
+    table.create(rows, expected_rows)
     first = table.read()
     commit(1, ("a", 1, False), ("b", None, True), (None, 1, False))
     commit(2, ("a", None, True), ("b", 2, False))
@@ -45,6 +59,27 @@ def test_a_keyed_table_shows_the_newest_finished_row_of_each_key(spark, tmp_path
     assert dict(reopened.read().collect()) == {"b": 2, None: 1, "d": 4, "z": 0}
 
 
+def test_one_update_reads_and_rewrites_only_its_own_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 20)
+    table = KeyedTable(spark, str(tmp_path), ["filing_id"], compact_every=1)
+    corrections.start_filings(table, raw_filings(spark, [filing()] * 199))
+    load = table_frame(spark, "filing_updates", [update(1, 7, day=1, employer="Renamed")])
+
+    # The other ranges' files are made unreadable on purpose while the update is merged.
+    (own,) = (Path(name).parent.name for name in table.read(near=load).inputFiles())
+    others = {p: p.read_bytes() for p in tmp_path.rglob("*.parquet") if p.parent.name != own}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    corrections.merge_load(table, 1, load)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) == 9
+    assert {path.parent.name for path in files_under(f"{tmp_path}/snapshots/_version=1")} == {own}
+    names = dict(table.read().select("filing_id", "employer").collect())
+    assert names == dict.fromkeys(range(1, 200), "Acme") | {7: "Renamed"}
+
+
 def test_a_stale_update_never_revives_a_withdrawn_filing(spark, store):
     table = corrections.filing_table(store)
     corrections.start_filings(table, raw_filings(spark, [filing(), filing(), filing()]))
@@ -96,12 +131,35 @@ def test_a_release_replaces_its_years_and_leaves_other_files_alone(spark, store)
 
 def test_any_label_survives_a_csv_report(spark, store):
     labels = ["", None, " a ", "a,b", '"', 'a\\"', "a\nb", "a\r\nb", "a\rb"]
-    labels += ["#", "é", "null", "label"]
+    labels += ["#", "é", "null", "label", "\0"]
     rows = small_frame(spark, [(label, 0.1 + 0.2) for label in labels], "label string, rate double")
     assert store.write_csv("report", rows) == len(labels)
     assert records(store.read_csv("report", rows.schema), "label") == records(rows, "label")
 
 
+def test_a_republished_city_study_keeps_all_its_results(spark, tmp_path, reported):
+    results = [
+        {"spec": "structural", "model": "OLS", "r2": 0.25},
+        {"spec": "enriched", "model": None, "r2": 0.9},
+        {"spec": "enriched", "model": "OLS", "r2": 0.5},
+        {"spec": "enriched", "model": "OLS", "r2": 0.5},
+    ]
+    bodies = [json.dumps({"n_cities": 12, "results": results}), '{"results": [{"model": "OLS"}]}']
+    data_dir = write_tables(tmp_path, metric_docs=[{"body": text} for text in (*bodies, "{", None)])
+
+    (document,) = records(steps.sink_metrics_json(spark, data_dir))
+    absent = dict.fromkeys(("mae", "n_train", "n_test"))
+    assert document["n_cities"] == 12 and document["results"] == [r | absent for r in results]
+    assert [(gain["model"], gain["delta"]) for gain in document["delta_r2"]] == [("OLS", 0.25)]
+    assert reported("unreadable") == [{"n_docs": 4, "n_unreadable": 2}]
+
+
+def test_the_stored_history_is_reported_with_its_correlation(spark, small_dir, reported):
+    known = employers.prior_denial_history(spark, small_dir).dropna(subset="prior_rate").toPandas()
+    r = np.corrcoef(known.prior_rate, known.approval_rate)[0, 1]
+    assert reported("have a history") == [{"n_known": len(known), "r": pytest.approx(r)}]
+
+
 def test_a_half_written_table_cannot_be_read(spark, store):
     store.write_table("numbers", spark.range(3))
     Path(store.path("numbers"), "_SUCCESS").unlink()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratelens.schemas import CITY, FILING_HEADERS
+from ratelens.sources import keyed_table
 from ratelens.sources.keyed_table import KeyedTable
 from ratelens.sources.tables import load, load_stream
 from ratelens.streaming import filings, updates
@@ -48,6 +49,7 @@ def test_shuffled_batches_a_restart_and_a_crash_change_nothing(
     spark, configure, monkeypatch, tmp_path, name
 ):
     configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 100)
     source, keys, start = JOBS[name]
     whole = write_tables(tmp_path / "whole", **TABLES)
     rows = [{"filing_id": at, **row} for at, row in enumerate(TABLES[source], start=1)]
@@ -90,17 +92,17 @@ def test_each_arriving_file_is_appended_once(spark, store, tmp_path):
 
     def catch_up() -> None:
         stream = load_stream(spark, str(tmp_path), "filing_files")
-        for query in filings.start_cleaning_files(stream, store):
-            query.awaitTermination()
+        filings.start_cleaning_files(stream, store).awaitTermination()
 
     deliver(tmp_path, "filing_files", [{"content": release}, {"content": b"junk"}])
     catch_up()
     for commit in Path(store.root).glob("arrived/*_progress/commits/*"):
         commit.unlink()
+    Path(store.path(filings.ARRIVED_SET_ASIDE), "_version=0", "_SUCCESS").unlink()
     deliver(tmp_path, "filing_files", [{"file_id": 3, "content": release}])
     catch_up()
 
-    clean = spark.read.parquet(store.path(filings.ARRIVED_CLEAN))
+    clean = filings.read_arrived(store, filings.ARRIVED_CLEAN)
     assert column(clean, "file_id", "file_id") == [1, 3]
-    set_aside = spark.read.parquet(store.path(filings.ARRIVED_SET_ASIDE))
+    set_aside = filings.read_arrived(store, filings.ARRIVED_SET_ASIDE)
     assert column(set_aside, "status", "file_id") == ["too_long", "bad_encoding", "too_long"]
