@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens. A null text is just its end marker."""
-    return queries.piece_digests(docs)
+    return queries.checksummed_pieces(docs)
 
 
 STAGES = [
@@ -45,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, and return the packed pieces.
+    """Apply the stages to `documents`, and return the packed pieces with their token ids.
 
     Each stage's result is written as Parquet under `spark.checkpoint.dir` and read back for the
     next, so a lost executor repeats no earlier stage. An empty table gives an empty result.

@@ -62,11 +62,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit(table(spark, data_dir, "documents"), labels)
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The packed pieces of `docs`, each with its ids and their checksum."""
     pieces = packing.pack(docs, tokenizer_file(PACKING_TOKENIZER))
-    digest = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+    placement = ("doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", *placement, "ids")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces."""
-    return piece_digests(table(spark, data_dir, "documents"))
+    return checksummed_pieces(table(spark, data_dir, "documents")).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
