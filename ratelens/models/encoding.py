@@ -10,7 +10,7 @@ by Spark and joined to the rows; only the size of each category is fetched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, Model
@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.literals import constant_array, small_frame
 from ratelens.operators.lookup import Lookup, attach, row_bytes
-from ratelens.operators.ranking import with_running_total
+from ratelens.operators.ranking import position_and_measure
 from ratelens.operators.union import stack
 from ratelens.settings import FeatureSet
-from ratelens.sources.scratch import checkpoint_and_measure
 
 POOLED_LEVEL = "infrequent"
 
@@ -71,42 +70,36 @@ class PooledEncoder(Estimator["Encoding"]):
 
     def fit_counts(self, counts: DataFrame) -> Encoding:
         """Learn from `level_counts` that have an `n_train` column."""
-        flagged = counts.withColumn("is_rare", F.col("n_train") < self.features.min_frequency)
-        order, is_frequent = ["place", "is_rare", "level"], F.expr("int(NOT is_rare)")
-        name = f"concat('cat__', column_name, '_', if(is_rare, '{POOLED_LEVEL}', level))"
-        vocabulary = with_running_total(flagged, order, is_frequent, "n_before").withColumns(
-            {
-                "n_before": F.when(F.expr("n_train > 0"), F.col("n_before") - is_frequent),
-                "feature": F.when(F.expr("n_train > 0"), F.expr(name)),
-            }
-        )
-        return Encoding(self.features, vocabulary)
+        feature = f"concat('cat__', column_name, '_', if(is_rare, '{POOLED_LEVEL}', level))"
+        named = counts.withColumn("is_rare", F.col("n_train") < self.features.min_frequency)
+        named = named.withColumn("feature", F.expr(f"if(n_train > 0, {feature}, NULL)"))
+        sizes = {}
+        for place, name in enumerate(self.features.categorical):
+            sizes[f"{name}_frequent"] = F.expr(f"count_if(place = {place} AND NOT is_rare)")
+            sizes[f"{name}_seen"] = F.expr(f"count_if(place = {place} AND n_train > 0)")
+            sizes[f"{name}_bytes"] = F.sum(F.when(F.col("place") == place, row_bytes(named)))
+        order = ["is_rare", "place", "level"]
+        return Encoding(self.features, *position_and_measure(named, order, "position", **sizes))
 
 
 class Encoding(Model, MLWritable, MLReadable["Encoding"]):
     """A learnt input layout. As a pipeline stage it adds the MLlib vector column `features`."""
 
-    def __init__(self, features: FeatureSet, vocabulary: DataFrame) -> None:
-        """`vocabulary` tells for each level how many frequent ones come before it."""
-        sizes = {}
-        for place, name in enumerate(features.categorical):
-            own = F.col("place") == place
-            sizes[f"{name}_frequent"] = F.count_if(own & ~F.col("is_rare"))
-            sizes[f"{name}_rare"] = F.count_if(own & F.expr("is_rare AND n_train > 0"))
-            sizes[f"{name}_bytes"] = F.sum(F.when(own, row_bytes(vocabulary)))
-        if sizes:
-            vocabulary, sizes = checkpoint_and_measure(vocabulary, **sizes)
-
+    def __init__(self, features: FeatureSet, vocabulary: DataFrame, sizes: Mapping) -> None:
+        """`vocabulary` gives the frequent levels of all categories their `position`, from 1."""
         self.features = features
         self.vocabulary = vocabulary
+        self.sizes = dict(sizes)
         self.categories: dict[str, Category] = {}
         self.n_inputs = n_other_inputs = len(features.numeric)
         for place, name in enumerate(features.categorical):
-            n_frequent, has_rare = sizes[f"{name}_frequent"], sizes[f"{name}_rare"] > 0
+            n_frequent = sizes[f"{name}_frequent"]
+            pooled, has_rare = self.n_inputs + n_frequent, sizes[f"{name}_seen"] > n_frequent
+            slot = f"if(is_rare, {pooled}, int(position) - 1 + {n_other_inputs})"
             levels = Lookup(vocabulary, sizes[f"{name}_bytes"] or 0).part(
-                "*", f"int(n_before + {n_other_inputs}) AS slot", where=f"place = {place}"
+                "*", f"if(n_train > 0, {slot}, NULL) AS slot", where=f"place = {place}"
             )
-            slots = range(self.n_inputs, self.n_inputs + n_frequent + has_rare)
+            slots = range(self.n_inputs, pooled + has_rare)
             self.categories[name] = Category(levels, slots, n_frequent)
             self.n_inputs, n_other_inputs = slots.stop, n_other_inputs + has_rare
         super().__init__()
@@ -179,7 +172,7 @@ class _EncodingWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         encoding = self.encoding
-        state = {"features": asdict(encoding.features)}
+        state = {"features": asdict(encoding.features), "sizes": encoding.sizes}
         DefaultParamsWriter.saveMetadata(encoding, path, self.sparkSession, extraMetadata=state)
         encoding.vocabulary.write.parquet(f"{path}/vocabulary")
 
@@ -187,9 +180,10 @@ class _EncodingWriter(MLWriter):
 class _EncodingReader(MLReader[Encoding]):
     def load(self, path: str) -> Encoding:
         spark = self.sparkSession
-        saved = DefaultParamsReader.loadMetadata(path, spark)["features"]
-        columns = {kind: tuple(saved[kind]) for kind in ("numeric", "categorical")}
-        return Encoding(FeatureSet(**saved | columns), spark.read.parquet(f"{path}/vocabulary"))
+        state = DefaultParamsReader.loadMetadata(path, spark)
+        columns = {kind: tuple(state["features"][kind]) for kind in ("numeric", "categorical")}
+        features = FeatureSet(**state["features"] | columns)
+        return Encoding(features, spark.read.parquet(f"{path}/vocabulary"), state["sizes"])
 
 
 def describe_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:

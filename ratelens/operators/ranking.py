@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from ratelens.functions.evaluation import evaluated_once
 from ratelens.functions.literals import constant_array
 from ratelens.sources.scratch import checkpoint_and_measure
 
+# Spark's increasing ids count a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def with_running_total(
     frame: DataFrame, order: Sequence[Column | str], weight: Column, name: str
@@ -26,14 +30,8 @@ def with_running_total(
         frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
         last_range=F.max("_range"),
     )
-    earlier = []
-    if measured["last_range"]:
-        totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-        earlier = [totals.get(index) or 0 for index in range(measured["last_range"])]
-    offsets = constant_array(accumulate(earlier, initial=0), "bigint")
-
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.get(offsets, "_range") + F.sum(weight).over(so_far)
+    total = _in_earlier_ranges(ranged, measured["last_range"], weight) + F.sum(weight).over(so_far)
     return ranged.withColumn(name, total).drop("_range")
 
 
@@ -41,7 +39,27 @@ def with_position(
     frame: DataFrame, order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number the rows 1, 2, ... in `order`."""
-    return with_running_total(frame, order, F.lit(1), name)
+    return position_and_measure(frame, order, name)[0]
+
+
+def position_and_measure(
+    frame: DataFrame, order: Sequence[Column | str], name: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Number the rows with a single shuffle, and evaluate aggregates over them in the same pass."""
+    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged, measured = checkpoint_and_measure(
+        in_order.withColumns(places), last_range=F.max("_range"), **aggregates
+    )
+    n_earlier = _in_earlier_ranges(ranged, measured.pop("last_range"), F.lit(1))
+    position = n_earlier + F.col("_row") % 2**_ROW_BITS + 1
+    return ranged.withColumn(name, position).drop(*places), measured
+
+
+def _in_earlier_ranges(ranged: DataFrame, last_range: int | None, weight: Column) -> Column:
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect()) if last_range else {}
+    earlier = (totals.get(index) or 0 for index in range(last_range or 0))
+    return F.get(constant_array(accumulate(earlier, initial=0), "bigint"), "_range")
 
 
 def with_interval(frame: DataFrame, value: str, bounds: Column, size: int, name: str) -> DataFrame:
@@ -56,13 +74,21 @@ def with_interval(frame: DataFrame, value: str, bounds: Column, size: int, name:
     return evaluated_once(frame.withColumn(name, reached).drop("_reached"), name)
 
 
-def with_quantile(frame: DataFrame, value: str, n_groups: int, name: str) -> DataFrame:
+def with_quantile(
+    frame: DataFrame, value: str, n_groups: int, name: str, size: str | None = None
+) -> DataFrame:
     """Number `n_groups` consecutive ranges of a whole-number column that hold about equal rows.
 
-    The cuts are estimated in one pass and then fixed, so every later pass finds the same ranges.
+    With a `size` column, a row counts once more for each half of the mean size that it has. The
+    cuts are estimated once and then fixed, so every later pass finds the same ranges.
     """
+    values = frame
+    if size:
+        (mean,) = frame.agg(F.avg(size)).first()
+        copies = F.array_repeat(value, (1 + 2 * (F.col(size) / (mean or 1))).cast("int"))
+        values = frame.select(F.explode(copies).alias(value))
     shares = constant_array((at / n_groups for at in range(n_groups)), "double")
-    (cuts,) = frame.agg(F.percentile_approx(value, shares, max(10_000, 10 * n_groups))).first()
+    (cuts,) = values.agg(F.percentile_approx(value, shares, max(10_000, 10 * n_groups))).first()
     cuts = (cuts or [])[1:]
     return with_interval(frame, value, constant_array(cuts, "bigint"), len(cuts), name)
 

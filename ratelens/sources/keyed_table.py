@@ -46,7 +46,7 @@ class KeyedTable:
             self._write_snapshot(0, rows.withColumn(DELETED, F.lit(False)))
 
     def commit(self, version: int, rows: DataFrame) -> None:
-        """Upsert `rows` as `version`, unless the table holds that version already.
+        """Upsert `rows` into the created table as `version`, unless it holds that one already.
 
         A row whose optional `_deleted` column is true removes its key.
         """
