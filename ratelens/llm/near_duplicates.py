@@ -7,7 +7,8 @@ spanning forest of those links leaves the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -29,6 +30,8 @@ _LANES = 64
 _ALL_LANES = np.uint64(2**_LANES - 1)
 _PROBES_AT_ONCE = 1024
 _PLANES_BETWEEN_CHECKS = 8
+# A stretch of text that ends with a word, and whose words are held at once.
+_STRETCH = re.compile(rb".{1,100000}\S*", re.DOTALL)
 
 
 def shingle_fingerprint(text: str = "text", shingle_words: int = 3) -> Column:
@@ -212,10 +215,22 @@ def _fingerprints(texts: pa.Array, size: int) -> pa.Array:
     byte_offsets = np.arange(0, 8 * 256, 256)
     majorities = np.zeros((len(texts), 8, 8), bool)
     for majority, text in zip(majorities, utf8(texts)):
-        if words := text.lower().split():
-            shingles = map(b" ".join, zip(*(words[at:] for at in range(min(size, len(words))))))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-            cells = hashes.view(np.uint8).reshape(-1, 8) + byte_offsets
-            counts = np.bincount(cells.ravel(), minlength=8 * 256).reshape(8, 256)
-            majority[:] = 2 * (counts @ bits_of_byte) > len(hashes)
+        counts, n_hashes = np.zeros(8 * 256), 0
+        for shingles in _shingles(text, size):
+            hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
+            cells = np.fromiter(hashes, "<u8").view(np.uint8).reshape(-1, 8) + byte_offsets
+            counts += np.bincount(cells.ravel(), minlength=len(counts))
+            n_hashes += len(cells)
+        majority[:] = 2 * (counts.reshape(8, 256) @ bits_of_byte) > n_hashes
     return pa.array(np.packbits(majorities).view("<i8"))
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, stretch by stretch."""
+    words, n_words = [], 0
+    for stretch in _STRETCH.finditer(text):
+        new = stretch[0].lower().split()
+        words, n_words = words[max(len(words) - size + 1, 0) :] + new, n_words + len(new)
+        yield zip(*(words[at:] for at in range(size)))
+    if 0 < n_words < size:
+        yield [words]
