@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in four stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-The two classifiers learn from the labelled tables in that folder and judge the documents given.
+The two classifiers learn from the labelled tables in that folder and score the documents given.
 """
 
 from __future__ import annotations

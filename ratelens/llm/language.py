@@ -163,9 +163,9 @@ def keep_identified(
     docs: DataFrame, network: ByteNetwork, min_score: float = 1 / 3, text: str = "text"
 ) -> DataFrame:
     """The unchanged rows in which one known language holds at least `min_score` of the text."""
-    judged = identify(wrapped(docs, text=text_of(text)), network)
+    classified = identify(wrapped(docs, text=text_of(text)), network)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return unwrapped(judged.filter(is_known), docs)
+    return unwrapped(classified.filter(is_known), docs)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -32,12 +32,12 @@ _SEQUENCE_BITS = 33
 class PackingSettings:
     """Shorter pieces even out better but cut more documents; `max_piece` may be up to `capacity`.
 
-    A task holds `pieces_per_round` pieces at a time. Its last round takes up to twice as many.
+    A task balances `pieces_at_once` pieces together, and at its end up to twice as many.
     """
 
     capacity: int = 1024
     max_piece: int = 512
-    pieces_per_round: int = 512
+    pieces_at_once: int = 512
     end_id: int = 0
 
 
@@ -129,16 +129,16 @@ def _fill(
     documents: Iterable[tuple[int | None, np.ndarray]], settings: PackingSettings
 ) -> Iterator[list[_Piece]]:
     """The pieces of each sequence in turn."""
-    capacity, per_round, waiting = settings.capacity, settings.pieces_per_round, []
+    capacity, at_once, waiting = settings.capacity, settings.pieces_at_once, []
     for key, ids in documents:
         n_whole = len(ids) - len(ids) % capacity
         for start in range(0, n_whole, capacity):
             yield [_Piece(key, start, len(ids), ids[start : start + capacity])]
         for start in range(n_whole, len(ids), settings.max_piece):
             waiting.append(_Piece(key, start, len(ids), ids[start:][: settings.max_piece].copy()))
-        while len(waiting) >= 2 * per_round:
-            yield from _balanced(waiting[:per_round], capacity)
-            del waiting[:per_round]
+        while len(waiting) >= 2 * at_once:
+            yield from _balanced(waiting[:at_once], capacity)
+            del waiting[:at_once]
     yield from _balanced(waiting, capacity)
 
 

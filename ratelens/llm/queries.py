@@ -101,8 +101,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. The trees learn from the URLs that the rules decide."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     model = urls.fit(urls.apply_rules(pages, URL_RULES))
-    judged = urls.judge(pages, model, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+    classified = urls.classify(pages, model, URL_RULES)
+    return classified.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     return unwrapped(ruled, pages, [name for name in OUTPUTS if name != "block_score"])
 
 
-def judge(
+def classify(
     pages: DataFrame,
     model: UrlModel,
     rules: Sequence[Rule] = (),

@@ -86,7 +86,7 @@ def test_every_sample_id_lies_in_one_piece_with_little_padding(spark, medium_dir
 
 
 def test_odd_rows_are_packed_into_padded_sequences(spark, path):
-    settings = packing.PackingSettings(capacity=100, max_piece=100, pieces_per_round=2)
+    settings = packing.PackingSettings(capacity=100, max_piece=100, pieces_at_once=2)
     packed = packing.pack(documents(spark, ODD_ROWS).repartition(3, "doc_id"), path, settings)
     pieces = records(packed, "sequence_id", "offset")
     found = Counter(

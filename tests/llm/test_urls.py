@@ -57,7 +57,7 @@ def model(spark) -> urls.UrlModel:
 
 def test_the_longest_rule_decides_and_the_trees_decide_the_rest(spark, model):
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
-    found = records(urls.judge(pages(spark, [*CASES, *CASES]), model, queries.URL_RULES))
+    found = records(urls.classify(pages(spark, [*CASES, *CASES]), model, queries.URL_RULES))
     assert len(found) == 2 * len(CASES)
     for row in found:
         assert (row["host"], row["path"], row["rule"]) == CASES[row["url"]]
@@ -67,7 +67,7 @@ def test_the_longest_rule_decides_and_the_trees_decide_the_rest(spark, model):
 
 
 def test_the_trees_learn_from_suffixes_and_digits(spark, model):
-    found = records(urls.judge(labelled(spark, 1).dropna(), model))
+    found = records(urls.classify(labelled(spark, 1).dropna(), model))
     assert np.mean([row["verdict"] == row["truth"] for row in found]) > 0.98
 
 
@@ -85,9 +85,9 @@ def test_features_are_those_counted_by_hand(spark):
 
 def test_without_examples_nothing_is_blocked(spark, model):
     untrained = urls.fit(urls.apply_rules(pages(spark, []), queries.URL_RULES))
-    judged = urls.judge(pages(spark, CASES), untrained)
-    assert {row.verdict for row in judged.collect()} == {urls.ALLOW}
-    assert urls.judge(pages(spark, []), model).collect() == []
+    classified = urls.classify(pages(spark, CASES), untrained)
+    assert {row.verdict for row in classified.collect()} == {urls.ALLOW}
+    assert urls.classify(pages(spark, []), model).collect() == []
 
 
 def test_every_sample_page_gets_a_verdict(spark, small_dir):
