@@ -1,9 +1,9 @@
 """Exact nearest binary codes by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-Codes are cut into m segments and indexed by each. In round r a query looks up every value that
+Codes are cut into m segments and indexed by each. In pass r a query looks up every value that
 differs from one of its segments in exactly r bits. A code that has not turned up by then differs
 in over r bits in every segment, and so in at least m * (r + 1) in all. A query whose k-th
-verified distance is less than that is finished, and takes no part in later rounds.
+verified distance is less than that is finished, and takes no part in later passes.
 """
 
 from __future__ import annotations
@@ -147,8 +147,10 @@ def _candidates(queries: DataFrame, index: DataFrame, widths: list[int], radius:
     apart = [f"bit_count(query[{at}] ^ segments[{at}])" for at in range(len(widths))]
     # A row belongs to the first of the segments in which it is nearest, so none arises twice.
     is_new = " AND ".join(f"{d} >= {radius} + int({at} < segment)" for at, d in enumerate(apart))
+    # Spark's estimate of the probes' size ignores their expansion, and would have them broadcast.
     return (
-        probes.join(entries, ["segment", "value"])
+        probes.hint("merge")
+        .join(entries, ["segment", "value"])
         .withColumn("distance", F.expr(" + ".join(apart)))
         .filter(f"distance <= worst AND {is_new}")
         .select("query", "id", "distance")
