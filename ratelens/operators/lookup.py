@@ -87,33 +87,38 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
+def parts_per_key(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None, size: str = "count"
+) -> Column:
+    """Into how many parts the rows of a key should be divided: 1 for all but the hot keys.
+
+    `sizes` has each key's number of rows in its column `size`; by default they are counted. Only a
+    few keys per task can exceed a part's share of all rows, so those become part of the plan. They
+    are recognised by their hash, and a collision merely divides one more key.
+    """
+    types = dict(rows.dtypes)
+    key_hash = "xxhash64({})".format(", ".join(f"cast(`{key}` AS {types[key]})" for key in keys))
+    if sizes is None:
+        sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias(size)))
+    (n_rows,) = sizes.agg(F.sum(size)).first()
+    part_size = max((n_rows or 0) / (PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
+    hot = sizes.filter(F.col(size) > part_size).select(size, F.expr(key_hash)).collect()
+    if not hot:
+        return F.lit(1)
+    parts = {key: math.ceil(n / part_size) for n, key in sorted(hot, reverse=True)}
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, parts))})")
+    return F.when(is_hot, constant_map(parts, "bigint", "int")[F.expr(key_hash)]).otherwise(1)
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, group_size: str | None
 ) -> DataFrame:
     """Divide each hot key into as many parts as its size needs, with a lookup row for each.
 
-    The salt is the input partition, which a retried task reproduces. Keys are recognised by
-    their hash on both sides, so a collision merely salts one more key.
+    The salt is the input partition, which a retried task reproduces.
     """
-    key_types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"cast(`{k}` AS {key_types[k]})" for k in keys))
-    if group_size:
-        sizes = lookup.select(F.expr(key_hash), group_size)
-    else:
-        sizes = checkpoint(rows.groupBy(F.expr(key_hash)).count())
-    hot = _parts_of_hot_keys(sizes.toDF("key", "size"))
-
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false")
-    n_parts = F.when(is_hot, constant_map(hot, "bigint", "int")[F.expr(key_hash)]).otherwise(1)
+    n_parts = parts_per_key(rows, keys, *((lookup, group_size) if group_size else ()))
     salts = F.explode(F.sequence(F.lit(0), n_parts - 1))
     return rows.withColumn("_salt", F.spark_partition_id() % n_parts).join(
         lookup.withColumn("_salt", salts), [*keys, "_salt"], how
     )
-
-
-def _parts_of_hot_keys(sizes: DataFrame) -> dict[int, int]:
-    """The keys that exceed a part's share of all rows, largest first. Few can: a few per task."""
-    (n_rows,) = sizes.agg(F.sum("size")).first()
-    part_size = max((n_rows or 0) / (PARTS_PER_TASK * shuffle_partitions(sizes.sparkSession)), 1)
-    hot = sorted(sizes.filter(F.col("size") > part_size).collect(), key=lambda row: -row.size)
-    return {key: math.ceil(size / part_size) for key, size in hot}
