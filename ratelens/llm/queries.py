@@ -128,7 +128,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 24 shards of equal row count, and list what the files hold."""
     docs = table(spark, data_dir, "documents")
-    assigned = sharding.assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS)
+    assigned = sharding.assign_shards(docs, SHARD_DIMENSIONS, N_SHARDS, size=F.col("n_chars"))
     folder = new_folder(spark, "shards")
     sharding.write_shards(assigned, folder)
     return spark.read.load(folder, "parquet", assigned.schema).selectExpr(

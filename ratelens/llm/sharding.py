@@ -31,6 +31,7 @@ def assign_shards(
     dimensions: Sequence[str],
     n_shards: int,
     weight: Column | None = None,
+    size: Column | None = None,
     bits: int = 8,
     key: str = "doc_id",
 ) -> DataFrame:
@@ -43,13 +44,17 @@ def assign_shards(
     from the mean by less than the heaviest row instead; null and negative weights count as 0.
     Repeated rows take consecutive slots. The result does not depend on the input's partitions.
     Whole rows are shuffled once, and come out in curve order; earlier passes read metadata only.
+    A curve through length gathers the long texts; a rough `size` per row keeps the tasks even.
     """
     tie_bits = _PLACE_BITS - bits * len(dimensions)
     if n_shards < 1 or bits < 1 or not dimensions or tie_bits < _MIN_TIE_BITS:
         raise ValueError(f"need a shard, and from 1 to {_PLACE_BITS - _MIN_TIE_BITS} bits in all")
     axes = {f"axis_{at}": column(name) for at, name in enumerate(dimensions)}
-    weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(0))
-    rows = wrapped(docs, key=column(key), weight=weight, **axes)
+    weight, size = (
+        F.lit(1) if amount is None else F.greatest(amount.cast("long"), F.lit(0))
+        for amount in (weight, size)
+    )
+    rows = wrapped(docs, key=column(key), weight=weight, size=size, **axes)
     bounds = map_concurrently(docs.sparkSession, lambda axis: _cell_bounds(rows, axis, bits), axes)
     for axis, lower_bounds in zip(axes, bounds):
         rows = with_interval(rows, axis, lower_bounds, 2**bits - 1, axis)
@@ -106,7 +111,7 @@ def _cell_bounds(rows: DataFrame, axis: str, bits: int) -> Column:
 def _cut(rows: DataFrame, n_shards: int) -> DataFrame:
     """Add `shard` and `slot` in order of `place`, with one run of the curve per task."""
     n_runs = shuffle_partitions(rows.sparkSession)
-    rows = with_quantile(rows, "place", n_runs, "run")
+    rows = with_quantile(rows, "place", n_runs, "run", size="size")
     counts, weights = [0] * n_runs, [0] * n_runs
     for run, n_rows, weight in rows.groupBy("run").agg(F.count("*"), F.sum("weight")).collect():
         counts[run], weights[run] = n_rows, weight

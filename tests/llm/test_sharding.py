@@ -71,6 +71,14 @@ def test_a_crowded_cell_is_divided_by_weight_whatever_the_partitions(spark, conf
     assert by_shard(again) == shards
 
 
+def test_long_rows_that_the_curve_gathers_are_shared_among_tasks(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "if(id % 20 = 0, 9000, 100) AS n_chars")
+    assigned = sharding.assign_shards(rows, ["n_chars"], 4, size=F.col("n_chars"))
+    placed = assigned.withColumn("task", F.spark_partition_id()).toPandas()
+    loads = placed.groupby("task").n_chars.sum()
+    assert len(loads) == 8 and loads.max() < 1.6 * loads.mean()
+
+
 def test_odd_rows_and_dimensions_each_get_a_slot(spark):
     docs = documents(spark, ODD_ROWS).selectExpr(
         "*", "string(NULL) AS nothing", "if(doc_id = 3, double('NaN'), length(text)) AS size"
