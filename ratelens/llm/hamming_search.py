@@ -4,6 +4,9 @@ Codes are cut into m segments and indexed by each. In pass r a query looks up ev
 differs from one of its segments in exactly r bits. A code that has not turned up by then differs
 in over r bits in every segment, and so in at least m * (r + 1) in all. A query whose k-th
 verified distance is less than that is finished, and takes no part in later passes.
+
+Copies of a code are merged before the search. Near copies share segment values, so the rows of a
+very common value are divided into parts, all of which a probe visits.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.evaluation import once
 from ratelens.llm.columns import column
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import attach, parts_per_key
 from ratelens.operators.ranking import top_per_group
 from ratelens.operators.union import stack
 from ratelens.session import shuffle_partitions
@@ -104,9 +107,14 @@ def _search(
     placeholder = F.lit(None).cast(index.schema["id"].dataType).alias("id")
     best = queries.select("query", placeholder, F.lit(sum(widths) + 1).alias("distance"))
     unfinished = best.select("query", F.col("distance").alias("worst"))
+    entries = index.selectExpr("id", "segments", "posexplode(segments) AS (segment, value)")
+    n_parts = parts_per_key(entries, ["segment", "value"])
+    entries = entries.withColumn("part", F.pmod(F.hash("id"), n_parts))
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
     finished = []
     for radius in count():
-        candidates = best.unionByName(_candidates(unfinished, index, widths, radius))
+        probes = _probes(unfinished, widths, radius).withColumn("part", every_part)
+        candidates = best.unionByName(_candidates(probes, entries, len(widths), radius))
         covered = len(widths) * (radius + 1)
         state, found = store_and_measure(
             top_per_group(candidates, ["query"], ["distance", "id"], k)
@@ -132,25 +140,28 @@ def _search(
     return stack(finished).select("query", F.expr(neighbours).alias("neighbours"))
 
 
-def _candidates(queries: DataFrame, index: DataFrame, widths: list[int], radius: int) -> DataFrame:
-    """The rows that turn up for the first time at `radius` and are no farther than the `worst`."""
+def _probes(queries: DataFrame, widths: list[int], radius: int) -> DataFrame:
+    """Every `value` that differs from a `segment` of a query in exactly `radius` bits."""
     probes = queries.selectExpr("query", "worst", "posexplode(query) AS (segment, value)")
-    probes = probes.repartition(shuffle_partitions(index.sparkSession), "query", "segment")
+    probes = probes.repartition(shuffle_partitions(queries.sparkSession), "query", "segment")
     probes = probes.withColumn("bit", F.lit(widths)[F.col("segment")])
     for still_to_flip in reversed(range(radius)):
         # Bits are flipped from the highest down, so each set of them arises once.
         lower_bits = F.expr(f"explode(sequence({still_to_flip}, bit - 1))")
         probes = probes.filter(F.col("bit") > still_to_flip).withColumn("bit", lower_bits)
         probes = probes.withColumn("value", F.expr("value ^ shiftleft(1L, bit)"))
+    return probes
 
-    entries = index.selectExpr("id", "segments", "posexplode(segments) AS (segment, value)")
-    apart = [f"bit_count(query[{at}] ^ segments[{at}])" for at in range(len(widths))]
+
+def _candidates(probes: DataFrame, entries: DataFrame, n_segments: int, radius: int) -> DataFrame:
+    """The rows that turn up for the first time at `radius` and are no farther than the `worst`."""
+    apart = [f"bit_count(query[{at}] ^ segments[{at}])" for at in range(n_segments)]
     # A row belongs to the first of the segments in which it is nearest, so none arises twice.
     is_new = " AND ".join(f"{d} >= {radius} + int({at} < segment)" for at, d in enumerate(apart))
     # Spark's estimate of the probes' size ignores their expansion, and would have them broadcast.
     return (
         probes.hint("merge")
-        .join(entries, ["segment", "value"])
+        .join(entries, ["segment", "value", "part"])
         .withColumn("distance", F.expr(" + ".join(apart)))
         .filter(f"distance <= worst AND {is_new}")
         .select("query", "id", "distance")
