@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm.batches import ranges, text_function, utf8
 from ratelens.llm.block_tables import BITS, MAX_BUCKET_ROWS, Buckets, search_buckets
-from ratelens.llm.columns import column, text_of
+from ratelens.llm.columns import column, text_of, unwrapped, wrapped
 from ratelens.operators.components import connected_components
 from ratelens.operators.lookup import attach
 from ratelens.sources.scratch import store_and_count
@@ -76,8 +76,10 @@ def drop_near_duplicates(
     """
     prints = _stored_fingerprints(docs, shingle_words, key, text)
     leaders = with_leaders(prints, max_distance).filter("member = leader").select("member")
-    rows = docs.select(_member(key, text), F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(leaders.distinct(), "member", "semi").select("row.*")
+    # With exactly the stored type, dropping repeats and the join share one shuffle of the texts.
+    member = _member(key, text).cast(prints.schema["member"].dataType)
+    rows = wrapped(docs, member=member).dropDuplicates(["member"])
+    return unwrapped(rows.join(leaders.distinct(), "member", "semi"), docs)
 
 
 def with_leaders(

@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     scattered,
 )
-from tests.support import read_records, records
+from tests.support import physical_plan, read_records, records
 
 
 def fingerprint(text: str | None) -> int:
@@ -107,5 +107,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_own_columns_survive(found)
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large):
+    plan = physical_plan(near_duplicates.drop_near_duplicates(documents(spark, ODD_ROWS[:5])))
+    assert plan[: plan.index("LocalTableScan")].count("Exchange") == 1, plan
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).collect() == []
