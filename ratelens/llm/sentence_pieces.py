@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, islice
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,15 @@ from tokenizers import Tokenizer
 
 from ratelens.llm.batches import lists_of, offsets_of, slices, struct_of, utf8
 from ratelens.llm.columns import column, text_of, with_fields
-from ratelens.llm.piece_model import PieceModel
+from ratelens.llm.piece_model import MARKER, PieceModel
 from ratelens.llm.token_ids import load_tokenizer
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 10 * 2**20
 _WORDS_AT_ONCE = 2048
-_ROWS_DECODED_AT_ONCE = 128
+_WORDS_PER_PHRASE = 16
+_RUNS_DECODED_AT_ONCE = 64
+# Visible ASCII, and the characters of two bytes from U+00C0 on. No normaliser removes them.
+_ORDINARY = r"[!-~\x{C0}-\x{7FF}]"
 
 
 def encode(
@@ -64,7 +68,8 @@ def decode(rows: DataFrame, model_path: str, threads: int = 2, ids: str = "ids")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(codec.decode, batches)
 
-    usable = F.filter(F.coalesce(column(ids), F.array()), lambda piece: piece >= 0)
+    last_id = len(codec.starts_word) - 1
+    usable = F.filter(F.coalesce(column(ids), F.array()), lambda piece: piece.between(0, last_id))
     return rows.withColumn("decoded", spelled(usable.cast("array<int>")))
 
 
@@ -74,6 +79,8 @@ class _Codec:
 
     description: str
     by_word: bool
+    prefix: str
+    starts_word: np.ndarray
     threads: int
     original: bytes | None
 
@@ -81,8 +88,14 @@ class _Codec:
     def open(model_path: str, threads: int, verify: bool = False) -> _Codec:
         content = Path(model_path).read_bytes()
         model = PieceModel.parse(content)
-        description = model.tokenizer().to_str()
-        return _Codec(description, model.encodes_by_word, threads, content if verify else None)
+        return _Codec(
+            model.tokenizer().to_str(),
+            model.encodes_by_word,
+            " " if model.dummy_prefix else "",
+            np.array([piece.text.startswith(MARKER) for piece in model.pieces]),
+            threads,
+            content if verify else None,
+        )
 
     @cached_property
     def backend(self) -> Tokenizer:
@@ -97,13 +110,21 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.StructArray:
         words, text_starts = _cut_words(texts, self.by_word)
         # A word comes with one space before it, which the model's own prefix stands for.
-        bare = pc.utf8_slice_codeunits(words.dictionary, 1).to_numpy(zero_copy_only=False)
-        by_word, agreed = zip(*map(self._encode_words, batched(bare, _WORDS_AT_ONCE)))
-        in_order = pa.concat_arrays(by_word).take(words.indices)
+        bare = pc.utf8_slice_codeunits(words.dictionary, 1)
+        is_plain = pc.match_substring_regex(bare, rf"^{_ORDINARY}+(\n{_ORDINARY}+)*$")
+        kinds = ((pc.invert(is_plain), 1), (is_plain, _WORDS_PER_PHRASE if self.by_word else 1))
+        encoded = [
+            self._encode_words(some, per_phrase)
+            for wanted, per_phrase in kinds
+            for some in batched(bare.filter(wanted).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ]
+        by_word, agreed = map(pa.concat_arrays, zip(*encoded))
+        places = pc.sort_indices(pc.sort_indices(is_plain)).cast(pa.int32()).take(words.indices)
+        in_order = by_word.take(places)
         ids = pa.ListArray.from_arrays(in_order.offsets.take(text_starts), in_order.values)
         if self.original is None:
             return struct_of(ids=ids)
-        agrees = np.concatenate(agreed)[words.indices.to_numpy()]
+        agrees = agreed.take(places).to_numpy(zero_copy_only=False)
         return struct_of(
             ids=ids,
             parity=np.logical_and.reduceat(agrees, text_starts[:-1]),
@@ -111,25 +132,42 @@ class _Codec:
         )
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        texts = []
-        for rows in batched(ids.to_numpy(zero_copy_only=False), _ROWS_DECODED_AT_ONCE):
-            texts += self.backend.decode_batch([row.tolist() for row in rows])
-        return pa.array(texts, pa.string())
-
-    def _encode_words(self, words: tuple[str, ...]) -> tuple[pa.ListArray, list[bool]]:
-        """Each word's ids and, when verifying, whether the sentencepiece library agrees."""
-        encoded = self.backend.encode_batch_fast(words, add_special_tokens=False)
+        """Long rows are decoded in runs of words. Each run loses its prefix, which joins them."""
+        rows = list(map(self._runs, ids.to_numpy(zero_copy_only=False)))
+        spelled = chain.from_iterable(
+            self.backend.decode_batch([run.tolist() for run in runs])
+            for runs in batched(chain(*rows), _RUNS_DECODED_AT_ONCE)
+        )
+        return pa.array([self.prefix.join(islice(spelled, len(row))) for row in rows], pa.string())
+
+    def _runs(self, ids: np.ndarray) -> list[np.ndarray]:
+        starts = np.flatnonzero(self.starts_word[ids])
+        return np.split(ids, starts[_WORDS_AT_ONCE::_WORDS_AT_ONCE])
+
+    def _encode_words(self, words: tuple[str, ...], per_phrase: int) -> tuple[pa.Array, pa.Array]:
+        """Each word's ids, and whether the sentencepiece library, if it is asked, agrees.
+
+        Words are cheaper to encode in phrases, whose ids are cut apart at the markers. If markers
+        and words do not pair up, or the libraries disagree, the words are taken singly.
+        """
+        phrases = list(map(" ".join, batched(words, per_phrase)))
+        encoded = self.backend.encode_batch_fast(phrases, add_special_tokens=False)
         found = [each.ids for each in encoded]
-        wanted = self.witness.encode(list(words), num_threads=1) if self.original else []
-        ids = lists_of(list(map(len, found)), np.fromiter(chain(*found), np.int32))
-        return ids, [ours == theirs for ours, theirs in zip(found, wanted)]
+        wanted = self.witness.encode(phrases, num_threads=1) if self.original else found
+        ids = np.fromiter(chain(*found), np.int32)
+        if per_phrase == 1:
+            return lists_of(list(map(len, found)), ids), pa.array(map(eq, found, wanted))
+        starts = np.flatnonzero(self.starts_word[ids])
+        if len(starts) != len(words) or found != wanted:
+            return self._encode_words(words, per_phrase=1)
+        return lists_of(np.diff(starts, append=len(ids)), ids), pa.repeat(True, len(words))
 
 
 def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, each after a space, and the places at which the texts start.
 
-    A cut falls before a space that has an ordinary character on both sides: visible ASCII, or one
-    from U+00C0 to U+07FF. No run of white space is cut. Without `at_spaces` a text is one word.
+    A cut falls before a space that has an ordinary character on both sides, so no run of white
+    space is cut. Without `at_spaces` a text is one word.
     """
     data = np.frombuffer(b" ".join([b"\0\0", *utf8(texts)]) + b"\0", np.uint8)
     edges = 2 + offsets_of(pc.binary_length(texts).to_numpy() + 1)

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -37,6 +37,9 @@ def load_tokenizer(description: str, threads: int) -> Tokenizer:
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, (models.BPE, models.Unigram)):
+        # The model's cache of words outlives it, so every task would leave one behind.
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
