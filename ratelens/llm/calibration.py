@@ -26,6 +26,9 @@ class Sigmoid:
 
         Targets are pulled slightly off 0 and 1, which keeps the slope finite when the margins
         separate the labels. With no examples every probability is one half.
+
+        A greater margin never gets a lower probability. Where a few examples suggest that by
+        chance, the margins count as uninformative and all get the share of label 1.
         """
         if not len(margins):
             return cls()
@@ -48,6 +51,8 @@ class Sigmoid:
             found += step
             if np.abs(step).max() < 1e-9:
                 break
+        if found[0] < 0 and margins.any():
+            return cls.fit(np.zeros(len(margins)), labels, weights)
         return cls(float(found[0] / scale), float(found[1] - found[0] * centre / scale))
 
 

@@ -76,3 +76,9 @@ def test_calibration_recovers_the_true_odds_from_an_uneven_sample():
     kept = (labels == 1) | (np.arange(len(labels)) % 4 == 0)
     fitted = Sigmoid.fit(margins[kept], labels[kept], np.where(labels[kept], 1.0, 4.0))
     assert (fitted.slope, fitted.intercept) == pytest.approx((2, -3), abs=0.1)
+
+
+def test_calibration_never_turns_the_margins_round():
+    margins, labels = np.r_[np.zeros(97), np.ones(3)], np.r_[np.ones(10), np.zeros(90)]
+    fitted = Sigmoid.fit(margins, labels, np.ones(100))
+    assert fitted.slope == 0 and fitted(margins) == pytest.approx(0.1, abs=0.01)
