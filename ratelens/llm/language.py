@@ -3,6 +3,9 @@
 Filters of several widths slide over a fixed-length window of lower-cased UTF-8. The strongest
 response of each goes through a ReLU into a softmax over the languages. A text is cut into
 windows from start to end, and their probabilities are averaged by the letters they hold.
+
+A softmax names some language even for a script that it has never seen. Letters of such scripts
+therefore count for no language. The first byte of a letter stands for its script.
 """
 
 from __future__ import annotations
@@ -22,11 +25,20 @@ from ratelens.llm.examples import MAX_BYTES, Examples, draw_examples
 UNDETERMINED = "und"
 _RESULT = "lang_pred string, score double"
 _WINDOWS_AT_ONCE = 48
+# The first bytes of each script. Those left out mostly begin punctuation, symbols and emoji.
+_SCRIPTS = [
+    list(b"abcdefghijklmnopqrstuvwxyz"),
+    *([byte] for byte in (*range(0xC3, 0xE2), *range(0xE3, 0xEE))),
+]
+_LETTER_STARTS = [byte for script in _SCRIPTS for byte in script]
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """`max_examples` and `max_bytes` bound the labelled texts on which the network is trained."""
+    """`max_examples` and `max_bytes` bound the labelled texts on which the network is trained.
+
+    A script is known if it has `min_script_share` of the letters in some language's examples.
+    """
 
     max_examples: int = 4000
     max_bytes: int = MAX_BYTES
@@ -36,18 +48,23 @@ class LanguageSettings:
     steps: int = 400
     windows_per_step: int = 128
     learning_rate: float = 0.03
+    min_script_share: float = 0.005
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """A kernel has a weight for each place in its width, each byte value and each filter."""
+    """A kernel has a weight for each place in its width, each byte value and each filter.
+
+    `foreign` lists the first bytes of the scripts in which none of the `languages` is written.
+    """
 
     languages: list[str]
     window: int
     kernels: list[np.ndarray]
     dense: np.ndarray
     bias: np.ndarray
+    foreign: tuple[int, ...] = ()
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -82,8 +99,10 @@ class ByteNetwork:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = _has_letter(texts)
         if self.languages and readable.any():
-            shares = self._shares(_prepared(texts.filter(readable)))
-            best[readable], scores[readable] = shares.argmax(axis=1), shares.max(axis=1)
+            prepared = _prepared(texts.filter(readable))
+            shares = self._shares(prepared)
+            best[readable] = shares.argmax(axis=1)
+            scores[readable] = shares.max(axis=1) * (1 - self._foreign_shares(prepared))
         names = pa.array([*self.languages, UNDETERMINED])
         return struct_of(lang_pred=names.take(best), score=scores.round(6))
 
@@ -97,6 +116,11 @@ class ByteNetwork:
         totals = np.add.reduceat(votes, offsets_of(counts)[:-1])
         return totals / totals.sum(axis=1, keepdims=True)
 
+    def _foreign_shares(self, texts: list[bytes]) -> np.ndarray:
+        counts = _byte_counts(texts)
+        n_letters = counts[:, _LETTER_STARTS].sum(axis=1)
+        return counts[:, list(self.foreign)].sum(axis=1) / np.maximum(n_letters, 1)
+
     def _softmax(self, hidden: np.ndarray) -> np.ndarray:
         logits = hidden @ self.dense + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -124,18 +148,18 @@ def train(examples: Examples, settings: LanguageSettings) -> ByteNetwork:
     """Minimise the cross-entropy on random windows of the examples, with Adam."""
     random = np.random.default_rng(settings.seed)
     languages, targets = np.unique(examples.labels, return_inverse=True)
-    n_filters = settings.filters_per_width
+    texts, n_filters = _prepared(examples.texts), settings.filters_per_width
     network = ByteNetwork(
         [str(language) for language in languages],
         settings.window,
         [random.normal(0, 0.1, (w, 256, n_filters)).astype(np.float32) for w in settings.widths],
         random.normal(0, 0.1, (n_filters * len(settings.widths), len(languages))),
         np.zeros(len(languages)),
+        _foreign_scripts(texts, targets, settings.min_script_share),
     )
     if len(languages) < 2:
         return network
 
-    texts = _prepared(examples.texts)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in network.parameters]
     for step in range(1, settings.steps + 1):
         chosen = random.integers(len(texts), size=settings.windows_per_step)
@@ -152,8 +176,8 @@ def train(examples: Examples, settings: LanguageSettings) -> ByteNetwork:
 def identify(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Add or replace `lang_pred` and its `score`, the share of the text in that language.
 
-    A text that is null or has no letter is `und` with score 0. Of languages with equal shares,
-    the first by name is given.
+    A text that is null or has no letter is `und` with score 0. One in an unknown script gets the
+    network's guess, also with score 0. Of languages with equal shares, the first by name is given.
     """
     predicted = text_function(network.predict, _RESULT)(text_of(text))
     return with_fields(docs, predicted, ["lang_pred", "score"])
@@ -177,6 +201,20 @@ def _prepared(texts: pa.Array) -> list[bytes]:
     return [b" " + text for text in utf8(pc.utf8_lower(texts))]
 
 
+def _byte_counts(texts: list[bytes]) -> np.ndarray:
+    counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
+    return np.array(counts, np.int64).reshape(-1, 256)
+
+
+def _foreign_scripts(texts: list[bytes], targets: np.ndarray, min_share: float) -> tuple[int, ...]:
+    """The first bytes of the scripts that have less than `min_share` in every language."""
+    counts = np.zeros((targets.max(initial=0) + 1, 256), np.int64)
+    np.add.at(counts, targets, _byte_counts(texts))
+    needed = np.maximum(min_share * counts[:, _LETTER_STARTS].sum(axis=1), 1)
+    rare = (script for script in _SCRIPTS if (counts[:, script].sum(axis=1) < needed).all())
+    return tuple(byte for script in rare for byte in script)
+
+
 def _convolve(kernel: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Responses by position, window and filter. Bytes are one-hot, so products are lookups."""
     by_position = np.ascontiguousarray(windows.T, np.intp)

@@ -88,6 +88,16 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, network):
     assert_own_columns_survive(kept)
 
 
+def test_letters_of_unknown_scripts_count_for_no_language(spark, network):
+    unknown = ["这是一个关于天气的普通文本。", "Αυτό είναι ένα κείμενο. ", "هذا نص عادي عن الطقس "]
+    known = [prose(7, lang="ru"), prose(8) + " “—” 😀" * 300, prose(9, lang="de") + unknown[0]]
+    docs = documents(spark, enumerate([*(text * 20 for text in unknown), *known]))
+    found = language.identify(docs, network).orderBy("doc_id").collect()
+    assert all(row.lang_pred in SYLLABLES and row.score == 0 for row in found[:3])
+    assert found[3].score > 0.9 and 0.8 < found[5].score < 0.99
+    assert {row.doc_id for row in language.keep_identified(docs, network).collect()} == {3, 4, 5}
+
+
 def test_without_examples_no_language_is_known(spark, labelled):
     untrained = language.fit(labelled.limit(0))
     assert language.identify(documents(spark, [(1, "word")]), untrained).first().lang_pred == "und"

@@ -30,8 +30,10 @@ def test_each_stage_drops_its_own_cases_and_leaves_clean_documents(
     labels = {row["doc_id"]: row for row in read_records(medium_dir, "labels")}
     clean = {key for key, row in labels.items() if row["quality"] and not row["toxic"]}
     longest = max((row for row in sample if row["doc_id"] in clean), key=lambda r: r["n_chars"])
-    # Rows made up for the test: no text, no letter, insults, a copy, a near copy and a repeat.
+    # Rows made up for the test: an unknown script, no text, no letter, insults, a copy, a near
+    # copy and a repeat.
     planted = [
+        {"doc_id": 9000, "text": "Это обычный текст о погоде и о жизни в большом городе."},
         {"doc_id": 9001, "text": None},
         {"doc_id": 9002, "text": "12 345 !!"},
         {"doc_id": 9003, "text": "The thing is that the stupid idiot was a pathetic loser."},
@@ -45,7 +47,7 @@ def test_each_stage_drops_its_own_cases_and_leaves_clean_documents(
     *filtered, _ = (store.read_table(name) for name, _ in corpus_pipeline.STAGES)
     assert all(table.columns == [*sample[0], *CLASHING] for table in filtered)
     identified, harmless, distinct = (table.toArrow()["doc_id"].to_pylist() for table in filtered)
-    assert len(identified) == len(sample + planted) - 2 and not {9001, 9002} & set(identified)
+    assert len(identified) == len(sample + planted) - 3 and not {9000, 9001, 9002} & set(identified)
     assert 9003 not in harmless and {9004, 9005} < set(harmless) < set(identified)
     assert len(clean - set(harmless)) < 0.02 * len(clean)
     assert len(distinct) == len(set(distinct)) > 0.85 * len(harmless) and max(distinct) < 9000
