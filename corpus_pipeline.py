@@ -13,7 +13,10 @@ from ratelens.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those in which no learnt language holds a third."""
+    """Drop null and letterless texts, and those in which no learnt language holds a third.
+
+    Letters of a script that no learnt language uses count against all of them.
+    """
     network = queries.language_network(spark, sf_dir)
     return language.keep_identified(queries.on_all_cores(docs), network)
 
