@@ -98,9 +98,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The trees learn from the URLs that the rules decide."""
+    """Allow or block every page. The trees learn from hosts that name themselves as spam."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.fit(urls.apply_rules(pages, URL_RULES))
+    model = urls.fit(urls.seed_labels(pages))
     classified = urls.classify(pages, model, URL_RULES)
     return classified.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

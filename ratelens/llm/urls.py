@@ -17,6 +17,11 @@ from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 OUTPUTS = ("host", "path", "rule", "block_score", "verdict")
+# Words by which gambling, drug, adult and counterfeit sites commonly name themselves.
+SPAM_WORDS = (
+    "bet bets betting casino casinos jackpot lottery poker roulette slots "
+    "cialis pills steroids viagra escort escorts porn porno xxx keygen replica warez"
+).split()
 
 _LEXICAL_FEATURES = {
     "url_length": "length(url)",
@@ -78,6 +83,19 @@ class UrlModel:
     block_share: float
 
 
+def seed_labels(pages: DataFrame, words: Sequence[str] = SPAM_WORDS, url: str = "url") -> DataFrame:
+    """A `url` and `verdict` per page, for `fit` to learn from where nobody has labelled any.
+
+    The verdict is `block` if a run of letters in the host is one of the lower-case `words`, else
+    `allow`. The trees never see words, so they learn what such addresses look like and also find
+    those that avoid the list. Null URLs and others without a host get no row.
+    """
+    hosts = _with_parts(pages.select(text_of(url).alias("url"))).filter("host != ''")
+    listed = F.lit(list(words)).cast("array<string>")
+    is_spam = F.arrays_overlap(F.split("host", r"\P{L}+"), listed)
+    return hosts.select("url", F.when(is_spam, BLOCK).otherwise(ALLOW).alias("verdict"))
+
+
 def fit(
     labelled: DataFrame,
     settings: UrlSettings = UrlSettings(),
@@ -144,7 +162,8 @@ def classify(
 ) -> DataFrame:
     """As `apply_rules`, plus every URL's `block_score`, which decides where no rule fits.
 
-    A score above `threshold` blocks. A null URL is scored as an empty one.
+    A score above `threshold` blocks, and one equal to it allows. A null URL is scored as an empty
+    one, and a long one whole. Every row comes back, repeated ones too; an empty table stays empty.
     """
     ruled = _with_rule(_with_parts(wrapped(pages, url=text_of(url))), rules)
     if model.trees is None:

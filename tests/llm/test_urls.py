@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,3 +95,37 @@ def test_every_sample_page_gets_a_verdict(spark, small_dir):
     found = records(queries.url_verdicts(spark, small_dir))
     assert len(found) == len(read_records(small_dir, "pages"))
     assert {row["verdict"] for row in found} == {"allow", "block"}
+
+
+def test_seed_labels_follow_whole_words_of_the_host(spark):
+    wanted = {
+        "http://Best-CASINO24.example/": urls.BLOCK,
+        "http://alphabets.example/": urls.ALLOW,
+        "http://news.example/casino": urls.ALLOW,
+    }
+    addresses = pages(spark, [*wanted, "casino", "", None])
+    assert dict(urls.seed_labels(addresses).collect()) == wanted
+    assert {row.verdict for row in urls.seed_labels(addresses, []).collect()} == {urls.ALLOW}
+
+
+def host_words(row: dict) -> set[str]:
+    return set(re.findall("[a-z]+", row["host"]))
+
+
+def test_spam_is_blocked_and_ordinary_sites_stay_where_no_rule_fits(spark, medium_dir):
+    found = records(queries.url_verdicts(spark, medium_dir).filter("rule IS NULL"))
+    is_spam = np.array([not host_words(row).isdisjoint(urls.SPAM_WORDS) for row in found])
+    blocked = np.array([row["verdict"] == urls.BLOCK for row in found])
+    assert blocked[is_spam].mean() > 0.9 and blocked[~is_spam].mean() < 0.02
+
+
+def test_the_trees_find_held_out_spam_whose_word_is_not_listed(spark, medium_dir):
+    sample = queries.table(spark, medium_dir, "pages").select("page_id", "url")
+    learnt_from = "page_id % 3 > 0 AND NOT contains(url, 'casino')"
+    words = [word for word in urls.SPAM_WORDS if word != "casino"]
+    trees = urls.fit(urls.seed_labels(sample.filter(learnt_from), words))
+    found = records(urls.classify(sample.filter(f"NOT ({learnt_from})"), trees))
+    unlisted = [row for row in found if "casino" in host_words(row)]
+    ordinary = [row for row in found if host_words(row).isdisjoint(urls.SPAM_WORDS)]
+    assert np.mean([row["verdict"] == urls.BLOCK for row in unlisted]) > 0.9
+    assert np.mean([row["verdict"] == urls.BLOCK for row in ordinary]) < 0.02
