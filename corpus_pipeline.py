@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
 The two classifiers learn from the labelled tables in that folder and score the documents given.
+
+Every stage reads whole texts and turns an empty table into an empty one. The first three hand on
+all columns unchanged, whatever their names. The classifiers decide alike on repeated rows.
 """
 
 from __future__ import annotations

@@ -29,6 +29,7 @@ def simhash(text: str = "text") -> Column:
     weight is its length, up to `FULL_WEIGHT_LENGTH`, times the number of binary digits in its
     count. Length stands in for rarity, so a fingerprint depends on its own text alone and can be
     compared across corpora. A tied vote gives 0, as do all bits of a null or wordless text.
+    Every word of a text votes, however long it is, and repeated rows get the same fingerprint.
     """
     return text_function(simhashes, "bigint")(text_of(text))
 
@@ -51,7 +52,8 @@ def near_pairs(
     """Every pair of different fingerprints within `radius` bits, once.
 
     Returns `fingerprint`, the greater `other` and their `distance`. Rows with equal fingerprints
-    are one class, which its fingerprint represents. Null fingerprints are ignored.
+    are one class, which its fingerprint represents. Null fingerprints and all other columns are
+    ignored, and an empty table has no pairs.
     """
     schema = "fingerprint bigint, other bigint, distance int"
     return _search(rows, fingerprint, radius, _list_pairs, schema, max_bucket_rows)[1]

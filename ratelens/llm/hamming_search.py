@@ -61,7 +61,7 @@ def nearest(
     Both frames hold a `key` and a hexadecimal `code`; shorter codes count as padded with zeros on
     the right. Equal distances are ranked by key, and a query that is among the rows finds itself.
     Rows and queries with a null key or code are ignored, and repeated ones count once. With fewer
-    than `k` rows, all are returned.
+    than `k` rows, all are returned, so an empty table gives no result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

@@ -178,6 +178,7 @@ def identify(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataF
 
     A text that is null or has no letter is `und` with score 0. One in an unknown script gets the
     network's guess, also with score 0. Of languages with equal shares, the first by name is given.
+    All windows of a long text vote. Repeated rows each come back; an empty table stays empty.
     """
     predicted = text_function(network.predict, _RESULT)(text_of(text))
     return with_fields(docs, predicted, ["lang_pred", "score"])

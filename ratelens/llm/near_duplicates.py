@@ -55,7 +55,8 @@ def duplicate_groups(
 
     Fingerprints are linked if at most `max_distance` bits differ, and `component_id` is the
     smallest key that links lead to. Null and blank texts are copies of each other. A null key
-    names a group only if the group has no other.
+    names a group only if the group has no other. Long texts are hashed whole, a tied bit is 0, and
+    repeated rows share a group. Other columns are ignored; an empty table stays empty.
     """
     prints = _stored_fingerprints(docs, shingle_words, key, text)
     return with_leaders(prints, max_distance, max_bucket_rows).select(

@@ -63,7 +63,8 @@ def pack(
 
     Every document ends in `end_id`, so a null or empty text is one token. Repeated rows are packed
     each time, and null keys stay null. A partition's packing depends only on which rows it holds,
-    so a retried task repeats it. `tokenizer_path` is a file on the machine that submits the job.
+    so a retried task repeats it. Pieces of equal length are taken in order of key and text, and
+    an empty table has none. `tokenizer_path` is a file on the machine that submits the job.
     """
     if not 0 < settings.max_piece <= settings.capacity:
         raise ValueError("max_piece must be from 1 to the capacity")

@@ -100,7 +100,8 @@ def score(
 ) -> DataFrame:
     """Add or replace `score`, the raw `margin`, and `predicted`: 1 from `threshold` on, else 0.
 
-    `score` is the probability that the text is good. A null or empty text has margin 0.
+    `score` is the probability that the text is good. A null or empty text has margin 0, and all
+    parts of a long one count. Repeated rows each come back; an empty table stays empty.
     """
     scored = text_function(model.predict, "score double, margin double")(text_of(text))
     is_good = (F.col("score") >= threshold).cast("int")

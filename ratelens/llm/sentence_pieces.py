@@ -41,6 +41,7 @@ def encode(
 
     `model_path` is a file on the machine that submits the job. A null or empty text has no ids,
     and the names of control pieces are ordinary text. Added columns replace any of their names.
+    Nothing is truncated. Every row comes back, repeated ones too; an empty table stays empty.
 
     With `verify`, two more columns follow. `parity` tells whether the sentencepiece library gives
     the same ids for every word of the text. `round_trip` tells whether the ids decode to the text

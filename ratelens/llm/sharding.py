@@ -43,6 +43,8 @@ def assign_shards(
     The shards' row counts are at most one apart. With a whole-number `weight`, their sums differ
     from the mean by less than the heaviest row instead; null and negative weights count as 0.
     Repeated rows take consecutive slots. The result does not depend on the input's partitions.
+    Other columns, null and long texts among them, pass unchanged; an empty table stays empty.
+
     Whole rows are shuffled once, and come out in curve order; earlier passes read metadata only.
     A curve through length gathers the long texts; a rough `size` per row keeps the tasks even.
     """

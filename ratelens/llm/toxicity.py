@@ -159,6 +159,7 @@ def score(
     `score` is the probability that the text is toxic. The evidence is the `terms` found in it and
     the `neighbours` that voted, nearest first; equally near ones are taken in the index's fixed
     order. A null or wordless text has no neighbours, and scores like one with no toxic vote.
+    Long texts are counted whole. Repeated rows each come back; an empty table stays empty.
     """
     scored = text_function(model.predict, _RESULT)(text_of(text))
     rows = with_fields(docs, scored, ["score", "terms", "neighbours"])
