@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.models import linear
+from ratelens.models.cells import Training, TreeEstimator, TreeModel
 from ratelens.models.encoding import Encoding, PooledEncoder
 from ratelens.models.moments import moments
 from ratelens.models.split import Split, hold_out
@@ -97,6 +98,8 @@ class Design:
         """
         if not self.split.n_train:
             return None
+        if isinstance(estimator, TreeEstimator):
+            return self._fit_trees(estimator, label)
         min_rows_per_task = getattr(estimator, "min_rows_per_task", MIN_ROWS_PER_TASK)
         vectors, labels = checkpoint_and_measure(
             self._training_vectors(label, min_rows_per_task),
@@ -120,12 +123,24 @@ class Design:
         rows = self.split.rows.filter("is_test") if test_only else self.split.rows
         if model is None:
             predicted = rows.filter("false").withColumn("prediction", F.expr("double(NULL)"))
-        elif isinstance(model, linear.LinearModel):
+        elif isinstance(model, (linear.LinearModel, TreeModel)):
             predicted = model.transform(self.encoding.with_slots(rows))
         else:
             predicted = model.transform(self.encoding.transform(rows))
         return predicted.withColumnsRenamed({TARGET: "y_true", "prediction": "y_pred"})
 
+    def _fit_trees(self, estimator: TreeEstimator, label: str) -> Transformer:
+        """Fit trees to the unweighted rows. They read slots, so no vectors are built."""
+        train = self.split.train.withColumn("label", F.col(label).cast("double"))
+        low, high = train.agg(F.min("label"), F.max("label")).first()
+        if low == high:
+            return linear.LinearModel.constant(low, self.encoding)
+        rows = self.encoding.with_slots(train).select(
+            "numbers", "slots", "label", F.xxhash64(*self.split.keys).alias("draw")
+        )
+        categories = [category.slots for category in self.encoding.categories.values()]
+        return estimator.grow(Training(rows, categories, self.split.n_train, low, high))
+
     def _training_vectors(self, label: str, min_rows_per_task: int) -> DataFrame:
         """Training rows in partitions and an order that depend on their number and keys alone.
 

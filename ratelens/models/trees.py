@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.concurrency import map_concurrently
 from ratelens.functions.literals import constant_array, small_frame
+from ratelens.models.boosting import BoostedTrees
 from ratelens.models.design import Design
 from ratelens.settings import Boosting, Forest
 
@@ -82,13 +83,13 @@ class ForestModel(Model):
         return dataset.withColumn("prediction", in_range).drop(*sizes)
 
 
-def boosted_trees(settings: Boosting) -> GBTRegressor:
+def boosted_trees(settings: Boosting) -> BoostedTrees:
     """Gradient-boosted trees for squared error.
 
-    MLlib fits each tree to the gradient, which is twice the residual, so its step size is half
+    As in MLlib, the step size applies to the gradient, which is twice the residual. So it is half
     the share of the residual that a tree is meant to correct.
     """
-    return GBTRegressor(
+    return BoostedTrees(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -96,7 +97,6 @@ def boosted_trees(settings: Boosting) -> GBTRegressor:
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=_MIN_GAIN,
         seed=settings.seed,
     )
 
