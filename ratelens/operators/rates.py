@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from ratelens.operators.ranking import with_position
 from ratelens.settings import DEFAULTS, ReportRules
 
 CUBE_DIMENSIONS = ("fiscal_year", "region", "naics_code", "size_bucket")
+_FEW_VALUES = ("fiscal_year", "region", "size_bucket")
 
 
 def pooled_by(filings: DataFrame, *keys: str) -> DataFrame:
@@ -89,35 +89,66 @@ def state_trend(filings: DataFrame) -> DataFrame:
 def cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Rates and exact employer counts for every subset of the dimensions.
 
-    A built-in cube with a distinct count would shuffle every filing once per subset. Here
-    filings are first summed to an employer's cells, and only those are expanded to subtotals.
-    Every shuffle is on a whole cell, so the largest employer is spread like any other.
+    A built-in cube with a distinct count would shuffle every employer once per subset. Here an
+    employer's cells are shuffled once per subset of the free-text dimensions only. The others
+    have few values, so their combinations are gathered in a set, from which the subtotals that
+    the employer counts in are found within the row.
     """
-    subsets = [
-        subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)
-    ]
-    masks = ", ".join(
-        "struct('{}' AS grouped_by, {})".format(
-            ",".join(subset) or "all",
-            ", ".join(f"{name in subset} AS by_{name}" for name in dimensions),
-        )
-        for subset in subsets
-    )
+    few = [name for name in dimensions if name in _FEW_VALUES]
+    free = [name for name in dimensions if name not in few]
     figures = ("n_filings", "petitions", "approvals")
-    sums = [F.sum(name).alias(name) for name in figures]
+
+    def subsets(names: Sequence[str]) -> str:
+        """An array of numbers, whose bits tell which of the names a subset holds."""
+        return f"sequence(0, {2 ** len(names) - 1})"
+
+    def holds(name: str) -> str:
+        names, subset = (few, "few_subset") if name in few else (free, "free_subset")
+        return f"getbit({subset}, {names.index(name)}) = 1"
+
+    def masked(names: Sequence[str], source: str = "") -> list[str]:
+        return [f"if({holds(name)}, {source}{name}, NULL) AS {name}" for name in names]
+
+    # Only the finest cells carry figures, so the others coincide and the sets stay small.
+    by_all_free = f"free_subset = {2 ** len(free) - 1}"
+    carried = [f"if({by_all_free}, {name}, NULL) AS {name}" for name in figures]
     per_employer = (
         features.groupBy("employer", *dimensions)
         .agg(F.expr("count(*) AS n_filings"), *petition_sums())
-        .selectExpr("*", f"inline(array({masks}))")
-        .withColumns({name: F.expr(f"if(by_{name}, {name}, NULL)") for name in dimensions})
-        .groupBy("employer", "grouped_by", *dimensions)
-        .agg(*sums)
+        .selectExpr("*", f"explode({subsets(free)}) AS free_subset")
+        .selectExpr("employer", "free_subset", *masked(free), *few, *carried)
+        .groupBy("employer", "free_subset", *free)
+        .agg(F.collect_set(F.struct(*few, *figures)).alias("cells"))
     )
-    return (
-        per_employer.groupBy("grouped_by", *dimensions)
+    by_all_few = f"few_subset = {2 ** len(few) - 1}"
+    kept = [f"if({by_all_few}, cell.{name}, NULL) AS {name}" for name in figures]
+    subtotals = f"transform(cells, cell -> struct({', '.join(masked(few, 'cell.') + kept)}))"
+    keys = ("free_subset", "few_subset", *dimensions)
+    sums = [F.sum(name).alias(name) for name in figures]
+    counted = (
+        per_employer.selectExpr("*", f"explode({subsets(few)}) AS few_subset")
+        .selectExpr("free_subset", "few_subset", *free, f"inline(array_distinct({subtotals}))")
+        .groupBy(*keys)
         .agg(*sums, F.expr("count(*) AS n_employers"))
+    )
+
+    # Summed over the employers, the finest cells pass their figures on to all their subtotals.
+    for subset, names in (("free_subset", free), ("few_subset", few)):
+        targets = f"if(n_filings IS NULL, array({subset}), {subsets(names)})"
+        counted = (
+            counted.selectExpr("*", f"explode({targets}) AS target")
+            .withColumn("n_employers", F.expr(f"if(target = {subset}, n_employers, 0)"))
+            .drop(subset)
+            .withColumnRenamed("target", subset)
+        )
+    held = (F.when(F.expr(holds(name)), name) for name in dimensions)
+    return (
+        counted.selectExpr(*keys[:2], *masked(dimensions), *figures, "n_employers")
+        .groupBy(*keys)
+        .agg(*sums, F.expr("ifnull(sum(n_employers), 0) AS n_employers"))
+        .withColumn("grouped_by", F.concat_ws(",", *held))
         .selectExpr(
-            "grouped_by",
+            "if(grouped_by = '', 'all', grouped_by) AS grouped_by",
             *dimensions,
             "n_filings",
             "n_employers",
