@@ -100,9 +100,8 @@ class Design:
             return None
         if isinstance(estimator, TreeEstimator):
             return self._fit_trees(estimator, label)
-        min_rows_per_task = getattr(estimator, "min_rows_per_task", MIN_ROWS_PER_TASK)
         vectors, labels = checkpoint_and_measure(
-            self._training_vectors(label, min_rows_per_task),
+            self._training_vectors(label),
             low=F.min("label"),
             high=F.max("label"),
         )
@@ -141,14 +140,14 @@ class Design:
         categories = [category.slots for category in self.encoding.categories.values()]
         return estimator.grow(Training(rows, categories, self.split.n_train, low, high))
 
-    def _training_vectors(self, label: str, min_rows_per_task: int) -> DataFrame:
+    def _training_vectors(self, label: str) -> DataFrame:
         """Training rows in partitions and an order that depend on their number and keys alone.
 
         MLlib samples rows by their place in a partition. With a fixed and checkpointed layout,
         a seed gives the same model on any cluster, also when lost partitions are recomputed.
         """
         n_rows = self.split.n_train
-        worthwhile = min(HANDFUL_OF_TASKS, max(2, n_rows // min_rows_per_task))
+        worthwhile = min(HANDFUL_OF_TASKS, max(2, n_rows // MIN_ROWS_PER_TASK))
         n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         keys = self.split.keys
         weight = {"weight"}.intersection(self.split.rows.columns)

@@ -2,85 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark import RDD
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.concurrency import map_concurrently
 from ratelens.functions.literals import constant_array, small_frame
+from ratelens.models import nodes
 from ratelens.models.boosting import BoostedTrees
+from ratelens.models.cells import Bins, Training, TreeEstimator, TreeModel
 from ratelens.models.design import Design
 from ratelens.settings import Boosting, Forest
 
-# Without a floor, a node whose targets are all equal is split on floating-point noise.
-_MIN_GAIN = 1e-13
 
-
-class RandomForest(Estimator["ForestModel"]):
+class RandomForest(TreeEstimator):
     """A forest on bootstrap samples, with every input eligible at every split.
 
-    Each MLlib task keeps statistics for every open node of every tree, so dividing the rows
-    finely repeats more work than it shares. Separate groups of trees are therefore grown side by
-    side, each on all rows.
+    One job adds a level to all trees. A task sums up one block of cells for one group of trees,
+    and the sums are shuffled by tree. Every block yields sums for every leaf, so the blocks are
+    large and the groups keep the cores busy.
     """
 
-    min_rows_per_task = 50_000
-
     def __init__(self, settings: Forest) -> None:
         super().__init__()
         self.settings = settings
 
-    def _fit(self, dataset: DataFrame) -> ForestModel:
-        spark, settings = dataset.sparkSession, self.settings
-        n_groups = min(settings.n_groups, settings.n_trees)
-
-        def grow(group: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
-                numTrees=len(range(group, settings.n_trees, n_groups)),
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                featureSubsetStrategy="all",
-                minInfoGain=_MIN_GAIN,
-                cacheNodeIds=True,
-                # MLlib adds the partition number to the seed, so groups' seeds lie far apart.
-                seed=settings.seed + (group << 32),
-            ).fit(dataset)
-
-        low, high = dataset.agg(F.min("label"), F.max("label")).first()
-        return ForestModel(map_concurrently(spark, grow, range(n_groups)), low, high)
-
-
-class ForestModel(Model):
-    """Groups of trees that predict as one forest, within the range of the training targets.
-
-    The range matters for a handful of rows, where a tree can draw none and then predicts 0.
-    """
-
-    def __init__(
-        self, groups: Sequence[RandomForestRegressionModel], low: float, high: float
-    ) -> None:
-        super().__init__()
-        self.groups = groups
+    def grow(self, training: Training) -> ForestModel:
+        bins = training.bins(self.settings.max_bins)
+        blocks = training.blocks(bins)
+        trees = [nodes.root((training.low + training.high) / 2)] * self.settings.n_trees
+        try:
+            for _ in range(max(self.settings.max_depth, 1)):
+                trees = self._add_level(trees, blocks, bins.table(), training.unit)
+        finally:
+            blocks.unpersist()
+        return ForestModel(trees, bins, training.low, training.high)
+
+    def _add_level(
+        self, trees: list[np.ndarray], blocks: RDD, table: np.ndarray, unit: float
+    ) -> list[np.ndarray]:
+        context, seed, n_trees = blocks.context, self.settings.seed % 2**64, len(trees)
+        n_groups, shared = min(self.settings.n_groups, n_trees), context.broadcast(trees)
+        eligible = None if self.settings.max_depth else np.zeros((1, len(table)), bool)
+
+        def of_block(task: tuple[tuple, int]) -> Iterator[tuple[int, np.ndarray]]:
+            (block_no, codes, counts, labels), group = task
+            targets, n_single = labels / unit, np.searchsorted(counts, 2)
+            for at in range(group, n_trees, n_groups):
+                # Every row is drawn Poisson(1) times, alike at every level. For the cells of one
+                # row, which come first, it is quicker to pick among them.
+                draw = np.random.default_rng([seed, at, block_no])
+                picks = draw.integers(max(n_single, 1), size=draw.poisson(n_single))
+                weights = np.append(
+                    np.bincount(picks, minlength=n_single), draw.poisson(counts[n_single:])
+                )
+                tree, drawn = shared.value[at], np.flatnonzero(weights > 0)
+                bag = codes.take(drawn, axis=1)
+                reached = nodes.descend(tree, bag)
+                yield at, nodes.sum_up(tree, reached, bag, weights[drawn], targets[drawn], table)
+
+        def deepen(found: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+            at, sums = found
+            return at, nodes.deepen(shared.value[at], sums, table, unit, eligible=eligible)
+
+        tasks = blocks.cartesian(context.parallelize(list(range(n_groups)), n_groups))
+        n_reducers = min(n_trees, tasks.getNumPartitions())
+        try:
+            sums = tasks.flatMap(of_block).reduceByKey(nodes.add, n_reducers)
+            grown = sums.map(deepen).collectAsMap()
+        finally:
+            shared.destroy()
+        return [grown[at] for at in range(n_trees)]
+
+
+class ForestModel(TreeModel):
+    """Trees that predict their mean, which rounding never takes beyond the training targets."""
+
+    def __init__(self, trees: Sequence[np.ndarray], bins: Bins, low: float, high: float) -> None:
+        super().__init__(trees, bins)
         self.low, self.high = low, high
 
     def importances(self) -> list[float]:
         """Each input's share of a tree's reduction in squared error, averaged over split trees."""
-        shares = [group.featureImportances.toArray() for group in self.groups]
-        n_split = [sum(tree.numNodes > 1 for tree in group.trees) for group in self.groups]
-        return (np.dot(n_split, shares) / max(sum(n_split), 1)).tolist()
+        shares = np.zeros(self.bins.table()["input"].max() + 1)
+        split = [tree for tree in self.trees if len(tree) > 1]
+        for tree in split:
+            np.add.at(shares, tree["input"], tree["gain"] / tree["gain"].sum())
+        return (shares / max(len(split), 1)).tolist()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        sizes = {f"_group_{at}": group.getNumTrees for at, group in enumerate(self.groups)}
-        for name, group in zip(sizes, self.groups, strict=True):
-            dataset = group.transform(dataset).withColumnRenamed("prediction", name)
-        votes = " + ".join(f"{name} * {size}" for name, size in sizes.items())
-        mean = F.expr(f"({votes}) / {sum(sizes.values())}")
+        mean = F.col("prediction") / len(self.trees)
         in_range = F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high))
-        return dataset.withColumn("prediction", in_range).drop(*sizes)
+        return super()._transform(dataset).withColumn("prediction", in_range)
 
 
 def boosted_trees(settings: Boosting) -> BoostedTrees:
