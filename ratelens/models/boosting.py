@@ -18,7 +18,7 @@ from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize
 from ratelens.models import nodes
 from ratelens.models.cells import Training, TreeEstimator, TreeModel
 
-MIN_CELLS_PER_BLOCK = 15_000
+MIN_CELLS_PER_BLOCK = 50_000
 TREES_PER_CACHE = 8
 TREES_PER_CHECKPOINT = 5 * TREES_PER_CACHE
 _BLOCKS_ADDED_AT_ONCE = 32

@@ -27,7 +27,7 @@ from ratelens.sources.scratch import store_and_count
 # Only the edges of the bins come from a sample. Every row counts in every split and leaf.
 ROWS_FOR_EDGES = 50_000
 MAX_CELLS_PER_BLOCK = 500_000
-HANDFUL_OF_BLOCKS = 8
+HANDFUL_OF_BLOCKS = 12
 _BATCHES_PREDICTED_TOGETHER = 25
 
 
