@@ -42,7 +42,8 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
     def grow(self, training: Training) -> TreeModel:
         n_trees, depth = self.getMaxIter(), max(self.getOrDefault("maxDepth"), 1)
         bins = training.bins(self.getOrDefault("maxBins"))
-        table, cached = bins.table(), [training.blocks(bins, MIN_CELLS_PER_BLOCK)]
+        table, blocks = bins.table(), training.blocks(bins, MIN_CELLS_PER_BLOCK)
+        cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         trees = [nodes.root((training.low + training.high) / 2)] + [nodes.root(0.0)] * (n_trees - 1)
         # The first tree changes the residuals most, and is finished before any other starts.
         passes = [range(1)] * depth

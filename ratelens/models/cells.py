@@ -15,7 +15,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -86,7 +86,7 @@ class Training:
         return Bins([_edges(values, max_bins) for values in numbers.T], self.categories)
 
     def blocks(self, bins: Bins, min_cells: int = MAX_CELLS_PER_BLOCK) -> RDD:
-        """Cached blocks of cells, one per partition: its number, codes, row counts and labels.
+        """Blocks of cells, one per partition: its number, codes, row counts and labels.
 
         Blocks and their order depend on the rows alone, so a seed gives the same model on any
         cluster, also when a lost block is recomputed.
@@ -116,8 +116,7 @@ class Training:
             .sortWithinPartitions("count", "draw", *names, "label")
             .mapInArrow(pack, "block binary")
         )
-        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
 class TreeEstimator(Estimator["TreeModel"]):

@@ -8,6 +8,8 @@ that Spark may add them up in any order and still get the same tree.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -23,6 +25,9 @@ SUM = np.dtype([(name, "i8") for name in ("key", "weight", "total")])
 _MIN_GAIN = 1e-13
 _CELLS_IN_CACHE = 16_384
 _MAX_DENSE_SUMS = 2**21
+_SPLITS_KEPT = 1_024
+_NODES_WORTH_BITS = 200
+_CELLS_WORTH_A_CALL = 100_000
 
 
 def root(value: float) -> np.ndarray:
@@ -35,26 +40,79 @@ def leaves(tree: np.ndarray) -> np.ndarray:
     return np.flatnonzero(tree["child"] == np.arange(len(tree)))
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places known to exist. Checking them would take as long as the lookup."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
+def narrowed(weights: np.ndarray) -> list[np.ndarray]:
+    """Weights in parts for `np.concatenate`. Cells come by size, so most need only a byte."""
+    n_small = np.append(weights > 255, True).argmax()
+    parts = np.split(weights, [n_small])
+    return [part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts]
+
+
 def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The node in which each cell ends. `codes` is unsigned, with one row per column."""
-    n_cells, flat = codes.shape[1], codes.ravel()
-    start, child = tree["column"].astype(np.intp) * n_cells, tree["child"].astype(np.intp)
+    return descent(codes)(tree)
+
+
+def descent(codes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """`descend` for many trees on the same cells.
+
+    Trees keep making the same few splits, so who passes a split is kept, as one bit per cell.
+    Levels of few nodes are followed on those bits, and only wider ones cell by cell.
+    """
+    n_cells = codes.shape[1]
+    max_nodes = _NODES_WORTH_BITS * n_cells / (n_cells + _CELLS_WORTH_A_CALL)
+
+    @lru_cache(_SPLITS_KEPT)
+    def passing(column: int, low: int, high: int) -> np.ndarray:
+        return np.packbits(codes[column] - low <= high - low)
+
+    def reached(tree: np.ndarray) -> np.ndarray:
+        members = {0: np.full(-(-n_cells // 8), 255, np.uint8)}
+        path, node_of_path = np.zeros(n_cells, np.uint16), np.zeros(1, np.intp)
+        is_split, n_levels = tree["child"] != np.arange(len(tree)), tree["depth"].max()
+        for _ in range(min(n_levels, 8 * path.itemsize)):
+            parents = [node for node in members if is_split[node]]
+            if len(parents) > max_nodes:
+                break
+            turned = np.zeros_like(members[parents[0]])
+            for node, (column, low, high, _, child, *_) in zip(parents, tree[parents].tolist()):
+                members[child] = members.pop(node)
+                members[child + 1] = members[child] & passing(column, low, high)
+                members[child] ^= members[child + 1]
+                turned |= members[child + 1]
+            path += path
+            path += np.unpackbits(turned, count=n_cells)
+            first = tree["child"].take(node_of_path).astype(np.intp)
+            node_of_path = np.column_stack([first, first + is_split[node_of_path]]).ravel()
+            n_levels -= 1
+        return _follow(tree, codes, pick(node_of_path, path), n_levels)
+
+    return reached
+
+
+def _follow(tree: np.ndarray, codes: np.ndarray, reached: np.ndarray, n_levels: int) -> np.ndarray:
+    """Move every cell some levels further down from the node that it has `reached`, in place."""
+    flat = codes.ravel()
+    start, child = tree["column"].astype(np.intp) * len(reached), tree["child"].astype(np.intp)
     low, span = tree["low"].astype(codes.dtype), (tree["high"] - tree["low"]).astype(codes.dtype)
-    depth, reached = tree["depth"].max(), np.empty(n_cells, np.intp)
-    for first in range(0, n_cells, _CELLS_IN_CACHE):
-        cells, node = np.arange(first, min(first + _CELLS_IN_CACHE, n_cells)), np.zeros(1, np.intp)
-        for _ in range(depth):
-            code = flat.take(start.take(node) + cells)
-            node = child.take(node) + (code - low.take(node) <= span.take(node))
-        reached[first : first + _CELLS_IN_CACHE] = node
+    for some in _stretches(len(reached)) if n_levels else ():
+        cells, node = np.arange(some.start, some.stop), reached[some]
+        for _ in range(n_levels):
+            code = pick(flat, pick(start, node) + cells)
+            node = pick(child, node) + (code - pick(low, node) <= pick(span, node))
+        reached[some] = node
     return reached
 
 
 def predict(trees: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
     """The sum of the trees' values for each cell."""
-    total = np.zeros(codes.shape[1])
+    total, reached = np.zeros(codes.shape[1]), descent(codes)
     for tree in trees:
-        total += tree["value"].take(descend(tree, codes))
+        total += pick(tree["value"], reached(tree))
     return total
 
 
@@ -68,28 +126,45 @@ def sum_up(
 ) -> np.ndarray:
     """The weight and the rounded sum of targets for each leaf and bin that has any weight."""
     ends = leaves(tree)
-    rank = np.searchsorted(ends, np.arange(len(tree))).take(reached)
-    # As the two parts of a complex number, both figures are added up in one sweep.
+    ends = ends[ends >= reached.min(initial=len(tree))]
+    first_bins, _ = _runs(bins["column"])
+    if len(ends) * len(bins) > _MAX_DENSE_SUMS:
+        figures, parts = _figures(weights, targets), []
+        for column, first_bin in zip(codes, first_bins, strict=True):
+            keys, place = np.unique(reached * len(bins) + first_bin + column, return_inverse=True)
+            added = np.zeros(len(keys), complex)
+            np.add.at(added, place, figures)
+            parts.append(_as_sums(keys, added)[added.real > 0])
+        return add(*parts)
+
+    start = np.searchsorted(ends, np.arange(len(tree))) * len(bins)
+    added = np.zeros(len(ends) * len(bins), complex)
+    for some in _stretches(len(reached)):
+        place, figures = pick(start, reached[some]), _figures(weights[some], targets[some])
+        for column, first_bin in zip(codes[:, some], first_bins, strict=True):
+            np.add.at(added[first_bin:], place + column, figures)
+    filled = np.flatnonzero(added.real > 0)
+    skipped = (ends - np.arange(len(ends))) * len(bins)
+    return _as_sums(filled + pick(skipped, filled // len(bins)), pick(added, filled))
+
+
+def _figures(weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """As the two parts of a complex number, weight and total are added up in one sweep."""
     figures = np.empty(len(weights), complex)
-    figures.real, figures.imag = weights, weights * targets
-    parts, first_bin = [], 0
-    for column, width in zip(codes, np.bincount(bins["column"]), strict=True):
-        place = rank * width
-        place += column
-        if len(ends) * width > _MAX_DENSE_SUMS:
-            keys, place = np.unique(place, return_inverse=True)
-        else:
-            keys = np.arange(len(ends) * width)
-        added = np.zeros(len(keys), complex)
-        np.add.at(added, place, figures)
-        filled = np.flatnonzero(added.real > 0)
-        leaf, code = np.divmod(keys[filled], width)
-        part = np.empty(len(filled), SUM)
-        part["key"] = ends[leaf] * len(bins) + first_bin + code
-        part["weight"], part["total"] = added.real[filled], np.rint(added.imag[filled])
-        parts.append(part)
-        first_bin += width
-    return add(*parts)
+    figures.real = weights
+    np.multiply(figures.real, targets, out=figures.imag)
+    return figures
+
+
+def _as_sums(keys: np.ndarray, figures: np.ndarray) -> np.ndarray:
+    sums = np.empty(len(keys), SUM)
+    sums["key"], sums["weight"], sums["total"] = keys, figures.real, np.rint(figures.imag)
+    return sums
+
+
+def _stretches(n_cells: int) -> list[slice]:
+    starts = range(0, n_cells, _CELLS_IN_CACHE)
+    return [slice(start, min(start + _CELLS_IN_CACHE, n_cells)) for start in starts]
 
 
 def add(*parts: np.ndarray) -> np.ndarray:
@@ -156,6 +231,55 @@ def deepen(
     return grown
 
 
+def plan_level(
+    tree: np.ndarray, sums: np.ndarray, bins: np.ndarray, max_kept: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For a tree just deepened on `sums`: which nodes to sum up next, and which sums to keep.
+
+    Only new leaves can be split further. Up to `max_kept` sums of their heaviest parents are
+    kept, and the heavier child of each such parent is left to `fill_in`.
+    """
+    node, place = np.divmod(sums["key"], len(bins))
+    used = np.flatnonzero(pick(bins["column"], place) == pick(tree["column"], node))
+    split, code = pick(tree, node[used]), pick(bins["high"], place[used])
+    side = split["child"] + ((split["low"] <= code) & (code <= split["high"]))
+    weight = np.bincount(side, sums["weight"][used], len(tree))
+
+    n_sums = np.bincount(node, minlength=len(tree))
+    parents = np.setdiff1d(np.flatnonzero(n_sums), leaves(tree), assume_unique=True)
+    first = tree["child"][parents]
+    order = np.argsort(-weight[first] - weight[first + 1], kind="stable")
+    heavy = order[n_sums[parents[order]].cumsum() <= max_kept]
+    is_wanted, is_kept = np.zeros((2, len(tree)), bool)
+    is_wanted[first] = is_wanted[first + 1] = is_kept[parents[heavy]] = True
+    is_wanted[(first + (weight[first + 1] > weight[first]))[heavy]] = False
+    return is_wanted, sums.compress(pick(is_kept, node))
+
+
+def fill_in(
+    tree: np.ndarray, is_wanted: np.ndarray, sums: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """Turn the sums of each parent among `sums` into those of its child that was not summed up."""
+    node = sums["key"] // len(bins)
+    first = pick(tree["child"], node)
+    of_parents = np.flatnonzero(first != node)
+    if not len(of_parents):
+        return sums
+    first = first[of_parents]
+    lacking, sibling = first + is_wanted[first], first + ~is_wanted[first]
+    distance = np.zeros(len(tree), np.int64)
+    distance[sibling] = lacking - sibling
+    of_siblings = np.flatnonzero(pick(distance, node))
+
+    moved, taken_away = sums.copy(), pick(sums, of_siblings)
+    moved["key"][of_parents] += (lacking - node[of_parents]) * len(bins)
+    taken_away["key"] += distance[node[of_siblings]] * len(bins)
+    for name in ("weight", "total"):
+        taken_away[name] *= -1
+    found = add(moved, taken_away)
+    return found.compress(found["weight"] > 0)
+
+
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal keys starts, and how long it is."""
     starts = np.flatnonzero(np.diff(keys, prepend=-1) != 0)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from operator import itemgetter
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from ratelens.models.cells import Bins, Training, TreeEstimator, TreeModel
 from ratelens.models.design import Design
 from ratelens.settings import Boosting, Forest
 
+# Keeping sums for the next level pays only if going over the rows again would cost more.
+MIN_ROWS_TO_KEEP_SUMS = 100_000
+SUMS_KEPT_PER_TREE = 16_384
+
 
 class RandomForest(TreeEstimator):
     """A forest on bootstrap samples, with every input eligible at every split.
@@ -24,6 +30,9 @@ class RandomForest(TreeEstimator):
     One job adds a level to all trees. A task sums up one block of cells for one group of trees,
     and the sums are shuffled by tree. Every block yields sums for every leaf, so the blocks are
     large and the groups keep the cores busy.
+
+    Most splits set a few rows apart. The sums of the many others are then those of the parent
+    less those of the few, so a level has to sum up only a small part of the cells.
     """
 
     def __init__(self, settings: Forest) -> None:
@@ -32,50 +41,78 @@ class RandomForest(TreeEstimator):
 
     def grow(self, training: Training) -> ForestModel:
         bins = training.bins(self.settings.max_bins)
-        blocks = training.blocks(bins)
-        trees = [nodes.root((training.low + training.high) / 2)] * self.settings.n_trees
-        try:
+        table, bags = bins.table(), self._bags(training.blocks(bins))
+        root = nodes.root((training.low + training.high) / 2)
+        plans = dict.fromkeys(range(self.settings.n_trees), (root, np.ones(1, bool)))
+        level = bags.context.emptyRDD()
+        with ExitStack() as afterwards:
+            afterwards.callback(bags.unpersist)
             for _ in range(max(self.settings.max_depth, 1)):
-                trees = self._add_level(trees, blocks, bins.table(), training.unit)
-        finally:
-            blocks.unpersist()
+                # A level that is lost is computed again from its plans, so they stay to the end.
+                shared, previous = bags.context.broadcast(plans), level
+                afterwards.callback(shared.destroy)
+                level = self._next_level(previous, shared, bags, table, training)
+                afterwards.callback(level.unpersist)
+                plans = level.mapValues(itemgetter(0)).collectAsMap()
+                previous.unpersist()
+                shared.unpersist()
+        trees = [plans[at][0] for at in sorted(plans)]
         return ForestModel(trees, bins, training.low, training.high)
 
-    def _add_level(
-        self, trees: list[np.ndarray], blocks: RDD, table: np.ndarray, unit: float
-    ) -> list[np.ndarray]:
-        context, seed, n_trees = blocks.context, self.settings.seed % 2**64, len(trees)
-        n_groups, shared = min(self.settings.n_groups, n_trees), context.broadcast(trees)
-        eligible = None if self.settings.max_depth else np.zeros((1, len(table)), bool)
+    def _bags(self, blocks: RDD) -> RDD:
+        """Cached per block and group of trees: codes, labels and each tree's bootstrap weights."""
+        seed, n_trees = self.settings.seed % 2**64, self.settings.n_trees
+        n_groups = min(self.settings.n_groups, n_trees)
+
+        def for_groups(block: tuple) -> Iterator[tuple[int, tuple]]:
+            return ((block[0] * n_groups + group, block) for group in range(n_groups))
 
-        def of_block(task: tuple[tuple, int]) -> Iterator[tuple[int, np.ndarray]]:
-            (block_no, codes, counts, labels), group = task
-            targets, n_single = labels / unit, np.searchsorted(counts, 2)
-            for at in range(group, n_trees, n_groups):
-                # Every row is drawn Poisson(1) times, alike at every level. For the cells of one
-                # row, which come first, it is quicker to pick among them.
+        def draw_rows(task: tuple[int, tuple]) -> tuple:
+            task_no, (block_no, codes, counts, labels) = task
+            n_single, weights = np.searchsorted(counts, 2), {}
+            for at in range(task_no % n_groups, n_trees, n_groups):
+                # Every row is drawn Poisson(1) times. For the cells of one row, which come first,
+                # it is quicker to pick among them.
                 draw = np.random.default_rng([seed, at, block_no])
                 picks = draw.integers(max(n_single, 1), size=draw.poisson(n_single))
-                weights = np.append(
-                    np.bincount(picks, minlength=n_single), draw.poisson(counts[n_single:])
-                )
-                tree, drawn = shared.value[at], np.flatnonzero(weights > 0)
-                bag = codes.take(drawn, axis=1)
-                reached = nodes.descend(tree, bag)
-                yield at, nodes.sum_up(tree, reached, bag, weights[drawn], targets[drawn], table)
-
-        def deepen(found: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-            at, sums = found
-            return at, nodes.deepen(shared.value[at], sums, table, unit, eligible=eligible)
-
-        tasks = blocks.cartesian(context.parallelize(list(range(n_groups)), n_groups))
-        n_reducers = min(n_trees, tasks.getNumPartitions())
-        try:
-            sums = tasks.flatMap(of_block).reduceByKey(nodes.add, n_reducers)
-            grown = sums.map(deepen).collectAsMap()
-        finally:
-            shared.destroy()
-        return [grown[at] for at in range(n_trees)]
+                single = np.bincount(picks, minlength=n_single)
+                weights[at] = nodes.narrowed(np.append(single, draw.poisson(counts[n_single:])))
+            return codes, labels, weights
+
+        tasks = blocks.flatMap(for_groups).partitionBy(blocks.getNumPartitions() * n_groups, int)
+        return tasks.map(draw_rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _next_level(
+        self, previous: RDD, plans: Broadcast, bags: RDD, table: np.ndarray, training: Training
+    ) -> RDD:
+        """Cached per tree: its plan, which is the tree and the nodes to sum up, and kept sums."""
+        eligible = None if self.settings.max_depth else np.zeros((1, len(table)), bool)
+        max_kept = SUMS_KEPT_PER_TREE if training.n_rows >= MIN_ROWS_TO_KEEP_SUMS else 0
+        unit = training.unit
+
+        def of_bag(bag: tuple) -> Iterator[tuple[int, np.ndarray]]:
+            codes, labels, drawn = bag
+            targets, descend = labels / unit, nodes.descent(codes)
+            for at, parts in drawn.items():
+                (tree, is_wanted), weights = plans.value[at], np.concatenate(parts)
+                reached = descend(tree)
+                wanted = np.flatnonzero(nodes.pick(is_wanted, reached) & (weights > 0))
+                cells = (nodes.pick(each, wanted) for each in (reached, codes, weights, targets))
+                yield at, nodes.sum_up(tree, *cells, table)
+
+        def deepen(found: tuple[int, np.ndarray]) -> tuple[int, tuple]:
+            at, (tree, is_wanted) = found[0], plans.value[found[0]]
+            sums = nodes.fill_in(tree, is_wanted, found[1], table)
+            tree = nodes.deepen(tree, sums, table, unit, eligible=eligible)
+            is_wanted, kept = nodes.plan_level(tree, sums, table, max_kept)
+            return at, ((tree, is_wanted), kept)
+
+        sums = bags.flatMap(of_bag)
+        if max_kept:
+            sums = sums.union(previous.mapValues(itemgetter(1)))
+        n_reducers = min(self.settings.n_trees, bags.getNumPartitions())
+        level = sums.reduceByKey(nodes.add, n_reducers).map(deepen)
+        return level.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class ForestModel(TreeModel):
