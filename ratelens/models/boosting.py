@@ -43,7 +43,8 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         n_trees, depth = self.getMaxIter(), max(self.getOrDefault("maxDepth"), 1)
         bins = training.bins(self.getOrDefault("maxBins"))
         table, blocks = bins.table(), training.blocks(bins, MIN_CELLS_PER_BLOCK)
-        cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        undrawn = blocks.map(lambda block: (*block[:2], nodes.narrowed(block[2]), block[3], {}))
+        cached = [self._advance(undrawn, [], 0, depth)]
         trees = [nodes.root((training.low + training.high) / 2)] + [nodes.root(0.0)] * (n_trees - 1)
         # The first tree changes the residuals most, and is finished before any other starts.
         passes = [range(1)] * depth
@@ -52,7 +53,8 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         try:
             for growing in filter(None, passes):
                 if growing.start - n_subtracted == TREES_PER_CACHE:
-                    cached.append(_subtract(cached[-1], trees[n_subtracted : growing.start]))
+                    finished = trees[n_subtracted : growing.start]
+                    cached.append(self._advance(cached[-1], finished, growing.start, depth))
                     n_subtracted = growing.start
                     if n_subtracted % TREES_PER_CHECKPOINT == 0:
                         cached[-1].checkpoint()
@@ -68,6 +70,27 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
                 blocks.unpersist()
         return TreeModel(trees, bins)
 
+    def _advance(self, blocks: RDD, finished: list[np.ndarray], first: int, depth: int) -> RDD:
+        """Cached blocks, less the `finished` trees and with rows drawn for those from `first` on.
+
+        Each of a cell's rows is drawn on its own, and once for all levels of a tree.
+        """
+        seed, row_share = self.getSeed() % 2**64, self.getOrDefault("subsamplingRate")
+        coming = range(first, min(first + TREES_PER_CACHE + depth - 1, self.getMaxIter()))
+
+        def of_block(block: tuple) -> tuple:
+            block_no, codes, counts, residuals, known = block
+
+            def draw(at: int) -> list[np.ndarray]:
+                chance = np.random.default_rng([seed, at, block_no])
+                return nodes.narrowed(chance.binomial(np.concatenate(counts, dtype=int), row_share))
+
+            drawn = {at: known.get(at) or draw(at) for at in coming}
+            residuals = residuals - nodes.predict(finished, codes)
+            return block_no, codes, counts, residuals, drawn
+
+        return blocks.map(of_block).persist(StorageLevel.MEMORY_AND_DISK)
+
     def _sums(
         self,
         blocks: RDD,
@@ -77,17 +100,15 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         unit: float,
     ) -> list[np.ndarray]:
         """One job: the residuals of each unfinished tree's rows, summed by leaf and bin."""
-        seed, row_share = self.getSeed() % 2**64, self.getOrDefault("subsamplingRate")
 
         def of_block(block: tuple) -> list[np.ndarray]:
-            block_no, codes, counts, residuals = block
+            _, codes, _, residuals, drawn = block
             residuals, found = residuals - nodes.predict(finished, codes), []
+            descend = nodes.descent(codes)
             for at, tree in unfinished.items():
-                # Each of a cell's rows is drawn on its own, and alike at every level of the tree.
-                drawn = np.random.default_rng([seed, at, block_no]).binomial(counts, row_share)
-                reached = nodes.descend(tree, codes)
-                found.append(nodes.sum_up(tree, reached, codes, drawn, residuals / unit, table))
-                residuals -= tree["value"].take(reached)
+                reached, figures = descend(tree), (np.concatenate(drawn[at]), residuals / unit)
+                found.append(nodes.sum_up(tree, reached, codes, *figures, table))
+                residuals -= nodes.pick(tree["value"], reached)
             return found
 
         return blocks.map(of_block).treeReduce(
@@ -106,9 +127,3 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         step = 2 * self.getStepSize() if at else 1.0
         min_leaf_rows = self.getOrDefault("minInstancesPerNode")
         return nodes.deepen(tree, sums, table, unit, step, min_leaf_rows, eligible)
-
-
-def _subtract(blocks: RDD, trees: list[np.ndarray]) -> RDD:
-    """The blocks with the residuals that are left after these trees, cached."""
-    rest = blocks.map(lambda block: (*block[:3], block[3] - nodes.predict(trees, block[1])))
-    return rest.persist(StorageLevel.MEMORY_AND_DISK)
