@@ -19,6 +19,7 @@ from ratelens.models import nodes
 from ratelens.models.cells import Training, TreeEstimator, TreeModel
 
 MIN_CELLS_PER_BLOCK = 50_000
+MIN_CELLS_TO_BUNDLE = 25_000
 TREES_PER_CACHE = 8
 TREES_PER_CHECKPOINT = 5 * TREES_PER_CACHE
 _BLOCKS_ADDED_AT_ONCE = 32
@@ -43,8 +44,7 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         n_trees, depth = self.getMaxIter(), max(self.getOrDefault("maxDepth"), 1)
         bins = training.bins(self.getOrDefault("maxBins"))
         table, blocks = bins.table(), training.blocks(bins, MIN_CELLS_PER_BLOCK)
-        undrawn = blocks.map(lambda block: (*block[:2], nodes.narrowed(block[2]), block[3], {}))
-        cached = [self._advance(undrawn, [], 0, depth)]
+        cached = [self._advance(_bundled(blocks, table, depth), [], 0, depth)]
         trees = [nodes.root((training.low + training.high) / 2)] + [nodes.root(0.0)] * (n_trees - 1)
         # The first tree changes the residuals most, and is finished before any other starts.
         passes = [range(1)] * depth
@@ -79,7 +79,7 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         coming = range(first, min(first + TREES_PER_CACHE + depth - 1, self.getMaxIter()))
 
         def of_block(block: tuple) -> tuple:
-            block_no, codes, counts, residuals, known = block
+            block_no, codes, counts, residuals, bundles, known = block
 
             def draw(at: int) -> list[np.ndarray]:
                 chance = np.random.default_rng([seed, at, block_no])
@@ -87,7 +87,7 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
 
             drawn = {at: known.get(at) or draw(at) for at in coming}
             residuals = residuals - nodes.predict(finished, codes)
-            return block_no, codes, counts, residuals, drawn
+            return block_no, codes, counts, residuals, bundles, drawn
 
         return blocks.map(of_block).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -102,12 +102,12 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         """One job: the residuals of each unfinished tree's rows, summed by leaf and bin."""
 
         def of_block(block: tuple) -> list[np.ndarray]:
-            _, codes, _, residuals, drawn = block
+            _, codes, _, residuals, bundles, drawn = block
             residuals, found = residuals - nodes.predict(finished, codes), []
             descend = nodes.descent(codes)
             for at, tree in unfinished.items():
                 reached, figures = descend(tree), (np.concatenate(drawn[at]), residuals / unit)
-                found.append(nodes.sum_up(tree, reached, codes, *figures, table))
+                found.append(nodes.sum_up(tree, reached, codes, *figures, table, bundles))
                 residuals -= nodes.pick(tree["value"], reached)
             return found
 
@@ -127,3 +127,19 @@ class BoostedTrees(TreeEstimator, HasMaxIter, HasStepSize, HasSeed):
         step = 2 * self.getStepSize() if at else 1.0
         min_leaf_rows = self.getOrDefault("minInstancesPerNode")
         return nodes.deepen(tree, sums, table, unit, step, min_leaf_rows, eligible)
+
+
+def _bundled(blocks: RDD, table: np.ndarray, depth: int) -> RDD:
+    """The blocks with their columns in bundles, where that pays, and no rows drawn yet.
+
+    A bundle has so few combinations that all leaves together have fewer sums than there are cells.
+    """
+    min_cells = MIN_CELLS_TO_BUNDLE
+
+    def of_block(block: tuple) -> tuple:
+        block_no, codes, counts, labels = block
+        is_large = len(counts) >= min_cells
+        bundles = nodes.bundle(codes, table, len(counts) // 2**depth) if is_large else ()
+        return block_no, codes, nodes.narrowed(counts), labels, bundles, {}
+
+    return blocks.map(of_block)

@@ -116,6 +116,34 @@ def predict(trees: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
     return total
 
 
+def bundle(codes: np.ndarray, bins: np.ndarray, max_width: int) -> tuple[np.ndarray, ...]:
+    """Join columns whose codes occur in at most `max_width` combinations, to be summed as one.
+
+    Returns the joined columns, where each one's combinations start among all, and as two arrays
+    every pair of a combination and a bin that it lies in.
+    """
+    bundles = []
+    for column, first_bin in zip(codes, _runs(bins["column"])[0], strict=True):
+        width, choices = int(column.max()) + 1, []
+        alone = (np.zeros(len(column), np.intp), np.zeros((1, 0), np.intp))
+        for at, (joined, members) in enumerate([*bundles, alone]):
+            pairs, place = np.unique(joined * width + column, return_inverse=True)
+            if len(pairs) <= max_width or at == len(bundles):
+                wider = np.column_stack([members[pairs // width], first_bin + pairs % width])
+                choices.append((len(wider) / len(members), at, (place, wider)))
+        _, at, chosen = min(choices)
+        bundles[at : at + 1] = [chosen]
+    columns, members = zip(*bundles, strict=True)
+    widths = [len(each) for each in members]
+    n_bins = np.repeat([each.shape[1] for each in members], widths)
+    return (
+        np.array(columns, np.min_scalar_type(max(widths))),
+        np.cumsum([0, *widths]),
+        np.repeat(np.arange(sum(widths)), n_bins),
+        np.concatenate([each.ravel() for each in members]),
+    )
+
+
 def sum_up(
     tree: np.ndarray,
     reached: np.ndarray,
@@ -123,8 +151,12 @@ def sum_up(
     weights: np.ndarray,
     targets: np.ndarray,
     bins: np.ndarray,
+    bundles: tuple[np.ndarray, ...] = (),
 ) -> np.ndarray:
-    """The weight and the rounded sum of targets for each leaf and bin that has any weight."""
+    """The weight and the rounded sum of targets for each leaf and bin that has any weight.
+
+    With what `bundle` made of the codes, this takes fewer sweeps over the cells.
+    """
     ends = leaves(tree)
     ends = ends[ends >= reached.min(initial=len(tree))]
     first_bins, _ = _runs(bins["column"])
@@ -137,12 +169,23 @@ def sum_up(
             parts.append(_as_sums(keys, added)[added.real > 0])
         return add(*parts)
 
-    start = np.searchsorted(ends, np.arange(len(tree))) * len(bins)
-    added = np.zeros(len(ends) * len(bins), complex)
-    for some in _stretches(len(reached)):
-        place, figures = pick(start, reached[some]), _figures(weights[some], targets[some])
-        for column, first_bin in zip(codes[:, some], first_bins, strict=True):
-            np.add.at(added[first_bin:], place + column, figures)
+    def by_leaf(columns: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        row = np.searchsorted(ends, np.arange(len(tree))) * starts[-1]
+        found = np.zeros(len(ends) * starts[-1], complex)
+        for some in _stretches(len(reached)):
+            place, figures = pick(row, reached[some]), _figures(weights[some], targets[some])
+            for column, start in zip(columns[:, some], starts[:-1], strict=True):
+                np.add.at(found[start:], place + column, figures)
+        return found
+
+    if bundles:
+        columns, starts, combination, its_bin = bundles
+        joint = by_leaf(columns, starts).reshape(len(ends), starts[-1])
+        added = np.zeros(len(ends) * len(bins), complex)
+        place = np.add.outer(np.arange(len(ends)) * len(bins), its_bin)
+        np.add.at(added, place.ravel(), pick(joint, combination).ravel())
+    else:
+        added = by_leaf(codes, np.append(first_bins, len(bins)))
     filled = np.flatnonzero(added.real > 0)
     skipped = (ends - np.arange(len(ends))) * len(bins)
     return _as_sums(filled + pick(skipped, filled // len(bins)), pick(added, filled))
