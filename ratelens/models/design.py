@@ -19,7 +19,7 @@ from ratelens.models.moments import moments
 from ratelens.models.split import Split, hold_out
 from ratelens.schemas import CITY, SEGMENTS, filing_keys, require_columns
 from ratelens.settings import DEFAULTS, TARGET, CityStudy, FeatureSet, FilingStudy, Holdout
-from ratelens.sources.scratch import checkpoint, checkpoint_and_measure
+from ratelens.sources.scratch import checkpoint_and_measure, store_table
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,10 @@ def model_columns(frame: DataFrame, *columns: str) -> DataFrame:
 def split_filings(
     features: DataFrame, study: FilingStudy = DEFAULTS.filing_study, keep: Sequence[str] = ()
 ) -> Split:
-    """Checkpoint the columns that filing-level models need, plus `keep`, and split the rows."""
+    """Store the columns that filing-level models need, plus `keep`, and split the rows."""
     keys = filing_keys(features)
-    rows = checkpoint(model_columns(features, *keys, *study.features.columns, *SEGMENTS, *keep))
-    return hold_out(rows, keys, study.holdout)
+    rows = model_columns(features, *keys, *study.features.columns, *SEGMENTS, *keep)
+    return hold_out(store_table(rows, "model-rows"), keys, study.holdout)
 
 
 def usable_cities(merged: DataFrame, study: CityStudy = DEFAULTS.city_study) -> DataFrame:

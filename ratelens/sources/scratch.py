@@ -52,6 +52,14 @@ def checkpoint_and_measure(
     return checkpoint(observed), observation.get
 
 
+def store_table(frame: DataFrame, label: str) -> DataFrame:
+    """Write `frame` to a new scratch table, of which each later pass reads only its own columns."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, label)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def store_and_measure(
     frame: DataFrame, label: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,11 +68,8 @@ def store_and_measure(
     Unlike a checkpoint, a table has measured size statistics. Loops that join a result with
     itself need those, because estimated sizes would be multiplied on every pass.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, label)
     observed, observation = observe(frame, **aggregates)
-    observed.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder), observation.get
+    return store_table(observed, label), observation.get
 
 
 def store_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
