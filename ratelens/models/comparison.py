@@ -21,7 +21,7 @@ from ratelens.operators import scoring
 from ratelens.operators.union import stack
 from ratelens.schemas import SEGMENTS
 from ratelens.settings import DEFAULTS, CityStudy, FilingStudy
-from ratelens.sources.scratch import checkpoint
+from ratelens.sources.scratch import checkpoint, store_table
 
 OLS = "OLS"
 FOREST = "RandomForest"
@@ -103,7 +103,7 @@ def _compare(
         )
         for position, ((place, name), model) in enumerate(models.items(), start=1)
     ]
-    stacked = checkpoint(stack(predictions))
+    stacked = store_table(stack(predictions), "predictions")
     scores = scoring.score_models(stacked, ["spec"], "position").selectExpr(
         "*", f"{split.n_train}L AS n_train", f"{split.n_test}L AS n_test"
     )

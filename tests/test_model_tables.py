@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ratelens.models import comparison
 from ratelens.queries import inputs
 from tests.support import physical_plan
 
@@ -9,3 +10,10 @@ from tests.support import physical_plan
 def test_a_pass_over_the_training_rows_reads_only_its_own_columns(spark, small_dir):
     plan = physical_plan(inputs.filing_design(spark, small_dir).split.train.select("state"))
     assert "ReadSchema: struct<filing_id:bigint,state:string>" in plan
+
+
+def test_a_pass_over_the_predictions_reads_only_its_own_model_and_columns(spark, small_dir):
+    found = comparison.compare_on_filings(inputs.features(spark, small_dir), rivals={})
+    plan = physical_plan(found.predictions.filter("model = 'OLS'").select("y_pred"))
+    assert "ReadSchema: struct<model:string,y_pred:double>" in plan
+    assert "EqualTo(model,OLS)" in plan
