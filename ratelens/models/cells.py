@@ -39,8 +39,15 @@ class Bins:
     categories: Sequence[range]
 
     def codes(self, source: str = "numbers") -> list[str]:
-        """SQL for each column's code, from `source` and `slots`. No level at all is code 0."""
-        numbers = (_bin_of(f"{source}[{at}]", edges) for at, edges in enumerate(self.edges))
+        """SQL for each column's code, from `source` and `slots`. No level at all is code 0.
+
+        The lambdas keep the comparisons out of the generated code. With them, the method that
+        handles a row would be too large for the JVM to compile.
+        """
+        numbers = (
+            f"transform(array({source}[{at}]), number -> {_bin_of('number', edges)})[0]"
+            for at, edges in enumerate(self.edges)
+        )
         levels = (
             f"ifnull(slots[{at}] - {slots.start} + 1, 0)"
             for at, slots in enumerate(self.categories)
