repeated_filing_keys: shuffle the filings once, by key

Symptom: Listing repeated filings shuffled 265 MB for 41 MB of input.
Evidence: On 1.5 million filings, grouping by every cleaned column wrote 195 MB and regrouping by key 70 MB; hardly any rows were combined before either shuffle.
Fix: Shuffle by key once, leaving out the columns that cleaning derives from others, and find copies among the sorted rows. Hot keys, found by an extra scan of the key columns, keep the two-step aggregation.
Effect: at 1 GB of input CPU 403 -> 425 s, shuffle 2.71 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.64 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 570 -> 185 MB; at 6 GB of input CPU 1753 -> 1431 s, shuffle 16.58 -> 9.01 GB, spill 11.46 -> 0.00 GB, read 2.44 -> 3.85 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 1141 -> 185 MB; with hot keys, at 1 GB of input CPU 621 -> 379 s, shuffle 2.67 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.60 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 570 -> 185 MB.

@@ -22,6 +22,8 @@ BROADCAST_SETTING = "spark.ratelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # A hot key is divided into parts so small that an average task has room for this many.
 PARTS_PER_TASK = 4
+# Keys are counted in so many hash buckets per part that an ordinary bucket is far from hot.
+BUCKETS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,19 @@ def parts_per_key(
     return F.when(is_hot, constant_map(parts, "bigint", "int")[F.expr(key_hash)]).otherwise(1)
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row has a hot key, or a key in the same hash bucket as a hot one.
+
+    Counting buckets instead of keys takes a pass over the key columns, but hardly any shuffle.
+    """
+    n_parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), BUCKETS_PER_PART * n_parts)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    part_size = max(sum(sizes.values()) / n_parts, 1)
+    hot = sorted(number for number, size in sizes.items() if size > part_size)
+    return bucket.isin(hot) if hot else F.lit(False)
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, group_size: str | None
 ) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.evaluation import evaluated_once
 from ratelens.functions.numbers import number, whole_number
 from ratelens.functions.text import trimmed
 from ratelens.operators.cleaning import has_outcome, is_usable, recompute_rate, standardize
+from ratelens.operators.lookup import may_be_hot
 from ratelens.schemas import CITY, COUNT_COLUMNS, FILING_COLUMNS, RATE_COLUMNS, filing_keys
 
 INTENDED_KEY = ("employer", *CITY, "fiscal_year")
 PUBLISHED_RATE_TOLERANCE = 0.0001
+# Cleaning computes these from columns that it keeps, so they never tell two filings apart.
+_DERIVED_COLUMNS = ("naics_code", "naics_label", "zip3", "approval_rate", "employer_known")
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -78,9 +83,41 @@ def inconsistent_counts(raw: DataFrame, tolerance: float = PUBLISHED_RATE_TOLERA
 
 
 def repeated_keys(filings: DataFrame) -> DataFrame:
-    """Employers with several filings for one city and year, and what exact copies add."""
-    content = filings.drop(*filing_keys(filings)).columns
-    versions = filings.groupBy(*content).agg(
+    """Employers with several clean filings for one city and year, and what exact copies add.
+
+    One shuffle by key brings repeats and copies together. A hot key would overload its task, so
+    its filings are summed up in two steps instead.
+    """
+    details = filings.drop(*filing_keys(filings), *INTENDED_KEY, *_DERIVED_COLUMNS).columns
+    is_hot = may_be_hot(filings, INTENDED_KEY)
+    ordinary = _repeats_of_small_keys(filings.filter(~is_hot), details)
+    return ordinary.unionByName(_repeats_of_hot_keys(filings.filter(is_hot), details))
+
+
+def _repeats_of_small_keys(filings: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Sort each key's filings by their details: a copy then ties with the row before it."""
+    in_order = Window.partitionBy(*INTENDED_KEY).orderBy(*details)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_order)
+    figures = {
+        "first_filing_id": F.min("filing_id"),
+        "petitions": F.sum("total_petitions"),
+        "n_versions": F.expr("sum(int(NOT _is_copy))"),
+        "surplus_petitions": F.expr("sum(int(_is_copy) * total_petitions)"),
+    }
+    return (
+        filings.withColumn("_n_rows", F.count("*").over(whole_key))
+        .filter("_n_rows > 1")
+        .withColumns({"_place": place, "_is_copy": place > F.rank().over(in_order)})
+        .withColumns({name: figure.over(whole_key) for name, figure in figures.items()})
+        .filter("_place = 1")
+        .selectExpr(*INTENDED_KEY, "_n_rows AS n_rows", *figures)
+    )
+
+
+def _repeats_of_hot_keys(filings: DataFrame, details: Sequence[str]) -> DataFrame:
+    """Count the copies of each version first, which spreads a key over all tasks."""
+    versions = filings.groupBy(*INTENDED_KEY, *details).agg(
         F.expr("count(*) AS copies"), F.expr("min(filing_id) AS first_id")
     )
     return (
