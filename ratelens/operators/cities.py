enriched_filings: shuffle the filings once, by city

Symptom: Giving filings their city's figures shuffled 176 MB for 49 MB of input.
Evidence: On 1.5 million filings, summing per employer and city wrote 55 MB; joining those sums back, each with a copy of the city's indicators, wrote 41 MB and another 63 MB of filings.
Fix: One shuffle by city serves both the employer sums and the join with one row per city. Hot cities are divided by employer; their largest employers are summed in an extra scan and divided too, and only that bounded list is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 564 s, shuffle 1.99 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.67 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 2042 -> 1596 s, shuffle 12.25 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 4.03 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 525 -> 513 s, shuffle 1.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.categories import census_region
 from ratelens.functions.numbers import finite, null_above
 from ratelens.functions.text import normalized_key
-from ratelens.operators.lookup import attach
+from ratelens.operators.lookup import attach, parts_per_key
 from ratelens.schemas import CITY
+from ratelens.session import shuffle_partitions
 from ratelens.settings import DEFAULTS, MergeRules
 from ratelens.sources.scratch import checkpoint
 
@@ -155,31 +158,58 @@ def coverage(
 def enrich_filings(filings: DataFrame, enrichment_cities: DataFrame) -> DataFrame:
     """Give each filing its city's indicators, and the pooled rate of the city's other employers.
 
-    Indicators are joined to the much smaller table of employers per city, so that the filings
-    themselves take part in one join only.
+    The filings are shuffled once, by city, for both their employer's sums and the join with the
+    city's figures. A hot city is divided by employer. Its largest employers, a few per task at
+    most, are summed beforehand, so that their filings can be divided too.
     """
     employer_in_city = [*CITY, "employer"]
-    own = filings.groupBy(*employer_in_city).agg(
-        F.expr("count(*) AS _n_filings"),
-        F.expr("sum(total_petitions) AS own_petitions"),
-        F.expr("sum(total_approvals) AS own_approvals"),
-    )
-    own = checkpoint(own)
     figures = ["avg_wage", *INDICATORS.values()]
-    cities = (
-        own.groupBy(*CITY)
-        .agg(
-            F.expr("count(*) AS n_employers"),
-            F.expr("sum(own_petitions) AS city_petitions"),
-            F.expr("sum(own_approvals) AS city_approvals"),
-        )
+    cities = checkpoint(
+        _totals(filings, CITY, "city")
         .join(enrichment_cities.select(*CITY, "lca_applications", *figures), list(CITY), "left")
+        .withColumn("matched", F.isnotnull("lca_applications"))
     )
-    context = attach(own, cities, CITY, group_size="n_employers").selectExpr(
-        *employer_in_city,
-        "_n_filings",
-        "lca_applications IS NOT NULL AS matched",
+    city_parts = parts_per_key(filings, CITY, cities, "city_filings")
+    in_hot_cities = checkpoint(_totals(filings.filter(city_parts > 1), employer_in_city, "own"))
+    employer_parts = parts_per_key(filings, employer_in_city, in_hot_cities, "own_filings")
+    divided_employers = in_hot_cities.filter(employer_parts > 1)
+
+    salt = F.hash("employer").cast("long") + F.spark_partition_id() % employer_parts
+    # A null employer gets no part, so that it matches nothing, like any other null key.
+    part = F.when(F.isnotnull("employer"), F.pmod(salt, city_parts))
+    # Whole cities fill tasks unevenly; twice as many tasks keep the fullest one small.
+    n_tasks = 2 * shuffle_partitions(filings.sparkSession)
+    city_part = [*CITY, "_part"]
+    same_employer = Window.partitionBy(*city_part, "employer")
+    joined = (
+        filings.withColumn("_part", part)
+        .repartition(n_tasks, *city_part)
+        .select(
+            "*",
+            F.sum("total_petitions").over(same_employer).alias("part_petitions"),
+            F.sum("total_approvals").over(same_employer).alias("part_approvals"),
+        )
+        .join(
+            cities.withColumn("_part", F.explode(F.sequence(F.lit(0), city_parts - 1))),
+            city_part,
+            "left",
+        )
+    )
+    joined = attach(joined, divided_employers, employer_in_city, group_size="own_filings")
+    peer_approvals, peer_petitions = (
+        f"city_{name} - coalesce(own_{name}, part_{name})" for name in ("approvals", "petitions")
+    )
+    return joined.selectExpr(
+        *(f"`{name}`" for name in filings.columns),
+        "matched",
         *figures,
-        "try_divide(city_approvals - own_approvals, city_petitions - own_petitions) AS peer_rate",
+        f"try_divide({peer_approvals}, {peer_petitions}) AS peer_rate",
+    )
+
+
+def _totals(filings: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    return filings.groupBy(*keys).agg(
+        F.expr(f"count(*) AS {prefix}_filings"),
+        F.expr(f"sum(total_petitions) AS {prefix}_petitions"),
+        F.expr(f"sum(total_approvals) AS {prefix}_approvals"),
     )
-    return attach(filings, context, employer_in_city, group_size="_n_filings")
