@@ -12,10 +12,14 @@ from ratelens.functions.text import short_label
 from ratelens.operators.histogram import histogram
 from ratelens.operators.lookup import attach
 from ratelens.operators.ranking import with_position
-from ratelens.settings import DEFAULTS, ReportRules
+from ratelens.settings import DEFAULTS, MISSING_INDUSTRY, ReportRules
 
 CUBE_DIMENSIONS = ("fiscal_year", "region", "naics_code", "size_bucket")
 _FEW_VALUES = ("fiscal_year", "region", "size_bucket")
+_FIGURES = ("n_filings", "petitions", "approvals")
+# The industry is free text, but releases publish NAICS sectors: two digits or one of three ranges.
+_SECTOR = rf"\A([0-9][0-9]|31-33|44-45|48-49|{MISSING_INDUSTRY})\z"
+_IS_USUAL = {"naics_code": f"naics_code RLIKE r'{_SECTOR}'"}
 
 
 def pooled_by(filings: DataFrame, *keys: str) -> DataFrame:
@@ -90,62 +94,25 @@ def cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> Da
     """Rates and exact employer counts for every subset of the dimensions.
 
     A built-in cube with a distinct count would shuffle every employer once per subset. Here an
-    employer's cells are shuffled once per subset of the free-text dimensions only. The others
-    have few values, so their combinations are gathered in a set, from which the subtotals that
-    the employer counts in are found within the row.
+    employer's cells are gathered in a set, from which the subtotals that the employer counts in
+    are found within the row.
     """
-    few = [name for name in dimensions if name in _FEW_VALUES]
-    free = [name for name in dimensions if name not in few]
-    figures = ("n_filings", "petitions", "approvals")
-
-    def subsets(names: Sequence[str]) -> str:
-        """An array of numbers, whose bits tell which of the names a subset holds."""
-        return f"sequence(0, {2 ** len(names) - 1})"
-
-    def holds(name: str) -> str:
-        names, subset = (few, "few_subset") if name in few else (free, "free_subset")
-        return f"getbit({subset}, {names.index(name)}) = 1"
-
-    def masked(names: Sequence[str], source: str = "") -> list[str]:
-        return [f"if({holds(name)}, {source}{name}, NULL) AS {name}" for name in names]
-
-    # Only the finest cells carry figures, so the others coincide and the sets stay small.
-    by_all_free = f"free_subset = {2 ** len(free) - 1}"
-    carried = [f"if({by_all_free}, {name}, NULL) AS {name}" for name in figures]
-    per_employer = (
-        features.groupBy("employer", *dimensions)
-        .agg(F.expr("count(*) AS n_filings"), *petition_sums())
-        .selectExpr("*", f"explode({subsets(free)}) AS free_subset")
-        .selectExpr("employer", "free_subset", *masked(free), *few, *carried)
-        .groupBy("employer", "free_subset", *free)
-        .agg(F.collect_set(F.struct(*few, *figures)).alias("cells"))
-    )
-    by_all_few = f"few_subset = {2 ** len(few) - 1}"
-    kept = [f"if({by_all_few}, cell.{name}, NULL) AS {name}" for name in figures]
-    subtotals = f"transform(cells, cell -> struct({', '.join(masked(few, 'cell.') + kept)}))"
-    keys = ("free_subset", "few_subset", *dimensions)
-    sums = [F.sum(name).alias(name) for name in figures]
+    sums = [F.sum(name).alias(name) for name in _FIGURES]
     counted = (
-        per_employer.selectExpr("*", f"explode({subsets(few)}) AS few_subset")
-        .selectExpr("free_subset", "few_subset", *free, f"inline(array_distinct({subtotals}))")
-        .groupBy(*keys)
+        _subtotals(employer_cells(features, dimensions), dimensions)
+        .groupBy("subset", *dimensions)
         .agg(*sums, F.expr("count(*) AS n_employers"))
     )
 
     # Summed over the employers, the finest cells pass their figures on to all their subtotals.
-    for subset, names in (("free_subset", free), ("few_subset", few)):
-        targets = f"if(n_filings IS NULL, array({subset}), {subsets(names)})"
-        counted = (
-            counted.selectExpr("*", f"explode({targets}) AS target")
-            .withColumn("n_employers", F.expr(f"if(target = {subset}, n_employers, 0)"))
-            .drop(subset)
-            .withColumnRenamed("target", subset)
-        )
-    held = (F.when(F.expr(holds(name)), name) for name in dimensions)
+    targets = f"if(n_filings IS NULL, array(subset), sequence(0, {2 ** len(dimensions) - 1}))"
+    holds = {name: F.expr(f"getbit(target, {bit}) = 1") for bit, name in enumerate(dimensions)}
+    held = (F.when(holds[name], name) for name in dimensions)
     return (
-        counted.selectExpr(*keys[:2], *masked(dimensions), *figures, "n_employers")
-        .groupBy(*keys)
-        .agg(*sums, F.expr("ifnull(sum(n_employers), 0) AS n_employers"))
+        counted.selectExpr("*", f"explode({targets}) AS target")
+        .withColumns({name: F.when(holds[name], F.col(name)) for name in dimensions})
+        .groupBy("target", *dimensions)
+        .agg(*sums, F.expr("ifnull(sum(if(target = subset, n_employers, 0)), 0) AS n_employers"))
         .withColumn("grouped_by", F.concat_ws(",", *held))
         .selectExpr(
             "if(grouped_by = '', 'all', grouped_by) AS grouped_by",
@@ -159,6 +126,61 @@ def cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> Da
     )
 
 
+def employer_cells(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """Each employer's finest `cells` of the cube, in sets whose size does not depend on free text.
+
+    The usual values of a free-text dimension are few, and share the employer's main set. Any
+    other value gets a set of its own, named in `rare_<dimension>`, and is left blank in the main
+    set. So only cells with a rare value are shuffled twice.
+    """
+    free = [name for name in dimensions if name not in _FEW_VALUES]
+    cells = features.groupBy("employer", *dimensions).agg(
+        F.expr("count(*) AS n_filings"), *petition_sums()
+    )
+    for name in free:
+        is_usual = _IS_USUAL.get(name, "false")
+        # The struct tells the set of a missing value from the main set.
+        sets = f"if({is_usual}, array(NULL), array(NULL, struct({name})))"
+        is_finest = F.expr(f"{name} IS NOT NULL OR rare_{name} IS NOT NULL")
+        cells = (
+            cells.selectExpr("*", f"explode({sets}) AS rare_{name}")
+            .withColumn(name, F.expr(f"if({is_usual}, {name}, NULL)"))
+            .withColumns({figure: F.when(is_finest, F.col(figure)) for figure in _FIGURES})
+        )
+    return cells.groupBy("employer", *(f"rare_{name}" for name in free)).agg(
+        F.collect_set(F.struct(*dimensions, *_FIGURES)).alias("cells")
+    )
+
+
+def _subtotals(sets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """One row for each subtotal that an employer of `employer_cells` counts in.
+
+    Each dimension in turn is either held, as the bits of `subset` record, or left blank. Only the
+    finest cells keep their figures, so the others coincide and the sets shrink at every step.
+    """
+    sets = sets.withColumn("subset", F.lit(0))
+    rare_values = {}
+    for bit, name in enumerate(dimensions):
+        fields = ", ".join(
+            f"if({field in (name, *_FIGURES)}, NULL, cell.{field}) AS {field}"
+            for field in (*dimensions, *_FIGURES)
+        )
+        blank = f"array_distinct(transform(cells, cell -> struct({fields})))"
+        choices, held = "array(true, false)", "cells"
+        if name not in _FEW_VALUES:
+            # A rare value is held by its own set, and left blank by the main set.
+            is_main = f"rare_{name} IS NULL"
+            choices = f"if({is_main}, {choices}, array(true))"
+            held = f"if({is_main}, filter(cells, cell -> cell.{name} IS NOT NULL), cells)"
+            rare_values[name] = F.coalesce(name, f"rare_{name}.{name}")
+        sets = (
+            sets.withColumn("is_held", F.expr(f"explode({choices})"))
+            .withColumn("cells", F.expr(f"if(is_held, {held}, {blank})"))
+            .withColumn("subset", F.expr(f"subset + if(is_held, {2**bit}, 0)"))
+        )
+    return sets.selectExpr("*", "inline(cells)").withColumns(rare_values)
+
+
 def rate_histogram(filings: DataFrame, rules: ReportRules = DEFAULTS.report) -> DataFrame:
     """The number of filings in equal-width bins of their own approval rate."""
     return histogram(filings, "approval_rate", rules.rate_bins).withColumnRenamed("n", "n_filings")

@@ -52,3 +52,42 @@ def test_the_cube_equals_the_built_in_one(features, dimensions):
         *dimensions, "n_filings", "n_employers", "petitions"
     )
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, wanted.collect()))
+
+
+def test_an_employers_sectors_are_shuffled_in_one_row(features):
+    in_sectors = features.withColumn("naics_code", F.expr("if(naics_code = '0', '54', '31-33')"))
+    cube = rates.cube(in_sectors)
+    cube.collect()
+    assert shuffled_rows(cube._jdf.queryExecution().executedPlan()) < 1.7 * N_FILINGS
+
+
+def test_free_text_does_not_enlarge_an_employers_sets(features):
+    cluttered = features.withColumns({"employer": F.lit("A"), "naics_code": F.expr("uuid()")})
+    (largest,) = rates.employer_cells(cluttered).agg(F.max(F.size("cells"))).first()
+    assert largest == features.select("fiscal_year", "region", "size_bucket").distinct().count()
+
+
+@pytest.mark.parametrize("dimensions", [rates.CUBE_DIMENSIONS, ["naics_code", "city", "region"]])
+def test_sectors_free_text_nulls_and_repeats_mix_in_one_cube(features, dimensions):
+    # Made-up codes, some of them malformed on purpose.
+    codes = "array('54', '31-33', 'nan', '5415', '54 ', '', NULL)"
+    mixed = features.withColumns(
+        {
+            "naics_code": F.expr(f"{codes}[pmod(hash(employer, total_petitions), 7)]"),
+            "city": F.expr("nullif(size_bucket, '0')"),
+            "employer": F.expr("nullif(right(employer, 3), '7')"),
+        }
+    )
+    mixed = mixed.union(mixed.filter("total_approvals = 1"))
+    wanted = mixed.cube(*dimensions).agg(
+        F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions)),
+        F.count("*"),
+        F.countDistinct(F.struct("employer")),
+        F.sum("total_petitions"),
+        F.sum("total_approvals"),
+    )
+    found = rates.cube(mixed, dimensions).replace("all", "", "grouped_by")
+    found = found.select(
+        *dimensions, "grouped_by", "n_filings", "n_employers", "petitions", "approvals"
+    )
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, wanted.collect()))
